@@ -1,0 +1,51 @@
+"""Random draws that are functions of a row's key.
+
+Unlike ``rand``, they do not change with partitioning or when a lost task runs again.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from caretrail.functions.columns import first_match
+
+_MANTISSA_BITS = 53
+
+
+@dataclass(frozen=True)
+class Draws:
+    """Draws for the rows that the ``key`` column tells apart. Each ``topic`` is independent."""
+
+    seed: int
+    key: str
+
+    def uniform(self, topic: str) -> Column:
+        """A number from 0 up to but excluding 1."""
+        bits = F.xxhash64(F.lit(f"{self.seed}/{self.key}/{topic}"), self.key)
+        return F.shiftrightunsigned(bits, 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)
+
+    def integer(self, topic: str, lowest: int, highest: int) -> Column:
+        """A whole number between two inclusive bounds."""
+        return F.floor(self.uniform(topic) * (highest - lowest + 1)) + lowest
+
+    def exponential(self, topic: str, mean: float) -> Column:
+        return F.log1p(-self.uniform(topic)) * -mean
+
+    def normal(self, topic: str, mean: float, deviation: float) -> Column:
+        """A normal variate, by the Box-Muller transform."""
+        radius = F.sqrt(self.exponential(f"{topic} radius", 2.0))
+        return radius * F.cos(self.uniform(f"{topic} angle") * math.tau) * deviation + mean
+
+    def one_of(self, topic: str, values: Sequence) -> Column:
+        position = self.integer(topic, 0, len(values) - 1).cast("int")
+        return F.get(F.lit(list(values)), position)
+
+    def weighted(self, topic: str, weights: Mapping[object, float]) -> Column:
+        """One of the keys, each as often as its share of the weights."""
+        point = self.uniform(topic) * sum(weights.values())
+        edges = zip(weights, accumulate(weights.values()))
+        return first_match({value: point < edge for value, edge in edges}, list(weights)[-1])

@@ -1,0 +1 @@
+"""Seeded, linked, made-up tables of any size, for demonstrations and load tests."""

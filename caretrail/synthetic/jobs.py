@@ -1,0 +1,120 @@
+"""Generating a whole made-up programme, or a stand-in for part of a real one."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from caretrail.codes import DEFAULT_AS_OF, DEFAULT_SEED
+from caretrail.reports.kpis import headline_figures
+from caretrail.sources.dataset import Source, open_dataset
+from caretrail.sources.filesystem import Folder
+from caretrail.sources.schema import HOSPITAL, INSURANCE_TYPE, SCREENING_TYPE
+from caretrail.sources.staging import literal_rows
+from caretrail.sources.store import Store
+from caretrail.synthetic import profile, tables
+
+
+def generate_dataset(
+    spark: SparkSession,
+    target: Folder | None = None,
+    patients: int = 800,
+    providers: int = 18,
+    locations: int = 12,
+    seed: int = DEFAULT_SEED,
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Store nine linked, invented tables of any size in ``target``; return their headline figures.
+
+    The tables meet every declared constraint, and the folder can be the source of any batch job.
+    """
+    store = Store(spark, target)
+    stored = store.replace_all(_lookups(spark))
+    data = open_dataset(spark, stored)
+
+    def ids(key: str, count: int) -> DataFrame:
+        return spark.range(1, count + 1).toDF(key)
+
+    stored |= store.replace_all(
+        {
+            "patient": tables.invent_patients(ids("patient_id", patients), data, seed, as_of),
+            "clinic_location": tables.invent_locations(ids("location_id", locations), data, seed),
+            "provider": tables.invent_providers(ids("provider_id", providers), data, seed),
+        }
+    )
+    appointments = tables.invent_appointments(data, seed, as_of)
+    stored["appointment"] = store.replace("appointment", appointments)
+    stored["screening"] = store.replace("screening", tables.invent_screenings(data, seed))
+    stored["follow_up"] = store.replace("follow_up", tables.invent_follow_ups(data, seed))
+    return headline_figures(data)
+
+
+def synthetic_dataset(
+    spark: SparkSession,
+    source: Source,
+    target: Folder | None = None,
+    seed: int = DEFAULT_SEED,
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Generate a programme with as many patients, providers and sites as the source has.
+
+    Nothing but those three counts is taken over, so the copy can be shared for load tests.
+    """
+    data = open_dataset(spark, source)
+    sizes = [data.raw(name).count() for name in ("patient", "provider", "clinic_location")]
+    return generate_dataset(spark, target, *sizes, seed=seed, as_of=as_of)
+
+
+def synthetic_patients(
+    spark: SparkSession, source: Source, seed: int = DEFAULT_SEED, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """An invented person under each registered id, so that the other tables still join."""
+    data = open_dataset(spark, source)
+    return tables.invent_patients(data.dimension("patient"), data, seed, as_of)
+
+
+def synthetic_providers(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
+    """An invented provider under each provider id."""
+    data = open_dataset(spark, source)
+    return tables.invent_providers(data.dimension("provider"), data, seed)
+
+
+def synthetic_appointments(
+    spark: SparkSession, source: Source, seed: int = DEFAULT_SEED, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Invented appointments for the source's patients, at its sites and with its providers."""
+    return tables.invent_appointments(open_dataset(spark, source), seed, as_of)
+
+
+def synthetic_screenings(
+    spark: SparkSession, source: Source, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """An invented result for each of the source's completed appointments."""
+    return tables.invent_screenings(open_dataset(spark, source), seed)
+
+
+def synthetic_follow_ups(
+    spark: SparkSession, source: Source, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Invented follow-ups for the source's abnormal screenings."""
+    return tables.invent_follow_ups(open_dataset(spark, source), seed)
+
+
+def _lookups(spark: SparkSession) -> dict[str, DataFrame]:
+    plans = [
+        (number, f"Plan {number}", coverage, f"An invented {coverage} plan")
+        for number, coverage in enumerate(profile.PLAN_COVERAGE, start=1)
+    ]
+    tests = [
+        (number, name, f"An invented {details[-1]} test", *details)
+        for number, (name, *details) in enumerate(profile.TESTS, start=1)
+    ]
+    hospitals = literal_rows(
+        spark, enumerate(profile.HOSPITAL_TYPES, start=1), "hospital_id long, hospital_type string"
+    )
+    names = {"hospital_name": tables.placeholder("Hospital", "hospital_id")}
+    hospitals = hospitals.withColumns(names | tables.contact_details("hospital", "hospital_id"))
+    return {
+        "insurance_type": literal_rows(spark, plans, INSURANCE_TYPE.schema.toDDL()),
+        "hospital": HOSPITAL.conform(hospitals),
+        "screening_type": literal_rows(spark, tests, SCREENING_TYPE.schema.toDDL()),
+    }

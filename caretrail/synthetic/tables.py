@@ -1,0 +1,182 @@
+"""Steps that each make one table of invented rows from the ids or rows of another.
+
+Every value is a hash of the seed and the row's id, so the same seed gives the same tables on any
+cluster. Names and addresses are placeholders that cannot be mistaken for real ones.
+"""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from caretrail.codes import CANCELLED, COMPLETED, NO_SHOW, SCHEDULED
+from caretrail.functions.columns import first_match
+from caretrail.functions.dates import completed_years
+from caretrail.functions.draws import Draws
+from caretrail.functions.numbers import clamp
+from caretrail.functions.outcomes import is_abnormal, is_completed
+from caretrail.functions.risk import rule_points
+from caretrail.operators.ordered import in_order
+from caretrail.plans.appointments import with_attributes
+from caretrail.sources.dataset import Dataset
+from caretrail.sources.schema import APPOINTMENT, CLINIC_LOCATION, PATIENT, PROVIDER
+from caretrail.synthetic import profile
+
+
+def invent_locations(ids: DataFrame, data: Dataset, seed: int) -> DataFrame:
+    """A site for each ``location_id``, owned by one of the data set's hospitals."""
+    draw = Draws(seed, "location_id")
+    values = {
+        "address": placeholder("Site address", "location_id"),
+        "city": placeholder("City", "location_id"),
+        "state": draw.one_of("state", profile.STATES),
+        "zip_code": _zip_code(draw),
+        "facility_type": draw.one_of("facility", profile.FACILITY_TYPES),
+    }
+    owned = _with_random_row(ids, data.dimension("hospital"), draw)
+    return owned.withColumns(values).select(*CLINIC_LOCATION.columns)
+
+
+def invent_providers(ids: DataFrame, data: Dataset, seed: int) -> DataFrame:
+    """A provider for each ``provider_id``, employed by one of the data set's hospitals."""
+    draw = Draws(seed, "provider_id")
+    values = {
+        "provider_name": placeholder("Provider", "provider_id"),
+        "specialty": draw.one_of("specialty", profile.SPECIALTIES),
+        **contact_details("provider", "provider_id"),
+    }
+    employed = _with_random_row(ids, data.dimension("hospital"), draw)
+    return employed.withColumns(values).select(*PROVIDER.columns)
+
+
+def invent_patients(ids: DataFrame, data: Dataset, seed: int, as_of: date) -> DataFrame:
+    """A patient for each ``patient_id``, on one of the data set's plans."""
+    draw = Draws(seed, "patient_id")
+    age = clamp(draw.normal("age", profile.AGE_MEAN, profile.AGE_DEVIATION), *profile.AGE_RANGE)
+    last_birth_date = F.add_months(F.lit(as_of), age.cast("int") * -12)
+    values = {
+        "first_name": placeholder("Given", "patient_id"),
+        "last_name": placeholder("Family", "patient_id"),
+        "date_of_birth": F.date_sub(last_birth_date, draw.integer("birthday", 0, 364).cast("int")),
+        "gender": draw.weighted("gender", profile.GENDER_MIX),
+        "ethnicity": draw.weighted("ethnicity", profile.ETHNICITY_MIX),
+        "address": placeholder("Home address", "patient_id"),
+        "zip_code": _zip_code(draw),
+        "education_level": draw.weighted("education", profile.EDUCATION_MIX),
+    }
+    insured = _with_random_row(ids, data.dimension("insurance_type"), draw)
+    return insured.withColumns(values).select(*PATIENT.columns)
+
+
+def invent_appointments(data: Dataset, seed: int, as_of: date) -> DataFrame:
+    """One to three appointments before ``as_of`` for each of the data set's patients.
+
+    Each is missed with the probability of its rule score, which plants a signal for the models.
+    """
+    visits = Draws(seed, "patient_id").integer("visits", 1, profile.MAX_VISITS)
+    slots = (
+        with_attributes(data, data["patient"], "coverage_type")
+        .withColumn("age", completed_years("date_of_birth", F.lit(as_of)))
+        .withColumn("slot", F.explode(F.sequence(F.lit(1), visits)))
+        .withColumn("appointment_id", F.expr(f"(patient_id - 1) * {profile.MAX_VISITS} + slot"))
+    )
+    draw = Draws(seed, "appointment_id")
+    slots = _with_random_row(slots, data.dimension("clinic_location", "facility_type"), draw)
+    slots = _with_random_row(slots, data.dimension("provider"), draw)
+
+    test = F.lit(1)
+    for age, mix in profile.TEST_MIX_FROM_AGE.items():
+        test = F.when(F.col("age") >= age, draw.weighted("test", mix)).otherwise(test)
+    statuses = {
+        NO_SHOW: F.col("margin") < 0,
+        CANCELLED: F.col("margin") < profile.CANCELLED_SHARE,
+        SCHEDULED: F.col("margin") < profile.CANCELLED_SHARE + profile.SCHEDULED_SHARE,
+    }
+    days_ago = draw.integer("day", 1, (as_of - profile.FIRST_VISIT_DAY).days).cast("int")
+    lead_time = clamp(draw.exponential("lead", profile.LEAD_TIME_MEAN), *profile.LEAD_TIME_RANGE)
+    values = {
+        "screening_type_id": test.cast("long"),
+        "scheduled_date": F.date_sub(F.lit(as_of), days_ago),
+        "lead_time_days": lead_time.cast("int"),
+        "margin": draw.uniform("status") * 100 - rule_points("age"),
+    }
+    return (
+        slots.withColumns(values)
+        .withColumn("status", first_match(statuses, COMPLETED))
+        .withColumn("created_at", _midnight(F.date_sub("scheduled_date", "lead_time_days")))
+        .withColumn("updated_at", _midnight(F.col("scheduled_date")))
+        .select(*APPOINTMENT.columns)
+    )
+
+
+def invent_screenings(data: Dataset, seed: int) -> DataFrame:
+    """A result on the same day for each of the data set's completed appointments."""
+    draw = Draws(seed, "appointment_id")
+    result = draw.weighted("result", profile.ROUTINE_RESULT_MIX)
+    for modality, mix in profile.DIAGNOSTIC_RESULT_MIX.items():
+        is_diagnostic = F.col("screening_modality") == modality
+        result = F.when(is_diagnostic, draw.weighted("result", mix)).otherwise(result)
+    completed = data["appointment"].where(is_completed())
+    screenings = with_attributes(data, completed, "screening_modality").select(
+        F.col("appointment_id").alias("screening_id"),
+        "appointment_id",
+        F.col("scheduled_date").alias("screening_date"),
+        result.alias("result"),
+    )
+    return _entered_on(screenings, "screening_date")
+
+
+def invent_follow_ups(data: Dataset, seed: int) -> DataFrame:
+    """A follow-up, some weeks later, for most of the data set's abnormal screenings."""
+    draw = Draws(seed, "screening_id")
+    is_followed = draw.uniform("followed") * 100 < profile.FOLLOWED_UP_SHARE
+    delay = draw.normal("delay", profile.DELAY_MEAN, profile.DELAY_DEVIATION)
+    day = F.date_add("screening_date", clamp(delay, *profile.DELAY_RANGE).cast("int"))
+    follow_ups = (
+        data["screening"]
+        .where(is_abnormal() & is_followed)
+        .select("screening_id", "screening_date")
+        .distinct()
+        .select(
+            F.col("screening_id").alias("follow_up_id"),
+            "screening_id",
+            day.alias("follow_up_date"),
+            draw.one_of("action", profile.ACTIONS).alias("action_taken"),
+            draw.weighted("outcome", profile.OUTCOME_MIX).alias("outcome"),
+        )
+    )
+    return _entered_on(follow_ups, "follow_up_date")
+
+
+def placeholder(kind: str, key: str) -> Column:
+    return F.concat(F.lit(f"{kind} "), key)
+
+
+def contact_details(kind: str, key: str) -> dict[str, Column]:
+    """An address and a number from the ranges that are reserved for fiction."""
+    return {
+        "email": F.format_string(f"{kind}%d@example.org", key),
+        "phone_number": F.format_string("555-01%02d", F.pmod(key, F.lit(100))),
+    }
+
+
+def _with_random_row(rows: DataFrame, pool: DataFrame, draw: Draws) -> DataFrame:
+    """Join each row to one row of ``pool``, all equally likely. The pool's first column is a key."""
+    key = pool.columns[0]
+    numbered = in_order(pool, by=[], order=[key]).numbered("_pick").rows
+    picks = rows.withColumn("_pick", draw.integer(key, 1, numbered.count()))
+    return picks.join(numbered, "_pick", "left").drop("_pick")
+
+
+def _zip_code(draw: Draws) -> Column:
+    return F.lpad(draw.integer("zip", 0, 99_999).cast("string"), 5, "0")
+
+
+def _midnight(day: Column) -> Column:
+    return day.cast("timestamp_ntz")
+
+
+def _entered_on(rows: DataFrame, day: str) -> DataFrame:
+    entered = _midnight(F.col(day))
+    note = F.lit("Invented record.")
+    return rows.withColumns({"notes": note, "created_at": entered, "updated_at": entered})
