@@ -168,3 +168,11 @@ def create_views(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_O
     for name, view in views.items():
         view.createOrReplaceTempView(name)
     return list(views)
+
+
+def run_sql(
+    spark: SparkSession, source: Source, query: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Run a Spark SQL query over the nine typed tables and the five views."""
+    create_views(spark, source, as_of)
+    return spark.sql(query)
