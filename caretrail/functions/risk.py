@@ -1,7 +1,6 @@
 """The additive no-show score that needs no training, and the tiers of any risk."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from caretrail.functions.columns import ColumnOrName, as_column, first_match, look_up
 from caretrail.functions.numbers import clamp

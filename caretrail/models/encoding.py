@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Training rows are stored once each, with the number of times that they count in this column.
 COPIES = "copies"
+WEIGHT = "_weight"
 
 # Category values become model parameters, and so must fit in the application's memory.
 MAX_TERMS = 200_000
@@ -87,14 +88,17 @@ class Encoding:
     def standardised(self, column: str) -> Column:
         return F.expr(self.standardised_sql(column))
 
+    def place_in_category(self, column: str) -> Column:
+        """The number of a row's value among the category's, from 1; 0 if it was never seen."""
+        return F.array_position(F.lit(self.values[column]).cast("array<string>"), F.col(column))
+
     def hot_positions(self) -> Column:
-        """The positions among ``terms`` of the indicators that are 1 for a row."""
-        positions, start = [], len(self.means)
+        """The positions among ``terms`` of a training row's indicators that are 1."""
+        positions, last = [], len(self.means) - 1
         for column, values in self.values.items():
-            found = F.array_position(F.lit(values).cast("array<string>"), F.col(column))
-            positions.append((F.nullif(found, F.lit(0)) + (start - 1)).cast("int"))
-            start += len(values)
-        return F.array_compact(F.array(*positions))
+            positions.append(self.place_in_category(column) + last)
+            last += len(values)
+        return F.array(*positions).cast("array<int>")
 
     def class_weight(self) -> Column:
         """The weight of one row that makes both classes weigh the same in total."""

@@ -5,22 +5,24 @@ squared coefficients; the intercept is free.
 
 Every category keeps all of its indicators, so only the penalty pins down the optimum, and ever
 more weakly as the data grow. MLlib's L-BFGS then needs many passes and stops short on rare
-values. Newton's method reaches the optimum in a handful of passes at any size, each one a plain
-aggregation, so it is used wherever its matrix is small, and MLlib for wider models.
+values. Newton's method reaches the optimum in a handful of passes at any size, so it is used
+wherever its matrix is small, and MLlib for wider models.
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from itertools import combinations, combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.columns import look_up
-from caretrail.models.encoding import COPIES, Encoding, Inputs, Term
-from caretrail.models.mllib import WEIGHT, build_pipeline
+from caretrail.models.encoding import COPIES, WEIGHT, Encoding, Inputs, Term
+from caretrail.models.mllib import build_pipeline
 
 logger = logging.getLogger(__name__)
 
@@ -112,11 +114,17 @@ def _fit_by_newton(
     rows: DataFrame, encoding: Encoding, penalty: float, point: np.ndarray
 ) -> LogisticModel:
     """Take Newton steps from ``point``, halving any that makes the objective worse."""
+    design = rows.selectExpr(
+        f"{encoding.label} AS label",
+        f"{WEIGHT} AS weight",
+        *[f"{encoding.standardised_sql(number)} AS {number}" for number in encoding.means],
+        *encoding.values,
+    )
     ridge = np.r_[0.0, np.full(len(encoding.terms), penalty)]
     lowest, step = np.inf, np.zeros_like(point)
     for _ in range(MAX_NEWTON_PASSES):
         trial = point + step
-        loss, gradient, hessian = _loss_and_derivatives(rows, _model(encoding, trial))
+        loss, gradient, hessian = _loss_and_derivatives(design, encoding, trial)
         objective = loss + ridge @ trial**2 / 2
         if objective > lowest and not np.isclose(objective, lowest, rtol=1e-10):
             step /= 2
@@ -130,48 +138,46 @@ def _fit_by_newton(
 
 
 def _loss_and_derivatives(
-    rows: DataFrame, model: LogisticModel
+    design: DataFrame, encoding: Encoding, point: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """The summed log loss with its gradient and Hessian, the intercept first.
+    """The summed log loss at ``point`` with its gradient and Hessian, the intercept first.
 
-    A sum that involves indicators is a sum over the rows that have those values. So all entries
-    are the same few sums, grouped by no category, by each one and by each pair.
+    Each task sums over its own rows and Spark adds the tasks' sums up entry by entry, so what is
+    collected depends on the number of terms alone.
     """
-    encoding = model.encoding
-    categories = list(encoding.values)
-    dense = ["1", *map(encoding.standardised_sql, encoding.means)]
-    products = list(combinations_with_replacement(range(len(dense)), 2))
-    parts = {
-        "loss": f"greatest(eta, 0) + log1p(exp(-abs(eta))) - {encoding.label} * eta",
-        **{f"g{a}": f"(p - {encoding.label}) * {x}" for a, x in enumerate(dense)},
-        **{f"h{a}_{b}": f"p * (1 - p) * {dense[a]} * {dense[b]}" for a, b in products},
-    }
-    groupings = [list(chosen) for size in (0, 1, 2) for chosen in combinations(categories, size)]
-    sums = (
-        rows.withColumn("eta", model.log_odds())
-        .withColumn("p", F.expr("1 / (1 + exp(-eta))"))
-        .groupBy(*categories)
-        .agg(*[F.expr(f"sum({WEIGHT} * ({sql})) AS {name}") for name, sql in parts.items()])
-        .groupingSets(groupings, *categories)
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in parts])
-        .collect()
-    )
-
-    position = {term: index for index, term in enumerate(encoding.terms, start=1)}
-    size = len(position) + 1
-    loss, gradient, upper = 0.0, np.zeros(size), np.zeros((size, size))
-    for group in (row.asDict() for row in sums):
-        match [position[Term(c, group[c])] for c in categories if group[c] is not None]:
-            case []:
-                loss = group["loss"]
-                for a, b in products:
-                    gradient[a], upper[a, b] = group[f"g{a}"], group[f"h{a}_{b}"]
-            case [i]:
-                gradient[i], upper[i, i] = group["g0"], group["h0_0"]
-                upper[: len(dense), i] = [group[f"h0_{a}"] for a in range(len(dense))]
-            case [i, j]:
-                upper[i, j] = group["h0_0"]
-    return loss, gradient, upper + np.triu(upper, 1).T
+    size, numbers, categories = len(point), list(encoding.means), encoding.values
+    starts = np.cumsum([1 + len(numbers), *map(len, categories.values())])
+    left, right = np.triu_indices(1 + len(numbers) + len(categories))
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loss, gradient, upper = 0.0, np.zeros(size), np.zeros(size * size)
+        for batch in batches:
+            # A row is sparse: x holds its few values, and at holds their positions.
+            ones = np.ones(batch.num_rows)
+            x = np.array([ones, *[batch[n].to_numpy() for n in numbers], *[ones] * len(categories)])
+            at = np.indices(x.shape)[0]
+            for row, start, name in zip(at[starts[0] :], starts, categories):
+                row[:] = start + pc.index_in(batch[name], pa.array(categories[name])).to_numpy()
+            label, weight = batch["label"].to_numpy(), batch["weight"].to_numpy()
+
+            log_odds = (point[at] * x).sum(axis=0)
+            softplus = np.logaddexp(0, log_odds)
+            p = np.exp(log_odds - softplus)
+            loss += weight @ (softplus - label * log_odds)
+            gradient += np.bincount(at.ravel(), (x * (weight * (p - label))).ravel(), size)
+            curved = x * (weight * p * (1 - p))
+            for a, b in zip(left, right):
+                np.add.at(upper, at[a] * size + at[b], curved[a] * x[b])
+        sums = np.r_[loss, gradient, upper]
+        entries = np.flatnonzero(sums)
+        yield pa.record_batch([entries, sums[entries]], names=["entry", "value"])
+
+    parts = design.mapInArrow(partial_sums, "entry long, value double")
+    totals = np.zeros(1 + size + size * size)
+    for entry, value in parts.groupBy("entry").sum("value").collect():
+        totals[entry] = value
+    upper = totals[1 + size :].reshape(size, size)
+    return totals[0], totals[1 : 1 + size], upper + np.triu(upper, 1).T
 
 
 def _centred(encoding: Encoding, point: np.ndarray) -> np.ndarray:

@@ -8,20 +8,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.models.encoding import COPIES, Encoding, Inputs, Term
+from caretrail.models.encoding import COPIES, WEIGHT, Encoding, Inputs, Term
 
-WEIGHT = "_weight"
 
-
-def build_pipeline(encoding: Encoding, estimator: Estimator, standardise: bool = True) -> Pipeline:
+def build_pipeline(encoding: Encoding, estimator: Estimator) -> Pipeline:
     """Assemble ``features`` in the order of ``encoding.terms``, then fit the estimator.
 
     The estimator reads the encoding's label, and row weights from the ``WEIGHT`` column.
     """
-    numbers = {
-        f"_{x}": encoding.standardised_sql(x) if standardise else f"double({x})"
-        for x in encoding.means
-    }
+    numbers = {f"_{number}": encoding.standardised_sql(number) for number in encoding.means}
     # MLlib names each indicator after its value and rejects an empty name, hence the full names.
     names = {f"_{column}": f"concat('{column}_', {column})" for column in encoding.values}
     indexes, blocks = ([f"{name}_{step}" for name in names] for step in ("index", "block"))

@@ -4,18 +4,23 @@ from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caretrail.codes import DEFAULT_SEED
-from caretrail.models.encoding import COPIES, Encoding, Inputs, Term
-from caretrail.models.mllib import WEIGHT, build_pipeline
+from caretrail.models.encoding import COPIES, WEIGHT, Encoding, Inputs, Term
+from caretrail.sources.staging import stage
 
 MAX_DEPTH = 4
 MIN_LEAF_ROWS = 20
 THRESHOLDS_PER_NUMBER = 256
 
+# How a stored MLlib vector says that it is sparse.
+SPARSE = 0
+
 
 @dataclass(frozen=True)
 class Split:
@@ -89,15 +94,36 @@ def fit_tree(
     # The variance of a 0/1 label is half its Gini impurity, so the regressor finds the same
     # splits. The classifier would merge sibling leaves of one class and lose their probabilities.
     estimator = DecisionTreeRegressor(
+        labelCol=inputs.label,
+        weightCol=WEIGHT,
         maxDepth=max_depth,
         minInstancesPerNode=min_leaf_rows,
         maxBins=THRESHOLDS_PER_NUMBER,
         seed=DEFAULT_SEED,
     )
-    fitted = build_pipeline(encoding, estimator, standardise=False).fit(instances).stages[-1]
+    fitted = estimator.fit(_as_vectors(instances, encoding))
     return TreeModel(_read_node(fitted._java_obj.rootNode(), encoding.terms))
 
 
+def _as_vectors(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    """Stage the label, the weight and the unscaled terms as a sparse ``features`` vector.
+
+    MLlib reads its input three times. Writing the vector's fields directly and reading them back
+    as a vector costs a fraction of running its encoders each time.
+    """
+    numbers = [F.expr(f"double({number})") for number in encoding.means]
+    places = F.lit(list(range(len(numbers)))).cast("array<int>")
+    vector = F.struct(
+        F.lit(SPARSE).cast("byte").alias("type"),
+        F.lit(len(encoding.terms)).alias("size"),
+        F.concat(places, encoding.hot_positions()).alias("indices"),
+        F.array(*numbers, *[F.lit(1.0)] * len(encoding.values)).alias("values"),
+    )
+    schema = StructType([rows.schema[encoding.label], rows.schema[WEIGHT]])
+    vectors = rows.select(*schema.names, vector.alias("features"))
+    return stage(vectors, read_as=schema.add("features", VectorUDT()))
+
+
 def _read_node(node, terms: list[Term]) -> Split | float:
     """Convert an MLlib node, which the Python API does not expose."""
     if node.numDescendants() == 0:
@@ -106,10 +132,8 @@ def _read_node(node, terms: list[Term]) -> Split | float:
     term = terms[split.featureIndex()]
     left, right = _read_node(node.leftChild(), terms), _read_node(node.rightChild(), terms)
     if term.value is None:
-        return Split(term.column, split.threshold(), left, right)
-    if split.leftCategories()[0] == 1:
-        return Split(term.column, term.value, left, right)
-    return Split(term.column, term.value, right, left)
+        return Split(term.column, split.threshold(), met=left, unmet=right)
+    return Split(term.column, term.value, met=right, unmet=left)
 
 
 def _descend(node: Split | float, number: int, value_of: Callable[[int, float], float]) -> Column:

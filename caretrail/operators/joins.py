@@ -1,8 +1,9 @@
 """Joins arranged so that one very frequent key cannot pin the work to a single task.
 
-Adaptive execution splits an oversized join partition by itself, but only when both inputs come
-straight from a shuffle, and never on the optional side of an outer join. The joins here get
-around those two limits.
+Adaptive execution splits an oversized join partition by itself, and plain lookups rely on that.
+It cannot when one input is aggregated in the join's own stage, when the key is frequent on the
+optional side of an outer join, or when exact copies compress so well that their partition looks
+small. The joins here cover those cases.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import holds
+from caretrail.operators.skew import hot_keys
 from caretrail.sources.staging import stage
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
@@ -32,11 +35,15 @@ def join_summary(
     return rows.join(stage(summary), on if isinstance(on, str) else list(on), how)
 
 
-def left_join_children(parents: DataFrame, children: DataFrame, keys: DataFrame) -> DataFrame:
-    """Left-join parents to their children, when one parent may have a large share of them all.
+def join_children(parents: DataFrame, children: DataFrame, key: str, how: str) -> DataFrame:
+    """Join parents, unique by ``key``, to their stored children; ``how`` is inner or left.
 
-    ``keys`` has a single column with each parent's unique, non-null key. Childless parents get
-    one empty child, which makes the join an inner one that Spark can split on either side.
+    Children of a parent with a large share of them are not shuffled at all. They stay where they
+    were read, and those few parents are broadcast to them.
     """
-    childless = keys.join(children.select(keys.columns).distinct(), keys.columns, "left_anti")
-    return parents.join(children.unionByName(childless, allowMissingColumns=True), keys.columns)
+    keys = hot_keys(children, key)
+    if not keys:
+        return parents.join(children, key, how)
+    is_hot = F.col(key).isin(keys)
+    ordinary = parents.where(~holds(is_hot)).join(children.where(~is_hot), key, how)
+    return ordinary.unionByName(children.join(F.broadcast(parents.where(is_hot)), key))

@@ -15,15 +15,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from caretrail.functions.columns import holds, or_zero
+from caretrail.functions.columns import or_zero
+from caretrail.operators.skew import sample_per_task
 from caretrail.sources.staging import stage
 
 SLICE = "_slice"
 _IS_CUT = "_is_cut"
-
-MIN_SLICE_ROWS = 10_000
-SLICES_PER_SHUFFLE_PARTITION = 4
-SAMPLED_ROWS_PER_SLICE = 32
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 WindowFunction = Callable[[str, WindowSpec], Column]
@@ -132,49 +129,36 @@ def in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Ordere
     if not by:
         rows, by = rows.withColumn("_whole", F.lit(0)), ["_whole"]
     rows = stage(rows)
-    group = F.struct(*by)
-    position = F.struct(group.alias("group"), F.struct(*order).alias("order"))
-    cuts, n_cuts = _cut_points(rows.select(position.alias("position")))
-    if not n_cuts:
+    position = F.struct(F.struct(*by).alias("group"), *order).alias("_position")
+    cuts, cut_groups = _cut_points(rows.select(position))
+    if not cut_groups:
         return OrderedGroups(rows.withColumn(SLICE, F.lit(0)), tuple(by), tuple(order), False)
 
-    sliced = rows.withColumn(SLICE, _cuts_passed(cuts, n_cuts, position))
-    before, after = (F.get(cuts, F.col(SLICE) - back)["group"] for back in (1, 0))
-    sliced = sliced.withColumn(_IS_CUT, holds(before == group) | holds(after == group))
-    return OrderedGroups(sliced, tuple(by), tuple(order), True)
-
+    # A row's slice is the number of cuts at or before it, found by binary search.
+    is_cut = F.xxhash64("_position.group").isin(set(cut_groups))
+    sliced = rows.select("*", position).withColumns({_IS_CUT: is_cut, SLICE: F.lit(0)})
+    for power in reversed(range(len(cut_groups).bit_length())):
+        stride = 2**power
+        is_past = F.get(cuts, F.expr(f"{SLICE} + {stride - 1}")) <= F.col("_position")
+        step = F.when(F.col(_IS_CUT) & is_past, stride).otherwise(0)
+        sliced = sliced.withColumn(SLICE, F.col(SLICE) + step)
+    return OrderedGroups(sliced.drop("_position"), tuple(by), tuple(order), True)
 
-def _cut_points(positions: DataFrame) -> tuple[Column | None, int]:
-    """Where to cut the oversized groups: a sorted constant array, and its length.
 
-    The size of the sample follows from the number of shuffle partitions, not from the data.
-    """
-    n_rows = positions.count()
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(MIN_SLICE_ROWS, n_rows // (partitions * SLICES_PER_SHUFFLE_PARTITION))
-    if n_rows <= 2 * slice_rows:
-        return None, 0
-
-    step = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
-    sample = positions.sample(step / slice_rows, seed=0).agg(
-        F.sort_array(F.collect_list("position")).alias("sample")
-    )
+def _cut_points(positions: DataFrame) -> tuple[Column | None, list[int]]:
+    """Where to cut the oversized groups: a sorted constant array, and each cut's group, hashed."""
+    sample = sample_per_task(positions)
+    if sample is None:
+        return None, []
 
     def ends_full_slice(point: Column, index: Column) -> Column:
-        return (index % step == 0) & (F.get("sample", index - step)["group"] == point["group"])
-
-    cuts = sample.select(F.filter("sample", ends_full_slice).alias("cuts"))
-    text, n_cuts = cuts.select(F.to_json("cuts", _JSON_OPTIONS), F.size("cuts")).first()
+        start = F.get("points", index - sample.rows_per_task)
+        return (index % sample.rows_per_task == 0) & (start["group"] == point["group"])
+
+    points = sample.rows.agg(F.sort_array(F.collect_list("_position")).alias("points"))
+    cuts = points.select(F.filter("points", ends_full_slice).alias("cuts"))
+    text, groups = cuts.select(
+        F.to_json("cuts", _JSON_OPTIONS), F.expr("transform(cuts, cut -> xxhash64(cut.group))")
+    ).first()
     constant = F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _JSON_OPTIONS)
-    return F.sort_array(constant), n_cuts
-
-
-def _cuts_passed(cuts: Column, n_cuts: int, position: Column) -> Column:
-    """How many cuts lie at or before ``position``, by binary search."""
-    strides = F.lit([2**power for power in reversed(range(n_cuts.bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(cuts, further) <= position, further).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    return F.sort_array(constant), groups

@@ -14,14 +14,14 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def repeat_rows(rows: DataFrame, copies: str, key: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: str, *key: str) -> DataFrame:
     """Emit each row as often as its positive ``copies`` column says, and drop that column.
 
     Large counts are cut into chunks that are spread by ``key`` and chunk before they expand, so
     a row with a billion copies is written by many tasks.
     """
     start = F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK)))
-    chunks = rows.withColumn("_start", start).repartition(key, "_start")
+    chunks = rows.withColumn("_start", start).repartition(*key, "_start")
     end = F.least(F.col("_start") + (COPIES_PER_CHUNK - 1), copies)
     expanded = chunks.withColumn("_copy", F.explode(F.sequence("_start", end)))
     return expanded.drop(copies, "_start", "_copy")

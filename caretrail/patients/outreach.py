@@ -66,8 +66,12 @@ def screening_recall_list(
     is ``never_screened``, ``aged_out``, ``up_to_date``, ``booked`` or ``overdue``, in that order.
     """
     data = open_dataset(spark, source)
-    conclusive = data["screening"].where(
-        F.col("result").isin(*CONCLUSIVE_RESULTS) & (F.col("screening_date") < as_of)
+    conclusive = (
+        data["screening"]
+        .where(F.col("result").isin(*CONCLUSIVE_RESULTS) & (F.col("screening_date") < as_of))
+        .groupBy("appointment_id")
+        .agg(F.max(F.struct("screening_date", "screening_id")).alias("latest"))
+        .select("appointment_id", "latest.*")
     )
     screening = F.struct(
         "screening_date",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caretrail.functions.columns import flag, named, or_zero
 from caretrail.functions.dates import age_group, month_label, rounded_age
 from caretrail.functions.outcomes import is_abnormal, is_completed, is_no_show
-from caretrail.operators.joins import left_join_children
+from caretrail.operators.joins import join_children
 from caretrail.sources.dataset import Dataset
 from caretrail.sources.schema import APPOINTMENT, TABLES
 from caretrail.sources.staging import stage
@@ -28,6 +28,8 @@ ATTRIBUTES = {
     "screening_type": ("screening_name", "screening_modality"),
 }
 
+SCREENING_COLUMNS = ("result", "screening_date")
+
 # Tables that may need a shuffle come first, while the rows are still narrow.
 JOIN_ORDER = ("patient", "provider", "insurance_type", "clinic_location", "screening_type")
 
@@ -67,17 +69,17 @@ def master_rows(data: Dataset) -> DataFrame:
     """The wide table: one row per appointment and screening row naming it, or one if none."""
     attributes = [column for columns in ATTRIBUTES.values() for column in columns]
     appointments = data["appointment"]
-    wide = left_join_children(
+    wide = join_children(
         with_attributes(data, appointments, *attributes),
-        data["screening"].select("appointment_id", "result", "screening_date"),
-        keys=appointments.select("appointment_id"),
+        data["screening"].select("appointment_id", *SCREENING_COLUMNS),
+        "appointment_id",
+        "left",
     )
     flags = {"no_show": is_no_show(), "completed": is_completed(), "abnormal": is_abnormal()}
     return with_attributes(data, wide, *DERIVED).select(
         *[column for column in APPOINTMENT.columns if column in appointments.columns],
         *attributes,
-        "result",
-        "screening_date",
+        *SCREENING_COLUMNS,
         *DERIVED,
         *[flag(condition).alias(name) for name, condition in flags.items()],
     )
@@ -94,8 +96,9 @@ def screenings_per_appointment(data: Dataset) -> DataFrame:
 
 def appointment_facts(data: Dataset, *columns: str) -> DataFrame:
     """Rows of ``columns`` and ``MEASURES`` that add up exactly as the master table's do."""
-    if data.master is not None:
-        return data.master.select(*columns, *_measures(F.lit(1), F.col("abnormal")))
+    if data.master is not None or set(columns) & set(SCREENING_COLUMNS):
+        master = master_rows(data) if data.master is None else data.master
+        return master.select(*columns, *_measures(F.lit(1), F.col("abnormal")))
 
     own = _appointment_columns_behind(columns)
     screened = data["appointment"].join(screenings_per_appointment(data), "appointment_id", "left")

@@ -12,21 +12,14 @@ from caretrail.plans.appointments import of_known
 from caretrail.sources.dataset import Dataset
 
 
-def abnormal_cases(data: Dataset) -> DataFrame:
-    """Each abnormal screening once, with its appointment, date and number of ``copies``.
+def abnormal_cases(data: Dataset, *columns: str) -> DataFrame:
+    """Each abnormal screening once, with its appointment, date, ``columns`` and ``copies``.
 
     The result is partitioned by ``screening_id``, so joining follow-ups does not shuffle it again.
     """
-    return (
-        data["screening"]
-        .where(is_abnormal())
-        .groupBy("screening_id")
-        .agg(
-            F.max("appointment_id").alias("appointment_id"),
-            F.max("screening_date").alias("screening_date"),
-            F.count("*").alias("copies"),
-        )
-    )
+    kept = [F.max(name).alias(name) for name in ("appointment_id", "screening_date", *columns)]
+    abnormal = data["screening"].where(is_abnormal())
+    return abnormal.groupBy("screening_id").agg(*kept, F.count("*").alias("copies"))
 
 
 def with_appointment(
@@ -81,21 +74,21 @@ def outcomes_per_appointment(data: Dataset) -> DataFrame:
     )
 
 
-def follow_up_delays(data: Dataset) -> DataFrame:
-    """How many ``pairs`` of an abnormal screening row and its follow-up row lie ``days`` apart.
+def follow_up_pairs(data: Dataset) -> DataFrame:
+    """Each abnormal screening with each day on which it was followed up, ``days`` later.
 
-    Repeated rows multiply, but as counts: the pairs themselves are never produced. The result
-    has at most one row per day of the calendar.
+    ``pairs`` says how many pairs of a screening row and a follow-up row this stands for. Repeated
+    rows multiply, but only as a number.
     """
-    follow_ups = (
-        data["follow_up"]
-        .groupBy("screening_id", "follow_up_date")
-        .agg(F.count("*").alias("follow_ups"))
-    )
+    follow_ups = data["follow_up"].groupBy("screening_id", "follow_up_date").count()
     return (
-        abnormal_cases(data)
+        abnormal_cases(data, "result")
         .join(follow_ups, "screening_id")
-        .groupBy(F.datediff("follow_up_date", "screening_date").alias("days"))
-        .agg(F.expr("sum(copies * follow_ups)").alias("pairs"))
-        .where("days IS NOT NULL")
+        .withColumn("days", F.datediff("follow_up_date", "screening_date"))
+        .withColumn("pairs", F.expr("copies * count"))
     )
+
+
+def follow_up_delays(data: Dataset) -> DataFrame:
+    """The ``pairs`` per known delay in ``days``: at most one row per day of the calendar."""
+    return follow_up_pairs(data).groupBy("days").agg(F.sum("pairs").alias("pairs")).dropna()

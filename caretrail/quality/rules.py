@@ -24,11 +24,11 @@ OLDEST_AGE = 100
 
 
 class Check(NamedTuple):
-    """An aggregate that counts a rule's violations, and the words that follow that count."""
+    """An aggregate that counts a rule's violations, and what is wrong with those rows."""
 
     name: str
     violations: Column
-    message: str
+    fault: str
 
 
 def is_unlisted(column: str, codes: Sequence[str]) -> Column:
@@ -50,10 +50,10 @@ def validate_patients(
     """Count patients with no birth date, an unlisted gender or an implausible age."""
     age = exact_age(parse_day(F.col("date_of_birth").cast("string")), F.lit(as_of))
     checks = [
-        _rule("missing_birth_date", F.isnull("date_of_birth"), "have no birth date"),
-        _rule("bad_gender", is_unlisted("gender", GENDERS), "have an unlisted gender"),
-        _rule(f"under_{YOUNGEST_AGE}", age < YOUNGEST_AGE, f"are under {YOUNGEST_AGE} years old"),
-        _rule(f"over_{OLDEST_AGE}", age > OLDEST_AGE, f"are over {OLDEST_AGE} years old"),
+        _rule("missing_birth_date", F.isnull("date_of_birth"), "no birth date"),
+        _rule("bad_gender", is_unlisted("gender", GENDERS), "an unlisted gender"),
+        _rule(f"under_{YOUNGEST_AGE}", age < YOUNGEST_AGE, f"an age under {YOUNGEST_AGE}"),
+        _rule(f"over_{OLDEST_AGE}", age > OLDEST_AGE, f"an age over {OLDEST_AGE}"),
     ]
     return _run(spark, source, "patient", checks)
 
@@ -62,9 +62,9 @@ def validate_appointments(spark: SparkSession, source: Source) -> DataFrame:
     """Count appointments with no listed status, no date or a negative lead time."""
     bad_status = F.isnull("status") | is_unlisted("status", STATUSES)
     checks = [
-        _rule("bad_status", bad_status, "have no listed status"),
-        _rule("missing_date", F.isnull("scheduled_date"), "have no date"),
-        _rule("negative_lead_time", has_negative_lead_time(), "have a negative lead time"),
+        _rule("bad_status", bad_status, "no listed status"),
+        _rule("missing_date", F.isnull("scheduled_date"), "no date"),
+        _rule("negative_lead_time", has_negative_lead_time(), "a negative lead time"),
     ]
     return _run(spark, source, "appointment", checks)
 
@@ -72,8 +72,8 @@ def validate_appointments(spark: SparkSession, source: Source) -> DataFrame:
 def validate_screenings(spark: SparkSession, source: Source) -> DataFrame:
     """Count screenings with an unlisted result, no date or an appointment that has another."""
     checks = [
-        _rule("bad_result", is_unlisted("result", RESULTS), "have an unlisted result"),
-        _rule("missing_date", F.isnull("screening_date"), "have no date"),
+        _rule("bad_result", is_unlisted("result", RESULTS), "an unlisted result"),
+        _rule("missing_date", F.isnull("screening_date"), "no date"),
         _repeats("appointment_id"),
     ]
     return _run(spark, source, "screening", checks)
@@ -82,7 +82,7 @@ def validate_screenings(spark: SparkSession, source: Source) -> DataFrame:
 def validate_follow_ups(spark: SparkSession, source: Source) -> DataFrame:
     """Count follow-ups with no date or a screening that has another."""
     checks = [
-        _rule("missing_date", F.isnull("follow_up_date"), "have no date"),
+        _rule("missing_date", F.isnull("follow_up_date"), "no date"),
         _repeats("screening_id"),
     ]
     return _run(spark, source, "follow_up", checks)
@@ -113,14 +113,14 @@ def quality_report(
     return store.replace_all(digests)["quality_report"]
 
 
-def _rule(name: str, is_broken: Column, message: str) -> Check:
-    return Check(name, F.count_if(is_broken), message)
+def _rule(name: str, is_broken: Column, fault: str) -> Check:
+    return Check(name, F.count_if(is_broken), fault)
 
 
 def _repeats(column: str) -> Check:
     """Rows beyond the first per value. Wrapped in a struct, null counts as a value too."""
     surplus = F.count("*") - F.count_distinct(F.struct(column))
-    return Check(f"duplicate_{column}", surplus, f"repeat the {column} of another row")
+    return Check(f"duplicate_{column}", surplus, f"the {column} of another row")
 
 
 def _run(spark: SparkSession, source: Source, table: str, checks: Sequence[Check]) -> DataFrame:
@@ -132,9 +132,9 @@ def _run(spark: SparkSession, source: Source, table: str, checks: Sequence[Check
             "n_rows",
             F.col(name).alias("n_violations"),
             "status",
-            F.when(F.col(name) > 0, F.format_string(f"%d rows {message}", name)).alias("issue"),
+            F.when(F.col(name) > 0, F.concat(F.lit(f"rows with {fault}: "), name)).alias("issue"),
         )
-        for name, _, message in checks
+        for name, _, fault in checks
     ]
     return (
         open_dataset(spark, source)

@@ -11,7 +11,6 @@ from caretrail.operators.raking import rake
 from caretrail.plans.appointments import of_known, screenings_per_appointment
 from caretrail.plans.screenings import with_appointment
 from caretrail.sources.dataset import Source, open_dataset
-from caretrail.sources.staging import stage
 
 RESAMPLES = 500
 RAKING_DIMENSIONS = ("gender", "ethnicity", "education_level")

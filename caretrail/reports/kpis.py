@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from caretrail.functions.numbers import percent_text
 from caretrail.functions.outcomes import is_abnormal, is_completed, is_no_show
-from caretrail.operators.reshape import stack
+from caretrail.operators.reshape import repeat_rows, stack
 from caretrail.plans.appointments import MEASURES, add_up, appointment_facts, breakdowns
-from caretrail.plans.screenings import follow_up_delays
+from caretrail.plans.screenings import follow_up_delays, follow_up_pairs
 from caretrail.reports import measures
 from caretrail.sources.dataset import Dataset, Source, open_dataset
 from caretrail.sources.filesystem import Folder
@@ -97,7 +97,7 @@ def follow_up_outcomes(spark: SparkSession, source: Source) -> DataFrame:
 def no_show_by_group(
     spark: SparkSession, source: Source, columns: Sequence[str] = DEFAULT_GROUPS
 ) -> DataFrame:
-    """The no-show rate by each of any columns of the master table, in one pass."""
+    """The no-show rate by each of any descriptive columns of the master table, in one pass."""
     facts = _facts(spark, source, *columns)
     as_text = [facts[column].cast("string").alias(column) for column in columns]
     by_group = facts.unpivot(list(MEASURES), as_text, "group_column", "group_value")
@@ -175,14 +175,15 @@ def time_to_follow_up(spark: SparkSession, source: Source) -> DataFrame:
 
     Negative gaps stay, and a missing date gives a null gap.
     """
-    data = open_dataset(spark, source)
-    return (
-        data["screening"]
-        .where(is_abnormal())
-        .select("screening_id", "screening_date", "result")
-        .join(data["follow_up"].select("screening_id", "follow_up_date"), "screening_id")
-        .withColumn("days_to_follow_up", F.datediff("follow_up_date", "screening_date"))
+    gaps = follow_up_pairs(open_dataset(spark, source)).select(
+        "screening_id",
+        "screening_date",
+        "result",
+        "follow_up_date",
+        F.col("days").alias("days_to_follow_up"),
+        "pairs",
     )
+    return repeat_rows(gaps, "pairs", "screening_id", "follow_up_date")
 
 
 def follow_up_delay_stats(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.codes import DEFAULT_AS_OF
-from caretrail.functions.columns import or_zero
-from caretrail.functions.dates import month_label
+from caretrail.functions.columns import flag, or_zero
+from caretrail.functions.dates import completed_years, month_label
 from caretrail.functions.numbers import percent, rounded_ratio
 from caretrail.functions.outcomes import is_abnormal, is_completed, is_no_show
 from caretrail.operators.reshape import stack
 from caretrail.operators.summaries import share_of_total
 from caretrail.plans.appointments import screenings_per_appointment
 from caretrail.plans.screenings import follow_up_delays, with_appointment
-from caretrail.reports.views import AGE_RANGE, create_views, screenings_with_age
+from caretrail.reports.views import AGE_RANGE, create_views, screened_visits
 from caretrail.sources.dataset import Source, open_dataset
 from caretrail.sources.filesystem import Folder
 from caretrail.sources.store import Store
@@ -160,13 +160,12 @@ def state_facility_distribution(spark: SparkSession, source: Source) -> DataFram
     place = ("state", "facility_type")
     return (
         data.raw("appointment")
-        .join(data.dimension("patient"), "patient_id", "left_semi")
         .join(data.dimension("clinic_location", *place), "location_id")
+        .groupBy("patient_id", *place)
+        .count()
+        .join(data.dimension("patient"), "patient_id", "left_semi")
         .groupBy(*place)
-        .agg(
-            F.count_distinct("patient_id").alias("unique_patients"),
-            F.count("*").alias("appointments"),
-        )
+        .agg(F.count("*").alias("unique_patients"), F.sum("count").alias("appointments"))
         .orderBy("state", F.desc("appointments"), "facility_type")
     )
 
@@ -176,13 +175,15 @@ def guideline_compliance(spark: SparkSession, source: Source) -> DataFrame:
 
     A screening whose age or range is unknown counts as outside.
     """
-    in_range = F.col("age_at_screening").between(*map(F.col, AGE_RANGE))
+    data = open_dataset(spark, source)
+    screenings = data["screening"].groupBy("appointment_id", "screening_date").count()
+    in_range = completed_years("date_of_birth", "screening_date").between(*map(F.col, AGE_RANGE))
     return (
-        screenings_with_age(open_dataset(spark, source))
+        screenings.join(screened_visits(data), "appointment_id")
         .groupBy("screening_type_id", "screening_name", *AGE_RANGE)
         .agg(
-            F.count("*").alias("total_screenings"),
-            F.count_if(in_range).alias("in_guideline_range"),
+            F.sum("count").alias("total_screenings"),
+            F.sum(F.col("count") * flag(in_range)).alias("in_guideline_range"),
         )
         .withColumn("guideline_compliance_pct", percent("in_guideline_range", "total_screenings"))
         .drop("screening_type_id")

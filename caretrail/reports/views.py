@@ -11,8 +11,8 @@ from caretrail.functions.dates import completed_years
 from caretrail.functions.numbers import percent
 from caretrail.functions.outcomes import is_no_show
 from caretrail.functions.text import full_name
+from caretrail.operators.joins import join_children
 from caretrail.plans.appointments import screenings_per_appointment
-from caretrail.plans.screenings import with_appointment
 from caretrail.sources.dataset import Dataset, Source, open_dataset
 
 AGE_RANGE = ("recommended_age_min", "recommended_age_max")
@@ -64,20 +64,21 @@ def appointment_location(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def screenings_with_age(data: Dataset) -> DataFrame:
-    """Screening rows of a known appointment, patient and test, with the age on the day."""
+def screened_visits(data: Dataset) -> DataFrame:
+    """Appointments of a known patient and test, with what it takes to judge a screening's age."""
     tests = data.dimension("screening_type", "screening_name", "screening_modality", *AGE_RANGE)
     return (
-        with_appointment(data, data["screening"], "patient_id", "screening_type_id")
+        data.dimension("appointment", "patient_id", "screening_type_id")
         .join(data.dimension("patient", "gender", "date_of_birth"), "patient_id")
         .join(tests, "screening_type_id")
-        .withColumn("age_at_screening", completed_years("date_of_birth", "screening_date"))
     )
 
 
 def screening_detail(spark: SparkSession, source: Source) -> DataFrame:
     """Each screening row with its test, the recommended age range and the patient's age."""
-    return screenings_with_age(open_dataset(spark, source)).select(
+    data = open_dataset(spark, source)
+    rows = join_children(screened_visits(data), data["screening"], "appointment_id", "inner")
+    return rows.select(
         "screening_id",
         "appointment_id",
         "screening_date",
@@ -87,7 +88,7 @@ def screening_detail(spark: SparkSession, source: Source) -> DataFrame:
         *AGE_RANGE,
         "patient_id",
         "gender",
-        "age_at_screening",
+        completed_years("date_of_birth", "screening_date").alias("age_at_screening"),
     )
 
 

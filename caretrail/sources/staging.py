@@ -37,7 +37,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute ``rows`` once, write them to the shared folder and read them back.
 
     This cuts the lineage as a checkpoint does. Being Parquet, the copy also gives later steps
@@ -46,7 +46,7 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = filesystem.child(scratch_folder(spark), "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(read_as or rows.schema).parquet(path)
 
 
 @contextmanager

@@ -161,7 +161,7 @@ def contact_details(kind: str, key: str) -> dict[str, Column]:
 
 
 def _with_random_row(rows: DataFrame, pool: DataFrame, draw: Draws) -> DataFrame:
-    """Join each row to one row of ``pool``, all equally likely. The pool's first column is a key."""
+    """Join each row to one row of ``pool``, all equally likely. Its first column is its key."""
     key = pool.columns[0]
     numbered = in_order(pool, by=[], order=[key]).numbered("_pick").rows
     picks = rows.withColumn("_pick", draw.integer(key, 1, numbered.count()))

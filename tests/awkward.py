@@ -93,13 +93,13 @@ class Inventor(random.Random):
         self.shuffle(rows)
         return rows
 
+    def csv_field(self, text: str) -> str:
+        is_quoted = "," in text or '"' in text or self.random() < 0.2
+        return '"' + text.replace('"', '""') + '"' if is_quoted else text
+
     def csv_line(self) -> str | None:
         values = [*self.person().values(), self.pick("Plan 1", "Plan 2", "Plan 3", "plan 1", None)]
-        quoted = [
-            '"' + text.replace('"', '""') + '"' if {*text} & {*',"'} or self.random() < 0.2 else text
-            for text in (value or "" for value in values)
-        ]
-        line = ",".join(quoted)
+        line = ",".join(self.csv_field(value or "") for value in values)
         broken = [None, "", line + ",", line[:-9], '"' + line, line + '"', line.replace(",", ";")]
         return self.choices([line, self.choice(broken), ",".join(ROSTER_FIELDS)], [85, 12, 3])[0]
 
@@ -158,7 +158,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     screened_on = {row["screening_id"]: row["screening_date"] for row in screenings}
     followed = [make.key(list(screened_on)) for _ in range(400)]
     people = [
-        make.person() | {"patient_id": key, "insurance_plan_id": make.key(plans)} for key in patients
+        make.person() | {"patient_id": key, "insurance_plan_id": make.key(plans)}
+        for key in patients
     ]
     people[0] |= {"date_of_birth": "1990-03-01", "insurance_plan_id": 1}
     return {

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from caretrail import build_session
-from caretrail.operators import ordered
+from caretrail.operators import skew
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -48,6 +48,14 @@ def empty(tmp_path_factory) -> Path:
 
 
 @pytest.fixture
-def tiny_slices(monkeypatch):
-    """Make a few rows count as an oversized group, so that small tables get cut into slices."""
-    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 3)
+def tiny_tasks(monkeypatch):
+    """Make a few rows too many for one task, so that small tables take the paths for hot keys."""
+    monkeypatch.setattr(skew, "MIN_TASK_ROWS", 3)
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plan joins as if no table were small enough to be broadcast unasked."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

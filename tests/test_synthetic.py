@@ -1,0 +1,64 @@
+import pytest
+
+from caretrail import open_dataset
+from caretrail.models.rule_score import rule_score_ranking_quality
+from caretrail.quality.constraints import foreign_key_audit, key_audit
+from caretrail.quality.rules import quality_summary
+from caretrail.reports.views import patient_insurance
+from caretrail.sources.schema import CORE_TABLES
+from caretrail.synthetic import jobs, profile
+from tests.support import assert_same_rows, tuples
+
+
+@pytest.fixture(scope="module")
+def generated(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("generated")
+    return folder, jobs.generate_dataset(spark, folder, patients=20_000, locations=60).first()
+
+
+def test_generated_tables_meet_every_constraint(spark, generated):
+    folder, _ = generated
+    data = open_dataset(spark, folder)
+    assert all(data[table.name].columns == list(table.columns) for table in CORE_TABLES)
+    assert key_audit(spark, folder).where("n_violations > 0").isEmpty()
+    assert foreign_key_audit(spark, folder).where("null_key_rows + orphan_rows > 0").isEmpty()
+    assert set(tuples(quality_summary(spark, folder), "status")) == {("PASS",)}
+
+
+def test_generated_tables_follow_the_profile(spark, generated):
+    folder, figures = generated
+    assert figures.total_appointments == pytest.approx(2 * figures.total_patients, rel=0.02)
+    assert figures.total_screenings == figures.completed_appts
+    assert figures.screening_rate + figures.no_show_rate == pytest.approx(0.92, abs=0.01)
+    assert figures.abnormal_rate == pytest.approx(0.19, abs=0.01)
+    assert figures.follow_up_completion == pytest.approx(0.68, abs=0.02)
+
+    patients = patient_insurance(spark, folder).toPandas()
+    shares = (patients.ethnicity.value_counts(normalize=True) * 100).to_dict()
+    assert shares == pytest.approx(profile.ETHNICITY_MIX, abs=1)
+    assert (patients.age_years.min(), patients.age_years.max()) == profile.AGE_RANGE
+    assert rule_score_ranking_quality(spark, folder).first().roc_auc > 0.6
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.synthetic_patients,
+        jobs.synthetic_providers,
+        jobs.synthetic_appointments,
+        jobs.synthetic_screenings,
+        jobs.synthetic_follow_ups,
+    ],
+)
+def test_stand_ins_depend_on_the_seed_but_not_on_the_layout(spark, awkward, job):
+    data = open_dataset(spark, awkward)
+    shuffled = {table.name: data.raw(table.name).repartition(5) for table in CORE_TABLES}
+    rows = tuples(job(spark, data))
+    assert rows and len({row[0] for row in rows}) == len(rows)
+    assert_same_rows(tuples(job(spark, shuffled)), rows)
+    assert set(tuples(job(spark, data, seed=7))) != set(rows)
+
+
+def test_a_stand_in_programme_has_the_size_of_the_real_one(spark, awkward):
+    patients = open_dataset(spark, awkward).raw("patient").count()
+    assert jobs.synthetic_dataset(spark, awkward).first().total_patients == patients
