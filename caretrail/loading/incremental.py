@@ -35,12 +35,14 @@ def incremental_result_refresh(
     """
     table = Store(spark, target).table("monthly_results")
     screenings = open_dataset(spark, source)["screening"]
-    pending = screenings.where(_is_pending(table.labels(), since, as_of))
+    applied = {version.label for version in table.versions()}
+    pending = screenings.where(_is_pending(applied, since, as_of))
     counts = stage(_counts_per_load(pending, since))
 
     # There is at most one load per calendar month.
     loads = {row.load for row in counts.select("load").distinct().collect()}
-    for load in [INITIAL_LOAD, *sorted(loads - {INITIAL_LOAD})]:
+    monthly_loads = sorted(loads - {INITIAL_LOAD})
+    for load in monthly_loads if applied else [INITIAL_LOAD, *monthly_loads]:
         add_to_totals(
             table,
             counts.where(F.col("load") == load).drop("load"),

@@ -1,10 +1,14 @@
 """Loading the nine tables, and the wide appointment table that is built from them."""
 
+from functools import partial
+from operator import getitem
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.operators.reshape import stack
 from caretrail.plans.appointments import master_rows
+from caretrail.session import run_concurrently
 from caretrail.sources.dataset import Source, open_dataset
 from caretrail.sources.filesystem import Folder
 from caretrail.sources.schema import CORE_TABLES, Table
@@ -18,10 +22,10 @@ def load_warehouse(spark: SparkSession, source: Source, target: Folder | None =
     the first is written. The target folder can then be the source of any other job.
     """
     data, store = open_dataset(spark, source, conform=True), Store(spark, target)
-    typed = [data[table.name] for table in CORE_TABLES]
+    typed = run_concurrently(spark, {t.name: partial(getitem, data, t.name) for t in CORE_TABLES})
     report = stack(
-        _describe(table, position, store.replace(table.name, rows))
-        for position, (table, rows) in enumerate(zip(CORE_TABLES, typed), start=1)
+        _describe(table, position, store.replace(table.name, typed[table.name]))
+        for position, table in enumerate(CORE_TABLES, start=1)
     )
     return store.replace("load_warehouse", report)
 

@@ -45,8 +45,14 @@ class Encoding:
     values: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, inputs: Inputs) -> "Encoding":
-        """Learn the encoding in one pass. Deviations are the population's, or 1 if that is 0."""
+    def fit(cls, rows: DataFrame, inputs: "Inputs | Encoding") -> "Encoding":
+        """Learn the encoding in one pass. Deviations are the population's, or 1 if that is 0.
+
+        An encoding that was already learned from these rows is passed through, so that several
+        models can share it.
+        """
+        if isinstance(inputs, Encoding):
+            return inputs
         figures = {"n": f"sum({COPIES})", "positives": f"sum({COPIES} * {inputs.label})"}
         for x in inputs.numeric:
             figures[f"sum_{x}"] = f"sum({COPIES} * double({x}))"

@@ -73,6 +73,12 @@ def coefficient_table(
     )
 
 
+def coefficients(spark: SparkSession, source: Source, models: Folder | None = None) -> DataFrame:
+    """Every predictor of a no-show with its readable label, strongest first."""
+    _, model = rows_and_model(spark, source, models)
+    return coefficient_table(spark, model)
+
+
 def top_coefficients(
     spark: SparkSession, source: Source, models: Folder | None = None, top: int = CHARTED_FEATURES
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretrail.codes import DEFAULT_SEED
-from caretrail.models.encoding import COPIES, Inputs
+from caretrail.models.encoding import COPIES, Encoding, Inputs
 from caretrail.models.evaluation import ranking_quality
 from caretrail.operators.ordered import in_order
 from caretrail.operators.reshape import stack
@@ -23,7 +23,21 @@ class Model(Protocol):
         """Add the ``probability`` of the positive class."""
 
 
-Fit = Callable[[DataFrame, Inputs], Model]
+Fit = Callable[[DataFrame, Encoding], Model]
+
+
+def fit_all(rows: DataFrame, inputs: Inputs, fits: Mapping[str, Fit]) -> dict[str, Model]:
+    """Fit several models side by side, on one encoding of the staged rows."""
+    encoding = Encoding.fit(rows, inputs)
+    runs = {name: partial(fit, rows, encoding) for name, fit in fits.items()}
+    return run_concurrently(rows.sparkSession, runs)
+
+
+def score_all(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """The rows once per model, with its ``model_name`` and ``probability``."""
+    return stack(
+        model.score(rows).withColumn("model_name", F.lit(name)) for name, model in models.items()
+    )
 
 
 def assign_folds(
@@ -59,12 +73,12 @@ def cross_validate(
     """
     folded = stage(assign_folds(rows, key, inputs.label, n_folds, seed))
 
-    def score_held_out(name: str, fold: int) -> DataFrame:
-        model = fits[name](folded.where(f"fold <> {fold}"), inputs)
-        return model.score(folded.where(f"fold = {fold}")).withColumn("model_name", F.lit(name))
+    def score_held_out(fold: int) -> DataFrame:
+        models = fit_all(folded.where(f"fold <> {fold}"), inputs, fits)
+        return score_all(folded.where(f"fold = {fold}"), models)
 
-    runs = [(name, fold) for name in fits for fold in range(n_folds)]
-    scored = run_concurrently(rows.sparkSession, {r: partial(score_held_out, *r) for r in runs})
+    runs = {fold: partial(score_held_out, fold) for fold in range(n_folds)}
+    scored = run_concurrently(rows.sparkSession, runs)
     each_model = Window.partitionBy("model_name")
     return ranking_quality(stack(scored.values()), inputs.label, ["model_name", "fold"]).select(
         "model_name",

@@ -73,7 +73,7 @@ class LogisticModel:
 
 def fit_logistic(
     rows: DataFrame,
-    inputs: Inputs,
+    inputs: Inputs | Encoding,
     balanced: bool = True,
     penalty: float = 1.0,
     start: LogisticModel | None = None,

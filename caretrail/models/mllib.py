@@ -49,7 +49,9 @@ class PipelineClassifier:
         return self.pipeline.transform(rows).select(*rows.columns, positive)
 
 
-def fit_classifier(rows: DataFrame, inputs: Inputs, classifier: Estimator) -> PipelineClassifier:
+def fit_classifier(
+    rows: DataFrame, inputs: Inputs | Encoding, classifier: Estimator
+) -> PipelineClassifier:
     """Fit any MLlib classifier that takes weights and gives probabilities, classes balanced."""
     encoding = Encoding.fit(rows, inputs)
     weighted = rows.withColumn(WEIGHT, F.col(COPIES) * encoding.class_weight())

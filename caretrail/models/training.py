@@ -9,11 +9,10 @@ from caretrail.functions.columns import or_zero
 from caretrail.models.evaluation import confusion_counts, ranking_quality, report_by_class
 from caretrail.models.explain import coefficient_table
 from caretrail.models.features import KEY, LABEL, NO_SHOW_INPUTS, feature_rows
-from caretrail.models.folds import Fit, Model, cross_validate
+from caretrail.models.folds import Fit, Model, cross_validate, fit_all, score_all
 from caretrail.models.logistic import fit_logistic
 from caretrail.models.saved import save_models
 from caretrail.models.tree import fit_tree
-from caretrail.operators.reshape import stack
 from caretrail.session import run_concurrently
 from caretrail.sources.dataset import Source, open_dataset
 from caretrail.sources.filesystem import Folder
@@ -44,9 +43,7 @@ def no_show_model_training(
     store = Store(spark, models)
     rows = stage(feature_rows(open_dataset(spark, source)))
     fits = {"logistic": fit_logistic, "tree": fit_tree}
-    fitted = run_concurrently(
-        spark, {name: partial(fit, rows, NO_SHOW_INPUTS) for name, fit in fits.items()}
-    )
+    fitted = fit_all(rows, NO_SHOW_INPUTS, fits)
     logistic = fitted["logistic"]
     figures = measure(rows, fitted, fits | {"logistic": partial(fit_logistic, start=logistic)})
     evaluation = figures.agg(
@@ -71,13 +68,10 @@ def no_show_model_training(
 
 def measure(rows: DataFrame, fitted: dict[str, Model], fits: dict[str, Fit]) -> DataFrame:
     """One row per model: its ranking quality on ``rows``, and its cross-validated ROC area."""
-    scored = stack(
-        model.score(rows).withColumn("model_name", F.lit(name)) for name, model in fitted.items()
-    )
     results = run_concurrently(
         rows.sparkSession,
         {
-            "training": partial(ranking_quality, scored, LABEL, ["model_name"]),
+            "training": partial(ranking_quality, score_all(rows, fitted), LABEL, ["model_name"]),
             "held_out": partial(cross_validate, rows, KEY, NO_SHOW_INPUTS, fits),
         },
     )

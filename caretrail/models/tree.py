@@ -78,7 +78,10 @@ class TreeModel:
 
 
 def fit_tree(
-    rows: DataFrame, inputs: Inputs, max_depth: int = MAX_DEPTH, min_leaf_rows: int = MIN_LEAF_ROWS
+    rows: DataFrame,
+    inputs: Inputs | Encoding,
+    max_depth: int = MAX_DEPTH,
+    min_leaf_rows: int = MIN_LEAF_ROWS,
 ) -> TreeModel:
     """Grow a tree on staged rows by weighted Gini impurity, with thresholds in original units."""
     encoding = Encoding.fit(rows, inputs)

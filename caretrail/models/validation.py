@@ -21,6 +21,13 @@ FIRST_TEST_DAY = date(2024, 1, 1)
 AUDITED_GROUPS = ("gender", "ethnicity", "education_level", "coverage_type")
 
 
+def roc_auc(spark: SparkSession, source: Source, models: Folder | None = None) -> DataFrame:
+    """The logistic model's exact ROC area and average precision on the source's feature rows."""
+    rows, model = rows_and_model(spark, source, models)
+    figures = ranking_quality(model.score(rows), LABEL)
+    return figures.selectExpr("n_rows", "n_positives AS n_no_shows", "auc", "average_precision")
+
+
 def confusion_matrix(
     spark: SparkSession, source: Source, models: Folder | None = None
 ) -> DataFrame:

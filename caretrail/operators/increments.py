@@ -24,7 +24,7 @@ def add_to_totals(
     meet ``remove`` are taken out. Null is a key like any other. If the table already holds
     ``label``, nothing happens.
     """
-    if label in table.labels():
+    if table.holds(label):
         return
     totals = increments
     if table.exists():

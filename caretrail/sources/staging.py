@@ -14,6 +14,9 @@ from caretrail.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Narrow rows would otherwise fill a row group by the million, and one task must read all of it.
+ROWS_PER_GROUP = 131_072
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -45,7 +48,7 @@ def stage(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = filesystem.child(scratch_folder(spark), "rows")
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP).parquet(path)
     return spark.read.schema(read_as or rows.schema).parquet(path)
 
 

@@ -25,8 +25,10 @@ from caretrail.sources.staging import scratch_folder
 FULL, APPEND, UPSERT = "full", "append", "upsert"
 
 # Increments are folded into a new full copy when they reach this share of the last one's size,
-# which keeps the cost of rewriting proportional to the rows that arrive.
+# which keeps the cost of rewriting proportional to the rows that arrive, or when they are so
+# many that reading them one by one is the greater cost.
 COMPACTION_SHARE = 0.25
+MAX_INCREMENTS = 512
 WRITES_BETWEEN_SIZE_CHECKS = 16
 
 
@@ -52,22 +54,18 @@ class StoredTable:
         self.folder = str(folder)
 
     def versions(self) -> list[Version]:
-        """The finished writes, oldest first."""
-        markers = filesystem.matching(self.spark, f"{self.folder}/[0-9]*-*/_SUCCESS")
-        return [Version.at(marker.rpartition("/")[0]) for marker in markers]
+        """Every finished write, oldest first."""
+        return list(filter(self._is_finished, self._attempts()))
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return any(map(self._is_finished, reversed(self._attempts())))
 
-    def labels(self) -> set[str]:
-        """The batches or loads that the table already holds."""
-        return {version.label for version in self.versions() if version.label}
+    def holds(self, label: str) -> bool:
+        """Whether a write of this batch or load has finished."""
+        return any(self._is_finished(v) for v in self._attempts() if v.label == label)
 
     def superseded(self) -> list[str]:
-        """Folders whose data files no reader of the current table needs.
-
-        Their ``_SUCCESS`` markers still record which labels were applied and should be kept.
-        """
+        """Folders that the current table does not need, for a retention policy to remove."""
         live = self._live()
         return [version.path for version in self.versions() if version not in live]
 
@@ -86,7 +84,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless a write with this label has finished before."""
-        if label not in self.labels():
+        if not self.holds(label):
             self._write(rows, APPEND, label)
             self._compact_if_due()
 
@@ -105,15 +103,24 @@ class StoredTable:
         self._write(rows.withColumns(marks), UPSERT, label)
         self._compact_if_due()
 
+    def _attempts(self) -> list[Version]:
+        """Every write that was begun, oldest first, from a single listing."""
+        return list(map(Version.at, filesystem.matching(self.spark, f"{self.folder}/[0-9]*-*")))
+
+    def _is_finished(self, version: Version) -> bool:
+        return filesystem.exists(self.spark, filesystem.child(version.path, "_SUCCESS"))
+
     def _live(self) -> list[Version]:
-        versions = self.versions()
-        last_full = max((v.number for v in versions if v.kind == FULL), default=0)
-        return [version for version in versions if version.number >= last_full]
+        """The last full copy and the increments after it."""
+        newest_first = []
+        for version in filter(self._is_finished, reversed(self._attempts())):
+            newest_first.append(version)
+            if version.kind == FULL:
+                break
+        return newest_first[::-1]
 
     def _next(self) -> int:
-        """The next number, counting writes that never finished."""
-        attempts = filesystem.matching(self.spark, f"{self.folder}/[0-9]*-*")
-        return Version.at(attempts[-1]).number + 1 if attempts else 1
+        return max((version.number for version in self._attempts()), default=0) + 1
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> str:
         name = "-".join(filter(None, [f"{self._next():010d}", kind, label]))
@@ -126,8 +133,9 @@ class StoredTable:
         if not increments or len(increments) % WRITES_BETWEEN_SIZE_CHECKS:
             return
         size = partial(filesystem.size_in_bytes, self.spark)
-        if sum(size(v.path) for v in increments) >= COMPACTION_SHARE * size(base.path):
-            self.replace(self.read())
+        are_large = sum(size(v.path) for v in increments) >= COMPACTION_SHARE * size(base.path)
+        if are_large or len(increments) >= MAX_INCREMENTS:
+            self.replace(self.read(), increments[-1].label)
 
 
 def _overlay(rows: DataFrame, upserts: DataFrame) -> DataFrame:

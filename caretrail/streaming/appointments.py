@@ -78,7 +78,7 @@ def stream_monthly_volume(
         count(versions.replace(_contributions(stored)), "start")
 
     def apply_batch(changes: DataFrame, label: str) -> None:
-        if label in versions.labels():
+        if versions.holds(label):
             return
         new = latest_changes(_contributions(APPOINTMENT_FEED.parse_dates(changes)))
         old = in_range_of(versions.read(), changes, "appointment_id")

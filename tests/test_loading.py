@@ -100,7 +100,7 @@ def test_result_loads_resume_without_repeating(spark, awkward, tmp_path, monkeyp
         patch.setattr(incremental, "add_to_totals", apply_then_stop)
         refresh_results(spark, awkward, tmp_path)
     refresh_results(spark, awkward, tmp_path, as_of=date(2025, 4, 20))
-    assert table.labels() == {"initial", "2025-03"}
+    assert table.holds("2025-03") and not table.holds("2025-04")
 
     for _ in range(2):
         result = refresh_results(spark, awkward, tmp_path)

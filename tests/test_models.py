@@ -112,7 +112,7 @@ def test_top_coefficients_are_ranked_and_labelled(spark, awkward, models, optimu
     assert [(row.strength_rank, row.feature) for row in top] == list(enumerate(strongest, start=1))
     by_value = sorted(top, key=lambda row: row.coefficient)
     assert [row.chart_order for row in by_value] == list(range(1, 16))
-    labels = dict(tuples(Store(spark, models).read("coefficients"), "feature", "display_name"))
+    labels = dict(tuples(explain.coefficients(spark, awkward, models), "feature", "display_name"))
     assert labels["education_level_Less than High School"] == "Edu: < High School"
     assert labels["coverage_type_CHIP"] == "coverage_type_CHIP"
 
@@ -141,7 +141,7 @@ def test_tree_rules_partition_the_rows_and_rival_an_exhaustive_tree(spark, reque
     assert root - remaining >= 0.9 * (root - brute_force.greedy_tree_impurity(x, y, weights))
 
 
-def test_training_reports_exact_figures_and_saves_both_models(spark, models, scored):
+def test_training_reports_exact_figures_and_saves_both_models(spark, awkward, models, scored):
     store = Store(spark, models)
     figures = store.read("evaluation").first()
     assert (figures.n_rows, figures.n_no_shows) == (len(scored), scored.no_show.sum())
@@ -153,6 +153,9 @@ def test_training_reports_exact_figures_and_saves_both_models(spark, models, sco
     by_tree = load_models(store)["tree"].score(spark.createDataFrame(scored)).toPandas()
     assert figures.dt_auc == pytest.approx(roc_area(by_tree.no_show, by_tree.probability))
     assert store.read("classification_report").count() == 4
+    assert store.table("coefficients").exists()
+    remeasured = validation.roc_auc(spark, awkward, models).first()
+    assert remeasured[2:] == pytest.approx((figures.lr_auc, figures.lr_ap))
 
 
 def test_folds_are_balanced_within_each_class(spark, awkward, rows, tiny_tasks):

@@ -39,7 +39,7 @@ def test_a_label_is_appended_only_once(spark, tmp_path):
     for label in ("2025-03", "2025-04", "2025-03"):
         table.append(spark.range(2), label)
     assert table.read().count() == 4
-    assert table.labels() == {"2025-03", "2025-04"}
+    assert [version.label for version in table.versions()] == ["2025-03", "2025-04"]
 
 
 @pytest.mark.parametrize("check_every, folded", [(16, False), (2, True)])
@@ -50,7 +50,7 @@ def test_upserts_replace_add_and_remove(spark, tmp_path, monkeypatch, check_ever
     for number, rows in enumerate([*batches, [("b", 4), ("c", 4)]]):
         table.upsert(pairs(spark, *rows), ["key"], f"batch{number}", remove=F.col("n") == 0)
     assert dict(tuples(table.read())) == {None: 2, "b": 4, "c": 4} and table.read().count() == 3
-    assert len(table.labels()) == 4
+    assert all(table.holds(f"batch{number}") for number in range(4))
     assert bool(table.superseded()) == folded
 
 
