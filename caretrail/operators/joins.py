@@ -36,7 +36,7 @@ def join_summary(
 
 
 def join_children(parents: DataFrame, children: DataFrame, key: str, how: str) -> DataFrame:
-    """Join parents, unique by ``key``, to their stored children; ``how`` is inner or left.
+    """Join parents, unique by ``key``, to their stored children: inner, left or right.
 
     Children of a parent with a large share of them are not shuffled at all. They stay where they
     were read, and those few parents are broadcast to them.
@@ -45,5 +45,8 @@ def join_children(parents: DataFrame, children: DataFrame, key: str, how: str) -
     if not keys:
         return parents.join(children, key, how)
     is_hot = F.col(key).isin(keys)
-    ordinary = parents.where(~holds(is_hot)).join(children.where(~is_hot), key, how)
-    return ordinary.unionByName(children.join(F.broadcast(parents.where(is_hot)), key))
+    is_ordinary = ~holds(is_hot)
+    ordinary = parents.where(is_ordinary).join(children.where(is_ordinary), key, how)
+    hot_parents = F.broadcast(parents.where(is_hot))
+    hot = children.where(is_hot).join(hot_parents, key, "left" if how == "right" else "inner")
+    return ordinary.unionByName(hot)

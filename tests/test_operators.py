@@ -60,7 +60,7 @@ def test_hot_keys_are_found(spark, tiny_tasks):
     assert skew.hot_keys(table, "key") == [-1]
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "right"])
 def test_children_of_a_hot_parent_stay_spread_out(spark, tiny_tasks, no_broadcasts, how):
     parents = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS name")
     children = spark.range(0, 9000, 1, 10).selectExpr("if(id % 3 = 0, 4, nullif(id, 7)) AS key")
