@@ -9,22 +9,41 @@ from pyspark.sql import functions as F
 from caretrail.operators.reshape import stack
 from caretrail.plans.appointments import master_rows
 from caretrail.session import run_concurrently
+from caretrail.sources.bucketing import Buckets
 from caretrail.sources.dataset import Source, open_dataset
 from caretrail.sources.filesystem import Folder
 from caretrail.sources.schema import CORE_TABLES, Table
 from caretrail.sources.store import Store
 
+# The key on which each large table is joined most.
+BUCKET_COLUMNS = {
+    "patient": "patient_id",
+    "appointment": "appointment_id",
+    "screening": "appointment_id",
+}
 
-def load_warehouse(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
+
+def load_warehouse(
+    spark: SparkSession, source: Source, target: Folder | None = None, buckets: int | None = None
+) -> DataFrame:
     """Store the nine tables with their declared types, parents first, and describe the copies.
 
     Every row is kept, and each table replaces its previous load. All nine are looked for before
-    the first is written. The target folder can then be the source of any other job.
+    the first is written. The target folder can then be the source of any batch job.
+
+    With ``buckets``, the three largest tables are shuffled once now instead of in every report.
     """
     data, store = open_dataset(spark, source, conform=True), Store(spark, target)
     typed = run_concurrently(spark, {t.name: partial(getitem, data, t.name) for t in CORE_TABLES})
+
+    def load(name: str) -> DataFrame:
+        if buckets and name in BUCKET_COLUMNS:
+            layout = Buckets(BUCKET_COLUMNS[name], buckets)
+            return store.table(name).replace_bucketed(typed[name], layout)
+        return store.replace(name, typed[name])
+
     report = stack(
-        _describe(table, position, store.replace(table.name, typed[table.name]))
+        _describe(table, position, load(table.name))
         for position, table in enumerate(CORE_TABLES, start=1)
     )
     return store.replace("load_warehouse", report)

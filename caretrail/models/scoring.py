@@ -25,7 +25,7 @@ from caretrail.models.features import (
     feature_rows,
     fill_categories,
 )
-from caretrail.models.logistic import fit_logistic
+from caretrail.models.logistic import LogisticModel, fit_logistic
 from caretrail.models.saved import rows_and_model, saved_logistic
 from caretrail.models.training import measure
 from caretrail.operators.ordered import in_order
@@ -38,6 +38,19 @@ from caretrail.sources.store import Store
 RISK_BINS = 30
 
 
+def rank_by_risk(rows: DataFrame, model: LogisticModel) -> DataFrame:
+    """Staged feature rows with ``probability``, ``risk_rank`` and ``risk_decile``; ties by id."""
+    scored = model.score(rows).select(KEY, LABEL, F.negative("probability").alias("descending"))
+    ranked = in_order(scored, by=[], order=["descending", KEY]).numbered("risk_rank").rows
+    return ranked.selectExpr(
+        KEY,
+        LABEL,
+        "-descending AS probability",
+        "risk_rank",
+        f"int(1 + 10 * (risk_rank - 1) div {max(rows.count(), 1)}) AS risk_decile",
+    )
+
+
 def score_appointments(
     spark: SparkSession, source: Source, target: Folder | None = None, models: Folder | None = None
 ) -> DataFrame:
@@ -45,11 +58,8 @@ def score_appointments(
 
     Uses the model saved in ``models``, or else fits one.
     """
-    rows, model = rows_and_model(spark, source, models)
-    scored = model.score(rows).select(KEY, LABEL, F.negative("probability").alias("descending"))
-    ranked = in_order(scored, by=[], order=["descending", KEY]).numbered("risk_rank").rows
-    probability = F.negative("descending")
-    ranking = ranked.select(
+    probability = F.col("probability")
+    ranking = rank_by_risk(*rows_and_model(spark, source, models)).select(
         KEY,
         LABEL,
         probability.alias("no_show_probability"),
@@ -57,7 +67,7 @@ def score_appointments(
         flag(probability > DECISION_THRESHOLD).alias("predicted_no_show"),
         risk_tier(probability).alias("risk_tier"),
         "risk_rank",
-        F.expr(f"int(1 + 10 * (risk_rank - 1) div {max(rows.count(), 1)})").alias("risk_decile"),
+        "risk_decile",
     )
     return Store(spark, target).replace("score_appointments", ranking)
 

@@ -12,10 +12,11 @@ The sample only decides where to cut. Results are exact wherever the cuts fall.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from caretrail.functions.columns import or_zero
+from caretrail.functions.columns import flag, or_zero
 from caretrail.operators.skew import sample_per_task
 from caretrail.sources.staging import stage
 
@@ -105,7 +106,7 @@ class OrderedGroups:
         if not self.has_cuts:
             return replace(self, sliced=local)
 
-        # At most two rows per cut, and the cuts are a multiple of the shuffle partitions.
+        # Safe to broadcast: at most two rows per cut, and ``MAX_SHARES`` bounds the cuts.
         each_group = Window.partitionBy(*self.by).orderBy(SLICE)
         carried = (
             rows.where(_IS_CUT)
@@ -130,35 +131,40 @@ def in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Ordere
         rows, by = rows.withColumn("_whole", F.lit(0)), ["_whole"]
     rows = stage(rows)
     position = F.struct(F.struct(*by).alias("group"), *order).alias("_position")
-    cuts, cut_groups = _cut_points(rows.select(position))
-    if not cut_groups:
+    positions = rows.select(position)
+    cuts = _cut_points(positions)
+    if not cuts:
         return OrderedGroups(rows.withColumn(SLICE, F.lit(0)), tuple(by), tuple(order), False)
 
-    # A row's slice is the number of cuts at or before it, found by binary search.
-    is_cut = F.xxhash64("_position.group").isin(set(cut_groups))
+    # A row's slice is the number of cuts at or before it. Binary search finds it one bit at a
+    # time, and each step carries only the cuts that it can land on.
+    is_cut = F.xxhash64("_position.group").isin({cut.group_hash for cut in cuts})
     sliced = rows.select("*", position).withColumns({_IS_CUT: is_cut, SLICE: F.lit(0)})
-    for power in reversed(range(len(cut_groups).bit_length())):
-        stride = 2**power
-        is_past = F.get(cuts, F.expr(f"{SLICE} + {stride - 1}")) <= F.col("_position")
-        step = F.when(F.col(_IS_CUT) & is_past, stride).otherwise(0)
-        sliced = sliced.withColumn(SLICE, F.col(SLICE) + step)
+    cut_type = ArrayType(positions.schema["_position"].dataType)
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = ",".join(cut.json for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), cut_type, _JSON_OPTIONS), SLICE)
+        is_past = F.col(_IS_CUT) & (midpoint <= F.col("_position"))
+        sliced = sliced.withColumn(SLICE, F.shiftleft(SLICE, 1) + flag(is_past))
     return OrderedGroups(sliced.drop("_position"), tuple(by), tuple(order), True)
 
 
-def _cut_points(positions: DataFrame) -> tuple[Column | None, list[int]]:
-    """Where to cut the oversized groups: a sorted constant array, and each cut's group, hashed."""
+def _cut_points(positions: DataFrame) -> list[Row]:
+    """Where to cut the oversized groups, in order: each position as JSON, and its group's hash."""
     sample = sample_per_task(positions)
     if sample is None:
-        return None, []
+        return []
 
     def ends_full_slice(point: Column, index: Column) -> Column:
         start = F.get("points", index - sample.rows_per_task)
         return (index % sample.rows_per_task == 0) & (start["group"] == point["group"])
 
-    points = sample.rows.agg(F.sort_array(F.collect_list("_position")).alias("points"))
-    cuts = points.select(F.filter("points", ends_full_slice).alias("cuts"))
-    text, groups = cuts.select(
-        F.to_json("cuts", _JSON_OPTIONS), F.expr("transform(cuts, cut -> xxhash64(cut.group))")
-    ).first()
-    constant = F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _JSON_OPTIONS)
-    return F.sort_array(constant), groups
+    return (
+        sample.rows.agg(F.sort_array(F.collect_list("_position")).alias("points"))
+        .select(F.explode(F.filter("points", ends_full_slice)).alias("cut"))
+        .select(
+            F.to_json("cut", _JSON_OPTIONS).alias("json"),
+            F.xxhash64("cut.group").alias("group_hash"),
+        )
+        .collect()
+    )

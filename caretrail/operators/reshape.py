@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-COPIES_PER_CHUNK = 4096
+COPIES_PER_CHUNK = 16_384
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

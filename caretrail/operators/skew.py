@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # A task's fair share is a quarter of a shuffle partition, so that shares that hash to the same
 # partition still even out, but never so few rows that splitting costs more than it saves.
 SHARES_PER_PARTITION = 4
+MAX_SHARES = 32_768
 MIN_TASK_ROWS = 20_000
 SAMPLED_ROWS_PER_TASK = 32
 
@@ -22,11 +23,11 @@ class Sample(NamedTuple):
 def sample_per_task(rows: DataFrame) -> Sample | None:
     """Sample stored rows, or give nothing if they are too few for any key to be a problem.
 
-    The size of the sample follows from the number of shuffle partitions, not from the data.
+    The sample grows with the shuffle partitions, up to about a million rows, not with the data.
     """
     n_rows = rows.count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(MIN_TASK_ROWS, n_rows // (partitions * SHARES_PER_PARTITION))
+    share = max(MIN_TASK_ROWS, n_rows // min(partitions * SHARES_PER_PARTITION, MAX_SHARES))
     if n_rows <= 2 * share:
         return None
     rows_per_task = min(SAMPLED_ROWS_PER_TASK, share)

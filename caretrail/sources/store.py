@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from caretrail.session import run_concurrently
 from caretrail.sources import filesystem
+from caretrail.sources.bucketing import Buckets
 from caretrail.sources.filesystem import Folder
 from caretrail.sources.staging import scratch_folder
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # Increments are folded into a new full copy when they reach this share of the last one's size,
 # which keeps the cost of rewriting proportional to the rows that arrive, or when they are so
@@ -67,13 +69,15 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """Folders that the current table does not need, for a retention policy to remove."""
         live = self._live()
-        return [version.path for version in self.versions() if version not in live]
+        return [v.path for v in self._attempts() if live and v < live[-1] and v not in live]
 
     def read(self) -> DataFrame:
         """The table as of its last finished write."""
         live = self._live()
         if not live:
             raise FileNotFoundError(f"No stored table at {self.folder}")
+        if buckets := Buckets.from_label(live[-1].label):
+            return buckets.read(self.spark, live[-1].path)
         rows = self.spark.read.parquet(*[v.path for v in live if v.kind != UPSERT])
         upserts = [v.path for v in live if v.kind == UPSERT]
         return _overlay(rows, self.spark.read.parquet(*upserts)) if upserts else rows
@@ -82,6 +86,11 @@ class StoredTable:
         """Make ``rows`` the whole table, and return the stored copy."""
         return self.spark.read.schema(rows.schema).parquet(self._write(rows, FULL, label))
 
+    def replace_bucketed(self, rows: DataFrame, buckets: Buckets) -> DataFrame:
+        """Like ``replace``, in a layout that readers can join on without a shuffle."""
+        buckets.write(rows, self._new_path(FULL, buckets.label), **WRITE_OPTIONS)
+        return self.read()
+
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless a write with this label has finished before."""
         if not self.holds(label):
@@ -122,10 +131,13 @@ class StoredTable:
     def _next(self) -> int:
         return max((version.number for version in self._attempts()), default=0) + 1
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> str:
+    def _new_path(self, kind: str, label: str) -> str:
         name = "-".join(filter(None, [f"{self._next():010d}", kind, label]))
-        path = filesystem.child(self.folder, name)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        return filesystem.child(self.folder, name)
+
+    def _write(self, rows: DataFrame, kind: str, label: str) -> str:
+        path = self._new_path(kind, label)
+        rows.write.options(**WRITE_OPTIONS).parquet(path)
         return path
 
     def _compact_if_due(self) -> None:

@@ -16,6 +16,7 @@ from caretrail.models.folds import assign_folds
 from caretrail.models.follow_up_loss import follow_up_loss_model
 from caretrail.models.logistic import fit_logistic
 from caretrail.models.mllib import fit_classifier
+from caretrail.models.monitoring import model_calibration
 from caretrail.models.saved import load_models
 from caretrail.models.training import no_show_model_training
 from caretrail.models.tree import fit_tree
@@ -265,6 +266,16 @@ def test_appointments_are_ranked_by_risk(spark, awkward, scored, tiny_tasks):
     assert list(ranked.risk_decile) == [1 + 10 * i // len(result) for i in range(len(result))]
 
 
+def test_calibration_compares_each_decile_with_what_happened(spark, awkward, models, scored):
+    once = scored.drop_duplicates("appointment_id")
+    ranked = once.sort_values(["p", "appointment_id"], ascending=[False, True])
+    odds = ranked.p / (1 - ranked.p) * scored.no_show.mean() / (1 - scored.no_show.mean())
+    deciles = ranked.assign(real=odds / (1 + odds)).groupby(np.arange(len(once)) * 10 // len(once))
+    result = np.array(tuples(model_calibration(spark, awkward, models)))
+    assert list(result[:, 1]) == list(deciles.size())
+    assert np.allclose(result[:, 2:], deciles[["p", "real", "no_show"]].mean(), atol=1e-5)
+
+
 def test_requests_are_scored_from_the_saved_model_alone(spark, awkward, models, optimum):
     requests = query(awkward, "SELECT DISTINCT * FROM risk_request").to_pandas()
     requests = requests.sort_values("request_id")

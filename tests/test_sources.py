@@ -31,7 +31,7 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
 
     table.replace(spark.range(5))
     assert table.read().count() == 5
-    assert [Path(path).name for path in table.superseded()] == ["0000000001-full"]
+    assert [Path(old).name for old in table.superseded()] == ["0000000001-full", "0000000002-full"]
 
 
 def test_a_label_is_appended_only_once(spark, tmp_path):
