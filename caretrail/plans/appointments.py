@@ -100,9 +100,10 @@ def appointment_facts(data: Dataset, *columns: str) -> DataFrame:
         master = master_rows(data) if data.master is None else data.master
         return master.select(*columns, *_measures(F.lit(1), F.col("abnormal")))
 
+    appointments = data["appointment"]
     # A single ordinary result counts the same as none, which spares the join most screenings.
     notable = screenings_per_appointment(data).where("screenings > 1 OR abnormal > 0")
-    screened = data["appointment"].join(notable, "appointment_id", "left")
+    screened = appointments.join(notable, "appointment_id", "left")
     own = _appointment_columns_behind(columns)
     facts = screened.select(
         *own, *_measures(F.coalesce("screenings", F.lit(1)), or_zero("abnormal"))

@@ -6,7 +6,10 @@ import pytest
 from caretrail import build_session
 from caretrail.operators import skew
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import TINY_TASK_ROWS, write_tables
+
+# The tables are too small to repay the JVM's optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +19,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -50,7 +54,7 @@ def empty(tmp_path_factory) -> Path:
 @pytest.fixture
 def tiny_tasks(monkeypatch):
     """Make a few rows too many for one task, so that small tables take the paths for hot keys."""
-    monkeypatch.setattr(skew, "MIN_TASK_ROWS", 3)
+    monkeypatch.setattr(skew, "MIN_TASK_ROWS", TINY_TASK_ROWS)
 
 
 @pytest.fixture

@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from caretrail.crosscheck import SHARED_DEFINITIONS, crosscheck_sql
 from caretrail.sources.schema import TABLES
 
+TINY_TASK_ROWS = 3
+
 
 class Interrupted(Exception):
     """Stands in for a crash or a kill at a chosen moment."""
@@ -21,7 +23,10 @@ class Interrupted(Exception):
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     """Write rows under a table's declared schema. Columns that a row leaves out are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table].schema)), path)
+    # A running stream must not see the file until it is whole.
+    hidden = path.with_name(f"_{path.name}")
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table].schema)), hidden)
+    hidden.rename(path)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> Path:

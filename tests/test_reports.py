@@ -6,7 +6,7 @@ import pytest
 
 from caretrail import Store
 from caretrail.loading.warehouse import appointment_master
-from caretrail.quality.rules import quality_report
+from caretrail.quality import rules
 from caretrail.reports import kpis, pages, standard, views
 from tests.support import assert_matches_sql, records, tuples, write_tables
 
@@ -141,7 +141,7 @@ def test_published_outputs_are_listed_as_stored(spark, awkward, tmp_path):
         (pages.demographics_page, ["age_gender_histogram"]),
         (pages.providers_page, ["provider_scorecard"]),
         (pages.geography_page, ["follow_up_delay_histogram", "follow_up_delay_stats"]),
-        (quality_report, ["referential_integrity", "missingness_report"]),
+        (rules.quality_report, ["referential_integrity", "missingness_report"]),
     ],
 )
 def test_side_tables_are_stored(spark, awkward, tmp_path, job, side_tables):
@@ -150,8 +150,30 @@ def test_side_tables_are_stored(spark, awkward, tmp_path, job, side_tables):
         assert_matches_sql(Store(spark, tmp_path).read(name), name, awkward)
 
 
+@pytest.mark.parametrize(
+    "validate, violations",
+    [
+        (
+            rules.validate_patients,
+            {"missing_birth_date": 1, "bad_gender": 0, "under_18": 0, "over_100": 0},
+        ),
+        (
+            rules.validate_appointments,
+            {"bad_status": 0, "missing_date": 1, "negative_lead_time": 0},
+        ),
+        (
+            rules.validate_screenings,
+            {"bad_result": 0, "missing_date": 0, "duplicate_appointment_id": 1},
+        ),
+        (rules.validate_follow_ups, {"missing_date": 0, "duplicate_screening_id": 0}),
+    ],
+)
+def test_each_table_can_be_validated_alone(spark, clinic, validate, violations):
+    assert dict(tuples(validate(spark, clinic), "check_name", "n_violations")) == violations
+
+
 def test_the_quality_summary_explains_each_warning(spark, clinic, tmp_path):
-    quality_report(spark, clinic, tmp_path)
+    rules.quality_report(spark, clinic, tmp_path)
     assert sorted(tuples(Store(spark, tmp_path).read("quality_summary"))) == [
         ("appointment", 6, "WARN", ["rows with no date: 1"]),
         ("follow_up", 2, "PASS", []),

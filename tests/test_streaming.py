@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the arrival order, batch boundaries and crashes."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import count
 
@@ -149,6 +151,24 @@ def test_an_alert_opens_closes_late_and_is_withdrawn(spark, tmp_path):
     assert alerts() == []
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    feed, job = Deliveries(tmp_path, "appointment_feed"), appointments.stream_appointment_state
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, feed.folder, pace=Pace(interval="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            feed.deliver_the_rest()
+            # Twice, because a look for files may already have been under way at the delivery.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert_matches_sql(running.result(), job.__name__, feed.folder)
+
+
 def test_a_feed_without_files_is_empty_but_a_missing_one_is_an_error(spark, tmp_path):
     with pytest.raises(MissingTableError, match="appointment_feed"):
         appointments.stream_appointment_state(spark, tmp_path)
