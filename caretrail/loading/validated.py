@@ -45,11 +45,11 @@ def validated_fact_load(
     ``NAME_quarantine``. Returns every row's id, number of copies and verdict.
     """
     data, store = open_dataset(spark, source), Store(spark, target)
-    judged: dict[str, DataFrame] = {}
+    checked: dict[str, DataFrame] = {}
     loaded: dict[str, DataFrame] = {}
     is_loaded = F.col("verdict") == LOADED
     for table in FUNNEL_TABLES:
-        rows = judged[table.name] = stage(_judge(data, table, judged))
+        rows = checked[table.name] = stage(_with_verdicts(data, table, checked))
         loaded[table.name] = store.replace_all(
             {
                 table.name: table.parse_dates(rows.where(is_loaded).drop("copies", "verdict")),
@@ -64,7 +64,7 @@ def validated_fact_load(
             "copies",
             "verdict",
         )
-        for name, rows in judged.items()
+        for name, rows in checked.items()
     )
 
 
@@ -87,7 +87,7 @@ def confirm_constraints(data: Dataset) -> None:
         raise ConstraintError("; ".join(f"{rule}: {n} rows" for rule, n in broken))
 
 
-def _judge(data: Dataset, table: Table, judged: dict[str, DataFrame]) -> DataFrame:
+def _with_verdicts(data: Dataset, table: Table, checked: dict[str, DataFrame]) -> DataFrame:
     """The table's distinct rows with ``copies`` and ``verdict``, given its parents' verdicts."""
     raw = data.raw(table.name)
     rows = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
@@ -99,8 +99,8 @@ def _judge(data: Dataset, table: Table, judged: dict[str, DataFrame]) -> DataFra
     parents = PARENTS[table.name]
     for parent in parents:
         key = TABLES[parent].key
-        if parent in judged:
-            known, accepted = judged[parent], F.col("verdict") == LOADED
+        if parent in checked:
+            known, accepted = checked[parent], F.col("verdict") == LOADED
         else:
             known, accepted = data.dimension(parent), F.lit(True)
         rows = rows.join(known.select(key, accepted.alias(f"{parent}_loaded")), key, "left")

@@ -122,9 +122,12 @@ def _as_vectors(rows: DataFrame, encoding: Encoding) -> DataFrame:
         F.concat(places, encoding.hot_positions()).alias("indices"),
         F.array(*numbers, *[F.lit(1.0)] * len(encoding.values)).alias("values"),
     )
+    # Declared binary, an indicator can be split on even if MLlib's sample of rows misses it.
+    indicators = [{"idx": index} for index in range(len(numbers), len(encoding.terms))]
+    attributes = {"ml_attr": {"num_attrs": len(encoding.terms), "attrs": {"binary": indicators}}}
     schema = StructType([rows.schema[encoding.label], rows.schema[WEIGHT]])
     vectors = rows.select(*schema.names, vector.alias("features"))
-    return stage(vectors, read_as=schema.add("features", VectorUDT()))
+    return stage(vectors, read_as=schema.add("features", VectorUDT(), metadata=attributes))
 
 
 def _read_node(node, terms: list[Term]) -> Split | float:
@@ -136,6 +139,8 @@ def _read_node(node, terms: list[Term]) -> Split | float:
     left, right = _read_node(node.leftChild(), terms), _read_node(node.rightChild(), terms)
     if term.value is None:
         return Split(term.column, split.threshold(), met=left, unmet=right)
+    if split.leftCategories()[0] == 1:
+        return Split(term.column, term.value, met=left, unmet=right)
     return Split(term.column, term.value, met=right, unmet=left)
 
 

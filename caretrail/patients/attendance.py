@@ -103,7 +103,8 @@ def no_show_by_history_and_lead_time(spark: SparkSession, source: Source) -> Dat
 
     # A visit enters its patient's timeline when it is booked, with its band, and again without a
     # band when it is missed. Counted per day, a timeline no longer grows with the visits on it.
-    booking = F.when(lead >= 0, F.struct((F.col("day") - lead).alias("day"), "lead_band"))
+    booked_on = F.greatest(F.col("day") - lead, F.unix_date(F.lit("0001-01-01").cast("date")))
+    booking = F.when(lead >= 0, F.struct(booked_on.alias("day"), "lead_band"))
     miss = F.when(F.col("missed"), F.struct("day", F.lit(None).cast("string").alias("lead_band")))
     timeline = (
         visits.select("patient_id", "missed", F.inline(F.array(booking, miss)))

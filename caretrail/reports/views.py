@@ -65,7 +65,7 @@ def appointment_location(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def screened_visits(data: Dataset) -> DataFrame:
-    """Appointments of a known patient and test, with what it takes to judge a screening's age."""
+    """Appointments of a known patient and test, with the birth date and the recommended ages."""
     tests = data.dimension("screening_type", "screening_name", "screening_modality", *AGE_RANGE)
     return (
         data.dimension("appointment", "patient_id", "screening_type_id")

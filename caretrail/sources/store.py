@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import holds
 from caretrail.session import run_concurrently
 from caretrail.sources import filesystem
 from caretrail.sources.bucketing import Buckets
@@ -104,7 +105,7 @@ class StoredTable:
 
         Only the given rows are written. They are laid over the older ones on reading.
         """
-        removed = F.lit(False) if remove is None else F.coalesce(remove, F.lit(False))
+        removed = F.lit(False) if remove is None else holds(remove)
         if not self.exists():
             self.replace(rows.where(~removed), label)
             return

@@ -16,6 +16,7 @@ from caretrail.functions.draws import Draws
 from caretrail.functions.numbers import clamp
 from caretrail.functions.outcomes import is_abnormal, is_completed
 from caretrail.functions.risk import rule_points
+from caretrail.operators.joins import broadcast_if_small
 from caretrail.operators.ordered import in_order
 from caretrail.plans.appointments import with_attributes
 from caretrail.sources.dataset import Dataset
@@ -165,7 +166,7 @@ def _with_random_row(rows: DataFrame, pool: DataFrame, draw: Draws) -> DataFrame
     key = pool.columns[0]
     numbered = in_order(pool, by=[], order=[key]).numbered("_pick").rows
     picks = rows.withColumn("_pick", draw.integer(key, 1, numbered.count()))
-    return picks.join(numbered, "_pick", "left").drop("_pick")
+    return picks.join(broadcast_if_small(numbered), "_pick", "left").drop("_pick")
 
 
 def _zip_code(draw: Draws) -> Column:
