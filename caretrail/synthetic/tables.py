@@ -20,7 +20,7 @@ from caretrail.operators.joins import broadcast_if_small
 from caretrail.operators.ordered import in_order
 from caretrail.plans.appointments import with_attributes
 from caretrail.sources.dataset import Dataset
-from caretrail.sources.schema import APPOINTMENT, CLINIC_LOCATION, PATIENT, PROVIDER
+from caretrail.sources.schema import APPOINTMENT, CLINIC_LOCATION, PATIENT, PROVIDER, TABLES
 from caretrail.synthetic import profile
 
 
@@ -34,7 +34,7 @@ def invent_locations(ids: DataFrame, data: Dataset, seed: int) -> DataFrame:
         "zip_code": _zip_code(draw),
         "facility_type": draw.one_of("facility", profile.FACILITY_TYPES),
     }
-    owned = _with_random_row(ids, data.dimension("hospital"), draw)
+    owned = _with_random_row(ids, draw, data, "hospital")
     return owned.withColumns(values).select(*CLINIC_LOCATION.columns)
 
 
@@ -46,7 +46,7 @@ def invent_providers(ids: DataFrame, data: Dataset, seed: int) -> DataFrame:
         "specialty": draw.one_of("specialty", profile.SPECIALTIES),
         **contact_details("provider", "provider_id"),
     }
-    employed = _with_random_row(ids, data.dimension("hospital"), draw)
+    employed = _with_random_row(ids, draw, data, "hospital")
     return employed.withColumns(values).select(*PROVIDER.columns)
 
 
@@ -65,7 +65,7 @@ def invent_patients(ids: DataFrame, data: Dataset, seed: int, as_of: date) -> Da
         "zip_code": _zip_code(draw),
         "education_level": draw.weighted("education", profile.EDUCATION_MIX),
     }
-    insured = _with_random_row(ids, data.dimension("insurance_type"), draw)
+    insured = _with_random_row(ids, draw, data, "insurance_type")
     return insured.withColumns(values).select(*PATIENT.columns)
 
 
@@ -82,8 +82,8 @@ def invent_appointments(data: Dataset, seed: int, as_of: date) -> DataFrame:
         .withColumn("appointment_id", F.expr(f"(patient_id - 1) * {profile.MAX_VISITS} + slot"))
     )
     draw = Draws(seed, "appointment_id")
-    slots = _with_random_row(slots, data.dimension("clinic_location", "facility_type"), draw)
-    slots = _with_random_row(slots, data.dimension("provider"), draw)
+    slots = _with_random_row(slots, draw, data, "clinic_location", "facility_type")
+    slots = _with_random_row(slots, draw, data, "provider")
 
     test = F.lit(1)
     for age, mix in profile.TEST_MIX_FROM_AGE.items():
@@ -161,9 +161,12 @@ def contact_details(kind: str, key: str) -> dict[str, Column]:
     }
 
 
-def _with_random_row(rows: DataFrame, pool: DataFrame, draw: Draws) -> DataFrame:
-    """Join each row to one row of ``pool``, all equally likely. Its first column is its key."""
-    key = pool.columns[0]
+def _with_random_row(
+    rows: DataFrame, draw: Draws, data: Dataset, table: str, *columns: str
+) -> DataFrame:
+    """Give each row the key and ``columns`` of one row of ``table``, all equally likely."""
+    key = TABLES[table].key
+    pool = data.raw(table).select(key, *columns)
     numbered = in_order(pool, by=[], order=[key]).numbered("_pick").rows
     picks = rows.withColumn("_pick", draw.integer(key, 1, numbered.count()))
     return picks.join(broadcast_if_small(numbered), "_pick", "left").drop("_pick")

@@ -63,7 +63,8 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     """Compare as multisets, with a tolerance for floating-point sums."""
     actual, expected = (sorted(rows, key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
-        assert all(map(_close, got, wanted)) and len(got) == len(wanted), f"{got} != {wanted}"
+        assert len(got) == len(wanted)
+        assert got == wanted or all(map(_close, got, wanted))
     assert len(actual) == len(expected)
 
 
@@ -81,7 +82,7 @@ def arrow_rows(table: pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = repr([value for value in row if not isinstance(value, float)])
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
 
