@@ -46,6 +46,9 @@ def appointment_upsert(
     The first run starts from the source's appointments, which are never touched; later runs start
     from the stored table, so repeating a feed changes no appointment. The feed is read from
     ``feed``, or else from the source. ``appointment_upsert_counts`` reports what this run did.
+
+    A deleted appointment leaves no row behind, so each feed should reach back as far as changes
+    can be late. Otherwise an older change that arrives after the delete would insert it again.
     """
     data, store = open_dataset(spark, source), Store(spark, target)
     changes = (data if feed is None else open_dataset(spark, feed)).raw("appointment_feed")

@@ -68,7 +68,7 @@ def summary_kpis(spark: SparkSession, source: Source, target: Folder | None = No
         {
             "summary_kpis": headline_figures(data),
             "summary_coverage": measures.no_show_rates(totals["coverage"], "coverage_type"),
-            "summary_providers": measures.workload(totals["provider"]).limit(HEADLINE_PROVIDERS),
+            "summary_providers": measures.scorecard(totals["provider"]).limit(HEADLINE_PROVIDERS),
         }
     )
     return stored["summary_kpis"]

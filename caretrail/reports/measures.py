@@ -68,8 +68,9 @@ def completed_by_age_group(facts: DataFrame) -> DataFrame:
 
 def workload(facts: DataFrame) -> DataFrame:
     """Volume and rates by provider name and specialty, so namesakes merge; busiest first."""
-    return busiest_first(
-        _totals(facts, *PROVIDER).selectExpr(
+    return (
+        _totals(facts, *PROVIDER)
+        .selectExpr(
             *PROVIDER,
             "appointments AS total_appointments",
             "completed",
@@ -78,13 +79,10 @@ def workload(facts: DataFrame) -> DataFrame:
             "no_shows / appointments AS no_show_rate",
             "try_divide(abnormal, completed) AS abnormal_rate",
         )
+        .orderBy(F.desc("total_appointments"), *PROVIDER)
     )
 
 
-def busiest_first(providers: DataFrame) -> DataFrame:
-    return providers.orderBy(F.desc("total_appointments"), *PROVIDER)
-
-
 def scorecard(facts: DataFrame) -> DataFrame:
     """The ``workload`` table with its rates also as report text."""
     texts = {f"{name}_text": percent_text(f"{name}_rate") for name in ("no_show", "abnormal")}

@@ -8,9 +8,6 @@ from caretrail.operators import skew
 from tests.awkward import awkward_tables
 from tests.support import TINY_TASK_ROWS, write_tables
 
-# The tables are too small to repay the JVM's optimising compiler.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,7 +16,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.ui.showConsoleProgress": "false",
         },
     )

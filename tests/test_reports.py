@@ -150,6 +150,15 @@ def test_side_tables_are_stored(spark, awkward, tmp_path, job, side_tables):
         assert_matches_sql(Store(spark, tmp_path).read(name), name, awkward)
 
 
+def test_the_headline_report_stores_its_two_side_tables(spark, awkward, tmp_path):
+    kpis.summary_kpis(spark, awkward, tmp_path)
+    store = Store(spark, tmp_path)
+    busiest = tuples(kpis.provider_scorecard(spark, awkward))[:5]
+    by_coverage = kpis.no_show_by_group(spark, awkward, ["coverage_type"]).drop("group_column")
+    assert tuples(store.read("summary_providers")) == busiest
+    assert tuples(store.read("summary_coverage")) == tuples(by_coverage)
+
+
 @pytest.mark.parametrize(
     "validate, violations",
     [
