@@ -1,4 +1,5 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -54,8 +55,17 @@ def tiny_tasks(monkeypatch):
 
 
 @pytest.fixture
-def no_broadcasts(spark):
+def set_conf(spark, request):
+    """Change a session setting until the test ends."""
+
+    def change(key: str, value: str) -> None:
+        request.addfinalizer(partial(spark.conf.set, key, spark.conf.get(key)))
+        spark.conf.set(key, value)
+
+    return change
+
+
+@pytest.fixture
+def no_broadcasts(set_conf):
     """Plan joins as if no table were small enough to be broadcast unasked."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
