@@ -53,32 +53,22 @@ class Encoding:
         """
         if isinstance(inputs, Encoding):
             return inputs
-        figures = {"n": f"sum({COPIES})", "positives": f"sum({COPIES} * {inputs.label})"}
-        for x in inputs.numeric:
-            figures[f"sum_{x}"] = f"sum({COPIES} * double({x}))"
-            figures[f"squares_{x}"] = f"sum({COPIES} * double({x}) * {x})"
-            figures[f"varies_{x}"] = f"min({x}) < max({x})"
-        groups = (
-            rows.groupingSets([[], *[[c] for c in inputs.categorical]], *inputs.categorical)
-            .agg(*[F.expr(sql).alias(name) for name, sql in figures.items()])
-            .orderBy(*inputs.categorical)
-            .take(MAX_TERMS + 1)
-        )
+        totals = _totals_per_value(rows, inputs)
+        groups = totals.orderBy(*inputs.categorical).take(MAX_TERMS + 1)
         if len(groups) > MAX_TERMS:
             raise ValueError(f"{inputs.categorical} have over {MAX_TERMS} values: not categories")
 
-        whole = groups[0] if groups else dict.fromkeys(figures, 0)
+        whole = groups[0] if groups else dict.fromkeys(totals.columns, 0)
         n = max(whole["n"], 1)
         means = {x: whole[f"sum_{x}"] / n for x in inputs.numeric}
         variances = {x: whole[f"squares_{x}"] / n - mean**2 for x, mean in means.items()}
+        # Rounding can leave a constant column a tiny variance, so its range decides.
+        varying = [x for x in means if whole[f"min_{x}"] < whole[f"max_{x}"] and variances[x] > 0]
         return cls(
             label=inputs.label,
             class_sizes=[whole["n"] - whole["positives"], whole["positives"]],
             means=means,
-            deviations={
-                x: math.sqrt(variance) if whole[f"varies_{x}"] and variance > 0 else 1.0
-                for x, variance in variances.items()
-            },
+            deviations={x: math.sqrt(variances[x]) if x in varying else 1.0 for x in means},
             values={c: [g[c] for g in groups if g[c] is not None] for c in inputs.categorical},
         )
 
@@ -110,3 +100,21 @@ class Encoding:
         """The weight of one row that makes both classes weigh the same in total."""
         negative, positive = (sum(self.class_sizes) / (2 * max(n, 1)) for n in self.class_sizes)
         return F.when(F.col(self.label) == 1, positive).otherwise(negative)
+
+
+def _totals_per_value(rows: DataFrame, inputs: Inputs) -> DataFrame:
+    """Counts and moments for each value of each category, and overall where all are null."""
+    copies = F.col(COPIES)
+    figures = {"n": (F.sum, copies), "positives": (F.sum, copies * F.col(inputs.label))}
+    for name in inputs.numeric:
+        x = F.col(name).cast("double")
+        figures[f"sum_{name}"] = (F.sum, copies * x)
+        figures[f"squares_{name}"] = (F.sum, copies * x * x)
+        figures[f"min_{name}"] = (F.min, x)
+        figures[f"max_{name}"] = (F.max, x)
+    return (
+        rows.groupBy(*inputs.categorical)
+        .agg(*[total(value).alias(name) for name, (total, value) in figures.items()])
+        .groupingSets([[], *[[column] for column in inputs.categorical]], *inputs.categorical)
+        .agg(*[total(name).alias(name) for name, (total, _) in figures.items()])
+    )
