@@ -7,6 +7,7 @@ and Altschul, PNAS 1990), which says how surprising a segment is in a text of th
 passage thus stands out in a long text, and length alone raises no alarm.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,13 +22,13 @@ from caretrail.llm.words import HashIndex, Words, masked_hashes, split_words
 from caretrail.sources.staging import stage
 
 # A word is weighed as itself and by its first letters, which carries over to unseen inflections.
-TERM_LENGTHS = (None, 4)
+TERM_LENGTHS = (None, 5)
 # A document adds to a term's count this often at most, so that no single one sets a weight.
-COUNTS_PER_DOCUMENT = 3
+COUNTS_PER_DOCUMENT = 5
 PRIOR_COUNT = 4.0
-# Log-odds count only when they exceed the least by this many standard errors.
+# Log-odds count only when a likelihood-ratio test, at about 1 in 4,000, puts them above the least.
 LEAST_LOG_ODDS = 1.0
-STANDARD_ERRORS = 3.0
+LEAST_DEVIANCE = 12.0
 # What every word costs. It makes clean text drift down, and lets hits join across a paragraph.
 WORD_COST = 0.02
 N_FOLDS = 5
@@ -247,10 +248,13 @@ def _significant_log_odds(
     if not all_toxic or not all_clean:
         return F.lit(0.0)
     share = all_toxic / (all_toxic + all_clean)
-    toxic, clean = toxic + PRIOR_COUNT * share, clean + PRIOR_COUNT * (1 - share)
-    log_odds = F.log(toxic / share) - F.log(clean / (1 - share))
-    is_significant = log_odds - STANDARD_ERRORS * F.sqrt(1 / toxic + 1 / clean) > LEAST_LOG_ODDS
-    return F.when(is_significant, log_odds).otherwise(0.0)
+    log_odds = F.log(toxic / share + PRIOR_COUNT) - F.log(clean / (1 - share) + PRIOR_COUNT)
+    odds = math.exp(LEAST_LOG_ODDS) * all_toxic / all_clean
+    deviance = sum(
+        F.when(seen > 0, 2 * seen * F.log(seen / (toxic + clean) / expected)).otherwise(0)
+        for seen, expected in ((toxic, odds / (1 + odds)), (clean, 1 / (1 + odds)))
+    )
+    return F.when((toxic > clean * odds) & (deviance > LEAST_DEVIANCE), log_odds).otherwise(0.0)
 
 
 def _scan_with(lexicons: Sequence[Lexicon], choice: Column, text: Column) -> Column:
