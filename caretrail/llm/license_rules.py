@@ -25,6 +25,7 @@ DENIAL, TAG, WORDING, ADDRESS, NAME, SHORT, HINT = 100, 99, 95, 90, 85, 70, 40
 LICENSE = "licen[cs]e"
 LICENSES = "license licence"
 V = "(?:version |ver |v ?)?"
+JOINED_V = f"(?:v?| {V})"
 SPDX = "spdx license identifier"
 OSI = "opensource org licenses?"
 UNDER = "(?:licen[cs]ed|released|distributed|published|available) under (?:the terms of )?(?:the |an? )?"
@@ -48,7 +49,7 @@ BASE_PHRASES = {
 SIGNATURES = {
     None: [
         (DENIAL, "under", rf"(?:not|never|no longer) {UNDER}(?:\S+ ){{0,5}}?{LICENSE}(?: {V}\d+)*"),
-        (DENIAL, "under", rf"(?:not|never|no longer) {UNDER}(?:gnu )?[al]?gpl ?{V}\d*"),
+        (DENIAL, "under", rf"(?:not|never|no longer) {UNDER}(?:gnu )?[al]?gpl{JOINED_V}\d*"),
         (DENIAL, "under", f"(?:not|never|no longer) {UNDER}cc by(?: nc| sa| nd)*"),
         (DENIAL, "under", rf"(?:not|never|no longer) {UNDER}(?:mit|bsd|apache(?: {V}\d)?)"),
         (DENIAL, "domain", "(?:not|never|no longer) (?:yet )?in the public domain"),
@@ -77,7 +78,7 @@ SIGNATURES = {
         (ADDRESS, "apache", "apache org licenses license 2 0"),
         (ADDRESS, "opensource", f"{OSI} apache 2 0"),
         (NAME, "apache", f"apache (?:software |public )?{LICENSE} {V}2"),
-        (SHORT, "apache apache2 apachev2", f"apache ?{V}2(?: 0)? licen[cs]ed?"),
+        (SHORT, "apache apache2 apachev2", f"apache{JOINED_V}2(?: 0)? licen[cs]ed?"),
         (SHORT, "apache", f"(?:{UNDER}|{LICENSE} )apache {V}2"),
         (SHORT, "asl", f"asl {V}2 0"),
     ],
@@ -148,7 +149,7 @@ SIGNATURES = {
         (ADDRESS, "gnu", f"{GNU}gpl 2 0"),
         (NAME, "general", f"(?:gnu )?{GPL} (?:gpl )?{FSF}{V}2"),
         (NAME, "general", f"version 2 of the gnu {GPL}"),
-        (SHORT, "gpl gpl2 gplv2", f"(?:gnu )?gpl ?{V}2"),
+        (SHORT, "gpl gpl2 gplv2", f"(?:gnu )?gpl{JOINED_V}2"),
     ],
     "gpl-3": [
         (TAG, "spdx", f"{SPDX} gpl 3 0"),
@@ -156,7 +157,7 @@ SIGNATURES = {
         (ADDRESS, "gnu", f"{GNU}gpl 3 0"),
         (NAME, "general", f"(?:gnu )?{GPL} (?:gpl )?{FSF}{V}3"),
         (NAME, "general", f"version 3 of the gnu {GPL}"),
-        (SHORT, "gpl gpl3 gplv3", f"(?:gnu )?gpl ?{V}3"),
+        (SHORT, "gpl gpl3 gplv3", f"(?:gnu )?gpl{JOINED_V}3"),
     ],
     "lgpl": [
         (ADDRESS, "gnu", f"{GNU}lgpl|gnu org copyleft lesser"),
@@ -166,19 +167,19 @@ SIGNATURES = {
     "lgpl-2": [
         (TAG, "spdx", f"{SPDX} lgpl 2 0"),
         (NAME, "lesser library", f"(?:gnu )?(?:lesser|library) (?:gnu )?{GPL} {FSF}{V}2"),
-        (SHORT, "lgpl lgpl2 lgplv2", f"lgpl ?{V}2"),
+        (SHORT, "lgpl lgpl2 lgplv2", f"lgpl{JOINED_V}2"),
     ],
     "lgpl-2.1": [
         (TAG, "spdx", f"{SPDX} lgpl 2 1"),
         (ADDRESS, "gnu", f"{GNU}lgpl 2 1"),
         (NAME, "lesser", f"(?:gnu )?lesser (?:gnu )?{GPL} (?:lgpl )?{FSF}{V}2 1"),
-        (SHORT, "lgpl lgpl2 lgplv2", f"lgpl ?{V}2 1"),
+        (SHORT, "lgpl lgpl2 lgplv2", f"lgpl{JOINED_V}2 1"),
     ],
     "lgpl-3": [
         (TAG, "spdx", f"{SPDX} lgpl 3 0"),
         (ADDRESS, "gnu", f"{GNU}lgpl 3 0"),
         (NAME, "lesser", f"(?:gnu )?lesser (?:gnu )?{GPL} (?:lgpl )?{FSF}{V}3"),
-        (SHORT, "lgpl lgpl3 lgplv3", f"lgpl ?{V}3"),
+        (SHORT, "lgpl lgpl3 lgplv3", f"lgpl{JOINED_V}3"),
     ],
     "agpl": [
         (NAME, "affero", f"(?:gnu )?affero (?:gnu )?(?:{GPL}|gpl)"),
@@ -188,7 +189,7 @@ SIGNATURES = {
         (TAG, "spdx", f"{SPDX} agpl 3 0"),
         (ADDRESS, "gnu", f"{GNU}agpl 3 0"),
         (NAME, "affero", f"(?:gnu )?affero (?:gnu )?(?:{GPL}|gpl) (?:agpl )?{FSF}{V}3"),
-        (SHORT, "agpl agpl3 agplv3", f"agpl ?{V}3"),
+        (SHORT, "agpl agpl3 agplv3", f"agpl{JOINED_V}3"),
     ],
     "gfdl": [
         (WORDING, "invariant", "with no invariant sections no front cover texts"),
@@ -207,7 +208,7 @@ SIGNATURES = {
         (WORDING, "mpl", "if a copy of the mpl was not distributed with this file"),
         (ADDRESS, "mozilla", "mozilla org (?:en us )?mpl 2 0"),
         (NAME, "mozilla", f"mozilla {PUBLIC} {V}2"),
-        (SHORT, "mpl mpl2 mplv2", f"mpl ?{V}2"),
+        (SHORT, "mpl mpl2 mplv2", f"mpl{JOINED_V}2"),
     ],
     "epl": [(NAME, "eclipse", f"eclipse {PUBLIC}")],
     "epl-1": [
