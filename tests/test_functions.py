@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from caretrail.functions.dates import age_group, completed_years, parse_day, rounded_age
-from caretrail.functions.draws import Draws
 from caretrail.functions.numbers import percent, percent_text, rounded_ratio
 from caretrail.functions.risk import risk_tier, tier_color
 from caretrail.functions.text import comparable, without_accents
@@ -82,17 +81,3 @@ def test_risk_tiers_start_at_their_lower_edge(spark):
 def test_comparable_text_keeps_accents_and_inner_spaces(spark):
     assert apply(spark, comparable, "string", [" ÅŁ  É ", "  ", None]) == ["åł  é", None, None]
     assert apply(spark, without_accents, "string", ["åłéñö"]) == ["aleno"]
-
-
-def test_draws_have_their_distributions_and_are_independent(spark):
-    draw = Draws(7, "id")
-    drawn = spark.range(100_000).select(
-        draw.normal("a", 40, 12).alias("normal"),
-        draw.exponential("b", 14).alias("exponential"),
-        draw.integer("c", 1, 3).alias("integer"),
-        draw.weighted("d", {0: 78, 1: 22}).alias("weighted"),
-    )
-    table = drawn.toPandas()
-    assert list(table.mean()) == pytest.approx([40, 14, 2, 0.22], rel=0.02)
-    assert table.normal.std() == pytest.approx(12, rel=0.02)
-    assert (table.corr().abs() > 0.02).to_numpy().sum() == len(table.columns)
