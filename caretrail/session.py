@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,12 +42,12 @@ def build_session(
 def run_concurrently(spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:
     """Submit independent Spark actions together, so that one's tail overlaps the next one's start.
 
-    The threads inherit the caller's job group and tags. The first failure is raised once every
-    action has ended.
+    The threads inherit the caller's context, job group and tags. The first failure is raised once
+    every action has ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
     return {name: future.result() for name, future in futures.items()}

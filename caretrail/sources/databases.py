@@ -1,4 +1,4 @@
-"""Reading the tables from, and writing them to, relational databases, in parallel by key range."""
+"""Reading the tables from relational databases, in parallel by key range."""
 
 import sqlite3
 from collections.abc import Iterator, Mapping
@@ -10,27 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from caretrail.sources.filesystem import Folder
-from caretrail.sources.schema import CORE_TABLES, ID, INT, TABLES
+from caretrail.sources.schema import ID, INT, PRODUCTION_NAMES, TABLES
 
 SQLITE_SUFFIXES = (".db", ".sqlite", ".sqlite3")
 ROWS_PER_FETCH = 10_000
 MIN_ROWS_PER_TASK = 100_000
 DEFAULT_CONNECTIONS = 16
 
-# Where a clinic database's names differ from ours, as ours: theirs.
-DATABASE_TABLE_NAMES = {"clinic_location": "location"}
-DATABASE_COLUMN_NAMES = {"hospital_type": "type"}
-
 
 def read_sqlite(spark: SparkSession, path: Folder, name: str) -> DataFrame:
-    """Read a table from a SQLite file that every executor can open under the same path.
+    """Read a table, as text, from a SQLite file that every executor can open under the same path.
 
     Each task opens the file read-only and streams its own range of row ids.
     """
     if not Path(path).is_file():
         raise FileNotFoundError(f"No SQLite file at {path}")
     uri = f"{Path(path).resolve().as_uri()}?mode=ro"
-    stored_name = DATABASE_TABLE_NAMES.get(name, name)
+    stored_name = PRODUCTION_NAMES.get(name, name)
     with closing(sqlite3.connect(uri, uri=True)) as database:
         columns = [row[1] for row in database.execute(f"PRAGMA table_info({stored_name})")]
         if not columns:
@@ -58,7 +54,7 @@ def read_sqlite(spark: SparkSession, path: Folder, name: str) -> DataFrame:
 
     ranges = spark.range(first, last + 1, stride, (last - first) // stride + 1)
     as_text = StructType([StructField(column, StringType()) for column in columns])
-    return _adopt(name, ranges.mapInArrow(fetch, as_text))
+    return ranges.mapInArrow(fetch, as_text)
 
 
 def read_jdbc(
@@ -70,11 +66,11 @@ def read_jdbc(
 ) -> DataFrame:
     """Read a table over JDBC, split by ranges of its key among ``connections`` tasks."""
     key = TABLES[name].key
-    stored_name = DATABASE_TABLE_NAMES.get(name, name)
+    stored_name = PRODUCTION_NAMES.get(name, name)
     properties = {"fetchsize": str(ROWS_PER_FETCH), **(properties or {})}
     bounds = f"(SELECT MIN({key}) AS first_id, MAX({key}) AS last_id FROM {stored_name}) bounds"
     first, last = spark.read.jdbc(url, bounds, properties=properties).first()
-    rows = spark.read.jdbc(
+    return spark.read.jdbc(
         url,
         stored_name,
         column=key,
@@ -83,23 +79,3 @@ def read_jdbc(
         numPartitions=connections,
         properties=properties,
     )
-    return _adopt(name, rows)
-
-
-def write_jdbc(
-    tables: Mapping[str, DataFrame],
-    url: str,
-    properties: Mapping[str, str] | None = None,
-    connections: int = DEFAULT_CONNECTIONS,
-    mode: str = "errorifexists",
-) -> None:
-    """Write the nine tables over JDBC, parents first so that foreign keys hold throughout."""
-    properties = {"numPartitions": str(connections), **(properties or {})}
-    for table in CORE_TABLES:
-        rows = tables[table.name].withColumnsRenamed(DATABASE_COLUMN_NAMES)
-        rows.write.jdbc(url, DATABASE_TABLE_NAMES.get(table.name, table.name), mode, properties)
-
-
-def _adopt(name: str, rows: DataFrame) -> DataFrame:
-    our_names = {theirs: ours for ours, theirs in DATABASE_COLUMN_NAMES.items()}
-    return TABLES[name].conform(rows.withColumnsRenamed(our_names))

@@ -2,15 +2,17 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from functools import cache, partial
+from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from caretrail.operators.joins import broadcast_if_small
 from caretrail.sources import filesystem
 from caretrail.sources.databases import SQLITE_SUFFIXES, read_jdbc, read_sqlite
 from caretrail.sources.filesystem import Folder
-from caretrail.sources.schema import CORE_TABLES, LOOKUP_TABLES, TABLES
+from caretrail.sources.schema import CORE_TABLES, LOOKUP_TABLES, PRODUCTION_NAMES, TABLES, Table
 from caretrail.sources.store import Store
 
 
@@ -50,6 +52,10 @@ class Dataset:
     def with_master(self, master: DataFrame) -> "Dataset":
         return replace(self, master=master)
 
+    def with_tables(self, **tables: DataFrame) -> "Dataset":
+        """The same data set with other rows for some tables."""
+        return Dataset(lambda name: tables[name] if name in tables else self.raw(name))
+
     def expose_to_sql(self) -> None:
         """Register the nine typed tables as temporary views under their own names."""
         for table in CORE_TABLES:
@@ -63,40 +69,80 @@ def open_dataset(spark: SparkSession, source: Source, *, conform: bool = False)
     """Open what a job was given as its source.
 
     That is a folder of ``NAME.parquet`` tables, a folder that ``load_warehouse`` wrote, a SQLite
-    file, a JDBC URL, DataFrames by table name, or a data set that is already open.
+    file, a JDBC URL, Spark or pandas DataFrames by table name, or a data set that is already open.
 
-    Parquet tables are read under their declared schemas without a look at the files. With
-    ``conform``, the files' own columns are inspected, cast and completed with defaults instead.
+    A column that a table lacks is never made up: a Parquet table without a required one is refused,
+    and any other fails the job that reads it. Only ``conform`` casts every table to its declared
+    columns and completes it with defaults.
     """
+    if isinstance(source, Dataset) and not conform:
+        return source
+
+    def read(name: str) -> DataFrame:
+        table = TABLES[name]
+        if conform:
+            return table.conform(read_as_delivered(spark, source, name))
+        if isinstance(source, Mapping):
+            return read_as_delivered(spark, source, name)
+        if _database_reader(source):
+            rows = read_as_delivered(spark, source, name)
+            return table.conform(rows).drop(*table.columns.keys() - set(rows.columns))
+        path = _parquet_path(spark, source, name)
+        return _read_declared(spark, path, table) if path else _read_stored(spark, source, name)
+
+    return Dataset(cache(read))
+
+
+def read_as_delivered(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """A table with the columns and types that its source gives it, under the declared names."""
     if isinstance(source, Dataset):
-        if not conform:
-            return source
-        read = source.raw
+        rows = source.raw(name)
     elif isinstance(source, Mapping):
-        read = partial(_pick_frame, source)
-    elif str(source).startswith("jdbc:"):
-        read = partial(read_jdbc, spark, str(source))
-    elif str(source).endswith(SQLITE_SUFFIXES):
-        read = partial(read_sqlite, spark, source)
+        rows = source.get(name, source.get(PRODUCTION_NAMES.get(name)))
+        if rows is None:
+            raise MissingTableError(name, "the given tables")
+        if not isinstance(rows, DataFrame):
+            rows = spark.createDataFrame(pa.table(rows))
+    elif reader := _database_reader(source):
+        rows = reader(spark, str(source), name)
     else:
-        read = partial(_read_folder, spark, source, inspect=conform)
-    if conform:
-        return Dataset(cache(lambda name: TABLES[name].conform(read(name))))
-    return Dataset(cache(read))
+        path = _parquet_path(spark, source, name)
+        rows = spark.read.parquet(path) if path else _read_stored(spark, source, name)
+    return TABLES[name].adopt_names(rows)
+
+
+def _database_reader(source: Folder) -> Callable[..., DataFrame] | None:
+    if str(source).startswith("jdbc:"):
+        return read_jdbc
+    return read_sqlite if str(source).endswith(SQLITE_SUFFIXES) else None
+
 
+def _parquet_path(spark: SparkSession, folder: Folder, name: str) -> str | None:
+    paths = (filesystem.child(folder, f"{spelling}.parquet") for spelling in _spellings(name))
+    return next((path for path in paths if filesystem.exists(spark, path)), None)
 
-def _pick_frame(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
-    if name not in frames:
-        raise MissingTableError(name, "the given tables")
-    return frames[name]
 
+def _read_declared(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read the declared columns that the files have, under their declared types."""
+    rows = spark.read.schema(table.schema).parquet(path)
+    present = filesystem.parquet_columns(rows)
+    if present is None or present.issuperset(table.columns):
+        return rows
+    schema = StructType()
+    for name, kind in table.columns.items():
+        if found := [spelling for spelling in _spellings(name) if spelling in present]:
+            schema.add(found[0], kind)
+    rows = table.adopt_names(spark.read.schema(schema).parquet(path))
+    table.require([table.key, *table.required], rows.columns)
+    return rows
 
-def _read_folder(spark: SparkSession, folder: Folder, name: str, *, inspect: bool) -> DataFrame:
-    path = filesystem.child(folder, f"{name}.parquet")
-    if filesystem.exists(spark, path):
-        reader = spark.read if inspect else spark.read.schema(TABLES[name].schema)
-        return reader.parquet(path)
+
+def _read_stored(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
     stored = Store(spark, folder).table(name)
     if not stored.exists():
         raise MissingTableError(name, folder)
     return stored.read()
+
+
+def _spellings(name: str) -> list[str]:
+    return [name, PRODUCTION_NAMES[name]] if name in PRODUCTION_NAMES else [name]

@@ -2,7 +2,7 @@
 
 from os import PathLike
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Folder = str | PathLike
 
@@ -28,13 +28,36 @@ def size_in_bytes(spark: SparkSession, path: Folder) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that does not exist yet, to be removed when the application ends."""
-    system, location = _resolve(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+def parquet_columns(rows: DataFrame) -> set[str] | None:
+    """The columns that the first file of a Parquet scan has, by its footer and its folders.
+
+    Spark would start a job to find out. Without any file there is no answer.
+    """
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    if not len(files):
+        return None
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    location = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(files[0]))
+    footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(settings, location)
+    stored = [field.getName() for field in footer.getFileMetaData().getSchema().getFields()]
+    partitions = [name.partition("=")[0] for name in files[0].split("/") if "=" in name]
+    return {name.lower() for name in stored + partitions}
+
+
+class TransientFolder:
+    """A folder that is created here, and removed when the application ends if not before."""
+
+    def __init__(self, spark: SparkSession, parent: Folder, name: str):
+        self.name, self.path = name, child(parent, name)
+        self._system, self._location = _resolve(spark, self.path)
+        if self._system.exists(self._location):
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def _resolve(spark: SparkSession, path: Folder):

@@ -1,5 +1,6 @@
 """The declared schema and constraints of every table."""
 
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,13 @@ from caretrail.functions.dates import parse_day
 
 ID, INT, TEXT, TIME = LongType(), IntegerType(), StringType(), TimestampNTZType()
 
+# The production database's names for one table and one column. Sources may use either.
+PRODUCTION_NAMES = {"clinic_location": "location", "hospital_type": "type"}
+
+
+class MissingColumnError(ValueError):
+    """A table lacks a column that it must have."""
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -47,14 +55,22 @@ class Table:
     def schema(self) -> StructType:
         return StructType([StructField(name, kind) for name, kind in self.columns.items()])
 
+    def require(self, columns: Iterable[str], present: Collection[str]) -> None:
+        if absent := [column for column in columns if column not in present]:
+            raise MissingColumnError(f"Table {self.name} has no column {', '.join(absent)}")
+
+    def adopt_names(self, rows: DataFrame) -> DataFrame:
+        """Give declared names to the columns that came under their production names."""
+        absent = PRODUCTION_NAMES.keys() & self.columns.keys() - set(rows.columns)
+        return rows.withColumnsRenamed({PRODUCTION_NAMES[name]: name for name in absent})
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` exactly the declared columns and types.
 
         Undeclared columns, such as scratch columns with a leading underscore, are dropped. A
         wholly absent column takes its default; nulls in a column that is present stay null.
         """
-        if self.key not in rows.columns:
-            raise ValueError(f"Table {self.name} lacks its key column {self.key}")
+        self.require([self.key], rows.columns)
         return rows.select(
             [
                 (rows[name] if name in rows.columns else _default(name)).cast(kind).alias(name)
@@ -238,6 +254,7 @@ ROSTER_LINE = Table(
     "roster_line",
     {"line_id": ID, "hospital_id": ID, "file_name": TEXT, "received_at": TIME, "raw_text": TEXT},
 )
+FAXED_ROSTER_LINE = Table("faxed_roster_line", ROSTER_LINE.columns)
 
 # The nine tables of the programme, parents first.
 CORE_TABLES = (
@@ -259,5 +276,6 @@ FUNNEL_TABLES = (PATIENT, APPOINTMENT, SCREENING, FOLLOW_UP)
 LOOKUP_TABLES = (INSURANCE_TYPE, HOSPITAL, SCREENING_TYPE, CLINIC_LOCATION)
 
 TABLES = {
-    table.name: table for table in (*CORE_TABLES, APPOINTMENT_FEED, RISK_REQUEST, ROSTER_LINE)
+    table.name: table
+    for table in (*CORE_TABLES, APPOINTMENT_FEED, RISK_REQUEST, ROSTER_LINE, FAXED_ROSTER_LINE)
 }

@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +20,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Narrow rows would otherwise fill a row group by the million, and one task must read all of it.
 ROWS_PER_GROUP = 131_072
 
+P = ParamSpec("P")
+R = TypeVar("R")
+
+_staged_folders: ContextVar[list[filesystem.TransientFolder]] = ContextVar("staged_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -35,23 +43,53 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder inside the shared one, which lasts as long as the application."""
-    folder = filesystem.child(shared_folder(spark), f"caretrail-{uuid.uuid4().hex}")
-    filesystem.make_transient_folder(spark, folder)
-    return folder
+    return _new_folder(spark).path
 
 
-def stage(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame, read_as: StructType | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once, write them to the shared folder and read them back.
 
     This cuts the lineage as a checkpoint does. Being Parquet, the copy also gives later steps
-    column pruning, filter pushdown and its true size for choosing a join strategy.
+    column pruning, filter pushdown and its true size for choosing a join strategy. It lasts until
+    a function that ``releases_staged`` returns, or else as long as the application.
     """
     spark = rows.sparkSession
-    path = filesystem.child(scratch_folder(spark), "rows")
-    rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP).parquet(path)
+    folder = _new_folder(spark)
+    _staged_folders.get([]).append(folder)
+    path = filesystem.child(folder.path, "rows")
+    writer = rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP)
+    writer.parquet(path, compression=compression)
     return spark.read.schema(read_as or rows.schema).parquet(path)
 
 
+def releases_staged(function: Callable[P, R]) -> Callable[P, R]:
+    """When ``function`` returns, remove the copies that it staged and its result does not read.
+
+    The result must be a DataFrame without subqueries, or hold no DataFrame at all.
+    """
+
+    @wraps(function)
+    def releasing(*arguments: P.args, **options: P.kwargs) -> R:
+        outer, made = _staged_folders.get([]), []
+        token = _staged_folders.set(made)
+        try:
+            result = function(*arguments, **options)
+        finally:
+            _staged_folders.reset(token)
+        files = result.inputFiles() if isinstance(result, DataFrame) else []
+        in_use = {name for file in files for name in file.split("/")[:-1]}
+        for folder in made:
+            if folder.name in in_use:
+                outer.append(folder)
+            else:
+                folder.remove()
+        return result
+
+    return releasing
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache short-lived rows, such as a micro-batch, for a block. Lost parts are recomputed."""
@@ -68,3 +106,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Dat
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(schema))
     return spark.createDataFrame(table, schema).coalesce(1)
+
+
+def _new_folder(spark: SparkSession) -> filesystem.TransientFolder:
+    return filesystem.TransientFolder(spark, shared_folder(spark), f"caretrail-{uuid.uuid4().hex}")

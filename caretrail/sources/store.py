@@ -10,7 +10,9 @@ a write or after it and never between. Nothing is overwritten or deleted: ``supe
 what a retention policy may remove. A table has one writer at a time.
 """
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -22,7 +24,7 @@ from caretrail.session import run_concurrently
 from caretrail.sources import filesystem
 from caretrail.sources.bucketing import Buckets
 from caretrail.sources.filesystem import Folder
-from caretrail.sources.staging import scratch_folder
+from caretrail.sources.staging import literal_rows, scratch_folder
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -72,16 +74,19 @@ class StoredTable:
         live = self._live()
         return [v.path for v in self._attempts() if live and v < live[-1] and v not in live]
 
-    def read(self) -> DataFrame:
-        """The table as of its last finished write."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as of its last finished write.
+
+        ``narrow`` picks rows by their key, and does so before upserts are laid over them.
+        """
         live = self._live()
         if not live:
             raise FileNotFoundError(f"No stored table at {self.folder}")
         if buckets := Buckets.from_label(live[-1].label):
-            return buckets.read(self.spark, live[-1].path)
-        rows = self.spark.read.parquet(*[v.path for v in live if v.kind != UPSERT])
+            return narrow(buckets.read(self.spark, live[-1].path))
+        rows = narrow(self.spark.read.parquet(*[v.path for v in live if v.kind != UPSERT]))
         upserts = [v.path for v in live if v.kind == UPSERT]
-        return _overlay(rows, self.spark.read.parquet(*upserts)) if upserts else rows
+        return _overlay(rows, narrow(self.spark.read.parquet(*upserts))) if upserts else rows
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return the stored copy."""
@@ -187,3 +192,16 @@ class Store:
         """Replace independent tables side by side and return the stored copies."""
         writes = {name: partial(self.replace, name, rows) for name, rows in tables.items()}
         return run_concurrently(self.spark, writes)
+
+    @contextmanager
+    def publishing(self, name: str) -> Iterator[str]:
+        """A new folder to fill, which becomes ``published(name)`` only once the block has ended.
+
+        That replaces several tables, or anything else that takes many files, all at once.
+        """
+        edition = uuid.uuid4().hex
+        yield filesystem.child(self.path(name), edition)
+        self.replace(name, literal_rows(self.spark, [(edition,)], "edition string"))
+
+    def published(self, name: str) -> str:
+        return filesystem.child(self.path(name), self.read(name).first().edition)
