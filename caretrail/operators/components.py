@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.sources.staging import stage
+from caretrail.sources.staging import releases_staged, stage
 
 
+@releases_staged
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected graph with edges ``a``, ``b`` as ``node``, ``component``.
 

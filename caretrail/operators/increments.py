@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from caretrail.operators.joins import join_children
 from caretrail.sources.store import StoredTable
 
+MAX_BROADCAST_KEYS = 500_000
+
 
 def add_to_totals(
     table: StoredTable,
@@ -42,14 +45,39 @@ def add_to_totals(
     table.upsert(totals.withColumns(dict(derived or {})), key, label, remove)
 
 
-def in_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """Narrow a large table to the span of a batch's values, so that the scan can skip files."""
-    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(F.lit(lowest), F.lit(highest)))
+class BatchKeys:
+    """The keys that a batch names, for reducing a large table to the rows that concern it.
+
+    The table is scanned but never shuffled: the range of the keys lets the scan skip files, and
+    the keys are broadcast to pick the rows. A batch with more than ``MAX_BROADCAST_KEYS`` of them
+    is worth a shuffle, and is given the whole range instead.
+    """
+
+    def __init__(self, batch: DataFrame, key: str):
+        self._batch, self._key = batch, key
+        n_keys, self._lowest, self._highest = batch.agg(F.count(key), F.min(key), F.max(key)).first()
+        self._are_few = n_keys <= MAX_BROADCAST_KEYS
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that the batch may name."""
+        in_range = table.where(F.col(self._key).between(F.lit(self._lowest), F.lit(self._highest)))
+        if not self._are_few:
+            return in_range
+        return in_range.join(F.broadcast(self._batch.select(self._key)), self._key, "left_semi")
+
+    def lookup(self, table: DataFrame) -> DataFrame:
+        """A table with one row per key, narrowed, and marked for broadcast if the keys are."""
+        return F.broadcast(self.narrow(table)) if self._are_few else self.narrow(table)
+
+    def with_columns_of(self, table: DataFrame) -> DataFrame:
+        """Left-join the batch to a table with one row per key. Null and hot keys stay in place."""
+        if self._are_few:
+            return self._batch.join(self.lookup(table), self._key, "left")
+        return join_children(self.narrow(table), self._batch, self._key, "right")
 
 
 def not_yet_in(table: StoredTable, batch: DataFrame, key: str) -> DataFrame:
     """Each distinct row of the batch whose ``key`` the table does not hold."""
     if not table.exists():
         return batch.distinct()
-    return batch.distinct().join(in_range_of(table.read(), batch, key), key, "left_anti")
+    return batch.distinct().join(table.read(BatchKeys(batch, key).narrow), key, "left_anti")

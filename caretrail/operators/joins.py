@@ -6,7 +6,7 @@ optional side of an outer join, or when exact copies compress so well that their
 small. The joins here cover those cases.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,18 +35,28 @@ def join_summary(
     return rows.join(stage(summary), on if isinstance(on, str) else list(on), how)
 
 
-def join_children(parents: DataFrame, children: DataFrame, key: str, how: str) -> DataFrame:
+def join_children(
+    parents: DataFrame,
+    children: DataFrame,
+    key: str,
+    how: str,
+    describe: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Join parents, unique by ``key``, to their stored children: inner, left or right.
 
-    Children of a parent with a large share of them are not shuffled at all. They stay where they
-    were read, and those few parents are broadcast to them.
+    Children without a key, and those of a parent with a large share of them, are not shuffled at
+    all. They stay where they were read, and those few parents are broadcast to them.
+
+    ``describe`` adds columns that depend on the parent. It follows the join, which keeps the rows
+    narrow and any bucketing in use, except for the few parents, which are described just once.
     """
     keys = hot_keys(children, key)
-    if not keys:
-        return parents.join(children, key, how)
     is_hot = F.col(key).isin(keys)
-    is_ordinary = ~holds(is_hot)
-    ordinary = parents.where(is_ordinary).join(children.where(is_ordinary), key, how)
-    hot_parents = F.broadcast(parents.where(is_hot))
-    hot = children.where(is_hot).join(hot_parents, key, "left" if how == "right" else "inner")
-    return ordinary.unionByName(hot)
+    is_ordinary = ~holds(is_hot) if keys else F.lit(True)
+    shuffled = children.where(F.isnotnull(key) & is_ordinary)
+    ordinary = describe(parents.where(is_ordinary).join(shuffled, key, how))
+    if not keys and how != "right":
+        return ordinary
+    hot_parents = F.broadcast(describe(parents.where(is_hot)))
+    in_place = children.where(F.isnull(key) | is_hot)
+    return ordinary.unionByName(in_place.join(hot_parents, key, "left" if how == "right" else "inner"))

@@ -38,6 +38,7 @@ class OrderedGroups:
     by: tuple[str, ...]
     order: tuple[str, ...]
     has_cuts: bool
+    n_input_rows: int
 
     @property
     def rows(self) -> DataFrame:
@@ -122,19 +123,23 @@ class OrderedGroups:
         return replace(self, sliced=joined.withColumns(whole).drop("_place", "_carry"))
 
 
-def in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+def in_order(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], is_staged: bool = False
+) -> OrderedGroups:
     """Group ``rows`` by some columns, or by none, and order each group by others.
 
-    The order is ascending with nulls first, and must not have ties within a group.
+    The order is ascending with nulls first, and must not have ties within a group. The rows are
+    read several times, so they are staged first unless they come from a table that ``is_staged``.
     """
     if not by:
         rows, by = rows.withColumn("_whole", F.lit(0)), ["_whole"]
-    rows = stage(rows)
+    rows = rows if is_staged else stage(rows)
+    n_rows = rows.count()
     position = F.struct(F.struct(*by).alias("group"), *order).alias("_position")
     positions = rows.select(position)
-    cuts = _cut_points(positions)
+    cuts = _cut_points(positions, n_rows)
     if not cuts:
-        return OrderedGroups(rows.withColumn(SLICE, F.lit(0)), tuple(by), tuple(order), False)
+        return OrderedGroups(rows.withColumn(SLICE, F.lit(0)), tuple(by), tuple(order), False, n_rows)
 
     # A row's slice is the number of cuts at or before it. Binary search finds it one bit at a
     # time, and each step carries only the cuts that it can land on.
@@ -146,12 +151,12 @@ def in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Ordere
         midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), cut_type, _JSON_OPTIONS), SLICE)
         is_past = F.col(_IS_CUT) & (midpoint <= F.col("_position"))
         sliced = sliced.withColumn(SLICE, F.shiftleft(SLICE, 1) + flag(is_past))
-    return OrderedGroups(sliced.drop("_position"), tuple(by), tuple(order), True)
+    return OrderedGroups(sliced.drop("_position"), tuple(by), tuple(order), True, n_rows)
 
 
-def _cut_points(positions: DataFrame) -> list[Row]:
+def _cut_points(positions: DataFrame, n_rows: int) -> list[Row]:
     """Where to cut the oversized groups, in order: each position as JSON, and its group's hash."""
-    sample = sample_per_task(positions)
+    sample = sample_per_task(positions, n_rows)
     if sample is None:
         return []
 

@@ -1,18 +1,22 @@
 """Raking, or iterative proportional fitting, of a table of counts."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import mul
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.operators.joins import join_summary
-from caretrail.sources.staging import stage
+from caretrail.operators.joins import broadcast_if_small
+from caretrail.operators.ordered import in_order
+from caretrail.sources.staging import releases_staged, stage
 
-MAX_CELLS_IN_ONE_TASK = 200_000
+# A sweep that rescales nothing by more than rounding does is repeated by all later ones.
+ROUNDING = 1e-13
 
 
+@releases_staged
 def rake(
     cells: DataFrame, dimensions: Sequence[str], sample: str, population: str, sweeps: int
 ) -> DataFrame:
@@ -22,44 +26,39 @@ def rake(
     the dimensions in turn and rescales the weights so that every value's weighted sample count
     equals its population count. Cells with a value that the sample lacks are dropped.
 
-    The cells are usually few however many people they count, and are then fitted in one step. If
-    there are many, every rescaling is a distributed join.
+    A weight is the product of one factor per value. The cells stay where they were staged, each
+    step is one aggregation over them, and only the factors pass from step to step.
     """
-    cells = stage(cells.withColumn("weight", F.lit(1.0)))
-    fit = _rake_in_one_task if cells.count() <= MAX_CELLS_IN_ONE_TASK else _rake_by_joins
-    return fit(cells, dimensions, sample, population, sweeps)
+    cells = _with_codes(stage(cells), dimensions, sample)
+    codes = [f"_{name}" for name in dimensions]
 
+    def margin(code: str, counts: Column) -> np.ndarray:
+        sums = cells.groupBy(code).agg(F.sum(counts)).toArrow()
+        return np.bincount(*(column.to_numpy() for column in sums.columns))
 
-def _rake_in_one_task(
-    cells: DataFrame, dimensions: Sequence[str], sample: str, population: str, sweeps: int
-) -> DataFrame:
-    def margin(codes: np.ndarray, counts: pd.Series) -> np.ndarray:
-        return np.bincount(codes, counts)[codes]
-
-    def fit(table: pd.DataFrame) -> pd.DataFrame:
-        values = [pd.factorize(table[name], use_na_sentinel=False)[0] for name in dimensions]
-        represented = np.all([margin(codes, table[sample]) > 0 for codes in values], axis=0)
-        table, values = table[represented], [codes[represented] for codes in values]
-        weight = np.ones(len(table))
-        for codes in values * sweeps:
-            weight *= margin(codes, table[population]) / margin(codes, table[sample] * weight)
-        return table.assign(weight=weight)
+    def weight() -> Column:
+        lists = {code: F.lit(str(values.tolist())) for code, values in factors.items()}
+        return reduce(mul, (F.get(F.from_json(lists[code], "array<double>"), code) for code in codes))
 
-    return cells.groupBy().applyInPandas(fit, cells.schema)
+    targets = {code: margin(code, F.col(population)) for code in codes}
+    factors = {code: np.ones(len(target)) for code, target in targets.items()}
+    for _ in range(sweeps):
+        is_settled = True
+        for code in codes:
+            rescaling = targets[code] / margin(code, F.col(sample) * weight())
+            factors[code] *= rescaling
+            is_settled &= np.allclose(rescaling, 1, rtol=ROUNDING, atol=0)
+        if is_settled:
+            break
+    return cells.withColumn("weight", weight()).drop(*codes)
 
 
-def _rake_by_joins(
-    cells: DataFrame, dimensions: Sequence[str], sample: str, population: str, sweeps: int
-) -> DataFrame:
-    def with_factor(rows: DataFrame, dimension: str) -> DataFrame:
-        keyed = rows.withColumn("_value", F.struct(dimension))
-        factor = F.try_divide(F.sum(population), F.sum(F.col(sample) * F.col("weight")))
-        margins = keyed.groupBy("_value").agg(factor.alias("_factor"))
-        return join_summary(keyed, margins, "_value").drop("_value")
-
-    for dimension in dimensions:
-        cells = with_factor(cells, dimension).dropna(subset="_factor").drop("_factor")
-    for dimension in list(dimensions) * sweeps:
-        rescaled = with_factor(cells, dimension).withColumn("weight", F.expr("weight * _factor"))
-        cells = stage(rescaled.drop("_factor"))
-    return cells
+def _with_codes(cells: DataFrame, dimensions: Sequence[str], sample: str) -> DataFrame:
+    """The cells whose values are all in the sample, with those values numbered from 0."""
+    values = cells.where(F.col(sample) > 0).unpivot([], list(dimensions), "_of", "_value").distinct()
+    numbered = broadcast_if_small(stage(in_order(values, ["_of"], ["_value"]).numbered("_n").rows))
+    for name in dimensions:
+        code = (F.col("_n") - 1).cast("int").alias(f"_{name}")
+        own = numbered.where(F.col("_of") == name).select("_value", code)
+        cells = cells.join(own, F.col(name).eqNullSafe(F.col("_value"))).drop("_value")
+    return stage(cells)

@@ -15,13 +15,19 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def repeat_rows(rows: DataFrame, copies: str, *key: str) -> DataFrame:
-    """Emit each row as often as its positive ``copies`` column says, and drop that column.
+    """Emit each staged row as often as its positive ``copies`` column says, and drop that column.
 
-    Large counts are cut into chunks that are spread by ``key`` and chunk before they expand, so
-    a row with a billion copies is written by many tasks.
+    Most rows expand where they are. Only large counts are cut into chunks that are spread by
+    ``key`` and chunk first, so a row with a billion copies is written by many tasks.
     """
-    start = F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK)))
-    chunks = rows.withColumn("_start", start).repartition(*key, "_start")
-    end = F.least(F.col("_start") + (COPIES_PER_CHUNK - 1), copies)
-    expanded = chunks.withColumn("_copy", F.explode(F.sequence("_start", end)))
-    return expanded.drop(copies, "_start", "_copy")
+    is_large = F.col(copies) > COPIES_PER_CHUNK
+    start = F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(COPIES_PER_CHUNK)))
+    chunks = (
+        rows.where(is_large)
+        .withColumn("_start", start)
+        .repartition(*key, "_start")
+        .withColumn(copies, F.least(F.col(copies) - F.col("_start"), F.lit(COPIES_PER_CHUNK)))
+        .drop("_start")
+    )
+    spread = rows.where(~is_large).unionByName(chunks)
+    return spread.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)

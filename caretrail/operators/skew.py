@@ -20,12 +20,11 @@ class Sample(NamedTuple):
     rows_per_task: int
 
 
-def sample_per_task(rows: DataFrame) -> Sample | None:
+def sample_per_task(rows: DataFrame, n_rows: int) -> Sample | None:
     """Sample stored rows, or give nothing if they are too few for any key to be a problem.
 
     The sample grows with the shuffle partitions, up to about a million rows, not with the data.
     """
-    n_rows = rows.count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = max(MIN_TASK_ROWS, n_rows // min(partitions * SHARES_PER_PARTITION, MAX_SHARES))
     if n_rows <= 2 * share:
@@ -36,7 +35,7 @@ def sample_per_task(rows: DataFrame) -> Sample | None:
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The non-null keys with more than a task's share of the rows: a few per partition at most."""
-    sample = sample_per_task(rows.select(key))
+    sample = sample_per_task(rows.select(key), rows.count())
     if sample is None:
         return []
     counts = sample.rows.dropna().groupBy(key).count()

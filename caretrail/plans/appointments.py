@@ -39,8 +39,14 @@ DERIVED = {
     "age_group": (age_group, ("age",)),
     "year_month": (month_label, ("scheduled_date",)),
     "year": (F.year, ("scheduled_date",)),
+    "no_show_flag": (lambda _: flag(is_no_show()), ("status",)),
+    "completed_flag": (lambda _: flag(is_completed()), ("status",)),
+    "abnormal_flag": (lambda _: flag(is_abnormal()), ("result",)),
 }
 
+# The master table's 0/1 flags have other names as attributes, which keeps them apart from counts.
+FLAGS = {"no_show": "no_show_flag", "completed": "completed_flag", "abnormal": "abnormal_flag"}
+
 # Additive counts of master rows: all, by status, with an abnormal result, and both at once.
 MEASURES = ("appointments", "completed", "no_shows", "abnormal", "completed_abnormal")
 
@@ -70,18 +76,17 @@ def master_rows(data: Dataset) -> DataFrame:
     attributes = [column for columns in ATTRIBUTES.values() for column in columns]
     appointments = data["appointment"]
     wide = join_children(
-        with_attributes(data, appointments, *attributes),
+        appointments,
         data["screening"].select("appointment_id", *SCREENING_COLUMNS),
         "appointment_id",
         "left",
+        describe=lambda rows: with_attributes(data, rows, *attributes),
     )
-    flags = {"no_show": is_no_show(), "completed": is_completed(), "abnormal": is_abnormal()}
-    return with_attributes(data, wide, *DERIVED).select(
-        *[column for column in APPOINTMENT.columns if column in appointments.columns],
-        *attributes,
-        *SCREENING_COLUMNS,
-        *DERIVED,
-        *[flag(condition).alias(name) for name, condition in flags.items()],
+    own = [column for column in APPOINTMENT.columns if column in appointments.columns]
+    return (
+        with_attributes(data, wide, *DERIVED)
+        .select(*own, *attributes, *SCREENING_COLUMNS, *DERIVED)
+        .withColumnsRenamed({attribute: name for name, attribute in FLAGS.items()})
     )
 
 
@@ -96,9 +101,10 @@ def screenings_per_appointment(data: Dataset) -> DataFrame:
 
 def appointment_facts(data: Dataset, *columns: str) -> DataFrame:
     """Rows of ``columns`` and ``MEASURES`` that add up exactly as the master table's do."""
-    if data.master is not None or set(columns) & set(SCREENING_COLUMNS):
+    if data.master is not None or _with_arguments(columns).intersection(SCREENING_COLUMNS):
         master = master_rows(data) if data.master is None else data.master
-        return master.select(*columns, *_measures(F.lit(1), F.col("abnormal")))
+        counts = _measures(F.lit(1), F.col(FLAGS["abnormal"]))
+        return master.withColumnsRenamed(FLAGS).select(*columns, *counts)
 
     appointments = data["appointment"]
     # A single ordinary result counts the same as none, which spares the join most screenings.

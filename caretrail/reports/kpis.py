@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caretrail.functions.numbers import percent_text
 from caretrail.functions.outcomes import is_abnormal, is_completed, is_no_show
 from caretrail.operators.reshape import repeat_rows, stack
-from caretrail.plans.appointments import MEASURES, add_up, appointment_facts, breakdowns
+from caretrail.plans.appointments import FLAGS, MEASURES, add_up, appointment_facts, breakdowns
 from caretrail.plans.screenings import follow_up_delays, follow_up_pairs
 from caretrail.reports import measures
 from caretrail.sources.dataset import Dataset, Source, open_dataset
@@ -97,10 +97,12 @@ def follow_up_outcomes(spark: SparkSession, source: Source) -> DataFrame:
 def no_show_by_group(
     spark: SparkSession, source: Source, columns: Sequence[str] = DEFAULT_GROUPS
 ) -> DataFrame:
-    """The no-show rate by each of any descriptive columns of the master table, in one pass."""
-    facts = _facts(spark, source, *columns)
-    as_text = [facts[column].cast("string").alias(column) for column in columns]
-    by_group = facts.unpivot(list(MEASURES), as_text, "group_column", "group_value")
+    """The no-show rate by each of any columns of the master table, in one pass."""
+    attributes = {column: FLAGS.get(column, column) for column in columns}
+    facts = _facts(spark, source, *attributes.values())
+    values = F.array([facts[name].cast("string") for name in attributes.values()])
+    groups = F.explode(F.map_from_arrays(F.lit(list(attributes)), values))
+    by_group = facts.select(*MEASURES, groups.alias("group_column", "group_value"))
     return measures.no_show_rates(by_group, "group_column", "group_value")
 
 
@@ -183,7 +185,7 @@ def time_to_follow_up(spark: SparkSession, source: Source) -> DataFrame:
         F.col("days").alias("days_to_follow_up"),
         "pairs",
     )
-    return repeat_rows(gaps, "pairs", "screening_id", "follow_up_date")
+    return repeat_rows(stage(gaps), "pairs", "screening_id", "follow_up_date")
 
 
 def follow_up_delay_stats(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ from caretrail.codes import CANCELLED
 from caretrail.functions.columns import flag
 from caretrail.functions.dates import month_label, parse_day
 from caretrail.functions.outcomes import has_status, is_completed, is_no_show
-from caretrail.operators.increments import add_to_totals, in_range_of, not_yet_in
+from caretrail.operators.increments import BatchKeys, add_to_totals, not_yet_in
 from caretrail.plans.changes import (
     CHANGE_ORDER,
     is_delete,
@@ -61,7 +61,7 @@ def stream_monthly_volume(
     """Keep monthly appointment counts current, starting from the source's appointment table.
 
     A side table remembers what each appointment last contributed. A newer change takes that back
-    and adds its own, so a batch costs as much as its changes, not a recount.
+    and adds its own. A batch scans that table for its appointments and shuffles only those.
     """
     store = Store(spark, target)
     months, versions = store.table("live_monthly_volume"), store.table("live_monthly_versions")
@@ -75,13 +75,14 @@ def stream_monthly_volume(
         # A stored row has no change id, and so loses to a change made at the same moment.
         as_changes = {"change_id": F.lit(None).cast("long"), "change_type": F.lit("stored")}
         stored = open_dataset(spark, source)["appointment"].withColumns(as_changes)
-        count(versions.replace(_contributions(stored)), "start")
+        by_id = _contributions(stored).sortWithinPartitions("appointment_id")
+        count(versions.replace(by_id), "start")
 
     def apply_batch(changes: DataFrame, label: str) -> None:
         if versions.holds(label):
             return
         new = latest_changes(_contributions(APPOINTMENT_FEED.parse_dates(changes)))
-        old = in_range_of(versions.read(), changes, "appointment_id")
+        old = versions.read(BatchKeys(changes, "appointment_id").narrow)
         is_newer = F.expr(
             "old.appointments IS NULL"
             " OR (new.updated_at, new.change_id) > (old.updated_at, old.change_id)"

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.codes import STATUSES
-from caretrail.operators.increments import add_to_totals
-from caretrail.operators.joins import join_children
+from caretrail.operators.increments import BatchKeys, add_to_totals
 from caretrail.plans.changes import is_delete
 from caretrail.quality.rules import has_negative_lead_time, is_unlisted, verdict
 from caretrail.session import run_concurrently
@@ -44,7 +43,7 @@ def stream_quality_monitor(
         # Opened for each batch, so that a long-running stream sees new registrations.
         patients = open_dataset(spark, source).dimension("patient")
         registered = patients.withColumn("is_registered", F.lit(True))
-        joined = join_children(registered, changes, "patient_id", "right")
+        joined = BatchKeys(changes, "patient_id").with_columns_of(registered)
         with cached(joined.withColumn("failed_checks", failures)) as rows:
             counts = (
                 rows.where(is_checked)

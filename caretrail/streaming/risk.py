@@ -5,14 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from caretrail.functions.risk import risk_tier
 from caretrail.models.features import with_inputs
 from caretrail.models.saved import MODELS_TABLE, load_models, save_models, saved_logistic
-from caretrail.operators.increments import not_yet_in
+from caretrail.operators.increments import BatchKeys, not_yet_in
 from caretrail.plans.changes import is_insert
 from caretrail.sources.dataset import open_dataset
 from caretrail.sources.filesystem import Folder
-from caretrail.sources.schema import APPOINTMENT_FEED
+from caretrail.sources.schema import APPOINTMENT_FEED, PATIENT, PROVIDER
 from caretrail.sources.store import Store
 from caretrail.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
+GROWING_TABLES = (PATIENT, PROVIDER)
+
 
 def stream_booking_risk(
     spark: SparkSession,
@@ -36,7 +38,9 @@ def stream_booking_risk(
     def apply_batch(bookings: DataFrame, label: str) -> None:
         # Opened for each batch, so that a long-running stream sees new registrations.
         data = open_dataset(spark, source)
-        scored = model.score(with_inputs(data, not_yet_in(scores, bookings, "change_id")))
+        named = {t.name: BatchKeys(bookings, t.key).lookup(data.raw(t.name)) for t in GROWING_TABLES}
+        fresh = not_yet_in(scores, bookings, "change_id")
+        scored = model.score(with_inputs(data.with_tables(**named), fresh))
         rows = scored.select(
             "change_id",
             "appointment_id",
