@@ -47,12 +47,17 @@ def appointment_upsert(
     from the stored table, so repeating a feed changes no appointment. The feed is read from
     ``feed``, or else from the source. ``appointment_upsert_counts`` reports what this run did.
 
-    A deleted appointment leaves no row behind, so each feed should reach back as far as changes
-    can be late. Otherwise an older change that arrives after the delete would insert it again.
+    Deletes are remembered in ``appointment_deletes``, so an older change that arrives in a later
+    feed cannot bring an appointment back.
     """
     data, store = open_dataset(spark, source), Store(spark, target)
     changes = (data if feed is None else open_dataset(spark, feed)).raw("appointment_feed")
-    table = store.table("appointment")
+    table, deletes = store.table("appointment"), store.table("appointment_deletes")
+    if deletes.exists():
+        changes = changes.unionByName(deletes.read(), allowMissingColumns=True)
+    # Written first: a delete that is remembered but not yet applied is applied by the next run.
+    removals = changes.where(is_delete()).select("appointment_id", "change_type", *CHANGE_ORDER)
+    deletes.replace(latest_changes(removals))
     before = table.read() if table.exists() else data.raw("appointment")
     after = table.replace(merge_changes(before, changes))
 

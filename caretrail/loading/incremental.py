@@ -5,87 +5,100 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import any_of, or_zero
 from caretrail.functions.dates import month_label
 from caretrail.functions.outcomes import is_abnormal
-from caretrail.operators.increments import add_to_totals
 from caretrail.sources.dataset import Source, open_dataset
 from caretrail.sources.filesystem import Folder
-from caretrail.sources.staging import stage
-from caretrail.sources.store import Store
+from caretrail.sources.staging import releases_staged, stage
+from caretrail.sources.store import Store, StoredTable
 
 INITIAL_LOAD = "initial"
 FIRST_MONTHLY_LOAD = date(2025, 3, 1)
 
+# What one load adds to one month. Each stored month keeps these as its ``shares``.
+SHARE = ("load", "delivered_rows", "screenings", "abnormal")
 
+
+@releases_staged
 def incremental_result_refresh(
     spark: SparkSession,
     source: Source,
     target: Folder | None = None,
     since: date = FIRST_MONTHLY_LOAD,
-    as_of: date | None = None,
 ) -> DataFrame:
     """Bring the stored screening and abnormal counts per month up to date.
 
     Results entered before ``since``, or at an unknown time, form the initial load, and each later
     month of entry forms one more. A load rewrites only the months it adds to, which restates
-    earlier months when results come late. It is recorded in the same write, so a stopped run
-    resumes without applying any load twice, and reads only the rows of loads still to come.
+    earlier months when results come late.
 
-    While a month's results are still being entered, give ``as_of`` to hold that month back.
+    Each month records every load's share, and applying a load replaces its share. A run counts
+    the rows per load from their entry times alone, and reads in full only the loads that are new
+    or have gained or lost rows. So it may run at any moment, or be stopped, and the next run still
+    equals one pass over the whole table.
     """
     table = Store(spark, target).table("monthly_results")
-    screenings = open_dataset(spark, source)["screening"]
-    applied = {version.label for version in table.versions()}
-    pending = screenings.where(_is_pending(applied, since, as_of))
-    counts = stage(_counts_per_load(pending, since))
+    entered = F.col("created_at").cast("date")
+    load = F.when(entered >= since, month_label(entered)).otherwise(INITIAL_LOAD)
+    screenings = open_dataset(spark, source)["screening"].withColumn("load", load)
 
     # There is at most one load per calendar month.
-    loads = {row.load for row in counts.select("load").distinct().collect()}
-    monthly_loads = sorted(loads - {INITIAL_LOAD})
-    for load in monthly_loads if applied else [INITIAL_LOAD, *monthly_loads]:
-        add_to_totals(
-            table,
-            counts.where(F.col("load") == load).drop("load"),
-            key=["screening_month"],
-            label=load,
-            derived={
-                "abnormal_rate": F.try_divide("abnormal", "screenings"),
-                "last_load": F.lit(load),
-            },
-        )
-    figures = ["screenings", "abnormal", "abnormal_rate", "initial_screenings", "last_load"]
-    return table.read().select("screening_month", *figures)
+    delivered = dict(screenings.groupBy("load").count().collect())
+    applied = {INITIAL_LOAD: None}
+    if table.exists():
+        applied = dict(_stored_shares(table).groupBy("load").sum("delivered_rows").collect())
+    pending = {name for name, _ in delivered.items() ^ applied.items()}
+
+    counts = stage(_shares(screenings.where(any_of(_entered_in(name, since) for name in pending))))
+    for name in sorted(pending, key=lambda name: (name != INITIAL_LOAD, name)):
+        apply_load(table, counts.where(F.col("load") == name), name)
+    return table.read().drop("shares")
+
 
+def apply_load(table: StoredTable, shares: DataFrame, load: str) -> None:
+    """Make ``shares`` all that a load adds, and write the months that it touches or did touch."""
+    is_own = F.col("load") == load
+    if table.exists():
+        withdrawn = {name: F.when(~is_own, F.col(name)) for name in SHARE[1:]}
+        shares = shares.unionByName(_stored_shares(table).withColumns(withdrawn))
+    is_current, is_initial = F.isnotnull("delivered_rows"), F.col("load") == INITIAL_LOAD
+    last_monthly_load = F.max(F.when(is_current & ~is_initial, F.col("load")))
+    months = shares.groupBy("screening_month").agg(
+        F.sum("screenings").alias("screenings"),
+        F.sum("abnormal").alias("abnormal"),
+        F.try_divide(F.sum("abnormal"), F.sum("screenings")).alias("abnormal_rate"),
+        or_zero(F.sum(F.when(is_initial, F.col("screenings")))).alias("initial_screenings"),
+        F.coalesce(last_monthly_load, F.lit(INITIAL_LOAD)).alias("last_load"),
+        F.collect_list(F.when(is_current, F.struct(*SHARE))).alias("shares"),
+        F.bool_or(is_own).alias("is_touched"),
+    )
+    touched = months.where("is_touched").drop("is_touched")
+    table.upsert(touched, ["screening_month"], load, remove=F.isnull("screenings"))
+
+
+def _stored_shares(table: StoredTable) -> DataFrame:
+    return table.read().select("screening_month", F.inline("shares"))
 
-def _is_pending(applied: set[str], since: date, as_of: date | None) -> Column:
-    """A range of entry times, which lets the scan skip files that hold only applied loads."""
+
+def _entered_in(load: str, since: date) -> Column:
+    """A load's range of entry times, which lets the scan skip the files of other loads."""
     entered = F.col("created_at")
-    pending = F.lit(True)
-    if latest := max(applied - {INITIAL_LOAD}, default=None):
-        pending = entered >= F.add_months(F.lit(f"{latest}-01"), 1)
-    elif applied:
-        pending = entered >= since
-    if as_of:
-        pending &= F.isnull(entered) | (entered < max(as_of.replace(day=1), since))
-    return pending
+    if load == INITIAL_LOAD:
+        return entered.isNull() | (entered < since)
+    first_day = F.lit(f"{load}-01").cast("date")
+    return (entered >= first_day) & (entered < F.add_months(first_day, 1))
 
 
-def _counts_per_load(screenings: DataFrame, since: date) -> DataFrame:
-    entered = F.col("created_at").cast("date")
-    once = screenings.select(
-        "screening_id",
-        F.when(entered >= since, F.trunc(entered, "month")).alias("entered_in"),
-        F.trunc("screening_date", "month").alias("screened_in"),
-        is_abnormal().alias("is_abnormal"),
-    ).distinct()
+def _shares(screenings: DataFrame) -> DataFrame:
+    month = month_label("screening_date").alias("screening_month")
+    once = screenings.groupBy("load", month, "screening_id", is_abnormal().alias("is_abnormal"))
     return (
-        once.groupBy("entered_in", "screened_in")
+        once.count()
+        .groupBy("screening_month", "load")
         .agg(
-            F.coalesce(month_label("entered_in"), F.lit(INITIAL_LOAD)).alias("load"),
-            month_label("screened_in").alias("screening_month"),
+            F.sum("count").alias("delivered_rows"),
             F.count("*").alias("screenings"),
             F.count_if("is_abnormal").alias("abnormal"),
-            F.count_if(F.isnull("entered_in")).alias("initial_screenings"),
         )
-        .drop("entered_in", "screened_in")
     )
