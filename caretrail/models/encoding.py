@@ -1,14 +1,20 @@
 """What a model learns about its inputs before fitting: scales, category values and class sizes."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from caretrail.operators.joins import broadcast_if_small
+from caretrail.operators.ordered import in_order
+from caretrail.sources.staging import literal_rows, stage
+
 # Training rows are stored once each, with the number of times that they count in this column.
 COPIES = "copies"
+FOLD = "fold"
 WEIGHT = "_weight"
 
 # Category values become model parameters, and so must fit in the application's memory.
@@ -45,33 +51,44 @@ class Encoding:
     values: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, inputs: "Inputs | Encoding") -> "Encoding":
-        """Learn the encoding in one pass. Deviations are the population's, or 1 if that is 0.
-
-        An encoding that was already learned from these rows is passed through, so that several
-        models can share it.
-        """
-        if isinstance(inputs, Encoding):
-            return inputs
-        totals = _totals_per_value(rows, inputs)
-        groups = totals.orderBy(*inputs.categorical).take(MAX_TERMS + 1)
-        if len(groups) > MAX_TERMS:
+    def fit(cls, rows: DataFrame, inputs: Inputs) -> "Encoding":
+        """Learn the encoding in one pass. Deviations are the population's, or 1 if that is 0."""
+        totals = _totals_per_value(rows, inputs).limit(MAX_TERMS + 1).collect()
+        if len(totals) > MAX_TERMS:
             raise ValueError(f"{inputs.categorical} have over {MAX_TERMS} values: not categories")
+        return cls._from_totals(totals, inputs)
+
+    @classmethod
+    def fit_without_each_fold(cls, rows: DataFrame, inputs: Inputs, n_folds: int) -> list["Encoding"]:
+        """Learn, in one pass, what ``fit`` would learn from all folds but the first, and so on."""
+        totals = _totals_per_value(rows, inputs, FOLD).collect()
+        others = ([total for total in totals if total[FOLD] != fold] for fold in range(n_folds))
+        return [cls._from_totals(kept, inputs) for kept in others]
+
+    @classmethod
+    def _from_totals(cls, totals: list[Row], inputs: Inputs) -> "Encoding":
+        overall = [total for total in totals if all(total[c] is None for c in inputs.categorical)]
+
+        def of(figure: str) -> list:
+            return [total[figure] for total in overall if total["n"]] or [0]
 
-        whole = groups[0] if groups else dict.fromkeys(totals.columns, 0)
-        n = max(whole["n"], 1)
-        means = {x: whole[f"sum_{x}"] / n for x in inputs.numeric}
-        variances = {x: whole[f"squares_{x}"] / n - mean**2 for x, mean in means.items()}
+        n, positives = sum(of("n")), sum(of("positives"))
+        means = {x: sum(of(f"sum_{x}")) / max(n, 1) for x in inputs.numeric}
+        variances = {x: sum(of(f"squares_{x}")) / max(n, 1) - mean**2 for x, mean in means.items()}
         # Rounding can leave a constant column a tiny variance, so its range decides.
-        varying = [x for x in means if whole[f"min_{x}"] < whole[f"max_{x}"] and variances[x] > 0]
+        varying = [x for x in means if min(of(f"min_{x}")) < max(of(f"max_{x}")) and variances[x] > 0]
         return cls(
             label=inputs.label,
-            class_sizes=[whole["n"] - whole["positives"], whole["positives"]],
+            class_sizes=[n - positives, positives],
             means=means,
             deviations={x: math.sqrt(variances[x]) if x in varying else 1.0 for x in means},
-            values={c: [g[c] for g in groups if g[c] is not None] for c in inputs.categorical},
+            values={c: sorted({total[c] for total in totals} - {None}) for c in inputs.categorical},
         )
 
+    @property
+    def inputs(self) -> Inputs:
+        return Inputs(tuple(self.means), tuple(self.values), self.label)
+
     @property
     def terms(self) -> list[Term]:
         """The numbers, then each category's values in order of code point."""
@@ -84,25 +101,43 @@ class Encoding:
     def standardised(self, column: str) -> Column:
         return F.expr(self.standardised_sql(column))
 
-    def place_in_category(self, column: str) -> Column:
-        """The number of a row's value among the category's, from 1; 0 if it was never seen."""
-        return F.array_position(F.lit(self.values[column]).cast("array<string>"), F.col(column))
+    def numbering(self, spark: SparkSession) -> DataFrame:
+        """The table that ``number_values`` gives for the rows that this was learned from."""
+        rows = [(term, at) for at, term in enumerate(self.terms) if term.value is not None]
+        return literal_rows(spark, rows, "term struct<column:string,value:string>, position int")
 
-    def hot_positions(self) -> Column:
-        """The positions among ``terms`` of a training row's indicators that are 1."""
-        positions, last = [], len(self.means) - 1
-        for column, values in self.values.items():
-            positions.append(self.place_in_category(column) + last)
-            last += len(values)
-        return F.array(*positions).cast("array<int>")
+    @property
+    def class_weights(self) -> list[float]:
+        """The weight of one row of each class that makes both weigh the same in total."""
+        return [sum(self.class_sizes) / (2 * max(n, 1)) for n in self.class_sizes]
 
     def class_weight(self) -> Column:
-        """The weight of one row that makes both classes weigh the same in total."""
-        negative, positive = (sum(self.class_sizes) / (2 * max(n, 1)) for n in self.class_sizes)
+        negative, positive = self.class_weights
         return F.when(F.col(self.label) == 1, positive).otherwise(negative)
 
 
-def _totals_per_value(rows: DataFrame, inputs: Inputs) -> DataFrame:
+def number_values(rows: DataFrame, inputs: Inputs) -> DataFrame:
+    """Each category ``term`` and its ``position``, as a staged table of any size."""
+    terms = F.posexplode(F.array(*map(_term, inputs.categorical))).alias("block", "term")
+    numbered = in_order(rows.select(terms).distinct(), [], ["block", "term"]).numbered("number")
+    position = (F.col("number") + (len(inputs.numeric) - 1)).cast("int").alias("position")
+    return stage(numbered.rows.select("term", position))
+
+
+def with_positions(rows: DataFrame, categories: Sequence[str], numbering: DataFrame) -> DataFrame:
+    """Add ``hot_positions``, the positions of each row's indicators that are 1."""
+    numbering, places = broadcast_if_small(numbering), [f"_{name}_at" for name in categories]
+    for name, place in zip(categories, places):
+        rows = rows.join(numbering.toDF("_term", place), _term(name) == F.col("_term"), "left")
+        rows = rows.drop("_term")
+    return rows.withColumn("hot_positions", F.array(*places).cast("array<int>")).drop(*places)
+
+
+def _term(category: str) -> Column:
+    return F.struct(F.lit(category).alias("column"), F.col(category).alias("value"))
+
+
+def _totals_per_value(rows: DataFrame, inputs: Inputs, *by: str) -> DataFrame:
     """Counts and moments for each value of each category, and overall where all are null."""
     copies = F.col(COPIES)
     figures = {"n": (F.sum, copies), "positives": (F.sum, copies * F.col(inputs.label))}
@@ -112,9 +147,9 @@ def _totals_per_value(rows: DataFrame, inputs: Inputs) -> DataFrame:
         figures[f"squares_{name}"] = (F.sum, copies * x * x)
         figures[f"min_{name}"] = (F.min, x)
         figures[f"max_{name}"] = (F.max, x)
-    return (
-        rows.groupBy(*inputs.categorical)
-        .agg(*[total(value).alias(name) for name, (total, value) in figures.items()])
-        .groupingSets([[], *[[column] for column in inputs.categorical]], *inputs.categorical)
-        .agg(*[total(name).alias(name) for name, (total, _) in figures.items()])
-    )
+    columns = [*by, *inputs.categorical]
+    cells = rows.groupBy(*columns).agg(*[total(x).alias(name) for name, (total, x) in figures.items()])
+    if not inputs.categorical:
+        return cells
+    margins = cells.groupingSets([list(by), *[[*by, name] for name in inputs.categorical]], *columns)
+    return margins.agg(*[total(name).alias(name) for name, (total, _) in figures.items()])

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from caretrail.codes import DEFAULT_SEED, UNKNOWN
 from caretrail.functions.columns import flag, holds
 from caretrail.functions.outcomes import is_no_show, was_kept_or_missed
-from caretrail.models.encoding import COPIES, Encoding, Inputs
+from caretrail.models.encoding import COPIES, Encoding, Inputs, number_values, with_positions
 from caretrail.models.folds import N_FOLDS, assign_folds
 from caretrail.operators.ordered import in_order
 from caretrail.operators.reshape import repeat_rows, stack
 from caretrail.plans.appointments import add_up, appointment_facts, with_attributes
 from caretrail.sources.dataset import Dataset, Source, open_dataset
-from caretrail.sources.staging import stage
+from caretrail.sources.staging import releases_staged, stage
 
 KEY = "appointment_id"
 LABEL = "no_show"
@@ -68,30 +68,34 @@ def feature_rows(data: Dataset, *extra: str) -> DataFrame:
 
 def no_show_features(spark: SparkSession, source: Source) -> DataFrame:
     """The model's inputs and label, one row per master row with an age and a lead time."""
-    return repeat_rows(feature_rows(open_dataset(spark, source)).drop("status"), COPIES, KEY)
+    rows = stage(feature_rows(open_dataset(spark, source)).drop("status"))
+    return repeat_rows(rows, COPIES, KEY)
 
 
 def no_show_encoded_features(spark: SparkSession, source: Source) -> DataFrame:
     """The feature rows standardised, one-hot encoded as positions, and class-weighted."""
     rows = stage(feature_rows(open_dataset(spark, source)))
-    encoding = Encoding.fit(rows, NO_SHOW_INPUTS)
-    return repeat_rows(rows, COPIES, KEY).select(
+    encoding = Encoding.fit(rows, NO_SHOW_INPUTS._replace(categorical=()))
+    numbering = number_values(rows, NO_SHOW_INPUTS)
+    repeated = repeat_rows(rows, COPIES, KEY)
+    return with_positions(repeated, NO_SHOW_INPUTS.categorical, numbering).select(
         KEY,
         LABEL,
         encoding.standardised("age").alias("age_z"),
         encoding.standardised("lead_time_days").alias("lead_time_z"),
-        encoding.hot_positions().alias("hot_positions"),
-        F.lit(len(encoding.terms)).alias("n_positions"),
+        "hot_positions",
+        F.lit(len(encoding.terms) + numbering.count()).alias("n_positions"),
         encoding.class_weight().alias("class_weight"),
     )
 
 
+@releases_staged
 def stratified_folds(
     spark: SparkSession, source: Source, n_folds: int = N_FOLDS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each feature row's fold, shuffled reproducibly and with the same class mix in all folds."""
-    rows = feature_rows(open_dataset(spark, source)).select(KEY, LABEL, COPIES)
-    return repeat_rows(assign_folds(rows, KEY, LABEL, n_folds, seed), COPIES, KEY)
+    rows = stage(feature_rows(open_dataset(spark, source)).select(KEY, LABEL, COPIES))
+    return repeat_rows(stage(assign_folds(rows, KEY, LABEL, n_folds, seed)), COPIES, KEY)
 
 
 def category_domains(spark: SparkSession, source: Source) -> DataFrame:

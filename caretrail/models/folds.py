@@ -1,6 +1,6 @@
 """Stratified folds, and cross-validation of any model on them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Protocol
 
@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretrail.codes import DEFAULT_SEED
-from caretrail.models.encoding import COPIES, Encoding, Inputs
+from caretrail.models.encoding import COPIES, FOLD, Encoding, Inputs
 from caretrail.models.evaluation import ranking_quality
+from caretrail.models.training_set import NO_FOLD, TrainingSet
 from caretrail.operators.ordered import in_order
 from caretrail.operators.reshape import stack
 from caretrail.session import run_concurrently
-from caretrail.sources.staging import stage
 
 N_FOLDS = 5
 
@@ -23,69 +23,59 @@ class Model(Protocol):
         """Add the ``probability`` of the positive class."""
 
 
-Fit = Callable[[DataFrame, Encoding], Model]
-
-
-def fit_all(rows: DataFrame, inputs: Inputs, fits: Mapping[str, Fit]) -> dict[str, Model]:
-    """Fit several models side by side, on one encoding of the staged rows."""
-    encoding = Encoding.fit(rows, inputs)
-    runs = {name: partial(fit, rows, encoding) for name, fit in fits.items()}
-    return run_concurrently(rows.sparkSession, runs)
-
-
-def score_all(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """The rows once per model, with its ``model_name`` and ``probability``."""
-    return stack(
-        model.score(rows).withColumn("model_name", F.lit(name)) for name, model in models.items()
-    )
+# Models of one kind, by the fold that each left out.
+Refits = Mapping[int, Model]
+Fit = Callable[[TrainingSet, Sequence[int]], Refits]
 
 
 def assign_folds(
     rows: DataFrame, key: str, label: str, n_folds: int = N_FOLDS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Shuffle each class by a seeded hash of the unique ``key`` and deal it out like cards.
+    """Shuffle each class of staged rows by a seeded hash of the unique ``key``, and deal it out.
 
     Within a class, fold sizes differ by at most one. Each copy of a row is dealt separately, so a
     row comes back once per fold that it reached, with its copies in that fold.
     """
     shuffled = rows.withColumn("_draw", F.xxhash64(F.lit(seed), key))
-    deck = in_order(shuffled, [label], ["_draw", key]).running_sum(_dealt=F.col(COPIES)).rows
+    deck = in_order(shuffled, [label], ["_draw", key], is_staged=True)
     return (
-        deck.withColumn("_turn", F.expr(f"explode(sequence(1, least({COPIES}, {n_folds})))"))
-        .withColumn("fold", F.expr(f"int((_dealt - _turn) % {n_folds})"))
+        deck.running_sum(_dealt=F.col(COPIES))
+        .rows.withColumn("_turn", F.expr(f"explode(sequence(1, least({COPIES}, {n_folds})))"))
+        .withColumn(FOLD, F.expr(f"int((_dealt - _turn) % {n_folds})"))
         .withColumn(COPIES, F.expr(f"({COPIES} - _turn) div {n_folds} + 1"))
         .drop("_draw", "_dealt", "_turn")
     )
 
 
-def cross_validate(
-    rows: DataFrame,
-    key: str,
-    inputs: Inputs,
-    fits: Mapping[str, Fit],
-    n_folds: int = N_FOLDS,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """The held-out ROC area per model and fold, with each model's mean and deviation.
+def folded_training_set(rows: DataFrame, key: str, inputs: Inputs) -> TrainingSet:
+    """Staged rows, dealt to the folds that all models share."""
+    encoding = Encoding.fit(rows, inputs)
+    return TrainingSet.folded(assign_folds(rows, key, inputs.label), encoding, N_FOLDS)
+
+
+def fit_all(data: TrainingSet, fits: Mapping[str, Fit], folds: Sequence[int]) -> dict[str, Refits]:
+    """Fit several kinds of model side by side, each once without each of the ``folds``."""
+    runs = {name: partial(fit, data, folds) for name, fit in fits.items()}
+    return run_concurrently(data.rows.sparkSession, runs)
+
 
-    All models see the same folds. Everything, the encoding too, is refitted for each fold, and
-    the fits run side by side.
+def cross_validate(data: TrainingSet, models: Mapping[str, Refits]) -> DataFrame:
+    """The ``ranking_quality`` of each model on its test rows, by ``model_name`` and ``fold``.
+
+    ``auc_mean`` and ``auc_std`` describe the held-out areas of all models of the same name.
     """
-    folded = stage(assign_folds(rows, key, inputs.label, n_folds, seed))
-
-    def score_held_out(fold: int) -> DataFrame:
-        models = fit_all(folded.where(f"fold <> {fold}"), inputs, fits)
-        return score_all(folded.where(f"fold = {fold}"), models)
-
-    runs = {fold: partial(score_held_out, fold) for fold in range(n_folds)}
-    scored = run_concurrently(rows.sparkSession, runs)
-    each_model = Window.partitionBy("model_name")
-    return ranking_quality(stack(scored.values()), inputs.label, ["model_name", "fold"]).select(
-        "model_name",
-        "fold",
-        "n_rows",
-        "n_positives",
-        "auc",
-        F.avg("auc").over(each_model).alias("auc_mean"),
-        F.stddev_pop("auc").over(each_model).alias("auc_std"),
+    label = data.encoding.label
+    scored = stack(
+        model.score(data.test_rows(fold)).select(
+            F.lit(name).alias("model_name"), F.lit(fold).alias(FOLD), label, COPIES, "probability"
+        )
+        for name, refits in models.items()
+        for fold, model in refits.items()
+    )
+    held_out = F.when(F.col(FOLD) != NO_FOLD, F.col("auc"))
+    each_name = Window.partitionBy("model_name")
+    return (
+        ranking_quality(scored, label, ["model_name", FOLD])
+        .withColumn("auc_mean", F.avg(held_out).over(each_name))
+        .withColumn("auc_std", F.stddev_pop(held_out).over(each_name))
     )

@@ -5,30 +5,27 @@ squared coefficients; the intercept is free.
 
 Every category keeps all of its indicators, so only the penalty pins down the optimum, and ever
 more weakly as the data grow. MLlib's L-BFGS then needs many passes and stops short on rare
-values. Newton's method reaches the optimum in a handful of passes at any size, so it is used
-wherever its matrix is small, and MLlib for wider models.
+values. Newton's method reaches the optimum in a handful of passes at any size. Its matrix is held
+sparse, with an entry only for terms that occur together, and all folds advance in the same pass.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.columns import look_up
-from caretrail.models.encoding import COPIES, WEIGHT, Encoding, Inputs, Term
-from caretrail.models.mllib import build_pipeline
+from caretrail.models.encoding import COPIES, FOLD, Encoding, Inputs, Term
+from caretrail.models.training_set import NO_FOLD, TrainingSet
+from caretrail.sources.staging import releases_staged
 
 logger = logging.getLogger(__name__)
 
-MAX_NEWTON_TERMS = 1_000
-MAX_NEWTON_PASSES = 100
-MAX_LBFGS_PASSES = 1_000
+MAX_PASSES = 100
 
 # Convergence is quadratic: after a step this small, the remaining error is about its square.
 STEP_TOLERANCE = 1e-3
@@ -49,15 +46,18 @@ class LogisticModel:
     def by_term(self) -> dict[Term, float]:
         return dict(zip(self.encoding.terms, self.coefficients, strict=True))
 
-    def log_odds(self) -> Column:
-        """Null if a number is null. A category value that training never saw adds nothing."""
+    def contributions(self) -> dict[str, Column]:
+        """What each input adds to the log odds. A value that training never saw adds nothing."""
         weights, encoding = self.by_term, self.encoding
-        numbers = [encoding.standardised(x) * weights[Term(x)] for x in encoding.means]
-        categories = [
-            look_up({value: weights[Term(column, value)] for value in values}, column, 0.0)
+        numbers = {x: encoding.standardised(x) * weights[Term(x)] for x in encoding.means}
+        return numbers | {
+            column: look_up({value: weights[Term(column, value)] for value in values}, column, 0.0)
             for column, values in encoding.values.items()
-        ]
-        return sum(numbers + categories, F.lit(self.intercept))
+        }
+
+    def log_odds(self) -> Column:
+        """Null if a number is null."""
+        return sum(self.contributions().values(), F.lit(self.intercept))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of the positive class to a table or a stream."""
@@ -71,113 +71,147 @@ class LogisticModel:
         return cls(Encoding(**saved["encoding"]), saved["intercept"], saved["coefficients"])
 
 
+@releases_staged
 def fit_logistic(
-    rows: DataFrame,
-    inputs: Inputs | Encoding,
-    balanced: bool = True,
-    penalty: float = 1.0,
-    start: LogisticModel | None = None,
+    rows: DataFrame, inputs: Inputs, balanced: bool = True, penalty: float = 1.0
 ) -> LogisticModel:
-    """Fit the encoding and the model to staged rows, which are read once per pass.
+    """Fit the encoding and one model to all of some staged rows."""
+    return fit_logistics(TrainingSet.of(rows, inputs), [NO_FOLD], balanced, penalty)[NO_FOLD]
+
+
+def fit_logistics(
+    data: TrainingSet, folds: Sequence[int], balanced: bool = True, penalty: float = 1.0
+) -> dict[int, LogisticModel]:
+    """Fit a model without each fold, reading the rows once per Newton step for all of them.
 
     With ``balanced`` both classes weigh the same; without, probabilities match the real rate.
-    A similar model to ``start`` from saves passes and does not change the result.
     """
-    encoding = Encoding.fit(rows, inputs)
-    if not all(encoding.class_sizes):
-        negatives, positives = encoding.class_sizes
-        logger.warning("Constant model: %d negative and %d positive rows", negatives, positives)
-        intercept = CERTAIN_LOG_ODDS * (bool(positives) - bool(negatives))
-        return LogisticModel(encoding, intercept, [0.0] * len(encoding.terms))
-
-    rows = rows.withColumn(WEIGHT, F.col(COPIES) * (encoding.class_weight() if balanced else 1.0))
-    if len(encoding.terms) > MAX_NEWTON_TERMS:
-        return _fit_by_lbfgs(rows, encoding, penalty)
-    known = start.by_term if start else {}
-    guess = [start.intercept if start else 0.0, *[known.get(term, 0.0) for term in encoding.terms]]
-    return _fit_by_newton(rows, encoding, penalty, np.array(guess))
-
-
-def _fit_by_lbfgs(rows: DataFrame, encoding: Encoding, penalty: float) -> LogisticModel:
-    # MLlib averages the loss over the total weight, which equals the number of rows.
-    estimator = LogisticRegression(
-        regParam=penalty / sum(encoding.class_sizes),
-        standardization=False,
-        maxIter=MAX_LBFGS_PASSES,
-        tol=1e-12,
-    )
-    fitted = build_pipeline(encoding, estimator).fit(rows).stages[-1]
-    return _model(encoding, _centred(encoding, np.r_[fitted.intercept, fitted.coefficients]))
-
-
-def _fit_by_newton(
-    rows: DataFrame, encoding: Encoding, penalty: float, point: np.ndarray
-) -> LogisticModel:
-    """Take Newton steps from ``point``, halving any that makes the objective worse."""
-    design = rows.selectExpr(
-        f"{encoding.label} AS label",
-        f"{WEIGHT} AS weight",
-        *[f"{encoding.standardised_sql(number)} AS {number}" for number in encoding.means],
-        *encoding.values,
-    )
-    ridge = np.r_[0.0, np.full(len(encoding.terms), penalty)]
-    lowest, step = np.inf, np.zeros_like(point)
-    for _ in range(MAX_NEWTON_PASSES):
-        trial = point + step
-        loss, gradient, hessian = _loss_and_derivatives(design, encoding, trial)
-        objective = loss + ridge @ trial**2 / 2
-        if objective > lowest and not np.isclose(objective, lowest, rtol=1e-10):
-            step /= 2
-            continue
-        point, lowest = trial, objective
-        step = np.linalg.solve(hessian + np.diag(ridge), -(gradient + ridge * point))
-        step = _centred(encoding, point + step) - point
-        if np.abs(step).max() < STEP_TOLERANCE:
-            return _model(encoding, point + step)
-    raise RuntimeError(f"The logistic model did not converge in {MAX_NEWTON_PASSES} passes")
-
-
-def _loss_and_derivatives(
-    design: DataFrame, encoding: Encoding, point: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The summed log loss at ``point`` with its gradient and Hessian, the intercept first.
-
-    Each task sums over its own rows and Spark adds the tasks' sums up entry by entry, so what is
-    collected depends on the number of terms alone.
+    fits = [_Descent(data, fold, balanced, penalty) for fold in folds]
+    for _ in range(MAX_PASSES):
+        if not (unfinished := [fit for fit in fits if not fit.is_done]):
+            return {fit.fold: fit.model() for fit in fits}
+        entries, *sums = _derivatives(data, unfinished)
+        for fit, own in zip(unfinished, sums, strict=True):
+            fit.advance(entries, own)
+    raise RuntimeError(f"The logistic model did not converge in {MAX_PASSES} passes")
+
+
+class _Descent:
+    """One model's Newton steps. A point is the intercept and then the coefficients."""
+
+    def __init__(self, data: TrainingSet, fold: int, balanced: bool, penalty: float):
+        self.fold, self.encoding = fold, data.encodings[fold]
+        self.class_weights = np.array(self.encoding.class_weights if balanced else [1.0, 1.0])
+        place_of = {term: place for place, term in enumerate(data.encoding.terms, start=1)}
+        self._places = np.array([0, *map(place_of.get, self.encoding.terms)])
+        self._width = 1 + len(place_of)
+        self._ridge = np.where(self._places > 0, penalty, 0.0)
+        self._point, self._step = np.zeros((2, len(self._places)))
+        self._lowest = np.inf
+        self.is_done = not all(self.encoding.class_sizes)
+        if self.is_done:
+            negatives, positives = self.encoding.class_sizes
+            logger.warning("Constant model: %d negative and %d positive rows", negatives, positives)
+            self._point[0] = CERTAIN_LOG_ODDS * (bool(positives) - bool(negatives))
+
+    def trial(self) -> np.ndarray:
+        """The point to evaluate next, laid out for the terms of all rows."""
+        return np.bincount(self._places, self._point + self._step, self._width)
+
+    def advance(self, entries: np.ndarray, sums: np.ndarray) -> None:
+        """Take the sums at the trial point, and halve the step if it made the objective worse."""
+        entries, sums = entries[sums != 0], sums[sums != 0]
+        trial = self._point + self._step
+        objective = sums[entries < 0].sum() + self._ridge @ trial**2 / 2
+        if objective > self._lowest and not np.isclose(objective, self._lowest, rtol=1e-10):
+            self._step /= 2
+            return
+        row, column = np.divmod(entries, self._width)
+        own_place = np.searchsorted(self._places, np.arange(self._width))
+        gradient = np.bincount(own_place[column[row == 0]], sums[row == 0], len(trial))
+        upper = own_place[row[row > 0] - 1], own_place[column[row > 0]], sums[row > 0]
+        step = _solve(*upper, self._ridge, -(gradient + self._ridge * trial))
+        self._point, self._lowest = trial, objective
+        self._step = _centred(self.encoding, trial + step) - trial
+        self.is_done = np.abs(self._step).max() < STEP_TOLERANCE
+
+    def model(self) -> LogisticModel:
+        intercept, *coefficients = (self._point + self._step).tolist()
+        return LogisticModel(self.encoding, intercept, coefficients)
+
+
+def _derivatives(data: TrainingSet, fits: Sequence[_Descent]) -> list[np.ndarray]:
+    """Entry numbers, and each fit's sums over its rows at those entries.
+
+    With ``width`` parameters, entry -1 is the log loss, entry ``j`` is its slope in parameter
+    ``j``, and entry ``(1 + i) * width + j`` is its curvature in ``i <= j``. Each batch is summed per
+    combination of categories first, so what is collected depends on the terms alone.
     """
-    size, numbers, categories = len(point), list(encoding.means), encoding.values
-    starts = np.cumsum([1 + len(numbers), *map(len, categories.values())])
-    left, right = np.triu_indices(1 + len(numbers) + len(categories))
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loss, gradient, upper = 0.0, np.zeros(size), np.zeros(size * size)
-        for batch in batches:
-            # A row is sparse: x holds its few values, and at holds their positions.
-            ones = np.ones(batch.num_rows)
-            x = np.array([ones, *[batch[n].to_numpy() for n in numbers], *[ones] * len(categories)])
-            at = np.indices(x.shape)[0]
-            for row, start, name in zip(at[starts[0] :], starts, categories):
-                row[:] = start + pc.index_in(batch[name], pa.array(categories[name])).to_numpy()
-            label, weight = batch["label"].to_numpy(), batch["weight"].to_numpy()
-
-            log_odds = (point[at] * x).sum(axis=0)
+    width, n_numbers = 1 + len(data.encoding.terms), len(data.encoding.means)
+    states = [
+        (fit.fold, fit.trial(), fit.class_weights, fit.encoding.means, fit.encoding.deviations)
+        for fit in fits
+    ]
+    names = [f"fit{number}" for number in range(len(fits))]
+
+    def sum_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        fold, label, copies = (column.to_numpy() for column in batch.columns[:3])
+        at, x = (column.flatten().to_numpy().reshape(len(batch), -1).T for column in batch.columns[3:])
+        cell = np.zeros(len(batch), np.int64)
+        for positions in at[n_numbers:]:
+            cell = np.unique(cell * width + positions, return_inverse=True)[1]
+        places = np.zeros((1 + len(at), cell.max() + 1), np.int64)
+        places[1:, cell] = 1 + at
+        # An indicator is 1 wherever it is stored, so its sums are those of the intercept.
+        factor = np.where(np.arange(len(places)) <= n_numbers, np.arange(len(places)), 0)
+        left, right = np.triu_indices(len(places))
+        curved = (1 + places[left]) * width + places[right]
+        entries = pa.array(np.r_[-1, places.ravel(), curved.ravel()]).dictionary_encode()
+
+        sums = []
+        for left_out, point, class_weights, means, deviations in states:
+            numbers = [(row - means[name]) / deviations[name] for row, name in zip(x, means)]
+            z = np.array([np.ones(len(batch)), *numbers])
+            log_odds = point[: len(z)] @ z + point[places[len(z) :]].sum(axis=0)[cell]
+            weight = copies * class_weights[label] * (fold != left_out)
             softplus = np.logaddexp(0, log_odds)
             p = np.exp(log_odds - softplus)
-            loss += weight @ (softplus - label * log_odds)
-            gradient += np.bincount(at.ravel(), (x * (weight * (p - label))).ravel(), size)
-            curved = x * (weight * p * (1 - p))
-            for a, b in zip(left, right):
-                np.add.at(upper, at[a] * size + at[b], curved[a] * x[b])
-        sums = np.r_[loss, gradient, upper]
-        entries = np.flatnonzero(sums)
-        yield pa.record_batch([entries, sums[entries]], names=["entry", "value"])
-
-    parts = design.mapInArrow(partial_sums, "entry long, value double")
-    totals = np.zeros(1 + size + size * size)
-    for entry, value in parts.groupBy("entry").sum("value").collect():
-        totals[entry] = value
-    upper = totals[1 + size :].reshape(size, size)
-    return totals[0], totals[1 : 1 + size], upper + np.triu(upper, 1).T
+            slopes = np.array([np.bincount(cell, weight * (p - label) * a) for a in z])
+            curves = np.array([[np.bincount(cell, a * b) for b in z] for a in weight * p * (1 - p) * z])
+            loss = (weight * (softplus - label * log_odds)).sum()
+            values = np.r_[loss, slopes[factor].ravel(), curves[factor[left], factor[right]].ravel()]
+            sums.append(np.bincount(entries.indices.to_numpy(), values))
+        return pa.record_batch([entries.dictionary, *sums], names=["entry", *names])
+
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(sum_batch, filter(len, batches))
+
+    vector = F.unwrap_udt("features")
+    design = data.rows.select(FOLD, data.encoding.label, COPIES, vector["indices"], vector["values"])
+    columns = ", ".join(["entry long", *(f"{name} double" for name in names)])
+    parts = design.toDF("fold", "label", "copies", "at", "x").mapInArrow(sum_batches, columns)
+    return [column.to_numpy() for column in parts.groupBy("entry").sum(*names).toArrow().columns]
+
+
+def _solve(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, ridge: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """Solve a symmetric system, given by its upper entries plus ``ridge``, by conjugate gradients."""
+    size, is_off = len(target), rows != columns
+    diagonal = ridge + np.bincount(rows[~is_off], values[~is_off], size)
+    rows, columns, values = rows[is_off], columns[is_off], values[is_off]
+    solution, residual, direction = np.zeros(size), target, target / diagonal
+    error = first_error = residual @ direction
+    for _ in range(10 * size):
+        if error <= 1e-24 * first_error:
+            break
+        image = diagonal * direction + np.bincount(rows, values * direction[columns], size)
+        image += np.bincount(columns, values * direction[rows], size)
+        length = error / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        previous, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / previous * direction
+    return solution
 
 
 def _centred(encoding: Encoding, point: np.ndarray) -> np.ndarray:
@@ -192,7 +226,3 @@ def _centred(encoding: Encoding, point: np.ndarray) -> np.ndarray:
         block -= block.mean()
         start += len(values)
     return point
-
-
-def _model(encoding: Encoding, point: np.ndarray) -> LogisticModel:
-    return LogisticModel(encoding, float(point[0]), point[1:].tolist())

@@ -1,58 +1,137 @@
-"""The same encoding as an MLlib pipeline, in front of any MLlib estimator."""
+"""A no-show model around any MLlib classifier, on the standard inputs and the shared folds."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, classification
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.models.encoding import COPIES, WEIGHT, Encoding, Inputs, Term
+from caretrail.codes import DEFAULT_SEED, UNKNOWN
+from caretrail.models.encoding import COPIES, FOLD, WEIGHT, Encoding, Term
+from caretrail.models.features import KEY, LABEL, NO_SHOW_INPUTS, feature_rows
+from caretrail.models.folds import N_FOLDS, assign_folds, cross_validate
+from caretrail.models.training_set import NO_FOLD, TrainingSet
+from caretrail.operators.reshape import repeat_rows, stack
+from caretrail.session import run_concurrently
+from caretrail.sources.dataset import Source, open_dataset
+from caretrail.sources.filesystem import Folder
+from caretrail.sources.staging import releases_staged, stage
+from caretrail.sources.store import Store
 
+SAVED_AS = "custom_classifier"
 
-def build_pipeline(encoding: Encoding, estimator: Estimator) -> Pipeline:
-    """Assemble ``features`` in the order of ``encoding.terms``, then fit the estimator.
 
-    The estimator reads the encoding's label, and row weights from the ``WEIGHT`` column.
+@dataclass(frozen=True)
+class PipelineClassifier:
+    """A fitted pipeline, encoding included, that scores raw inputs as the built-in models do."""
+
+    pipeline: PipelineModel
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probability`` of the positive class, which is null if a number is.
+
+        For a classifier that gives only a margin, it is the logistic function of that.
+        """
+        scored = self.pipeline.transform(rows)
+        if "probability" in scored.columns:
+            positive = vector_to_array(F.col("probability"))[1]
+        elif "rawPrediction" in scored.columns:
+            positive = 1 / (1 + F.exp(-vector_to_array(F.col("rawPrediction"))[1]))
+        else:
+            positive = F.col("prediction")
+        return scored.select(*rows.columns, F.when(F.col("_is_whole"), positive).alias("probability"))
+
+
+@releases_staged
+def custom_classifier_training(
+    spark: SparkSession,
+    source: Source,
+    models: Folder | None = None,
+    classifier: Estimator | str = "RandomForestClassifier",
+) -> DataFrame:
+    """Cross-validate a classifier of your choice, fit it to all rows and save it in ``models``.
+
+    ``classifier`` is an MLlib estimator, or the name of one to use with its default settings.
+    Returns every feature row with its fold, its probability from the model that did not see that
+    fold, and the ROC areas. ``load_classifier`` gives the saved model back.
     """
-    numbers = {f"_{number}": encoding.standardised_sql(number) for number in encoding.means}
-    # MLlib names each indicator after its value and rejects an empty name, hence the full names.
-    names = {f"_{column}": f"concat('{column}_', {column})" for column in encoding.values}
+    if isinstance(classifier, str):
+        classifier = _with_params(getattr(classification, classifier)(), seed=DEFAULT_SEED)
+    rows = stage(feature_rows(open_dataset(spark, source)))
+    folded = stage(assign_folds(rows, KEY, LABEL))
+    data = TrainingSet.folded(folded, Encoding.fit(folded, NO_SHOW_INPUTS), N_FOLDS)
+    refits = fit_classifiers(data, list(data.encodings), classifier)
+    with Store(spark, models).publishing(SAVED_AS) as folder:
+        refits[NO_FOLD].pipeline.save(folder)
+
+    held_out = {fold: refits[fold] for fold in data.folds}
+    scored = stack(model.score(folded.where(F.col(FOLD) == k)) for k, model in held_out.items())
+    scored = stage(scored.select(KEY, LABEL, FOLD, "probability", COPIES))
+    area_per_fold = F.broadcast(cross_validate(data, {SAVED_AS: held_out}))
+    return (
+        repeat_rows(scored, COPIES, KEY)
+        .join(area_per_fold, FOLD)
+        .selectExpr(KEY, LABEL, FOLD, "probability", "auc AS fold_auc", "auc_mean", "auc_std")
+    )
+
+
+def load_classifier(spark: SparkSession, models: Folder) -> PipelineClassifier:
+    """The model that ``custom_classifier_training`` last saved in a folder."""
+    return PipelineClassifier(PipelineModel.load(Store(spark, models).published(SAVED_AS)))
+
+
+def fit_classifiers(
+    data: TrainingSet, folds: Sequence[int], classifier: Estimator
+) -> dict[int, PipelineClassifier]:
+    """Fit a classifier without each fold. Classes are balanced if it takes row weights."""
+
+    def fit(fold: int) -> PipelineClassifier:
+        rows, encoding = data.without(fold).drop("features"), data.encodings[fold]
+        if not all(encoding.class_sizes):
+            only_class = f"SELECT *, double({encoding.class_sizes[1] > 0}) AS prediction FROM __THIS__"
+            constant = [_preparation(encoding), SQLTransformer(statement=only_class)]
+            return PipelineClassifier(PipelineModel(constant))
+        if classifier.hasParam("weightCol"):
+            rows = rows.withColumn(WEIGHT, F.col(COPIES) * encoding.class_weight())
+        else:
+            rows = repeat_rows(rows, COPIES, *encoding.means, *encoding.values)
+        return PipelineClassifier(build_pipeline(encoding, classifier).fit(rows))
+
+    return run_concurrently(data.rows.sparkSession, {fold: partial(fit, fold) for fold in folds})
+
+
+def build_pipeline(encoding: Encoding, estimator: Estimator) -> Pipeline:
+    """Assemble ``features`` in the order of ``encoding.terms``, then fit the estimator."""
+    names = [f"_{column}" for column in encoding.values]
     indexes, blocks = ([f"{name}_{step}" for name in names] for step in ("index", "block"))
-    indexers = [
-        StringIndexerModel.from_labels([Term(column, v).name for v in values], name, index, "keep")
-        for (column, values), name, index in zip(encoding.values.items(), names, indexes)
-    ]
-    prepared = ", ".join(f"{sql} AS {name}" for name, sql in (numbers | names).items())
-    columns = {estimator.labelCol: encoding.label, estimator.weightCol: WEIGHT}
+    labels = [[Term(column, v).name for v in values] for column, values in encoding.values.items()]
+    columns = {f"{name}Col": name for name in ("features", "probability", "rawPrediction")}
     return Pipeline(
         stages=[
-            SQLTransformer(statement=f"SELECT *, {prepared} FROM __THIS__"),
-            *indexers,
+            _preparation(encoding),
+            StringIndexerModel.from_arrays_of_labels(labels, names, indexes, "keep"),
             # The last index stands for unseen values, so dropping it leaves them all zeros.
             OneHotEncoder(inputCols=indexes, outputCols=blocks, dropLast=True),
-            VectorAssembler(inputCols=[*numbers, *blocks], outputCol="features"),
-            estimator.copy(columns),
+            VectorAssembler(inputCols=[f"_{x}" for x in encoding.means] + blocks, outputCol="features"),
+            _with_params(estimator, labelCol=encoding.label, weightCol=WEIGHT, **columns),
         ]
     )
 
 
-@dataclass(frozen=True)
-class PipelineClassifier:
-    """A fitted pipeline that scores rows as the built-in models do."""
-
-    pipeline: PipelineModel
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        positive = vector_to_array(F.col("probability"))[1].alias("probability")
-        return self.pipeline.transform(rows).select(*rows.columns, positive)
+def _preparation(encoding: Encoding) -> SQLTransformer:
+    numbers = [f"coalesce({encoding.standardised_sql(x)}, 0) AS _{x}" for x in encoding.means]
+    # MLlib names each indicator after its value and rejects an empty name, hence the full names.
+    names = [f"concat('{c}_', coalesce({c}, '{UNKNOWN}')) AS _{c}" for c in encoding.values]
+    is_whole = " AND ".join(["true", *(f"{x} IS NOT NULL" for x in encoding.means)])
+    columns = ", ".join([*numbers, *names, f"{is_whole} AS _is_whole"])
+    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
 
 
-def fit_classifier(
-    rows: DataFrame, inputs: Inputs | Encoding, classifier: Estimator
-) -> PipelineClassifier:
-    """Fit any MLlib classifier that takes weights and gives probabilities, classes balanced."""
-    encoding = Encoding.fit(rows, inputs)
-    weighted = rows.withColumn(WEIGHT, F.col(COPIES) * encoding.class_weight())
-    return PipelineClassifier(build_pipeline(encoding, classifier).fit(weighted))
+def _with_params(estimator: Estimator, **values) -> Estimator:
+    """A copy of the estimator with those of the settings that it has."""
+    known = filter(estimator.hasParam, values)
+    return estimator.copy({estimator.getParam(name): values[name] for name in known})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.functions.columns import first_match
+from caretrail.functions.columns import first_match, or_zero
 from caretrail.models.encoding import COPIES
 from caretrail.models.features import INPUT_COLUMNS, LABEL, feature_rows, fill_categories
 from caretrail.models.saved import rows_and_model
@@ -11,12 +11,16 @@ from caretrail.models.scoring import rank_by_risk
 from caretrail.operators.reshape import stack
 from caretrail.sources.dataset import Source, open_dataset
 from caretrail.sources.filesystem import Folder
+from caretrail.sources.staging import stage
 
 # The width of the bands in which each number is compared: decades of age and weeks of waiting.
 BAND_WIDTHS = {"age": 10, "lead_time_days": 7}
 
 # The customary readings of the population stability index, each from its lowest value.
-DRIFT_LEVELS = {"major": 0.25, "moderate": 0.10}
+DRIFT_LEVELS = {"major": 0.25, "moderate": 0.10, "none": 0.0}
+
+# How many imagined requests, spread as the training rows are, each value adds to the real ones.
+PRIOR_REQUESTS_PER_VALUE = 5
 
 
 def model_calibration(
@@ -47,8 +51,9 @@ def model_calibration(
 def request_drift(spark: SparkSession, source: Source) -> DataFrame:
     """How far each input of the risk requests has moved from the rows that the model learns from.
 
-    The measure is the population stability index. Each side gets half a row more for every value,
-    so that a value which only one side has counts for much but not for infinity.
+    The measure is the population stability index. The requests' shares are drawn towards the
+    training shares, so a handful of requests cannot show much drift, and a value that training
+    never saw counts as half a row there. Without requests or training rows the index is null.
     """
     data = open_dataset(spark, source)
     requests = data.raw("risk_request").dropna(subset=list(BAND_WIDTHS)).distinct()
@@ -57,19 +62,30 @@ def request_drift(spark: SparkSession, source: Source) -> DataFrame:
         fill_categories(requests).withColumn("requested", F.lit(1)),
     ]
     bands = {x: F.expr(f"string(floor({x} / {width}))") for x, width in BAND_WIDTHS.items()}
-    index = F.expr("sum(r * ln(r / t)) / sum(r) - sum(t * ln(r / t)) / sum(t)")
     readings = {name: F.col("stability_index") >= lowest for name, lowest in DRIFT_LEVELS.items()}
-    return (
+    counts = stage(
         stack(sides)
         .withColumns(bands)
         .unpivot(["trained", "requested"], list(INPUT_COLUMNS), "feature", "value")
         .groupBy("feature", "value")
+        .agg(or_zero(F.sum("trained")).alias("trained"), F.count("requested").alias("requested"))
+    )
+    per_input = counts.groupBy("feature").agg(
+        F.sum("trained").alias("n_trained"),
+        F.sum("requested").alias("n_requests"),
+        F.count("*").alias("n_values"),
+    )
+    expected = F.expr("(trained + 0.5D) / (n_trained + 0.5D * n_values)")
+    prior = F.col("n_values") * PRIOR_REQUESTS_PER_VALUE
+    actual = (F.col("requested") + prior * expected) / (F.col("n_requests") + prior)
+    is_measured = F.expr("n_requests > 0 AND n_trained > 0")
+    index = F.sum(F.when(is_measured, (actual - expected) * F.log(actual / expected)))
+    return (
+        counts.join(F.broadcast(per_input), "feature")
+        .groupBy("feature", "n_requests")
         .agg(
-            F.expr("coalesce(sum(trained), 0) + 0.5D").alias("t"),
-            F.expr("count(requested) + 0.5D").alias("r"),
-            F.expr("if(count(trained) = 0, count(requested), 0)").alias("unseen"),
+            F.expr("sum(if(trained = 0, requested, 0))").alias("unseen_requests"),
+            index.alias("stability_index"),
         )
-        .groupBy("feature")
-        .agg(F.sum("unseen").alias("unseen_requests"), index.alias("stability_index"))
-        .withColumn("drift", first_match(readings, "none"))
+        .withColumn("drift", first_match(readings))
     )

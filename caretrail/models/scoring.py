@@ -5,13 +5,12 @@ real rate. Only ``expected_no_shows`` needs real rates, and it fits an unweighte
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.codes import DEFAULT_AS_OF
-from caretrail.functions.columns import flag
+from caretrail.functions.columns import flag, named
 from caretrail.functions.outcomes import is_upcoming
 from caretrail.functions.risk import risk_tier, tier_color
 from caretrail.models.encoding import COPIES
@@ -27,30 +26,32 @@ from caretrail.models.features import (
 )
 from caretrail.models.logistic import LogisticModel, fit_logistic
 from caretrail.models.saved import rows_and_model, saved_logistic
-from caretrail.models.training import measure
+from caretrail.models.training import performance_panel, stored_evaluation
 from caretrail.operators.ordered import in_order
 from caretrail.operators.summaries import histogram
 from caretrail.sources.dataset import Source, open_dataset
 from caretrail.sources.filesystem import Folder
-from caretrail.sources.staging import stage
+from caretrail.sources.staging import releases_staged, stage
 from caretrail.sources.store import Store
 
 RISK_BINS = 30
+REASONS_GIVEN = 3
 
 
 def rank_by_risk(rows: DataFrame, model: LogisticModel) -> DataFrame:
     """Staged feature rows with ``probability``, ``risk_rank`` and ``risk_decile``; ties by id."""
     scored = model.score(rows).select(KEY, LABEL, F.negative("probability").alias("descending"))
-    ranked = in_order(scored, by=[], order=["descending", KEY]).numbered("risk_rank").rows
-    return ranked.selectExpr(
+    ranked = in_order(scored, by=[], order=["descending", KEY], is_staged=True)
+    return ranked.numbered("risk_rank").rows.selectExpr(
         KEY,
         LABEL,
         "-descending AS probability",
         "risk_rank",
-        f"int(1 + 10 * (risk_rank - 1) div {max(rows.count(), 1)}) AS risk_decile",
+        f"int(1 + 10 * (risk_rank - 1) div {max(ranked.n_input_rows, 1)}) AS risk_decile",
     )
 
 
+@releases_staged
 def score_appointments(
     spark: SparkSession, source: Source, target: Folder | None = None, models: Folder | None = None
 ) -> DataFrame:
@@ -72,6 +73,35 @@ def score_appointments(
     return Store(spark, target).replace("score_appointments", ranking)
 
 
+def appointment_risk_reasons(
+    spark: SparkSession, source: Source, models: Folder | None = None
+) -> DataFrame:
+    """Explain each appointment's no-show risk by what every input adds to its log odds.
+
+    An effect is measured from the input's mean over all feature rows, so ``base_log_odds`` and the
+    effects add up to the score. ``top_reasons`` names the inputs that raise it most. Uses the model
+    saved in ``models``, or else fits one.
+    """
+    rows, model = rows_and_model(spark, source, models)
+    terms = model.contributions()
+    averages = [F.sum(term * F.col(COPIES)) / F.sum(COPIES) for term in terms.values()]
+    means = [mean or 0.0 for mean in rows.agg(*averages).first()]
+    effects = {f"{name}_effect": terms[name] - mean for name, mean in zip(terms, means)}
+    ranked = [F.struct((-F.col(f"{x}_effect")).alias("fall"), F.lit(x).alias("input")) for x in terms]
+    raising = F.filter(F.array_sort(F.array(ranked)), lambda reason: reason["fall"] < 0)
+    return (
+        model.score(rows)
+        .select(
+            KEY,
+            F.col("probability").alias("no_show_probability"),
+            F.lit(model.intercept + sum(means)).alias("base_log_odds"),
+            *named(effects),
+        )
+        .withColumn("top_reasons", F.slice(raising["input"], 1, REASONS_GIVEN))
+    )
+
+
+@releases_staged
 def score_risk_requests(
     spark: SparkSession, source: Source, target: Folder | None = None, models: Folder | None = None
 ) -> DataFrame:
@@ -93,20 +123,22 @@ def score_risk_requests(
     return Store(spark, target).replace("score_risk_requests", answers)
 
 
+@releases_staged
 def predictor_page(
     spark: SparkSession, source: Source, target: Folder | None = None, models: Folder | None = None
 ) -> DataFrame:
-    """Refresh the risk dashboard from one logistic model: the saved one, or else a new fit.
+    """Refresh the risk dashboard from the training run in ``models``, or else from a new one.
 
-    Stores the model's figures, its strongest predictors and the calculator's choices, and returns
+    Stores both models' figures, the strongest predictors and the calculator's choices, and returns
     the stored histogram of predicted risk by actual status.
     """
-    data = open_dataset(spark, source)
-    rows, model = rows_and_model(spark, data, models)
-    refit = partial(fit_logistic, start=model)
+    data, trained = open_dataset(spark, source), Store(spark, models)
+    evaluation = stored_evaluation(trained, data)
+    rows, model = rows_and_model(spark, data, trained.folder)
     scored = model.score(rows.where("status IS NOT NULL"))
     tables = {
-        "predictor_figures": measure(rows, {"logistic": model}, {"logistic": refit}),
+        "predictor_figures": evaluation,
+        "model_performance_panel": performance_panel(evaluation),
         "top_coefficients": coefficient_table(spark, model, CHARTED_FEATURES),
         "category_domains": category_domains(spark, data),
         "predictor_page": histogram(scored, "probability", COPIES, RISK_BINS, by=["status"]),

@@ -17,16 +17,20 @@ shares AS (
         count(*) FILTER (side = 'training') AS trained,
         count(*) FILTER (side = 'request') AS requested,
         (trained + 0.5) / sum(trained + 0.5) OVER (PARTITION BY feature) AS expected,
-        (requested + 0.5) / sum(requested + 0.5) OVER (PARTITION BY feature) AS actual
+        sum(trained) OVER (PARTITION BY feature) AS n_trained,
+        sum(requested) OVER (PARTITION BY feature) AS n,
+        5 * count(*) OVER (PARTITION BY feature) AS prior
     FROM (UNPIVOT banded ON COLUMNS(* EXCLUDE side) INTO NAME feature VALUE band)
     GROUP BY feature, band
 )
-SELECT feature, sum(if(trained = 0, requested, 0))::BIGINT AS unseen_requests,
-    sum((actual - expected) * ln(actual / expected)) AS stability_index,
+SELECT feature, n::BIGINT AS n_requests,
+    sum(if(trained = 0, requested, 0))::BIGINT AS unseen_requests,
+    sum((actual - expected) * ln(actual / expected)) FILTER (n > 0 AND n_trained > 0)
+        AS stability_index,
     CASE
         WHEN stability_index >= 0.25 THEN 'major'
         WHEN stability_index >= 0.10 THEN 'moderate'
-        ELSE 'none'
+        WHEN stability_index IS NOT NULL THEN 'none'
     END AS drift
-FROM shares
-GROUP BY 1
+FROM (SELECT *, (requested + prior * expected) / (n + prior) AS actual FROM shares)
+GROUP BY feature, n

@@ -1,4 +1,4 @@
-"""The job that trains, measures and saves both no-show models."""
+"""The job that trains, measures and saves both no-show models, and the figures that it leaves."""
 
 from functools import partial
 
@@ -6,31 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.functions.columns import or_zero
-from caretrail.models.evaluation import confusion_counts, ranking_quality, report_by_class
+from caretrail.models.evaluation import confusion_counts, report_by_class
 from caretrail.models.explain import coefficient_table
 from caretrail.models.features import KEY, LABEL, NO_SHOW_INPUTS, feature_rows
-from caretrail.models.folds import Fit, Model, cross_validate, fit_all, score_all
-from caretrail.models.logistic import fit_logistic
-from caretrail.models.saved import save_models
-from caretrail.models.tree import fit_tree
+from caretrail.models.folds import Refits, cross_validate, fit_all, folded_training_set
+from caretrail.models.logistic import fit_logistics
+from caretrail.models.saved import MODELS_TABLE, save_models
+from caretrail.models.training_set import NO_FOLD, TrainingSet
+from caretrail.models.tree import fit_trees
 from caretrail.session import run_concurrently
 from caretrail.sources.dataset import Source, open_dataset
 from caretrail.sources.filesystem import Folder
-from caretrail.sources.staging import stage
+from caretrail.sources.staging import releases_staged, stage
 from caretrail.sources.store import Store
 
+EVALUATION_TABLE = "evaluation"
+BOTH_MODELS = {"logistic": fit_logistics, "tree": fit_trees}
+
 # The evaluation row's columns, each as a model and one of its figures.
 HEADLINE_FIGURES = {
-    "lr_cv_auc_mean": ("logistic", "cv_auc_mean"),
-    "lr_cv_auc_std": ("logistic", "cv_auc_std"),
+    "lr_cv_auc_mean": ("logistic", "auc_mean"),
+    "lr_cv_auc_std": ("logistic", "auc_std"),
     "lr_auc": ("logistic", "auc"),
     "lr_ap": ("logistic", "average_precision"),
-    "dt_cv_auc_mean": ("tree", "cv_auc_mean"),
-    "dt_cv_auc_std": ("tree", "cv_auc_std"),
+    "dt_cv_auc_mean": ("tree", "auc_mean"),
+    "dt_cv_auc_std": ("tree", "auc_std"),
     "dt_auc": ("tree", "auc"),
 }
 
+# The risk dashboard's labels, each with the columns of its value and its spread.
+PANEL = {
+    "LR CV-AUC (5-fold)": ("lr_cv_auc_mean", "lr_cv_auc_std"),
+    "LR Train AUC": ("lr_auc", "NULL"),
+    "LR Avg Precision": ("lr_ap", "NULL"),
+    "DT CV-AUC (5-fold)": ("dt_cv_auc_mean", "dt_cv_auc_std"),
+}
+
 
+@releases_staged
 def no_show_model_training(
     spark: SparkSession, source: Source, models: Folder | None = None
 ) -> DataFrame:
@@ -42,42 +55,64 @@ def no_show_model_training(
     """
     store = Store(spark, models)
     rows = stage(feature_rows(open_dataset(spark, source)))
-    fits = {"logistic": fit_logistic, "tree": fit_tree}
-    fitted = fit_all(rows, NO_SHOW_INPUTS, fits)
-    logistic = fitted["logistic"]
-    figures = measure(rows, fitted, fits | {"logistic": partial(fit_logistic, start=logistic)})
-    evaluation = figures.agg(
-        or_zero(F.max("n_rows")).alias("n_rows"),
-        or_zero(F.max("n_positives")).alias("n_no_shows"),
-        *[
-            F.expr(f"max({figure}) FILTER (WHERE model_name = '{model}')").alias(name)
-            for name, (model, figure) in HEADLINE_FIGURES.items()
-        ],
-    )
-    stored = store.replace_all(
-        {
-            "evaluation": evaluation,
-            "coefficients": coefficient_table(spark, logistic),
-            "confusion_matrix": confusion_counts(logistic.score(rows), LABEL),
-        }
-    )
-    store.replace("classification_report", report_by_class(stored["confusion_matrix"]))
+    data = folded_training_set(rows, KEY, NO_SHOW_INPUTS)
+    refits = fit_all(data, BOTH_MODELS, list(data.encodings))
+    fitted = {name: by_fold[NO_FOLD] for name, by_fold in refits.items()}
+
+    def report_classes() -> DataFrame:
+        counts = confusion_counts(fitted["logistic"].score(data.rows), LABEL)
+        report = report_by_class(store.replace("confusion_matrix", counts))
+        return store.replace("classification_report", report)
+
+    coefficients = coefficient_table(spark, fitted["logistic"])
+    writes = {
+        "figures": lambda: store.replace(EVALUATION_TABLE, _evaluation(data, refits)),
+        "coefficients": partial(store.replace, "coefficients", coefficients),
+        "classes": report_classes,
+    }
+    stored = run_concurrently(spark, writes)
     save_models(store, **fitted)
-    return stored["evaluation"]
+    return stored["figures"]
+
 
+def model_performance_panel(
+    spark: SparkSession, source: Source, target: Folder | None = None, models: Folder | None = None
+) -> DataFrame:
+    """Store the risk dashboard's four model figures, from the evaluation that is in ``models``.
+
+    The models are trained first only if there is none.
+    """
+    panel = performance_panel(stored_evaluation(Store(spark, models), source))
+    return Store(spark, target).replace("model_performance_panel", panel)
+
+
+def stored_evaluation(store: Store, source: Source) -> DataFrame:
+    """The figures of the store's last training run, which is made now if there was none."""
+    if not all(store.table(name).exists() for name in (EVALUATION_TABLE, MODELS_TABLE)):
+        return no_show_model_training(store.spark, source, store.folder)
+    return store.read(EVALUATION_TABLE)
 
-def measure(rows: DataFrame, fitted: dict[str, Model], fits: dict[str, Fit]) -> DataFrame:
-    """One row per model: its ranking quality on ``rows``, and its cross-validated ROC area."""
-    results = run_concurrently(
-        rows.sparkSession,
-        {
-            "training": partial(ranking_quality, score_all(rows, fitted), LABEL, ["model_name"]),
-            "held_out": partial(cross_validate, rows, KEY, NO_SHOW_INPUTS, fits),
-        },
+
+def performance_panel(evaluation: DataFrame) -> DataFrame:
+    """The four labelled figures of an evaluation row, as numbers and as text."""
+    entries = ", ".join(
+        f"{place}, '{label}', {value}, double({spread})"
+        for place, (label, (value, spread)) in enumerate(PANEL.items(), start=1)
     )
-    held_out = (
-        results["held_out"]
-        .groupBy("model_name")
-        .agg(F.avg("auc").alias("cv_auc_mean"), F.stddev_pop("auc").alias("cv_auc_std"))
+    value, spread = (F.col(name).cast("decimal(4,3)").cast("string") for name in ("value", "spread"))
+    return evaluation.selectExpr(
+        f"stack({len(PANEL)}, {entries}) AS (panel_order, label, value, spread)"
+    ).withColumn("display_text", F.coalesce(F.concat(value, F.lit(" ± "), spread), value))
+
+
+def _evaluation(data: TrainingSet, refits: dict[str, Refits]) -> DataFrame:
+    figures = [
+        F.expr(f"max({figure}) FILTER (WHERE model_name = '{model}')").alias(name)
+        for name, (model, figure) in HEADLINE_FIGURES.items()
+    ]
+    on_all_rows = cross_validate(data, refits).where(f"fold = {NO_FOLD}")
+    return on_all_rows.agg(
+        or_zero(F.max("n_rows")).alias("n_rows"),
+        or_zero(F.max("n_positives")).alias("n_no_shows"),
+        *figures,
     )
-    return results["training"].join(held_out, "model_name")

@@ -1,26 +1,24 @@
 """A shallow, class-balanced decision tree, grown by MLlib and kept as readable rules."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from caretrail.codes import DEFAULT_SEED
-from caretrail.models.encoding import COPIES, WEIGHT, Encoding, Inputs, Term
-from caretrail.sources.staging import stage
+from caretrail.models.encoding import COPIES, WEIGHT, Inputs, Term
+from caretrail.models.training_set import NO_FOLD, TrainingSet
+from caretrail.session import run_concurrently
+from caretrail.sources.staging import releases_staged
 
 MAX_DEPTH = 4
 MIN_LEAF_ROWS = 20
 THRESHOLDS_PER_NUMBER = 256
 
-# How a stored MLlib vector says that it is sparse.
-SPARSE = 0
-
 
 @dataclass(frozen=True)
 class Split:
@@ -77,57 +75,45 @@ class TreeModel:
         return cls(revive(saved["root"]))
 
 
-def fit_tree(
-    rows: DataFrame,
-    inputs: Inputs | Encoding,
+@releases_staged
+def fit_tree(rows: DataFrame, inputs: Inputs) -> TreeModel:
+    """Grow one tree on all of some staged rows."""
+    return fit_trees(TrainingSet.of(rows, inputs), [NO_FOLD])[NO_FOLD]
+
+
+def fit_trees(
+    data: TrainingSet,
+    folds: Sequence[int],
     max_depth: int = MAX_DEPTH,
     min_leaf_rows: int = MIN_LEAF_ROWS,
-) -> TreeModel:
-    """Grow a tree on staged rows by weighted Gini impurity, with thresholds in original units."""
-    encoding = Encoding.fit(rows, inputs)
-    if not all(encoding.class_sizes):
-        return TreeModel(float(encoding.class_sizes[1] > 0))
-
-    # MLlib counts a leaf's rows without their weights. A row that is split into as many parts as
-    # a leaf needs fills a leaf exactly when all of its copies would.
-    parts = F.least(COPIES, F.lit(min_leaf_rows))
-    weighted = rows.withColumn(WEIGHT, encoding.class_weight() * F.col(COPIES) / parts)
-    instances = weighted.withColumn("_part", F.explode(F.sequence(F.lit(1), parts)))
-
-    # The variance of a 0/1 label is half its Gini impurity, so the regressor finds the same
-    # splits. The classifier would merge sibling leaves of one class and lose their probabilities.
-    estimator = DecisionTreeRegressor(
-        labelCol=inputs.label,
-        weightCol=WEIGHT,
-        maxDepth=max_depth,
-        minInstancesPerNode=min_leaf_rows,
-        maxBins=THRESHOLDS_PER_NUMBER,
-        seed=DEFAULT_SEED,
-    )
-    fitted = estimator.fit(_as_vectors(instances, encoding))
-    return TreeModel(_read_node(fitted._java_obj.rootNode(), encoding.terms))
-
-
-def _as_vectors(rows: DataFrame, encoding: Encoding) -> DataFrame:
-    """Stage the label, the weight and the unscaled terms as a sparse ``features`` vector.
-
-    MLlib reads its input three times. Writing the vector's fields directly and reading them back
-    as a vector costs a fraction of running its encoders each time.
-    """
-    numbers = [F.expr(f"double({number})") for number in encoding.means]
-    places = F.lit(list(range(len(numbers)))).cast("array<int>")
-    vector = F.struct(
-        F.lit(SPARSE).cast("byte").alias("type"),
-        F.lit(len(encoding.terms)).alias("size"),
-        F.concat(places, encoding.hot_positions()).alias("indices"),
-        F.array(*numbers, *[F.lit(1.0)] * len(encoding.values)).alias("values"),
-    )
-    # Declared binary, an indicator can be split on even if MLlib's sample of rows misses it.
-    indicators = [{"idx": index} for index in range(len(numbers), len(encoding.terms))]
-    attributes = {"ml_attr": {"num_attrs": len(encoding.terms), "attrs": {"binary": indicators}}}
-    schema = StructType([rows.schema[encoding.label], rows.schema[WEIGHT]])
-    vectors = rows.select(*schema.names, vector.alias("features"))
-    return stage(vectors, read_as=schema.add("features", VectorUDT(), metadata=attributes))
+) -> dict[int, TreeModel]:
+    """Grow a tree without each fold by weighted Gini impurity, with thresholds in original units."""
+
+    def grow(fold: int) -> TreeModel:
+        encoding = data.encodings[fold]
+        if not all(encoding.class_sizes):
+            return TreeModel(float(encoding.class_sizes[1] > 0))
+
+        # MLlib counts a leaf's rows without their weights. A row that is split into as many parts
+        # as a leaf needs fills a leaf exactly when all of its copies would.
+        parts = F.least(COPIES, F.lit(min_leaf_rows))
+        weight = (encoding.class_weight() * F.col(COPIES) / parts).alias(WEIGHT)
+        instances = data.without(fold).select("*", weight, F.explode(F.sequence(F.lit(1), parts)))
+
+        # The variance of a 0/1 label is half its Gini impurity, so the regressor finds the same
+        # splits. The classifier would merge sibling leaves of one class, losing their probabilities.
+        estimator = DecisionTreeRegressor(
+            labelCol=encoding.label,
+            weightCol=WEIGHT,
+            maxDepth=max_depth,
+            minInstancesPerNode=min_leaf_rows,
+            maxBins=THRESHOLDS_PER_NUMBER,
+            seed=DEFAULT_SEED,
+        )
+        root = estimator.fit(instances)._java_obj.rootNode()
+        return TreeModel(_read_node(root, data.encoding.terms))
+
+    return run_concurrently(data.rows.sparkSession, {fold: partial(grow, fold) for fold in folds})
 
 
 def _read_node(node, terms: list[Term]) -> Split | float:

@@ -9,13 +9,13 @@ from caretrail.codes import DEFAULT_AS_OF
 from caretrail.models.encoding import COPIES
 from caretrail.models.evaluation import confusion_counts, ranking_quality, report_by_class
 from caretrail.models.features import KEY, LABEL, NO_SHOW_INPUTS, feature_rows
-from caretrail.models.folds import cross_validate
+from caretrail.models.folds import cross_validate, fit_all, folded_training_set
 from caretrail.models.logistic import fit_logistic
 from caretrail.models.saved import rows_and_model
-from caretrail.models.tree import fit_tree
+from caretrail.models.training import BOTH_MODELS
 from caretrail.sources.dataset import Source, open_dataset
 from caretrail.sources.filesystem import Folder
-from caretrail.sources.staging import stage
+from caretrail.sources.staging import releases_staged, stage
 
 FIRST_TEST_DAY = date(2024, 1, 1)
 AUDITED_GROUPS = ("gender", "ethnicity", "education_level", "coverage_type")
@@ -43,14 +43,23 @@ def classification_report(
     return report_by_class(confusion_matrix(spark, source, models))
 
 
+@releases_staged
 def attended_cohort_cross_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Cross-validate both models, fold by fold, on appointments that were kept or missed.
 
     Cancelled and pending appointments say nothing about who turns up, and are left out.
     """
-    rows = feature_rows(open_dataset(spark, source)).where("attended_cohort")
-    folds = cross_validate(rows, KEY, NO_SHOW_INPUTS, {"logistic": fit_logistic, "tree": fit_tree})
-    return folds.withColumnsRenamed({"n_rows": "test_rows", "n_positives": "test_no_shows"})
+    rows = stage(feature_rows(open_dataset(spark, source)).where("attended_cohort"))
+    data = folded_training_set(rows, KEY, NO_SHOW_INPUTS)
+    return cross_validate(data, fit_all(data, BOTH_MODELS, data.folds)).selectExpr(
+        "model_name",
+        "fold",
+        "n_rows AS test_rows",
+        "n_positives AS test_no_shows",
+        "auc",
+        "auc_mean",
+        "auc_std",
+    )
 
 
 def temporal_validation(
