@@ -1,21 +1,27 @@
-"""Finding the registrations that belong to one person."""
+"""Finding the registrations that belong to one person, and folding them into one."""
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.functions.columns import any_of
+from caretrail.functions.columns import any_of, named, or_zero
 from caretrail.functions.text import comparable
 from caretrail.operators.components import connected_components
 from caretrail.operators.joins import join_summary
 from caretrail.sources.dataset import Source, open_dataset
-from caretrail.sources.staging import stage
+from caretrail.sources.filesystem import Folder
+from caretrail.sources.schema import PATIENT
+from caretrail.sources.staging import releases_staged, stage
+from caretrail.sources.store import Store
+
+CONSOLIDATED = "consolidated_register"
 
 # Besides the first name, two of these must agree. A home is an address with its ZIP code.
 TRAITS = (("last_name",), ("date_of_birth",), ("address", "zip_code"))
 
 
+@releases_staged
 def patient_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Give every registration a ``person_id``, the lowest id among that person's registrations.
 
@@ -25,7 +31,7 @@ def patient_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     patients = open_dataset(spark, source)["patient"]
 
     # Everyone who shares a key is tied to its lowest id, never to each other pair by pair.
-    keys = _match_keys(patients)
+    keys = stage(_match_keys(patients))
     shared = (
         keys.groupBy("key")
         .agg(F.min("patient_id").alias("hub"), F.count("*").alias("holders"))
@@ -54,6 +60,64 @@ def patient_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@releases_staged
+def register_consolidation(
+    spark: SparkSession, source: Source, target: Folder | None = None
+) -> DataFrame:
+    """Give each person one patient record, and move all their appointments to it.
+
+    The lowest id stays. Each column takes the newest registration's usable value, and the ZIP code
+    goes with the address. Appointments of a null or unknown patient stay as they are.
+
+    The tables ``patient``, ``patient_id_map`` and ``appointment`` are replaced together, in the
+    folder ``Store(spark, target).published("consolidated_register")``. The source is not touched.
+    """
+    data = open_dataset(spark, source)
+    with Store(spark, target).publishing(CONSOLIDATED) as folder:
+        store = Store(spark, folder)
+        people = patient_identity_clusters(spark, data).select("patient_id", "person_id")
+        id_map = store.replace("patient_id_map", people)
+
+        appointments = data.raw("appointment")
+        moves = id_map.where("patient_id <> person_id")
+        moved = appointments.join(moves, "patient_id", "left")
+        moved = moved.withColumn("patient_id", F.coalesce("person_id", "patient_id"))
+
+        booked, is_moved = or_zero("count"), F.expr("patient_id <> person_id")
+        register = (
+            data["patient"]
+            .join(id_map, "patient_id")
+            .join(appointments.groupBy("patient_id").count(), "patient_id", "left")
+            .groupBy("person_id")
+            .agg(
+                *named(_surviving_values(data["patient"])),
+                F.count("*").alias("registrations"),
+                F.sum(booked).alias("appointments"),
+                F.sum(F.when(is_moved, booked).otherwise(0)).alias("moved_appointments"),
+            )
+            .withColumnRenamed("person_id", "patient_id")
+        )
+        tables = {"patient": register, "appointment": moved.select(appointments.columns)}
+        return store.replace_all(tables)["patient"]
+
+
+def _surviving_values(patients: DataFrame) -> dict[str, Column]:
+    """Aggregates that choose each column's value among one person's registrations."""
+    types = dict(patients.dtypes)
+    usable = {
+        name: F.when(F.trim(name) != "", F.col(name)) if types[name] == "string" else F.col(name)
+        for name in PATIENT.columns
+        if name != PATIENT.key
+    }
+
+    def from_newest_with(deciding: str, name: str) -> Column:
+        return F.max_by(usable[name], F.when(usable[deciding].isNotNull(), F.col(PATIENT.key)))
+
+    values = {name: from_newest_with(name, name) for name in usable}
+    with_address = F.when(values["address"].isNotNull(), from_newest_with("address", "zip_code"))
+    return values | {"zip_code": with_address.otherwise(values["zip_code"])}
+
+
 def _match_keys(patients: DataFrame) -> DataFrame:
     """One row per patient and pair of traits that the patient has in full."""
     columns = ["first_name", *[column for trait in TRAITS for column in trait]]
