@@ -28,7 +28,7 @@ class Forest(NamedTuple):
 
     @classmethod
     def grow(cls, keys: np.ndarray, fingerprints: np.ndarray) -> "Forest":
-        """Insert each fingerprint into the tree of its key. The order of the input is immaterial."""
+        """Insert each fingerprint into the tree of its key, in ascending order."""
         waiting = np.argsort(fingerprints, kind="stable")
         root_keys, trees = np.unique(keys, return_inverse=True)
         slots, placed, levels = trees[waiting], [], []

@@ -122,9 +122,11 @@ def _inputs(messages: DataFrame) -> DataFrame:
 
 
 def _links(rendered: DataFrame) -> DataFrame:
-    """For each message that names a call: its ``link_problems``, and the call that it ``follows``."""
+    """Each message that names a call, with its ``link_problems`` and the call it ``follows``."""
     mentions = stack(
-        rendered.select("message", F.lit(kind).alias("kind"), F.posexplode(kind).alias("rank", "id"))
+        rendered.select(
+            "message", F.lit(kind).alias("kind"), F.posexplode(kind).alias("rank", "id")
+        )
         for kind in ("makes", "needs", "answers")
     )
     mentions = mentions.where(F.isnotnull("id")).withColumns(
@@ -146,13 +148,12 @@ def _links(rendered: DataFrame) -> DataFrame:
             "repeated result": (kind == "answers") & (own != result),
         }
     )
+    problems = F.array_sort(F.collect_list(F.concat("id", F.lit(": "), problem)))
+    answered_call = F.min(F.when((kind == "answers") & (own == result), call))
     return (
         mentions.join(ledger, "key", "left")
         .groupBy("message")
-        .agg(
-            F.array_sort(F.collect_list(F.concat("id", F.lit(": "), problem))).alias("link_problems"),
-            F.min(F.when((kind == "answers") & (own == result), call)).alias("follows"),
-        )
+        .agg(problems.alias("link_problems"), answered_call.alias("follows"))
     )
 
 

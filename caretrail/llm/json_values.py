@@ -60,7 +60,8 @@ def violations(value: object, schema: Schema, path: str = "$") -> Iterator[str]:
     if isinstance(schema, bool) or _is_reference(value):
         return
     types = schema.get("type", list(_TYPES))
-    if not any(type(value) in _TYPES[name] for name in ([types] if isinstance(types, str) else types)):
+    names = [types] if isinstance(types, str) else types
+    if not any(type(value) in _TYPES[name] for name in names):
         yield f"{path} type"
     if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
         yield f"{path} enum"

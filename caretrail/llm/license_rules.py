@@ -28,7 +28,8 @@ V = "(?:version |ver |v ?)?"
 JOINED_V = f"(?:v?| {V})"
 SPDX = "spdx license identifier"
 OSI = "opensource org licenses?"
-UNDER = "(?:licen[cs]ed|released|distributed|published|available) under (?:the terms of )?(?:the |an? )?"
+GRANTED = "(?:licen[cs]ed|released|distributed|published|available)"
+UNDER = f"{GRANTED} under (?:the terms of )?(?:the |an? )?"
 PUBLIC = f"public {LICENSE}"
 GPL = f"general {PUBLIC}"
 FSF = "(?:as published by the free software foundation (?:either )?)?"
@@ -103,14 +104,14 @@ SIGNATURES = {
     ],
     "bsd-3-clause": [
         (TAG, "spdx", f"{SPDX} bsd 3 clause"),
-        (WORDING, "endorse", rf"{BSD_START} (?:(?!advertising )\S+ ){{1,120}}?to endorse or promote"),
+        (WORDING, "endorse", rf"{BSD_START} (?:(?!advertising )\S+ ){{1,120}}?to endorse"),
         (ADDRESS, "opensource", f"{OSI} bsd 3 clause"),
         (NAME, "bsd", f"(?:bsd (?:3|three) clause|(?:3|three) clause bsd)(?: {LICENSE})?"),
         (NAME, "bsd", f"(?:new|revised|modified) bsd {LICENSE}"),
     ],
     "bsd-4-clause": [
         (TAG, "spdx", f"{SPDX} bsd 4 clause"),
-        (WORDING, "advertising", rf"{BSD_START} (?:\S+ ){{1,120}}?advertising materials mentioning"),
+        (WORDING, "advertising", rf"{BSD_START} (?:\S+ ){{1,120}}?advertising materials"),
         (NAME, "bsd", f"bsd (?:4|four) clause|(?:original|(?:4|four) clause) bsd {LICENSE}"),
     ],
     "0bsd": [
@@ -272,7 +273,7 @@ SIGNATURES = {
         (ADDRESS, "creativecommons", f"{CC_SITE} by nc"),
         (NAME, "commons", f"{CC} {NC}"),
         (NAME, "namensnennung", "(?:creative commons )?namensnennung nicht ?kommerziell"),
-        (NAME, "commerciale", "(?:creative commons )?attribution pas d(?: |’)utilisation commerciale"),
+        (NAME, "commerciale", f"{CC} pas d(?: |’)utilisation commerciale"),
         (NAME, "atribución", "(?:creative commons )?atribución no ?comercial"),
         (SHORT, "cc", "cc by nc"),
     ],
@@ -388,6 +389,6 @@ SIGNATURES = {
 }
 
 RULES = (
-    *(Rule(label, NAME, max(text.split(), key=len), text, True) for text, label in BASE_PHRASES.items()),
+    *(Rule(label, NAME, text.split()[0], text, True) for text, label in BASE_PHRASES.items()),
     *(Rule(label, *signature) for label, listed in SIGNATURES.items() for signature in listed),
 )

@@ -116,10 +116,11 @@ class Scanner:
         if not ranks:
             return
         spaced = b" ".join([b"", *words, b""])
-        found = [(rank, hit.span(1)) for rank in ranks for hit in self._patterns[rank].finditer(spaced)]
+        found = [(rank, hit) for rank in ranks for hit in self._patterns[rank].finditer(spaced)]
         word_ends = list(accumulate(len(word) + 1 for word in words)) if found else []
-        for rank, (start, end) in found:
-            yield Match(bisect_left(word_ends, start), bisect_left(word_ends, end) + 1, rank)
+        for rank, hit in found:
+            first, last = (bisect_left(word_ends, offset) for offset in hit.span(1))
+            yield Match(first, last + 1, rank)
 
 
 @lru_cache(maxsize=1)

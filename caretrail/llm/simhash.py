@@ -76,7 +76,8 @@ def simhash(text: bytes, shingle_words: int) -> int:
     for first in range(0, n_shingles, SHINGLES_PER_VOTE):
         some = words[first : first + SHINGLES_PER_VOTE + shingle_words - 1]
         shifted = (some[shift:] for shift in range(min(shingle_words, len(some))))
-        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(SEED)), ">u8")
+        shingles = map(b" ".join, zip(*shifted))
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), ">u8")
         votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), "big", signed=True)
 

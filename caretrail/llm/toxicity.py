@@ -61,7 +61,8 @@ class Lexicon:
         weights = np.zeros(words.offsets[-1])
         for n_chars in TERM_LENGTHS:
             places, slots, _ = self._index.probe(words.hashes(n_chars))
-            weights[places] = np.maximum(weights[places], self._log_odds[self._index.entries(slots)])
+            log_odds = self._log_odds[self._index.entries(slots)]
+            weights[places] = np.maximum(weights[places], log_odds)
         return weights
 
 
@@ -153,7 +154,9 @@ def fit_toxicity(
     return ToxicityModel(lexicon, law, *_calibrate(*(col.to_numpy() for col in points.columns)))
 
 
-def maximal_segments(hits: Iterable[tuple[int, float]], cost: float) -> list[tuple[int, int, float]]:
+def maximal_segments(
+    hits: Iterable[tuple[int, float]], cost: float
+) -> list[tuple[int, int, float]]:
     """All maximal scoring segments, as first word, end word and score, in linear time.
 
     Every word scores ``-cost``, plus its weight if it is among the (position, weight) ``hits``.
@@ -179,7 +182,7 @@ def maximal_segments(hits: Iterable[tuple[int, float]], cost: float) -> list[tup
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """One ``text`` per label and family of near copies, with ``toxic`` and the family's ``fold``."""
+    """One ``text`` per label and family of near copies, with ``toxic`` and its ``fold``."""
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").try_cast("long")).dropna()
     known = known.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.join(encoded(docs).select("doc_id"), "doc_id", "left_semi")
@@ -212,7 +215,8 @@ def _count_terms(batches: Batches) -> Batches:
             texts = np.repeat(np.arange(len(is_toxic)), np.diff(words.offsets))
             for n_chars in TERM_LENGTHS:
                 terms = pa.array(words.hashes(n_chars).view(np.int64)).dictionary_encode()
-                pairs, counts = np.unique(texts << 32 | terms.indices.to_numpy(), return_counts=True)
+                occurrences = texts << 32 | terms.indices.to_numpy()
+                pairs, counts = np.unique(occurrences, return_counts=True)
                 text, term = np.divmod(pairs, 1 << 32)
                 counts = np.minimum(counts, COUNTS_PER_DOCUMENT)
                 sums = [np.bincount(term, counts * (is_toxic[text] == label)) for label in (1, 0)]
@@ -231,8 +235,8 @@ def _lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     totals = zip(*counts.agg(*sums).first())
     terms = counts.groupBy("term").agg(sums[0].alias("toxic"), sums[1].alias("clean"))
     weights = [
-        _significant_log_odds(F.col("toxic")[index], F.col("clean")[index], *total).alias(f"w{index}")
-        for index, total in enumerate(totals)
+        _significant_log_odds(F.col("toxic")[n], F.col("clean")[n], *total).alias(f"lexicon{n}")
+        for n, total in enumerate(totals)
     ]
     weighed = terms.select("term", *weights)
     strength = F.greatest(*weighed.columns[1:])

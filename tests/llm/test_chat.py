@@ -77,7 +77,10 @@ def test_each_fault_is_named_and_no_message_is_lost(spark):
         ([*answered(add("a")), calling(0, 5, add("a"))], ["a: repeated call"]),
         (answered(add("a", "b"), add("b", "a"), add("c")), ["a: cycle", "b: cycle"]),
         (answered(add("a", "z")), ["z: unknown dependency"]),
-        ([*answered(add("a", "z")), calling(0, 5, add("z")), result(0, 6, "z")], ["z: later dependency"]),
+        (
+            [*answered(add("a", "z")), calling(0, 5, add("z")), result(0, 6, "z")],
+            ["z: later dependency"],
+        ),
         ([*answered(add("a", "z")), calling(0, 0, add("z")), result(0, 6, "z")], []),
         (answered(("a", "divide", None)), ["a: unknown tool"]),
         (answered(("a", "add", '{"terms": [1')), ["a: malformed arguments"]),
@@ -85,7 +88,10 @@ def test_each_fault_is_named_and_no_message_is_lost(spark):
         (answered(("a", "add", "[" * 100_000)), ["a: malformed arguments"]),
         (answered(add("a", -1)), ["a: $.terms[0] minimum"]),
         ([calling(0, 1, None)], ["None: no id", "None: unknown tool"]),
-        ([result(0, 1, None), (0, 2, None, None, None, None)], ["turn 1: no id", "turn 2: no role"]),
+        (
+            [result(0, 1, None), (0, 2, None, None, None, None)],
+            ["turn 1: no id", "turn 2: no role"],
+        ),
     ]
     rows = [(number, *row[1:]) for number, (listed, _) in enumerate(cases) for row in listed]
     found = formatted(spark, rows).orderBy("conv_id").collect()
@@ -107,7 +113,10 @@ def test_a_long_conversation_without_an_id_comes_in_parts_in_order(spark, tiny_t
 
 def test_plain_turns_that_tie_come_out_the_same_in_any_layout(spark):
     rows = [(1, 0, "user", text) for text in "abcdef"]
-    tables = [spark.createDataFrame(r, "conv_id int, turn int, role string, text string") for r in (rows, rows[::-1])]
+    tables = [
+        spark.createDataFrame(r, "conv_id int, turn int, role string, text string")
+        for r in (rows, rows[::-1])
+    ]
     one, other = (format_conversations(table, {}).collect() for table in tables)
     assert one == other and one[0].n_messages == 6
 

@@ -30,7 +30,9 @@ def brute_force(docs, benchmark) -> Counter:
                 at = np.arange(max(shift, 0), min(len(ours), shift + len(theirs)))
                 differs, covered = ours[at] != theirs[at - shift], np.zeros(len(at), bool)
                 for first in range(len(at) - width + 1):
-                    covered[first : first + width] |= differs[first : first + width].sum() <= allowed
+                    covered[
+                        first : first + width
+                    ] |= differs[first : first + width].sum() <= allowed
                 edges = np.flatnonzero(np.diff(covered, prepend=False, append=False))
                 for first, end in edges.reshape(-1, 2):
                     place = (at[first], at[first] - shift, end - first, differs[first:end].sum())
@@ -43,7 +45,10 @@ def test_every_overlap_is_found_in_text_of_two_words(spark, monkeypatch, block_b
     monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", block_bytes)
     writer = Writer(1)
     docs, benchmark = (
-        [(number, " ".join(writer.choices(["yes", "no"], k=size))) for number, size in enumerate(sizes)]
+        [
+            (number, " ".join(writer.choices(["yes", "no"], k=size)))
+            for number, size in enumerate(sizes)
+        ]
         for sizes in (range(1, 50, 2), [3, 7, 8, 9, 12, 13, 14, 30, 30])
     )
     expected = brute_force(docs, benchmark)
@@ -65,11 +70,15 @@ def test_a_restyled_leak_at_the_end_of_a_long_text_is_located_and_dropped(spark)
     restyled = re.sub(" ", lambda _: writer.choice([" — ", ",\n", " "]), item.upper())
     leaky = f"😀 {writer.text(60_000)} “{restyled}”"
     docs = documents(spark, [*clean, (60, leaky), (None, item), (70, item), (70, item)])
-    benchmark = items(spark, [(5, item), (5, item), (6, None), (7, ""), (8, "x"), (None, "y " * 20)])
+    benchmark = items(
+        spark, [(5, item), (5, item), (6, None), (7, ""), (8, "x"), (None, "y " * 20)]
+    )
     spans = Counter(tuples(find_overlaps(docs, benchmark), "doc_id", "item_id", "start", "end"))
     at_end = (60, 5, len(leaky) - len(restyled) - 1, len(leaky) - 1)
     assert spans == {at_end: 1, (None, 5, 0, len(item)): 1, (70, 5, 0, len(item)): 2}
-    assert Counter(tuples(decontaminate(docs, benchmark))) == Counter(tuples(documents(spark, clean)))
+    assert Counter(
+        tuples(decontaminate(docs, benchmark))
+    ) == Counter(tuples(documents(spark, clean)))
 
 
 def test_text_without_spaces_is_matched_by_character(spark):

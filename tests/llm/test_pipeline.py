@@ -32,7 +32,11 @@ def test_each_stage_removes_its_own_case_and_the_rest_is_packed(spark, tmp_path)
     clean = {doc_id: writer.text(200) for doc_id in range(100, 200)}
     toxic = {doc_id: f"{writer.text(50)} zwarf grobnix zwarf" for doc_id in range(200, 231)}
     item, own_part = writer.text(30), f"{writer.text(150)}|"
-    planted = {300: f"{clean[100]} more", 301: own_part + clean[101][:400], 302: f"{writer.text(90)} {item}"}
+    planted = {
+        300: f"{clean[100]} more",
+        301: own_part + clean[101][:400],
+        302: f"{writer.text(90)} {item}",
+    }
     labels = [(doc_id, int(doc_id in toxic)) for doc_id in range(100, 230)]
     rows = [*(clean | toxic | planted).items(), (400, None)]
     source = write_source(spark, tmp_path, rows, labels, [(1, item)])
@@ -41,7 +45,9 @@ def test_each_stage_removes_its_own_case_and_the_rest_is_packed(spark, tmp_path)
     for (_, step), gone in zip(corpus_pipeline.STAGES, [set(toxic), {300}, set(), {302}]):
         before, docs = docs, stage(step(spark, docs, source))
         assert docs.dtypes == given.dtypes
-        assert {row[0] for row in set(tuples(before, "doc_id")) - set(tuples(docs, "doc_id"))} == gone
+        assert {
+            row[0] for row in set(tuples(before, "doc_id")) - set(tuples(docs, "doc_id"))
+        } == gone
     assert tuples(docs.where("doc_id = 301"), "text", "n_chars") == [(own_part, len(own_part))]
 
     ids = {}

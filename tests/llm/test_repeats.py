@@ -44,7 +44,9 @@ def patchwork(seed: int, count: int) -> list[tuple]:
     writer = Writer(seed)
     texts = [writer.text(60)]
     while len(texts) < count:
-        borrowed = [writer.choice(texts)[writer.randrange(90) :][: writer.randrange(150)] for _ in "ab"]
+        borrowed = [
+            writer.choice(texts)[writer.randrange(90) :][: writer.randrange(150)] for _ in "ab"
+        ]
         texts.append(writer.text(writer.randrange(12)).join(borrowed))
     return list(zip(writer.sample(range(100, 10_000), count), texts))
 
@@ -84,21 +86,30 @@ def test_awkward_rows_lose_what_brute_force_removes(spark, length):
 def test_crowded_buckets_are_dealt_again_without_changing_the_result(spark, monkeypatch):
     monkeypatch.setattr(repeats, "ITEMS_PER_BUCKET", 200)
     writer = Writer(5)
-    lines = ["a line that many pages have in it", "and one that is longer than a whole window is, too."]
+    lines = [
+        "a line that many pages have in it", "and one that is longer than a whole window is, too."
+    ]
     rows = [(n, f"{writer.text(9)} {lines[n % 2]} {writer.text(9)}") for n in range(400)]
     assert found(spark, rows, 50) == brute_force(rows, 50)
 
 
 def test_the_boundaries_by_hand(spark):
     passage = "".join(map(chr, range(48, 98)))
-    rows = [(1, passage), (2, f"({passage[:49]})"), (3, f"<{passage}>"), (4, passage[25:] + passage[:25])]
+    rows = [
+        (1, passage),
+        (2, f"({passage[:49]})"),
+        (3, f"<{passage}>"),
+        (4, passage[25:] + passage[:25]),
+    ]
     result = find_repeats(documents(spark, [*rows, (5, "é" * 99)]))
     assert sorted(tuples(result.where("size(spans) > 0"))) == [(3, 52, [(1, 51)], b"<>")]
 
 
 def test_removal_keeps_other_columns_and_whole_characters(spark):
     passage = Writer(2).text(20)
-    rows = [(1, f"{passage}é"), (2, f"new {passage}è end"), (3, passage), (4, None), (5, ""), (5, "")]
+    rows = [
+        (1, f"{passage}é"), (2, f"new {passage}è end"), (3, passage), (4, None), (5, ""), (5, "")
+    ]
     docs = documents(spark, [*rows, (None, passage)])
     result = remove_repeats(docs)
     assert result.dtypes == docs.dtypes
@@ -107,7 +118,11 @@ def test_removal_keeps_other_columns_and_whole_characters(spark):
 
 
 def test_the_sample_report_matches_brute_force(spark, sample):
-    rows = zip(*pq.read_table(sample / "documents.parquet", columns=["doc_id", "text"]).to_pydict().values())
+    rows = zip(
+        *pq.read_table(
+            sample / "documents.parquet", columns=["doc_id", "text"]
+        ).to_pydict().values()
+    )
     expected = [
         (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, n_bytes, spans, kept in brute_force(rows, 50)

@@ -34,7 +34,9 @@ def components(nodes, edges) -> dict:
 
 
 def within(distance: int, values) -> list[tuple]:
-    return [(a, b) for a, b in combinations(set(values), 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    return [
+        (a, b) for a, b in combinations(set(values), 2) if ((a ^ b) % 2**64).bit_count() <= distance
+    ]
 
 
 def brute_force(rows) -> Counter:

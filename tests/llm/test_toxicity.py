@@ -38,14 +38,20 @@ def model(spark):
         words = writer.words(100) + writer.choices(INSULTS, k=4 * (doc_id % 5 == 0))
         rows.append((doc_id, " ".join(writer.sample(words, len(words)))))
     labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in rows]
-    odd_labels = [(None, 1), (101, None), (102, 7), (9999, 1), (100, 0), (0, 0), (1, 0), *labels[:9]]
-    return fit_toxicity(documents(spark, rows + awkward_rows()), labels_of(spark, labels + odd_labels))
+    odd_labels = [
+        (None, 1), (101, None), (102, 7), (9999, 1), (100, 0), (0, 0), (1, 0), *labels[:9]
+    ]
+    return fit_toxicity(
+        documents(spark, rows + awkward_rows()), labels_of(spark, labels + odd_labels)
+    )
 
 
 def test_the_linear_scan_finds_all_maximal_segments():
     draws = random.Random(1)
     for _ in range(400):
-        weights = draws.choices([0, 0.25, 0.5, 1, 1.5, 3], [12, 1, 1, 2, 2, 1], k=draws.randrange(40))
+        weights = draws.choices(
+            [0, 0.25, 0.5, 1, 1.5, 3], [12, 1, 1, 2, 2, 1], k=draws.randrange(40)
+        )
         hits = [(place, weight) for place, weight in enumerate(weights) if weight]
         assert maximal_segments(hits, 0.5) == by_definition([weight - 0.5 for weight in weights])
 
@@ -89,5 +95,7 @@ def test_held_out_labels_have_no_effect(spark, sample, tmp_path):
     held_out = np.array([zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in labels.doc_id])
     labels.assign(toxic=labels.toxic ^ held_out).to_parquet(tmp_path / "labels.parquet")
     pd.read_parquet(sample / "documents.parquet").to_parquet(tmp_path / "documents.parquet")
-    given, flipped = (dict(tuples(toxicity_scores(spark, f), "doc_id", "score")) for f in (sample, tmp_path))
+    given, flipped = (
+        dict(tuples(toxicity_scores(spark, f), "doc_id", "score")) for f in (sample, tmp_path)
+    )
     assert given == pytest.approx(flipped)
