@@ -30,7 +30,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut what a smaller id already has, drop documents left empty by it, and recount ``n_chars``."""
+    """Cut what a smaller id already has, drop documents left empty, and recount ``n_chars``."""
     kept = remove_repeats(docs, length=50)
     if "n_chars" not in kept.columns:
         return kept
