@@ -28,7 +28,7 @@ from caretrail.llm import arrays
 from caretrail.llm.documents import IDENTITY, Batches, batch_of, encoded, map_batches, map_column
 from caretrail.llm.suffix_sort import Runs, anchored_runs, equal_prefix_groups, windows_per_run
 from caretrail.operators.joins import broadcast_if_small
-from caretrail.sources.staging import stage
+from caretrail.sources.staging import releases_staged, stage
 
 ITEMS_PER_BUCKET = 250_000
 CROWDED_FACTOR = 3
@@ -88,6 +88,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     return cut.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
+@releases_staged
 def _with_spans(rows: DataFrame, length: int, payload: str = "text") -> DataFrame:
     """``doc_id`` and ``payload`` of every row, and its ``spans``."""
     spark = rows.sparkSession
@@ -152,13 +153,13 @@ def _repeats(candidates: DataFrame, length: int, n_buckets: int) -> DataFrame:
     def sort(parcels: pa.Table) -> pa.Table:
         return pa.table(_later_windows(_unpack(parcels["records"].combine_chunks(), layout), length))
 
-    dealt = stage(map_batches(candidates, deal_runs, _PARCELS_OR_REPEATS))
+    dealt = stage(map_batches(candidates, deal_runs, _PARCELS_OR_REPEATS), compression="zstd")
     weights = dealt.groupBy("bucket").agg(F.sum("weight").alias("weight"))
     crowded = stage(weights.where(F.col("weight") > CROWDED_FACTOR * ITEMS_PER_BUCKET))
     if not crowded.isEmpty():
         crowded = broadcast_if_small(crowded).select("bucket")
         again = dealt.join(crowded, "bucket", "left_semi").select("records")
-        again = stage(map_batches(again, deal_windows, _PARCELS_OR_REPEATS))
+        again = stage(map_batches(again, deal_windows, _PARCELS_OR_REPEATS), compression="zstd")
         dealt = dealt.join(crowded, "bucket", "left_anti").unionByName(again)
     settled = dealt.where(F.isnotnull("span")).select(*_REPEATS.names)
     return settled.unionByName(_each_bucket(dealt.where(F.isnotnull("bucket")), sort, _REPEATS))
