@@ -39,11 +39,11 @@ _PLACE = [("doc_id", "<i8"), ("version", "<i4"), ("start", "<i4")]
 _ANCHOR = np.dtype([*_PLACE, ("is_shared", "?"), ("check", "<u4")])
 
 _DOCUMENT = [("doc_id", pa.int64()), ("version", pa.int32())]
-_PARCELS = pa.schema([("bucket", pa.int64()), ("weight", pa.int64()), ("records", pa.binary())])
+_PARCELS = pa.schema([("bucket", pa.int64()), ("records", pa.binary())])
 _RUN_STARTS = pa.schema([*_DOCUMENT, ("start", pa.int32())])
 # A span travels as one integer, with its start in the upper half and its end in the lower.
 _REPEATS = pa.schema([*_DOCUMENT, ("span", pa.int64())])
-_PARCELS_OR_REPEATS = pa.schema([*_PARCELS, *_REPEATS])
+_PARCELS_OR_REPEATS = pa.schema([*_PARCELS, ("n_windows", pa.int64()), *_REPEATS])
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 Keyed = tuple[np.ndarray, np.ndarray]
@@ -127,7 +127,9 @@ def _shared_runs(texts: DataFrame, length: int, n_buckets: int) -> DataFrame:
         records = records[records["is_shared"] | _repeated(records["check"])[0]]
         return pa.table({name: records[name].copy() for name in _RUN_STARTS.names}, _RUN_STARTS)
 
-    starts = _each_bucket(map_batches(texts, deal, _PARCELS), find_shared, _RUN_STARTS)
+    # In a fixed order, a task that runs again sends every anchor where it did the first time.
+    parcels = map_batches(texts.sortWithinPartitions(*IDENTITY), deal, _PARCELS)
+    starts = _each_bucket(parcels, find_shared, _RUN_STARTS)
     return stage(starts.groupBy(*IDENTITY).agg(F.collect_set("start").alias("starts")))
 
 
@@ -151,11 +153,12 @@ def _repeats(candidates: DataFrame, length: int, n_buckets: int) -> DataFrame:
         return deal(keyed for runs in parcels for keyed in _single_windows(runs, length))
 
     def sort(parcels: pa.Table) -> pa.Table:
-        return pa.table(_later_windows(_unpack(parcels["records"].combine_chunks(), layout), length))
+        runs = _unpack(parcels["records"].combine_chunks(), layout)
+        return pa.table(_later_windows(runs, length))
 
     dealt = stage(map_batches(candidates, deal_runs, _PARCELS_OR_REPEATS), compression="zstd")
-    weights = dealt.groupBy("bucket").agg(F.sum("weight").alias("weight"))
-    crowded = stage(weights.where(F.col("weight") > CROWDED_FACTOR * ITEMS_PER_BUCKET))
+    sizes = dealt.groupBy("bucket").agg(F.sum("n_windows").alias("size"))
+    crowded = stage(sizes.where(F.col("size") > CROWDED_FACTOR * ITEMS_PER_BUCKET))
     if not crowded.isEmpty():
         crowded = broadcast_if_small(crowded).select("bucket")
         again = dealt.join(crowded, "bucket", "left_semi").select("records")
@@ -303,9 +306,10 @@ def _parcels(schema: pa.Schema, records: np.ndarray, buckets: np.ndarray) -> pa.
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
     records, buckets = records.take(order), buckets[order].astype(np.int64)
     bounds = np.append(arrays.group_starts(buckets), len(buckets))
-    windows = arrays.offsets_of(records["count"])[bounds] if "count" in records.dtype.names else bounds
-    packed = arrays.binary_column(records, bounds)
-    return batch_of(schema, bucket=buckets[bounds[:-1]], weight=np.diff(windows), records=packed)
+    columns = {"bucket": buckets[bounds[:-1]], "records": arrays.binary_column(records, bounds)}
+    if "n_windows" in schema.names:
+        columns["n_windows"] = np.add.reduceat(records["count"], bounds[:-1])
+    return batch_of(schema, **columns)
 
 
 def _unpack(parcels: pa.Array, layout: np.dtype) -> np.ndarray:
