@@ -18,7 +18,7 @@ from caretrail.llm import json_values
 from caretrail.llm.documents import Batches, map_batches, whole_text
 from caretrail.operators.ordered import in_order
 from caretrail.operators.reshape import stack
-from caretrail.sources.staging import stage
+from caretrail.sources.staging import releases_staged, stage
 
 TOOL_ROLE = "tool"
 CALL_FIELDS = ("id", "name", "arguments")
@@ -65,6 +65,7 @@ def format_conversations(
     )
 
 
+@releases_staged
 def link_messages(messages: DataFrame, tools: Mapping[str, json_values.Schema]) -> DataFrame:
     """Each message's ``conv_id``, ``position`` from 0, ``json``, ``n_calls`` and ``problems``.
 

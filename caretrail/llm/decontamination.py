@@ -23,7 +23,7 @@ from caretrail.llm.documents import Batches, batch_of, encoded, map_batches, tex
 from caretrail.llm.words import HashIndex, Words, masked_hashes, split_words
 from caretrail.operators.ordered import in_order
 from caretrail.operators.reshape import stack
-from caretrail.sources.staging import stage
+from caretrail.sources.staging import releases_staged, stage
 
 BENCHMARK_BLOCK_BYTES = 1 << 23
 HITS_PER_STEP = 1 << 15
@@ -90,6 +90,7 @@ def decontaminate(
     return without(docs, _overlaps(docs, benchmark, rule))
 
 
+@releases_staged
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     def scan(shared: Broadcast) -> DataFrame:
         def search(batches: Batches) -> Batches:

@@ -23,7 +23,7 @@ from caretrail.llm.bk_trees import Forest
 from caretrail.llm.documents import IDENTITY, Batches, encoded, map_batches, map_column, without
 from caretrail.operators.components import connected_components
 from caretrail.operators.joins import broadcast_if_small, join_summary
-from caretrail.sources.staging import stage
+from caretrail.sources.staging import releases_staged, stage
 
 SEED = 42
 SHINGLES_PER_VOTE = 1 << 15
@@ -38,6 +38,7 @@ _SHARDS = pa.schema([("shard", pa.int64()), ("part", pa.int64()), ("forest", _FO
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
+@releases_staged
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
@@ -53,6 +54,7 @@ def near_duplicate_groups(
     return _groups(docs, shingle_words, max_distance).drop("version")
 
 
+@releases_staged
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:

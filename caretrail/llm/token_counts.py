@@ -16,12 +16,13 @@ from caretrail.llm import tokenizing
 from caretrail.llm.arrays import text_blocks
 from caretrail.llm.documents import Batches, batch_of, map_batches
 from caretrail.operators.ordered import in_order
-from caretrail.sources.staging import stage
+from caretrail.sources.staging import releases_staged, stage
 
 LIMITS_PER_CHUNK = 65_536
 _LENGTHS = pa.schema([("n_tokens", pa.int64())])
 
 
+@releases_staged
 def length_histogram(docs: DataFrame, tokenizer: str | PathLike | None = None) -> DataFrame:
     """One row for each encoded length ``n_tokens`` that occurs, with its ``n_docs``.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from caretrail.llm.arrays import block_slices, group_starts, opens_group, text_blocks
 from caretrail.llm.documents import Batches, encoded, map_batches, map_column, text_bytes
 from caretrail.llm.words import HashIndex, Words, masked_hashes, split_words
-from caretrail.sources.staging import stage
+from caretrail.sources.staging import releases_staged, stage
 
 # A word is weighed as itself and by its first letters, which carries over to unseen inflections.
 TERM_LENGTHS = (None, 5)
@@ -132,6 +132,7 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-self.intercept - self.slope * self.law.evidence(scan)))
 
 
+@releases_staged
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 500_000
 ) -> ToxicityModel:
