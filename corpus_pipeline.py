@@ -1,27 +1,31 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py SOURCE TARGET``.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder with the
-``labels`` and ``benchmark`` tables. All but the last return the columns that they were given.
+``documents``, ``labels`` and ``benchmark`` tables. All but the last keep the documents' columns.
 
 In every stage a null text counts as empty, texts are processed whole, exact repeats of a row share
 one fate, and an empty table stays empty. Each operator's docstring has the details.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretrail import build_session
 from caretrail.llm.decontamination import decontaminate
 from caretrail.llm.documents import read_table
 from caretrail.llm.packing import pack_documents
 from caretrail.llm.repeats import remove_repeats
 from caretrail.llm.simhash import drop_near_duplicates
 from caretrail.llm.toxicity import fit_toxicity
-from caretrail.sources.staging import stage
+from caretrail.sources.staging import releases_staged, stage
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model fitted on the labelled documents calls toxic. Without labels, all stay."""
-    return fit_toxicity(docs, read_table(spark, sf_dir, "labels")).drop_toxic(docs)
+    labelled, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return fit_toxicity(labelled, labels).drop_toxic(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +61,22 @@ STAGES = [
 ]
 
 
+@releases_staged
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate and pack a text corpus")
+    parser.add_argument("source", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("target", help="a new folder for the packed pieces")
+    folders = parser.parse_args()
+    run(build_session(), folders.source).write.parquet(folders.target)
+
+
+if __name__ == "__main__":
+    main()
