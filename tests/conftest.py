@@ -10,6 +10,12 @@ from tests.awkward import awkward_tables
 from tests.support import TINY_TASK_ROWS, write_tables
 
 
+def data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -28,13 +34,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample() -> Path:
     """The smallest of the realistic data sets."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    return data_folder() / "sf0.001"
 
 
 @pytest.fixture(scope="session")
 def larger_sample() -> Path:
     """A data set that is large enough for statistical checks."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+    return data_folder() / "sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,7 @@
 """Building small data sets, and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import duckdb
@@ -45,6 +45,28 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in result.select(*columns or "*").collect()]
 
 
+def shuffles(result: DataFrame) -> Iterator:
+    """The shuffle steps of a result's physical plan, as they ran if it was collected."""
+    pending = [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        step = pending.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            pending.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            pending.append(step.plan())
+        elif step.getClass().getSimpleName() == "InMemoryTableScanExec":
+            pending.append(step.relation().cachedPlan())
+        elif step.nodeName() == "Exchange":
+            yield step
+        pending += [step.children().apply(n) for n in range(step.children().size())]
+
+
+def shuffled_rows(collected: DataFrame) -> int:
+    return sum(
+        step.metrics().apply("shuffleRecordsWritten").value() for step in shuffles(collected)
+    )
+
+
 def duckdb_over(folder: Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:

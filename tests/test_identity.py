@@ -7,11 +7,15 @@ from datetime import date, timedelta
 
 import pytest
 
-from caretrail import Store
+from caretrail import Store, open_dataset
 from caretrail.loading.rosters import ROSTER_FIELDS
-from caretrail.patients.identity import patient_identity_clusters
-from caretrail.patients.linkage import probabilistic_patient_linkage
-from tests.support import query, tuples, write_tables
+from caretrail.patients.identity import (
+    CONSOLIDATED,
+    patient_identity_clusters,
+    register_consolidation,
+)
+from caretrail.patients.linkage import faxed_roster_linkage, probabilistic_patient_linkage
+from tests.support import Interrupted, query, records, tuples, write_tables
 
 
 class Townsfolk(random.Random):
@@ -103,3 +107,47 @@ def test_every_line_gets_one_decision(spark, request, tables):
     lines = query(folder, "SELECT line_id, fields IS NULL FROM roster_fields").to_pydict().values()
     decided = tuples(links.selectExpr("line_id", "decision = 'malformed'"))
     assert sorted(decided) == sorted(zip(*lines))
+
+
+def test_rivals_go_to_review_and_a_mover_with_two_typos_is_found(spark, tmp_path):
+    town = Townsfolk(3)
+    people = town.people(2000)
+    people[0] |= {"first_name": "Marisol", "last_name": "Brandtley"}
+    people[1] |= {"first_name": "Konstanze", "last_name": "Wimbledorf"}
+    rival = people[0] | {"patient_id": 5000, "first_name": "Marisolt", "last_name": "Brandtlez"}
+    between = people[0] | {"first_name": "Marisolt"}
+    mover = people[1] | town.home() | {"first_name": "Konstanxe", "last_name": "Vimbledorf"}
+    lines = as_lines([between, mover, *map(town.miscopied, people[2:1000])])
+    source = write_tables(tmp_path, patient=[*people, rival], faxed_roster_line=lines)
+    contested, moved = faxed_roster_linkage(spark, source).orderBy("line_id").take(2)
+    assert contested.decision == "review" and 0.5 <= contested.match_probability < 0.8
+    assert (moved.decision, moved.patient_id) == ("link", 1)
+
+
+def test_consolidation_keeps_the_newest_usable_values_and_replaces_all_tables_at_once(
+    spark, tmp_path, monkeypatch
+):
+    patients = records(
+        "patient_id insurance_plan_id first_name last_name date_of_birth gender address zip_code",
+        (3, 1, "Ana", "Fir", "1990-01-01", "F", "1 Test Way", "01234"),
+        (5, 99, "ANA", "Fir", "1990-01-01", "", "2 Test Way", " "),
+        (8, None, " ana", "fir", "1990-01-01", None, "  ", "09999"),
+        (9, None, "Bea", None, "1990-02-30", None, None, "07777"),
+    )
+    visits = records("appointment_id patient_id", *enumerate([3, 5, 8, 8, None, 77]))
+    source = write_tables(tmp_path / "in", patient=patients, appointment=visits)
+    assert sorted(tuples(register_consolidation(spark, source, tmp_path / "out"))) == [
+        (3, 99, " ana", "fir", date(1990, 1, 1), "F", None, "2 Test Way", None, None, 3, 4, 3),
+        (9, None, "Bea", None, None, None, None, None, "07777", None, 1, 0, 0),
+    ]
+
+    def stop(*arguments):
+        raise Interrupted
+
+    monkeypatch.setattr(Store, "replace_all", stop)
+    with pytest.raises(Interrupted):
+        register_consolidation(spark, write_tables(tmp_path / "empty"), tmp_path / "out")
+    stored = open_dataset(spark, folder := Store(spark, tmp_path / "out").published(CONSOLIDATED))
+    moved = sorted(tuples(stored["appointment"], "appointment_id", "patient_id"))
+    assert moved == list(enumerate([3, 3, 3, 3, None, 77]))
+    assert dict(tuples(Store(spark, folder).read("patient_id_map"))) == {3: 3, 5: 3, 8: 3, 9: 9}

@@ -69,6 +69,16 @@ def test_a_feed_can_be_merged_again(spark, awkward, tmp_path):
     assert_same_rows(tuples(second, *APPOINTMENT.columns), tuples(first, *APPOINTMENT.columns))
 
 
+def test_only_a_newer_change_in_a_later_feed_undoes_a_delete(spark, tmp_path):
+    source, counts = write_tables(tmp_path / "in", appointment=records("appointment_id", (7,))), []
+    for kind, month in (("D", 3), ("U", 2), ("I", 4)):
+        change = (month, kind, 7, datetime(2025, month, 1))
+        changes = records("change_id change_type appointment_id updated_at", change)
+        feed = write_tables(tmp_path / kind, appointment_feed=changes)
+        counts.append(appointment_upsert(spark, source, tmp_path / "out", feed).count())
+    assert counts == [0, 0, 1]
+
+
 def test_history_restates_any_moment(spark, tmp_path):
     def at(day):
         return datetime(2025, 1, day)
@@ -89,18 +99,17 @@ def test_history_restates_any_moment(spark, tmp_path):
 
 def test_result_loads_resume_without_repeating(spark, awkward, tmp_path, monkeypatch):
     refresh_results = incremental.incremental_result_refresh
-    add_to_totals = incremental.add_to_totals
+    apply_load = incremental.apply_load
     table = Store(spark, tmp_path).table("monthly_results")
 
     def apply_then_stop(*arguments, **options):
-        add_to_totals(*arguments, **options)
+        apply_load(*arguments, **options)
         raise Interrupted
 
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(incremental, "add_to_totals", apply_then_stop)
+        patch.setattr(incremental, "apply_load", apply_then_stop)
         refresh_results(spark, awkward, tmp_path)
-    refresh_results(spark, awkward, tmp_path, as_of=date(2025, 4, 20))
-    assert table.holds("2025-03") and not table.holds("2025-04")
+    assert table.holds("initial") and not table.holds("2025-03")
 
     for _ in range(2):
         result = refresh_results(spark, awkward, tmp_path)
@@ -108,6 +117,22 @@ def test_result_loads_resume_without_repeating(spark, awkward, tmp_path, monkeyp
     assert [version.label for version in table.versions()] == ["initial", "2025-03", "2025-04"]
 
 
+def test_a_run_in_mid_month_loses_nothing_that_is_entered_later(spark, tmp_path):
+    columns = "screening_id screening_date result created_at"
+    early = [(1, "2025-01-05", "Positive", None), (2, "2025-04-02", None, datetime(2025, 4, 3))]
+    early += [(3, "2025-03-02", None, datetime(2025, 3, 31, 23, 59))]
+    withdrawn = (9, "2024-12-01", None, datetime(2025, 3, 1))
+    late = [(4, "2025-01-09", None, None), (5, "2025-04-20", "Abnormal", datetime(2025, 4, 21))]
+    for name, rows in (("first", [*early, withdrawn]), ("second", early + late * 2)):
+        source = write_tables(tmp_path / name, screening=records(columns, *rows))
+        result = incremental.incremental_result_refresh(spark, source, tmp_path / "out")
+    assert sorted(tuples(result)) == [
+        ("2025-01", 2, 1, 0.5, 2, "initial"),
+        ("2025-03", 1, 0, 0.0, 0, "2025-03"),
+        ("2025-04", 2, 1, 0.5, 0, "2025-04"),
+    ]
+
+
 def test_roster_lines_are_parsed_strictly(spark, tmp_path):
     # Made-up people, and lines that are corrupted on purpose.
     good = 'Ana,"O""Fir, Jr",1990-03-01,F,"",,01234,,Plan'

@@ -5,20 +5,19 @@ import operator
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import FMClassifier, LinearSVC, NaiveBayes, RandomForestClassifier
 
 from caretrail import Store
-from caretrail.models import encoding, explain, logistic, scoring, validation
+from caretrail.models import encoding, explain, mllib, scoring, training, validation
 from caretrail.models.encoding import Encoding, Inputs
 from caretrail.models.evaluation import confusion_counts, ranking_quality, report_by_class
-from caretrail.models.features import stratified_folds
+from caretrail.models.features import INPUT_COLUMNS, NO_SHOW_INPUTS, stratified_folds
 from caretrail.models.folds import assign_folds
 from caretrail.models.follow_up_loss import follow_up_loss_model
 from caretrail.models.logistic import fit_logistic
-from caretrail.models.mllib import fit_classifier
 from caretrail.models.monitoring import model_calibration
 from caretrail.models.saved import load_models
-from caretrail.models.training import no_show_model_training
+from caretrail.models.training_set import NO_FOLD, TrainingSet
 from caretrail.models.tree import fit_tree
 from tests import brute_force
 from tests.brute_force import DenseLogistic, roc_area
@@ -50,7 +49,7 @@ def scored(rows, optimum) -> pd.DataFrame:
 @pytest.fixture(scope="module")
 def models(spark, awkward, tmp_path_factory):
     folder = tmp_path_factory.mktemp("models")
-    no_show_model_training(spark, awkward, folder)
+    training.no_show_model_training(spark, awkward, folder)
     return folder
 
 
@@ -67,10 +66,15 @@ def test_logistic_reaches_the_optimum(spark, request, tables):
     assert all(row.odds_ratio == pytest.approx(np.exp(row.coefficient)) for row in fitted)
 
 
-def test_wide_models_reach_the_same_optimum_through_mllib(spark, awkward, optimum, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_NEWTON_TERMS", 0)
-    fitted = dict(tuples(explain.logistic_model(spark, awkward), "feature", "coefficient"))
-    assert fitted == pytest.approx(optimum.coefficients, abs=1e-3)
+def test_a_model_of_over_a_thousand_terms_reaches_the_optimum(spark, rows):
+    draws = np.random.default_rng(1)
+    wide = rows.sample(3000, replace=True, random_state=1)[[*INPUT_COLUMNS, "no_show"]]
+    wide = wide.assign(specialty=draws.integers(1200, size=3000).astype(str), copies=1)
+    model = fit_logistic(spark.createDataFrame(wide), NO_SHOW_INPUTS)
+    fitted = {term.name: value for term, value in model.by_term.items()}
+    assert len(fitted) > 1000
+    expected = DenseLogistic(wide).coefficients
+    assert fitted | {"intercept": model.intercept} == pytest.approx(expected, abs=1e-5)
 
 
 def test_logistic_converges_on_separable_rows_with_an_outlier(spark):
@@ -98,12 +102,60 @@ def test_free_text_is_refused_as_a_category(spark, monkeypatch):
         Encoding.fit(toy_rows(spark, *[(1.0, kind, 0, 1) for kind in "abcde"]), TOY)
 
 
-def test_any_mllib_classifier_can_be_fitted_and_scores_unseen_values(spark):
-    training = toy_rows(spark, *[(float(x), "", int(x > 20), 1) for x in range(40)])
-    model = fit_classifier(training, TOY, RandomForestClassifier(numTrees=5, seed=1))
-    cases = toy_rows(spark, (2.0, "new", 0, 1), (38.0, "", 0, 1))
-    (low,), (high,) = tuples(model.score(cases), "probability")
-    assert low < 0.5 < high
+@pytest.mark.parametrize("kind", [RandomForestClassifier, LinearSVC, FMClassifier])
+def test_classifiers_need_neither_weights_nor_probabilities(spark, kind):
+    rows = toy_rows(spark, *[(float(x), "", int(x > 20), 2) for x in range(40)])
+    classifier = kind(numTrees=5, seed=1) if kind is RandomForestClassifier else kind(maxIter=5)
+    model = mllib.fit_classifiers(TrainingSet.of(rows, TOY), [NO_FOLD], classifier)[NO_FOLD]
+    cases = toy_rows(spark, (2.0, "new", 0, 1), (38.0, "", 0, 1), (None, None, 0, 1))
+    (low,), (high,), (unknown,) = tuples(model.score(cases), "probability")
+    assert low < 0.5 < high and unknown is None
+
+
+def test_a_callers_classifier_is_cross_validated_and_kept(spark, awkward, rows, tmp_path):
+    result = mllib.custom_classifier_training(
+        spark, awkward, tmp_path, NaiveBayes(modelType="gaussian")
+    )
+    folds = result.toPandas()
+    shared = tuples(stratified_folds(spark, awkward))
+    assert sorted(tuples(result, "appointment_id", "no_show", "fold")) == sorted(shared)
+    areas = np.array([roc_area(own.no_show, own.probability) for _, own in folds.groupby("fold")])
+    assert np.allclose(folds.fold_auc, areas[folds.fold])
+    assert np.allclose(folds[["auc_mean", "auc_std"]], [areas.mean(), areas.std()])
+
+    inputs = spark.createDataFrame(rows[list(INPUT_COLUMNS)])
+    rescored = mllib.load_classifier(spark, tmp_path).score(inputs).toPandas()
+    assert roc_area(rows.no_show, rescored.probability) > areas.mean()
+
+
+def test_training_jobs_accept_empty_tables(spark, empty):
+    assert mllib.custom_classifier_training(spark, empty).collect() == []
+    assert scoring.appointment_risk_reasons(spark, empty).collect() == []
+    assert tuples(training.model_performance_panel(spark, empty), "value") == [(None,)] * 4
+
+
+def test_the_panel_shows_the_stored_figures_without_reading_a_table(spark, models):
+    stored = Store(spark, models).read("evaluation").first()
+    (lr, lr_spread), (dt, dt_spread) = stored[2:4], stored[6:8]
+    assert tuples(training.model_performance_panel(spark, {}, models=models)) == [
+        (1, "LR CV-AUC (5-fold)", lr, lr_spread, f"{lr:.3f} ± {lr_spread:.3f}"),
+        (2, "LR Train AUC", stored.lr_auc, None, f"{stored.lr_auc:.3f}"),
+        (3, "LR Avg Precision", stored.lr_ap, None, f"{stored.lr_ap:.3f}"),
+        (4, "DT CV-AUC (5-fold)", dt, dt_spread, f"{dt:.3f} ± {dt_spread:.3f}"),
+    ]
+
+
+def test_risk_reasons_are_each_inputs_share_of_the_log_odds(spark, awkward, models, rows, optimum):
+    terms = pd.DataFrame(optimum.design(rows) * optimum.beta, rows.appointment_id, optimum.names)
+    by_input = pd.DataFrame({x: terms.filter(regex=f"^{x}").sum(axis=1) for x in INPUT_COLUMNS})
+    effects = (by_input - by_input.mean()).groupby(level=0).first()
+    result = scoring.appointment_risk_reasons(spark, awkward, models).orderBy("appointment_id")
+    result = result.toPandas().set_index("appointment_id")
+    assert np.allclose(result.filter(like="_effect"), effects, atol=1e-5)
+    log_odds = result.base_log_odds + result.filter(like="_effect").sum(axis=1)
+    assert np.allclose(result.no_show_probability, 1 / (1 + np.exp(-log_odds)))
+    expected = [list(own[own > 0].nlargest(3).index) for _, own in effects.iterrows()]
+    assert list(map(list, result.top_reasons)) == expected
 
 
 def test_top_coefficients_are_ranked_and_labelled(spark, awkward, models, optimum):
@@ -287,7 +339,10 @@ def test_requests_are_scored_from_the_saved_model_alone(spark, awkward, models,
     assert (answers.tier_color.isna() == np.isnan(expected)).all() and np.isnan(expected).any()
 
 
-def test_predictor_page_bins_each_status(spark, awkward, models, scored, tmp_path):
+def test_predictor_page_bins_each_status_and_fits_nothing_again(
+    spark, awkward, models, scored, tmp_path, monkeypatch
+):
+    monkeypatch.delattr(Encoding, "fit")
     bins = scoring.predictor_page(spark, awkward, tmp_path, models).collect()
     known = scored.dropna(subset="status")
     edges = np.linspace(known.p.min(), known.p.max(), 31)
@@ -296,7 +351,8 @@ def test_predictor_page_bins_each_status(spark, awkward, models, scored, tmp_pat
     assert all(np.allclose([b.lo, b.hi], edges[b.bin - 1 : b.bin + 1], atol=1e-5) for b in bins)
     store = Store(spark, tmp_path)
     figures = store.read("predictor_figures").first()
-    assert figures.auc == pytest.approx(roc_area(scored.no_show, scored.p))
+    assert figures.lr_auc == pytest.approx(roc_area(scored.no_show, scored.p))
+    assert store.read("model_performance_panel").tail(1)[0].value == figures.dt_cv_auc_mean
     assert store.read("top_coefficients").count() == 15 and store.table("category_domains").exists()
 
 

@@ -10,7 +10,7 @@ from caretrail.operators.components import connected_components
 from caretrail.operators.joins import broadcast_if_small, join_children
 from caretrail.operators.ordered import SLICE, in_order
 from caretrail.operators.summaries import histogram
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, shuffled_rows, tuples
 
 
 def largest_partition(rows):
@@ -83,6 +83,12 @@ def test_repeated_rows_are_exact_across_chunk_edges(spark, monkeypatch):
     assert sorted(tuples(repeated.groupBy("key").count())) == counts
 
 
+def test_only_large_counts_are_shuffled_to_be_repeated(spark):
+    table = spark.range(1000).selectExpr("id", "if(id = 0, 40000, 1) AS copies")
+    repeated = reshape.repeat_rows(table, "copies", "id")
+    assert len(repeated.collect()) == 40_999 and shuffled_rows(repeated) == 3
+
+
 def test_histogram_edges_are_exact(spark):
     def bins(*values):
         table = spark.createDataFrame([(value, 2) for value in values], "x double, n long")
@@ -102,10 +108,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert sorted(tuples(groups.drop("component"))) == expected
 
 
-def test_raking_by_joins_equals_raking_in_one_task(spark, monkeypatch):
-    rows = [("a", "x", 5, 10), ("a", None, 1, 30), (None, "x", 4, 9), (None, None, 0, 7)]
+def test_one_sweep_of_raking_by_hand(spark):
+    rows = [("a", "x", 3, 10), ("a", None, 1, 30), (None, "x", 4, 13), (None, None, 0, 3)]
     cells = spark.createDataFrame([*rows, ("b", "x", 0, 99)], "p string, q string, s long, n long")
-    in_one_task = tuples(raking.rake(cells, ["p", "q"], "s", "n", sweeps=2))
-    monkeypatch.setattr(raking, "MAX_CELLS_IN_ONE_TASK", 0)
-    assert len(in_one_task) == 4
-    assert_same_rows(tuples(raking.rake(cells, ["p", "q"], "s", "n", sweeps=2)), in_one_task)
+    weights = tuples(raking.rake(cells, ["p", "q"], "s", "n", sweeps=1))
+    assert_same_rows(weights, [(*row, w) for row, w in zip(rows, [5.0, 33.0, 2.0, 13.2])])

@@ -1,14 +1,17 @@
 """Reports on a made-up clinic that is small enough to work out by hand."""
 
+from collections import Counter
 from datetime import date
 
+import pandas as pd
 import pytest
 
 from caretrail import Store
 from caretrail.loading.warehouse import appointment_master
 from caretrail.quality import rules
 from caretrail.reports import kpis, pages, standard, views
-from tests.support import assert_matches_sql, records, tuples, write_tables
+from caretrail.sources.schema import CORE_TABLES
+from tests.support import assert_matches_sql, assert_same_rows, records, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -112,6 +115,33 @@ def test_no_shows_can_be_grouped_by_any_attribute(spark, clinic):
     assert totals["result", "Negative"] == 1
 
 
+@pytest.mark.parametrize("columns", [None, ["completed", "no_show"], ["abnormal"]])
+def test_grouping_by_master_columns_equals_grouping_the_master(spark, awkward, columns):
+    master = appointment_master(spark, awkward)
+    columns = columns or master.columns
+    totals, missed = Counter(), Counter()
+    for no_show, *values in tuples(
+        master.selectExpr("no_show", *map("string({})".format, columns))
+    ):
+        groups = [(column, value) for column, value in zip(columns, values) if value is not None]
+        totals.update(groups)
+        missed.update(groups * no_show)
+    expected = [(*group, n, missed[group], missed[group] / n) for group, n in totals.items()]
+    assert_same_rows(tuples(kpis.no_show_by_group(spark, awkward, columns)), expected)
+
+
+def test_pandas_tables_under_their_production_names_run_the_reports(spark, awkward):
+    frames = {
+        t.name: pd.read_parquet(awkward / f"{t.name}.parquet", dtype_backend="pyarrow")
+        for t in CORE_TABLES
+    }
+    frames["location"] = frames.pop("clinic_location")
+    frames["hospital"] = frames["hospital"].rename(columns={"hospital_type": "type"})
+    frames["patient"] = frames["patient"].drop(columns=["first_name", "last_name", "address"])
+    for job in (kpis.summary_kpis, kpis.appointments_by_state, appointment_master):
+        assert_matches_sql(job(spark, frames), job.__name__, awkward)
+
+
 def test_reports_need_only_the_columns_that_they_read(spark):
     frames = {
         "appointment": spark.createDataFrame([(1, "No-Show")], "appointment_id int, status string"),

@@ -5,17 +5,21 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from caretrail import Store, open_dataset
+from caretrail.quality.fit import source_schema_audit
+from caretrail.reports.standard import no_show_by_coverage
+from caretrail.session import run_concurrently
 from caretrail.sources import databases, store
 from caretrail.sources.dataset import MissingTableError
-from caretrail.sources.schema import APPOINTMENT, PATIENT
-from caretrail.sources.staging import shared_folder, stage
-from tests.support import tuples
+from caretrail.sources.schema import APPOINTMENT, PATIENT, MissingColumnError
+from caretrail.sources.staging import releases_staged, shared_folder, stage
+from tests.support import records, tuples, write_tables
 
 
 def pairs(spark, *rows):
@@ -121,8 +125,66 @@ def test_jdbc_reads_are_split_by_the_key(spark, monkeypatch):
     assert (options["lowerBound"], options["upperBound"]) == (3, 91)
 
 
-def test_jdbc_writes_put_parents_first(spark, sample, monkeypatch):
-    written = []
-    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda _, url, table, *rest: written.append(table))
-    databases.write_jdbc(open_dataset(spark, sample), "jdbc:example:clinic")
-    assert written[-5:] == ["location", "provider", "appointment", "screening", "follow_up"]
+def test_a_renamed_column_is_an_error_except_when_loading(spark, tmp_path):
+    source = write_tables(
+        tmp_path / "with space", appointment=records("appointment_id status", (1, "No-Show"))
+    )
+    file = source / "appointment.parquet/first.parquet"
+    pq.write_table(pq.read_table(file).rename_columns({"lead_time_days": "wait"}), file)
+    with pytest.raises(AnalysisException, match="lead_time_days"):
+        open_dataset(spark, source)["appointment"].select("lead_time_days")
+    pq.write_table(pq.read_table(file).rename_columns({"status": "state"}), file)
+    with pytest.raises(MissingColumnError, match="Table appointment has no column status"):
+        no_show_by_coverage(spark, source)
+    assert open_dataset(spark, source, conform=True)["appointment"].first().status == "Scheduled"
+    with pytest.raises(MissingColumnError, match="no column status, lead_time_days"):
+        source_schema_audit(spark, source)
+
+
+def test_a_column_that_partitions_the_files_is_present(spark, tmp_path):
+    rows = APPOINTMENT.conform(spark.range(1).toDF("appointment_id"))
+    rows.write.partitionBy("status").parquet(str(tmp_path / "appointment.parquet"))
+    assert tuples(open_dataset(spark, tmp_path)["appointment"], "status") == [("Scheduled",)]
+
+
+def test_the_schema_audit_finds_misfits_under_either_name(spark, tmp_path):
+    people = [(2**31 - 1, "é", "2024-02-29"), (2**31, "F ", ""), (-(2**31) - 1, None, None)]
+    source = write_tables(
+        tmp_path,
+        patient=records("patient_id gender date_of_birth", *people),
+        hospital=records("hospital_id hospital_type", (1, "x" * 50), (2, "x" * 51)),
+        clinic_location=records("location_id state", (4, "Pa.")),
+        screening=records("screening_id notes", (1, "a" * 65_535), *[(2, "é" * 32_768)] * 2),
+    )
+    findings = {row[:2]: row[2:] for row in tuples(source_schema_audit(spark, source))}
+    assert len(findings) == 59 and findings["provider", "email"] == (0, 0, None, None)
+    assert {column: found for column, found in findings.items() if found[1]} == {
+        ("patient", "patient_id"): (3, 2, None, -(2**31) - 1),
+        ("patient", "gender"): (2, 1, 2, 2**31),
+        ("patient", "date_of_birth"): (2, 1, None, 2**31),
+        ("hospital", "type"): (2, 1, 51, 2),
+        ("location", "state"): (1, 1, 3, 4),
+        ("screening", "notes"): (3, 2, 65_536, 2),
+    }
+
+    (source / "clinic_location.parquet").rename(source / "location.parquet")
+    file = source / "hospital.parquet/first.parquet"
+    pq.write_table(pq.read_table(file).rename_columns({"hospital_type": "type"}), file)
+    assert {row[:2]: row[2:] for row in tuples(source_schema_audit(spark, source))} == findings
+    data = open_dataset(spark, source)
+    assert data["hospital"].first().hospital_type and data["clinic_location"].count() == 1
+
+
+def test_staged_copies_go_once_no_result_reads_them(spark):
+    copies = []
+
+    @releases_staged
+    def doubled(rows):
+        copies.extend(run_concurrently(spark, {"in a thread": lambda: stage(rows)}).values())
+        copies.append(stage(copies[-1].selectExpr("2 * id AS id")))
+        return copies[-1].where("id > 0")
+
+    given = stage(spark.range(3))
+    assert sorted(tuples(releases_staged(lambda: doubled(doubled(given)))())) == [(4,), (8,)]
+    remain = [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (given, *copies)]
+    assert remain == [True, False, False, False, True]

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from caretrail import Store
+from caretrail.operators import increments
 from caretrail.sources.dataset import MissingTableError
 from caretrail.sources.store import StoredTable
 from caretrail.streaming import appointments
@@ -25,6 +26,7 @@ from tests.support import (
     assert_matches_sql,
     query,
     records,
+    shuffled_rows,
     tuples,
     write_rows,
     write_tables,
@@ -174,3 +176,41 @@ def test_a_feed_without_files_is_empty_but_a_missing_one_is_an_error(spark, tmp_
         appointments.stream_appointment_state(spark, tmp_path)
     (tmp_path / "appointment_feed.parquet").mkdir()
     assert appointments.stream_appointment_state(spark, tmp_path).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job", [appointments.stream_monthly_volume, stream_quality_monitor, stream_booking_risk]
+)
+def test_a_small_batch_shuffles_no_large_table(spark, tmp_path, monkeypatch, no_broadcasts, job):
+    def change(number, named):
+        ids = dict.fromkeys(["appointment_id", "patient_id", "provider_id"], named)
+        return ids | {"change_id": number, "change_type": "I"}
+
+    large = {
+        name: [{f"{name}_id": number} for number in range(5000)]
+        for name in ("appointment", "patient", "provider")
+    }
+    feed = [change(number, number) for number in range(1, 4000)]
+    source = write_tables(tmp_path / "in", **large, appointment_feed=feed)
+    job(spark, source, tmp_path / "out")
+
+    batch = [change(0, 0), change(4998, 7) | {"patient_id": None}, change(4999, 4999)]
+    write_rows(source / "appointment_feed.parquet/next.parquet", "appointment_feed", batch)
+    write, shuffled = StoredTable._write, []
+
+    def measure_then_write(table, rows, *arguments):
+        rows.collect()
+        shuffled.append(shuffled_rows(rows))
+        return write(table, rows, *arguments)
+
+    monkeypatch.setattr(StoredTable, "_write", measure_then_write)
+    job(spark, source, tmp_path / "out")
+    assert 0 < max(shuffled) < 50
+
+
+@pytest.mark.parametrize("job", [appointments.stream_monthly_volume, stream_quality_monitor])
+def test_a_batch_too_large_to_broadcast_gives_the_same_result(
+    spark, awkward, monkeypatch, tiny_tasks, job
+):
+    monkeypatch.setattr(increments, "MAX_BROADCAST_KEYS", 0)
+    assert_matches_sql(job(spark, awkward), job.__name__, awkward)
