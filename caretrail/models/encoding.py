@@ -59,7 +59,9 @@ class Encoding:
         return cls._from_totals(totals, inputs)
 
     @classmethod
-    def fit_without_each_fold(cls, rows: DataFrame, inputs: Inputs, n_folds: int) -> list["Encoding"]:
+    def fit_without_each_fold(
+        cls, rows: DataFrame, inputs: Inputs, n_folds: int
+    ) -> list["Encoding"]:
         """Learn, in one pass, what ``fit`` would learn from all folds but the first, and so on."""
         totals = _totals_per_value(rows, inputs, FOLD).collect()
         others = ([total for total in totals if total[FOLD] != fold] for fold in range(n_folds))
@@ -76,7 +78,8 @@ class Encoding:
         means = {x: sum(of(f"sum_{x}")) / max(n, 1) for x in inputs.numeric}
         variances = {x: sum(of(f"squares_{x}")) / max(n, 1) - mean**2 for x, mean in means.items()}
         # Rounding can leave a constant column a tiny variance, so its range decides.
-        varying = [x for x in means if min(of(f"min_{x}")) < max(of(f"max_{x}")) and variances[x] > 0]
+        ranges = {x: max(of(f"max_{x}")) - min(of(f"min_{x}")) for x in means}
+        varying = [x for x in means if ranges[x] > 0 and variances[x] > 0]
         return cls(
             label=inputs.label,
             class_sizes=[n - positives, positives],
@@ -148,8 +151,10 @@ def _totals_per_value(rows: DataFrame, inputs: Inputs, *by: str) -> DataFrame:
         figures[f"min_{name}"] = (F.min, x)
         figures[f"max_{name}"] = (F.max, x)
     columns = [*by, *inputs.categorical]
-    cells = rows.groupBy(*columns).agg(*[total(x).alias(name) for name, (total, x) in figures.items()])
+    per_cell = [total(value).alias(name) for name, (total, value) in figures.items()]
+    cells = rows.groupBy(*columns).agg(*per_cell)
     if not inputs.categorical:
         return cells
-    margins = cells.groupingSets([list(by), *[[*by, name] for name in inputs.categorical]], *columns)
+    groupings = [list(by), *[[*by, name] for name in inputs.categorical]]
+    margins = cells.groupingSets(groupings, *columns)
     return margins.agg(*[total(name).alias(name) for name, (total, _) in figures.items()])

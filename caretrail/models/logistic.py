@@ -144,7 +144,7 @@ def _derivatives(data: TrainingSet, fits: Sequence[_Descent]) -> list[np.ndarray
     """Entry numbers, and each fit's sums over its rows at those entries.
 
     With ``width`` parameters, entry -1 is the log loss, entry ``j`` is its slope in parameter
-    ``j``, and entry ``(1 + i) * width + j`` is its curvature in ``i <= j``. Each batch is summed per
+    ``j``, and entry ``(1 + i) * width + j`` is its curvature in ``i <= j``. A batch is summed per
     combination of categories first, so what is collected depends on the terms alone.
     """
     width, n_numbers = 1 + len(data.encoding.terms), len(data.encoding.means)
@@ -156,7 +156,7 @@ def _derivatives(data: TrainingSet, fits: Sequence[_Descent]) -> list[np.ndarray
 
     def sum_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         fold, label, copies = (column.to_numpy() for column in batch.columns[:3])
-        at, x = (column.flatten().to_numpy().reshape(len(batch), -1).T for column in batch.columns[3:])
+        at, x = (batch[name].flatten().to_numpy().reshape(len(batch), -1).T for name in ("at", "x"))
         cell = np.zeros(len(batch), np.int64)
         for positions in at[n_numbers:]:
             cell = np.unique(cell * width + positions, return_inverse=True)[1]
@@ -177,26 +177,28 @@ def _derivatives(data: TrainingSet, fits: Sequence[_Descent]) -> list[np.ndarray
             softplus = np.logaddexp(0, log_odds)
             p = np.exp(log_odds - softplus)
             slopes = np.array([np.bincount(cell, weight * (p - label) * a) for a in z])
-            curves = np.array([[np.bincount(cell, a * b) for b in z] for a in weight * p * (1 - p) * z])
+            spread = weight * p * (1 - p)
+            curves = np.array([[np.bincount(cell, spread * a * b) for b in z] for a in z])
             loss = (weight * (softplus - label * log_odds)).sum()
-            values = np.r_[loss, slopes[factor].ravel(), curves[factor[left], factor[right]].ravel()]
-            sums.append(np.bincount(entries.indices.to_numpy(), values))
+            values = np.concatenate([slopes[factor], curves[factor[left], factor[right]]])
+            sums.append(np.bincount(entries.indices.to_numpy(), np.append(loss, values)))
         return pa.record_batch([entries.dictionary, *sums], names=["entry", *names])
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(sum_batch, filter(len, batches))
 
     vector = F.unwrap_udt("features")
-    design = data.rows.select(FOLD, data.encoding.label, COPIES, vector["indices"], vector["values"])
+    terms = vector["indices"].alias("at"), vector["values"].alias("x")
+    design = data.rows.select(FOLD, data.encoding.label, COPIES, *terms)
     columns = ", ".join(["entry long", *(f"{name} double" for name in names)])
-    parts = design.toDF("fold", "label", "copies", "at", "x").mapInArrow(sum_batches, columns)
+    parts = design.mapInArrow(sum_batches, columns)
     return [column.to_numpy() for column in parts.groupBy("entry").sum(*names).toArrow().columns]
 
 
 def _solve(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, ridge: np.ndarray, target: np.ndarray
 ) -> np.ndarray:
-    """Solve a symmetric system, given by its upper entries plus ``ridge``, by conjugate gradients."""
+    """Solve the symmetric system of these upper entries plus ``ridge`` by conjugate gradients."""
     size, is_off = len(target), rows != columns
     diagonal = ridge + np.bincount(rows[~is_off], values[~is_off], size)
     rows, columns, values = rows[is_off], columns[is_off], values[is_off]

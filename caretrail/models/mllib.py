@@ -43,7 +43,8 @@ class PipelineClassifier:
             positive = 1 / (1 + F.exp(-vector_to_array(F.col("rawPrediction"))[1]))
         else:
             positive = F.col("prediction")
-        return scored.select(*rows.columns, F.when(F.col("_is_whole"), positive).alias("probability"))
+        probability = F.when(F.col("_is_whole"), positive).alias("probability")
+        return scored.select(*rows.columns, probability)
 
 
 @releases_staged
@@ -92,8 +93,9 @@ def fit_classifiers(
     def fit(fold: int) -> PipelineClassifier:
         rows, encoding = data.without(fold).drop("features"), data.encodings[fold]
         if not all(encoding.class_sizes):
-            only_class = f"SELECT *, double({encoding.class_sizes[1] > 0}) AS prediction FROM __THIS__"
-            constant = [_preparation(encoding), SQLTransformer(statement=only_class)]
+            only_class = int(encoding.class_sizes[1] > 0)
+            statement = f"SELECT *, {only_class}D AS prediction FROM __THIS__"
+            constant = [_preparation(encoding), SQLTransformer(statement=statement)]
             return PipelineClassifier(PipelineModel(constant))
         if classifier.hasParam("weightCol"):
             rows = rows.withColumn(WEIGHT, F.col(COPIES) * encoding.class_weight())
@@ -106,17 +108,17 @@ def fit_classifiers(
 
 def build_pipeline(encoding: Encoding, estimator: Estimator) -> Pipeline:
     """Assemble ``features`` in the order of ``encoding.terms``, then fit the estimator."""
-    names = [f"_{column}" for column in encoding.values]
+    numbers, names = ([f"_{column}" for column in kind] for kind in encoding.inputs[:2])
     indexes, blocks = ([f"{name}_{step}" for name in names] for step in ("index", "block"))
     labels = [[Term(column, v).name for v in values] for column, values in encoding.values.items()]
     columns = {f"{name}Col": name for name in ("features", "probability", "rawPrediction")}
     return Pipeline(
         stages=[
             _preparation(encoding),
-            StringIndexerModel.from_arrays_of_labels(labels, names, indexes, "keep"),
+            *[StringIndexerModel.from_labels(*own, "keep") for own in zip(labels, names, indexes)],
             # The last index stands for unseen values, so dropping it leaves them all zeros.
             OneHotEncoder(inputCols=indexes, outputCols=blocks, dropLast=True),
-            VectorAssembler(inputCols=[f"_{x}" for x in encoding.means] + blocks, outputCol="features"),
+            VectorAssembler(inputCols=numbers + blocks, outputCol="features"),
             _with_params(estimator, labelCol=encoding.label, weightCol=WEIGHT, **columns),
         ]
     )

@@ -87,7 +87,9 @@ def appointment_risk_reasons(
     averages = [F.sum(term * F.col(COPIES)) / F.sum(COPIES) for term in terms.values()]
     means = [mean or 0.0 for mean in rows.agg(*averages).first()]
     effects = {f"{name}_effect": terms[name] - mean for name, mean in zip(terms, means)}
-    ranked = [F.struct((-F.col(f"{x}_effect")).alias("fall"), F.lit(x).alias("input")) for x in terms]
+    ranked = [
+        F.struct((-F.col(f"{x}_effect")).alias("fall"), F.lit(x).alias("input")) for x in terms
+    ]
     raising = F.filter(F.array_sort(F.array(ranked)), lambda reason: reason["fall"] < 0)
     return (
         model.score(rows)

@@ -99,7 +99,9 @@ def performance_panel(evaluation: DataFrame) -> DataFrame:
         f"{place}, '{label}', {value}, double({spread})"
         for place, (label, (value, spread)) in enumerate(PANEL.items(), start=1)
     )
-    value, spread = (F.col(name).cast("decimal(4,3)").cast("string") for name in ("value", "spread"))
+    value, spread = (
+        F.col(name).cast("decimal(4,3)").cast("string") for name in ("value", "spread")
+    )
     return evaluation.selectExpr(
         f"stack({len(PANEL)}, {entries}) AS (panel_order, label, value, spread)"
     ).withColumn("display_text", F.coalesce(F.concat(value, F.lit(" ± "), spread), value))

@@ -87,7 +87,7 @@ def fit_trees(
     max_depth: int = MAX_DEPTH,
     min_leaf_rows: int = MIN_LEAF_ROWS,
 ) -> dict[int, TreeModel]:
-    """Grow a tree without each fold by weighted Gini impurity, with thresholds in original units."""
+    """Grow a tree without each fold by weighted Gini impurity; thresholds keep their units."""
 
     def grow(fold: int) -> TreeModel:
         encoding = data.encodings[fold]
@@ -101,7 +101,7 @@ def fit_trees(
         instances = data.without(fold).select("*", weight, F.explode(F.sequence(F.lit(1), parts)))
 
         # The variance of a 0/1 label is half its Gini impurity, so the regressor finds the same
-        # splits. The classifier would merge sibling leaves of one class, losing their probabilities.
+        # splits. The classifier would merge sibling leaves of one class and blur their risks.
         estimator = DecisionTreeRegressor(
             labelCol=encoding.label,
             weightCol=WEIGHT,

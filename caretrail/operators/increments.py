@@ -55,7 +55,8 @@ class BatchKeys:
 
     def __init__(self, batch: DataFrame, key: str):
         self._batch, self._key = batch, key
-        n_keys, self._lowest, self._highest = batch.agg(F.count(key), F.min(key), F.max(key)).first()
+        summary = batch.agg(F.count(key), F.min(key), F.max(key))
+        n_keys, self._lowest, self._highest = summary.first()
         self._are_few = n_keys <= MAX_BROADCAST_KEYS
 
     def narrow(self, table: DataFrame) -> DataFrame:

@@ -59,4 +59,5 @@ def join_children(
         return ordinary
     hot_parents = F.broadcast(describe(parents.where(is_hot)))
     in_place = children.where(F.isnull(key) | is_hot)
-    return ordinary.unionByName(in_place.join(hot_parents, key, "left" if how == "right" else "inner"))
+    hot = in_place.join(hot_parents, key, "left" if how == "right" else "inner")
+    return ordinary.unionByName(hot)

@@ -139,7 +139,8 @@ def in_order(
     positions = rows.select(position)
     cuts = _cut_points(positions, n_rows)
     if not cuts:
-        return OrderedGroups(rows.withColumn(SLICE, F.lit(0)), tuple(by), tuple(order), False, n_rows)
+        whole = rows.withColumn(SLICE, F.lit(0))
+        return OrderedGroups(whole, tuple(by), tuple(order), False, n_rows)
 
     # A row's slice is the number of cuts at or before it. Binary search finds it one bit at a
     # time, and each step carries only the cuts that it can land on.

@@ -37,8 +37,8 @@ def rake(
         return np.bincount(*(column.to_numpy() for column in sums.columns))
 
     def weight() -> Column:
-        lists = {code: F.lit(str(values.tolist())) for code, values in factors.items()}
-        return reduce(mul, (F.get(F.from_json(lists[code], "array<double>"), code) for code in codes))
+        lists = [F.from_json(F.lit(str(factors[code].tolist())), "array<double>") for code in codes]
+        return reduce(mul, map(F.get, lists, codes))
 
     targets = {code: margin(code, F.col(population)) for code in codes}
     factors = {code: np.ones(len(target)) for code, target in targets.items()}
@@ -55,7 +55,8 @@ def rake(
 
 def _with_codes(cells: DataFrame, dimensions: Sequence[str], sample: str) -> DataFrame:
     """The cells whose values are all in the sample, with those values numbered from 0."""
-    values = cells.where(F.col(sample) > 0).unpivot([], list(dimensions), "_of", "_value").distinct()
+    sampled = cells.where(F.col(sample) > 0)
+    values = sampled.unpivot([], list(dimensions), "_of", "_value").distinct()
     numbered = broadcast_if_small(stage(in_order(values, ["_of"], ["_value"]).numbered("_n").rows))
     for name in dimensions:
         code = (F.col("_n") - 1).cast("int").alias(f"_{name}")

@@ -39,13 +39,15 @@ def source_schema_audit(spark: SparkSession, source: Source) -> DataFrame:
     columns are reported under their production names. Each table is read once, and one that lacks
     a column is an error.
     """
-    return stack(_audit(table, read_as_delivered(spark, source, table.name)) for table in CORE_TABLES)
+    return stack(
+        _audit(table, read_as_delivered(spark, source, table.name)) for table in CORE_TABLES
+    )
 
 
 def _audit(table: Table, rows: DataFrame) -> DataFrame:
     checked = [name for name, kind in table.columns.items() if kind != TIME]
     table.require(checked, rows.columns)
-    findings = []
+    row_id, findings = F.col(table.key).try_cast("long"), []
     for name in checked:
         length, fits = _length_and_fit(table, name)
         is_misfit = F.isnotnull(name) & ~fits
@@ -56,7 +58,7 @@ def _audit(table: Table, rows: DataFrame) -> DataFrame:
                 F.count(name).alias("n_values"),
                 F.count_if(is_misfit).alias("n_misfits"),
                 F.max(length).alias("max_length"),
-                F.min(F.when(is_misfit, F.col(table.key).try_cast("long"))).alias("first_misfit_id"),
+                F.min(F.when(is_misfit, row_id)).alias("first_misfit_id"),
             )
         )
     return rows.agg(F.array(findings).alias("findings")).select(F.inline("findings"))

@@ -6,6 +6,7 @@ from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from caretrail.operators.joins import broadcast_if_small
@@ -102,7 +103,9 @@ def read_as_delivered(spark: SparkSession, source: Source, name: str) -> DataFra
         if rows is None:
             raise MissingTableError(name, "the given tables")
         if not isinstance(rows, DataFrame):
-            rows = spark.createDataFrame(pa.table(rows))
+            local = pa.table(rows)
+            schema = from_arrow_schema(local.schema, prefer_timestamp_ntz=True)
+            rows = spark.createDataFrame(local, schema)
     elif reader := _database_reader(source):
         rows = reader(spark, str(source), name)
     else:

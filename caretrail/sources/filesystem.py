@@ -38,7 +38,8 @@ def parquet_columns(rows: DataFrame) -> set[str] | None:
         return None
     jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
     location = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(files[0]))
-    footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(settings, location)
+    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(settings, location)
     stored = [field.getName() for field in footer.getFileMetaData().getSchema().getFields()]
     partitions = [name.partition("=")[0] for name in files[0].split("/") if "=" in name]
     return {name.lower() for name in stored + partitions}

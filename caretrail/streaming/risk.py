@@ -38,7 +38,9 @@ def stream_booking_risk(
     def apply_batch(bookings: DataFrame, label: str) -> None:
         # Opened for each batch, so that a long-running stream sees new registrations.
         data = open_dataset(spark, source)
-        named = {t.name: BatchKeys(bookings, t.key).lookup(data.raw(t.name)) for t in GROWING_TABLES}
+        named = {
+            t.name: BatchKeys(bookings, t.key).lookup(data.raw(t.name)) for t in GROWING_TABLES
+        }
         fresh = not_yet_in(scores, bookings, "change_id")
         scored = model.score(with_inputs(data.with_tables(**named), fresh))
         rows = scored.select(
