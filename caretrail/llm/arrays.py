@@ -79,16 +79,14 @@ def scramble(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> 31)
 
 
-class SpanHasher:
+def span_hashes(
+    values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice
+) -> np.ndarray:
     """Polynomial hashes of any spans of a sequence, each in constant time from prefix sums."""
-
-    def __init__(self, values: np.ndarray):
-        powers, self._inverses = _powers(max(len(values), 2 * BLOCK_BYTES).bit_length())
-        self._sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * powers[: len(values)], out=self._sums[1:])
-
-    def between(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
-        return (self._sums[ends] - self._sums[starts]) * self._inverses[starts]
+    powers, inverses = _powers(max(len(values), BLOCK_BYTES).bit_length())
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[: len(values)], out=sums[1:])
+    return (sums[ends] - sums[starts]) * inverses[starts]
 
 
 @lru_cache(maxsize=1)

@@ -197,7 +197,7 @@ def _single_windows(runs: np.ndarray, length: int) -> Iterator[Keyed]:
         windows["count"], windows["content"] = 1, 0
         windows["content"][:, :length] = content
         starts = length * np.arange(len(windows))
-        hashes = arrays.SpanHasher(content.ravel()).between(starts, starts + length)
+        hashes = arrays.span_hashes(content.ravel(), starts, starts + length)
         yield windows, arrays.scramble(hashes)
 
 

@@ -4,7 +4,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from caretrail.llm.arrays import SpanHasher, offsets_of, opens_group, owners, ranges, scramble
+from caretrail.llm.arrays import (
+    BLOCK_BYTES,
+    offsets_of,
+    opens_group,
+    owners,
+    ranges,
+    scramble,
+    span_hashes,
+)
 
 # After this many bytes few groups split any further, and a merge sort only has to confirm it.
 _NEARLY_SORTED_DEPTH = 16
@@ -32,14 +40,10 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
     and neighbouring windows mostly share theirs.
     """
     reach = windows_per_run(length)
-    width = length - reach + 1
-    n_substrings = max(len(data) - width + 1, 0)
-    least = SpanHasher(data).between(slice(n_substrings), slice(width, None))
-    covered = 1
-    while covered < reach:
-        step = min(covered, reach - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-
+    stretches = (
+        data[at:][: BLOCK_BYTES + length - 1] for at in range(0, len(data) + 1, BLOCK_BYTES)
+    )
+    least = np.concatenate([_least_hashes(stretch, length) for stretch in stretches])
     opens = opens_group(least)
     opens[offsets[offsets < len(least)]] = True
     starts = np.flatnonzero(opens)
@@ -75,3 +79,14 @@ def equal_prefix_groups(
         members, groups = members[order[is_tied]], np.cumsum(opens[is_tied], dtype=np.uint64)
         depth += n_bytes
     return members, offsets_of(np.bincount(groups.view(np.int64))[1:])
+
+
+def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """The minimizer of every window, from minima over ever twice as many substrings."""
+    reach = windows_per_run(length)
+    width = length - reach + 1
+    least = span_hashes(data, slice(max(len(data) - width + 1, 0)), slice(width, None))
+    covered = 1
+    while step := min(covered, reach - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return least

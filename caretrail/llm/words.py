@@ -8,7 +8,9 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from caretrail.llm.arrays import SpanHasher, offsets_of, scramble
+from caretrail.llm.arrays import offsets_of, scramble, span_hashes
+
+WORDS_PER_STEP = 1 << 15
 
 # Scripts that are written without spaces count each character as a word.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}]+"
@@ -26,12 +28,17 @@ class Words:
     _starts: np.ndarray
     _ends: np.ndarray
     _text_starts: np.ndarray
-    _hasher: SpanHasher
+    _folded: np.ndarray
 
     def hashes(self, n_chars: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its first ``n_chars`` characters."""
         ends = self._ends if n_chars is None else np.minimum(self._ends, self._starts + n_chars)
-        return scramble(self._hasher.between(self._starts, ends) + np.uint64(n_chars or 0))
+        hashes = np.full(len(ends), n_chars or 0, np.uint64)
+        for first in range(0, len(ends), WORDS_PER_STEP):
+            some, origin = slice(first, first + WORDS_PER_STEP), self._starts[first]
+            letters = self._folded[origin : ends[some][-1]]
+            hashes[some] += span_hashes(letters, self._starts[some] - origin, ends[some] - origin)
+        return scramble(hashes)
 
     def char_spans(self, texts, first_words, end_words) -> tuple[np.ndarray, np.ndarray]:
         """Where runs of words start and end within their texts, in code points."""
@@ -50,7 +57,7 @@ def split_words(texts: pa.Array) -> Words:
     starts = np.flatnonzero(is_gap & in_word[1:]) + 1
     ends = np.flatnonzero(is_gap & in_word[:-1]) + 1
     offsets = np.searchsorted(starts, text_starts)
-    return Words(offsets, starts, ends, text_starts, SpanHasher(folded))
+    return Words(offsets, starts, ends, text_starts, folded)
 
 
 def masked_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:
