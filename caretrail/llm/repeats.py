@@ -6,9 +6,9 @@ among suffixes that can tie. So it is built in independent buckets:
 1. Every window of ``length`` bytes gets an anchor that equal windows share. Anchors are shuffled
    without their text, and windows whose anchor occurs once are proven unique and left out.
 2. The other windows travel, as runs of overlapping ones, to the bucket of their anchor. Copies of
-   a run are settled within the task that reads them, so a passage in a third of the corpus leaves
-   each batch from one document only. A bucket that is still crowded, as under a common phrase in
-   ever new surroundings, is dealt again by the whole of each window.
+   a run are settled within the task that reads them, so a passage that fills a third of the corpus
+   leaves each batch once. A bucket that is still crowded, as under a common phrase in ever new
+   surroundings, is dealt again by the whole of each window.
 3. Each bucket is radix sorted through ``length`` bytes. The groups that tie are exactly the
    repeated windows: hashes only choose buckets, and never decide a match.
 """
@@ -16,6 +16,7 @@ among suffixes that can tie. So it is built in independent buckets:
 import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +42,11 @@ _ANCHOR = np.dtype([*_PLACE, ("is_shared", "?"), ("check", "<u4")])
 _DOCUMENT = [("doc_id", pa.int64()), ("version", pa.int32())]
 _PARCELS = pa.schema([("bucket", pa.int64()), ("records", pa.binary())])
 _RUN_STARTS = pa.schema([*_DOCUMENT, ("start", pa.int32())])
-# A span travels as one integer, with its start in the upper half and its end in the lower.
-_REPEATS = pa.schema([*_DOCUMENT, ("span", pa.int64())])
-_PARCELS_OR_REPEATS = pa.schema([*_PARCELS, ("n_windows", pa.int64()), *_REPEATS])
+# A mark removes ``count`` windows from ``start``. One with an ``echo`` other than 0 only says that
+# they equal the windows that many bytes earlier in the same text, and share their fate.
+_MARK = ("start", "count", "echo")
+_MARKS = pa.schema([*_DOCUMENT, *[(name, pa.int32()) for name in _MARK]])
+_PARCELS_OR_MARKS = pa.schema([*_PARCELS, ("n_windows", pa.int64()), *_MARKS])
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 Keyed = tuple[np.ndarray, np.ndarray]
@@ -91,6 +94,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 @releases_staged
 def _with_spans(rows: DataFrame, length: int, payload: str = "text") -> DataFrame:
     """``doc_id`` and ``payload`` of every row, and its ``spans``."""
+    if length < 1:
+        raise ValueError("A repeat has at least one byte")
     spark = rows.sparkSession
     texts = rows.select(*IDENTITY, "text").where(F.isnotnull("doc_id"))
     with _freeing_shuffle_files(spark):
@@ -99,9 +104,10 @@ def _with_spans(rows: DataFrame, length: int, payload: str = "text") -> DataFram
         shared = _shared_runs(texts, length, _n_buckets(spark, n_bytes / windows_per_anchor))
         n_runs = shared.agg(F.sum(F.size("starts"))).first()[0] or 0
         candidates = texts.join(shared, IDENTITY)
-        repeats = _repeats(candidates, length, _n_buckets(spark, n_runs * windows_per_anchor))
-        united = map_column(_unite_spans, _SPANS, F.sort_array(F.collect_set("span")))
-        spans = stage(repeats.groupBy(*IDENTITY).agg(united.alias("spans")))
+        marks = _marks(candidates, length, _n_buckets(spark, n_runs * windows_per_anchor))
+        own_marks = F.collect_set(F.array(*_MARK))
+        covered = map_column(partial(_covered, length=length), _SPANS, own_marks)
+        spans = stage(marks.groupBy(*IDENTITY).agg(covered.alias("spans")))
     joined = rows.select(*IDENTITY, payload).join(spans, IDENTITY, "left")
     return joined.select("doc_id", payload, F.coalesce("spans", F.array()).alias("spans"))
 
@@ -133,17 +139,11 @@ def _shared_runs(texts: DataFrame, length: int, n_buckets: int) -> DataFrame:
     return stage(starts.groupBy(*IDENTITY).agg(F.collect_set("start").alias("starts")))
 
 
-def _repeats(candidates: DataFrame, length: int, n_buckets: int) -> DataFrame:
-    """Spans, which may overlap, of the windows that a smaller id also has."""
+def _marks(candidates: DataFrame, length: int, n_buckets: int) -> DataFrame:
+    """Marks, which may overlap, for the windows that a smaller id also has."""
     content = ("content", "u1", (length + windows_per_run(length) - 1,))
     layout = np.dtype([*_PLACE, ("count", "<i4"), content])
-
-    def deal(keyed: Iterable[Keyed]) -> Batches:
-        for runs, keys in _buffered(keyed):
-            is_copy = runs["doc_id"] > _first_with_same_content(runs)
-            copies = runs[is_copy]
-            yield _span_rows(_PARCELS_OR_REPEATS, copies, copies["start"], copies["count"], length)
-            yield _parcels(_PARCELS_OR_REPEATS, runs[~is_copy], keys[~is_copy] % n_buckets)
+    deal = partial(_settle_and_deal, n_buckets=n_buckets)
 
     def deal_runs(batches: Batches) -> Batches:
         return deal(_cut_runs(block, length, layout) for block in arrays.text_blocks(batches))
@@ -156,16 +156,30 @@ def _repeats(candidates: DataFrame, length: int, n_buckets: int) -> DataFrame:
         runs = _unpack(parcels["records"].combine_chunks(), layout)
         return pa.table(_later_windows(runs, length))
 
-    dealt = stage(map_batches(candidates, deal_runs, _PARCELS_OR_REPEATS), compression="zstd")
+    dealt = stage(map_batches(candidates, deal_runs, _PARCELS_OR_MARKS), compression="zstd")
     sizes = dealt.groupBy("bucket").agg(F.sum("n_windows").alias("size"))
     crowded = stage(sizes.where(F.col("size") > CROWDED_FACTOR * ITEMS_PER_BUCKET))
     if not crowded.isEmpty():
         crowded = broadcast_if_small(crowded).select("bucket")
         again = dealt.join(crowded, "bucket", "left_semi").select("records")
-        again = stage(map_batches(again, deal_windows, _PARCELS_OR_REPEATS), compression="zstd")
+        again = stage(map_batches(again, deal_windows, _PARCELS_OR_MARKS), compression="zstd")
         dealt = dealt.join(crowded, "bucket", "left_anti").unionByName(again)
-    settled = dealt.where(F.isnotnull("span")).select(*_REPEATS.names)
-    return settled.unionByName(_each_bucket(dealt.where(F.isnotnull("bucket")), sort, _REPEATS))
+    settled = dealt.where(F.isnull("bucket")).select(*_MARKS.names)
+    return settled.unionByName(_each_bucket(dealt.where(F.isnotnull("bucket")), sort, _MARKS))
+
+
+def _settle_and_deal(keyed: Iterable[Keyed], n_buckets: int) -> Batches:
+    """Send the first of each buffer's equal runs to the bucket of its key, and mark the others."""
+    for runs, keys in _buffered(keyed):
+        firsts = _first_with_same_content(runs)
+        is_later = runs["doc_id"] > runs["doc_id"][firsts]
+        is_same_text = ~is_later & (runs["version"] == runs["version"][firsts])
+        echoes = (runs["start"] - runs["start"][firsts]) * is_same_text
+        is_marked = is_later | (echoes != 0)
+        yield _mark_rows(_PARCELS_OR_MARKS, runs[is_marked], echoes[is_marked])
+        is_open = ~(is_later | is_same_text)
+        is_open[firsts] = True
+        yield _parcels(_PARCELS_OR_MARKS, runs[is_open], keys[is_open] % n_buckets)
 
 
 def _cut_runs(block: pa.RecordBatch, length: int, layout: np.dtype) -> Keyed:
@@ -202,13 +216,12 @@ def _single_windows(runs: np.ndarray, length: int) -> Iterator[Keyed]:
 
 
 def _first_with_same_content(runs: np.ndarray) -> np.ndarray:
-    """For each run, the smallest id among the runs that have the very same windows."""
+    """For each run, the first of the smallest id among those with the very same windows."""
     rows = runs.view(np.uint8).reshape(-1, runs.itemsize)[:, runs.dtype.fields["count"][1] :]
     contents = arrays.binary_column(rows.ravel(), rows.shape[1] * np.arange(len(runs) + 1))
     kinds = contents.dictionary_encode().indices.to_numpy()
-    first = np.full(len(runs), np.iinfo(np.int64).max)
-    np.minimum.at(first, kinds, runs["doc_id"].copy())
-    return first[kinds]
+    by_id = np.argsort(runs["doc_id"], kind="stable")
+    return by_id[np.unique(kinds[by_id], return_index=True)[1]][kinds]
 
 
 def _later_windows(runs: np.ndarray, length: int) -> pa.RecordBatch:
@@ -226,32 +239,40 @@ def _later_windows(runs: np.ndarray, length: int) -> pa.RecordBatch:
     counts = np.diff(firsts, append=len(opens))[is_later[firsts]]
     firsts = firsts[is_later[firsts]]
     run = arrays.owners(bounds, firsts)
-    starts = runs["start"][run] + firsts - bounds[run]
-    return _span_rows(_REPEATS, runs[run], starts, counts, length)
+    later = runs[run]
+    later["start"] += firsts - bounds[run]
+    later["count"] = counts
+    return _mark_rows(_MARKS, later, np.zeros_like(counts))
 
 
-def _span_rows(
-    schema: pa.Schema, runs: np.ndarray, starts: np.ndarray, counts: np.ndarray, length: int
-) -> pa.RecordBatch:
-    """The bytes under ``counts`` windows from ``starts``, joining those that follow each other."""
-    starts = starts.astype(np.int64)
-    ends = starts + counts
-    opens = arrays.opens_group(runs["doc_id"]) | arrays.opens_group(runs["version"])
+def _mark_rows(schema: pa.Schema, runs: np.ndarray, echoes: np.ndarray) -> pa.RecordBatch:
+    """A mark for each run, or for several that follow each other."""
+    starts, ends = runs["start"], runs["start"] + runs["count"]
+    columns = {"doc_id": runs["doc_id"], "version": runs["version"], "echo": echoes}
+    opens = np.any(list(map(arrays.opens_group, columns.values())), axis=0)
     opens[1:] |= starts[1:] != ends[:-1]
-    spans = starts[opens] << 32 | ends[np.roll(opens, -1)] + length - 1
-    return batch_of(schema, span=spans, **{name: runs[name][opens] for name in IDENTITY})
-
-
-def _unite_spans(packed: pa.ListArray) -> pa.Array:
-    """Turn each sorted list of spans into one of maximal spans."""
-    offsets = arrays.offsets_of(packed.value_lengths().to_numpy())
-    starts, ends = np.divmod(packed.flatten().to_numpy(), 1 << 32)
-    apart = np.repeat(np.arange(len(packed)) << 32, np.diff(offsets))
-    reach = np.maximum.accumulate(apart + ends)
-    opening = np.flatnonzero(apart + starts > np.concatenate([[-1], reach[:-1]]))
-    fields = [starts[opening], np.maximum.reduceat(ends, opening)]
-    spans = pa.StructArray.from_arrays(fields, names=["start", "end"])
-    return pa.ListArray.from_arrays(np.searchsorted(opening, offsets), spans)
+    marks = {name: values[opens] for name, values in (columns | {"start": starts}).items()}
+    return batch_of(schema, count=ends[np.roll(opens, -1)] - starts[opens], **marks)
+
+
+def _covered(marks: pa.ListArray, length: int) -> pa.Array:
+    """For each document's marks, the maximal spans of bytes under the windows that they remove."""
+    results = []
+    for own in marks:
+        starts, counts, echoes = own.values.flatten().to_numpy().reshape(-1, len(_MARK)).T
+        is_direct, sources = echoes == 0, starts - echoes
+        is_removed = np.zeros((np.maximum(starts, sources) + counts).max(), bool)
+        is_removed[arrays.ranges(starts[is_direct], counts[is_direct])] = True
+        if is_direct.any() and not is_direct.all():
+            echoing, echoed = (arrays.ranges(at, counts * ~is_direct) for at in (starts, sources))
+            # Runs are dealt twice at most, so an echo may repeat one other.
+            for _ in range(2):
+                is_removed[echoing[is_removed[echoed]]] = True
+        edges = np.flatnonzero(np.diff(is_removed, prepend=False, append=False))
+        firsts, ends = edges[::2], edges[1::2] + length - 1
+        opens = firsts > np.append(-1, ends)[:-1]
+        results.append(list(zip(firsts[opens].tolist(), ends[np.roll(opens, -1)].tolist())))
+    return pa.array(results, _SPANS)
 
 
 def _kept(join: Callable[[Iterable[bytes]], object], result: pa.DataType) -> Column:
@@ -331,7 +352,10 @@ def _n_buckets(spark: SparkSession, n_items: float) -> int:
 
 @contextmanager
 def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each step's shuffle files as soon as the step's result is stored."""
+    """Have Spark drop each step's shuffle files as soon as the step's result is stored.
+
+    The setting is the session's, so it also holds for queries that other threads run meanwhile.
+    """
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

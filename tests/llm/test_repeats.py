@@ -90,9 +90,17 @@ def test_crowded_buckets_are_dealt_again_without_changing_the_result(spark, monk
         "a line that many pages have in it", "and one that is longer than a whole window is, too."
     ]
     rows = [(n, f"{writer.text(9)} {lines[n % 2]} {writer.text(9)}") for n in range(400)]
+    rows.append((500, " ".join(text for _, text in rows[:30] * 3)))
     assert found(spark, rows, 50) == brute_force(rows, 50)
 
 
+def test_a_long_periodic_text_is_sorted_only_once_per_period(spark):
+    unit = "tick tock, "
+    rows = [(1, unit * 6), (2, f"<{unit * 500_000}>"), (3, "z" * 5_000_000), (4, "z" * 50)]
+    result = tuples(find_repeats(documents(spark, rows)), "doc_id", "spans")
+    assert dict(result) == {1: [], 2: [(1, 5_500_001)], 3: [], 4: [(0, 50)]}
+
+
 def test_the_boundaries_by_hand(spark):
     passage = "".join(map(chr, range(48, 98)))
     rows = [
