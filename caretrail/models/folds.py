@@ -60,10 +60,7 @@ def fit_all(data: TrainingSet, fits: Mapping[str, Fit], folds: Sequence[int]) ->
 
 
 def cross_validate(data: TrainingSet, models: Mapping[str, Refits]) -> DataFrame:
-    """The ``ranking_quality`` of each model on its test rows, by ``model_name`` and ``fold``.
-
-    ``auc_mean`` and ``auc_std`` describe the held-out areas of all models of the same name.
-    """
+    """The ``quality_per_fold`` of each model on its test rows."""
     label = data.encoding.label
     scored = stack(
         model.score(data.test_rows(fold)).select(
@@ -72,6 +69,14 @@ def cross_validate(data: TrainingSet, models: Mapping[str, Refits]) -> DataFrame
         for name, refits in models.items()
         for fold, model in refits.items()
     )
+    return quality_per_fold(scored, label)
+
+
+def quality_per_fold(scored: DataFrame, label: str) -> DataFrame:
+    """The ``ranking_quality`` of scored rows by ``model_name`` and ``fold``.
+
+    ``auc_mean`` and ``auc_std`` describe the held-out areas of all models of the same name.
+    """
     held_out = F.when(F.col(FOLD) != NO_FOLD, F.col("auc"))
     each_name = Window.partitionBy("model_name")
     return (

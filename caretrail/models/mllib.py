@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from caretrail.codes import DEFAULT_SEED, UNKNOWN
 from caretrail.models.encoding import COPIES, FOLD, WEIGHT, Encoding, Term
 from caretrail.models.features import KEY, LABEL, NO_SHOW_INPUTS, feature_rows
-from caretrail.models.folds import N_FOLDS, assign_folds, cross_validate
+from caretrail.models.folds import N_FOLDS, assign_folds, quality_per_fold
 from caretrail.models.training_set import NO_FOLD, TrainingSet
 from caretrail.operators.reshape import repeat_rows, stack
 from caretrail.session import run_concurrently
@@ -69,13 +69,12 @@ def custom_classifier_training(
     with Store(spark, models).publishing(SAVED_AS) as folder:
         refits[NO_FOLD].pipeline.save(folder)
 
-    held_out = {fold: refits[fold] for fold in data.folds}
-    scored = stack(model.score(folded.where(F.col(FOLD) == k)) for k, model in held_out.items())
+    scored = stack(refits[fold].score(folded.where(F.col(FOLD) == fold)) for fold in data.folds)
     scored = stage(scored.select(KEY, LABEL, FOLD, "probability", COPIES))
-    area_per_fold = F.broadcast(cross_validate(data, {SAVED_AS: held_out}))
+    areas = quality_per_fold(scored.withColumn("model_name", F.lit(SAVED_AS)), LABEL)
     return (
         repeat_rows(scored, COPIES, KEY)
-        .join(area_per_fold, FOLD)
+        .join(F.broadcast(areas), FOLD)
         .selectExpr(KEY, LABEL, FOLD, "probability", "auc AS fold_auc", "auc_mean", "auc_std")
     )
 

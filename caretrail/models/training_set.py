@@ -54,7 +54,8 @@ class TrainingSet:
 
     def test_rows(self, fold: int) -> DataFrame:
         """What a fit is measured on: the fold that it left out, or else all rows."""
-        return self.rows if fold == NO_FOLD else self.rows.where(F.col(FOLD) == fold)
+        rows = self.rows.drop("features")
+        return rows if fold == NO_FOLD else rows.where(F.col(FOLD) == fold)
 
 
 def _coded(rows: DataFrame, encoding: Encoding) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.sources import filesystem
-from caretrail.sources.dataset import MissingTableError
+from caretrail.sources.dataset import MissingTableError, open_dataset
 from caretrail.sources.filesystem import Folder
 from caretrail.sources.schema import Table
 from caretrail.sources.store import StoredTable
@@ -36,7 +36,7 @@ def read_stream(spark: SparkSession, source: Folder, table: Table, pace: Pace) -
     name = f"{table.name}.parquet"
     if not filesystem.exists(spark, filesystem.child(source, name)):
         raise MissingTableError(table.name, source)
-    reader = spark.readStream.schema(table.schema)
+    reader = spark.readStream.schema(open_dataset(spark, source).raw(table.name).schema)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # Spark streams a plain path only if it is a folder; a pattern may match a single file too.
