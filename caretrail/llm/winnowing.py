@@ -13,10 +13,13 @@ from caretrail.llm.documents import whole_text
 
 # Each Chinese or Japanese character is a word. Otherwise a word is whatever lies between spaces
 # and punctuation, in pieces of at most 24 characters, so that unspaced data has words too.
-WORD = r"[^\x00-\x2f\x3a-\x60\x7b-\xbf\x{2000}-\x{206f}\x{3000}-\x{9fff}]{1,24}+|[\x{3040}-\x{9fff}]"
+_SEPARATORS = r"\x00-\x2f\x3a-\x60\x7b-\xbf\x{2000}-\x{206f}\x{3000}-\x{9fff}"
+WORD = rf"[^{_SEPARATORS}]{{1,24}}+|[\x{{3040}}-\x{{9fff}}]"
 
-# Spark copies an array to extend it, so the hash is started afresh after this many steps.
-ROLLED_AT_ONCE = 16
+# Spark copies an array to extend it, so the hash is started afresh after this many grams.
+ROLLED_AT_ONCE = 8
+
+_POSITION_BITS = 2**31 - 1
 
 
 def fingerprint_documents(docs: DataFrame, gram: int = 5, window: int = 8) -> DataFrame:
@@ -67,35 +70,54 @@ def as_text(fingerprint: Column) -> Column:
 def _rolling_hashes(words: Column, gram: int) -> Column:
     """The cyclic polynomial hash of every gram: rotate, take a word out and put the next in."""
 
-    def roll(hashes: Column, start: Column) -> Column:
-        kept = _rotate(F.element_at(hashes, -1), 1).bitwiseXOR(_rotate(words[start - 1], gram))
-        return F.concat(hashes, F.array(kept.bitwiseXOR(words[start + (gram - 1)])))
+    def exchange(leaving: Column, entering: Column) -> Column:
+        return _rotate(leaving, gram).bitwiseXOR(entering)
+
+    def absorb(so_far: Column, change: Column) -> Column:
+        return _rotate(so_far, 1).bitwiseXOR(change)
 
-    def absorb(so_far: Column, word: Column) -> Column:
-        return _rotate(so_far, 1).bitwiseXOR(word)
+    def roll(hashes: Column, change: Column) -> Column:
+        return F.array_append(hashes, absorb(F.element_at(hashes, -1), change))
 
-    def stretch(first: Column) -> Column:
-        seed = F.aggregate(F.slice(words, first + 1, gram), F.lit(0).cast("long"), absorb)
-        starts = F.sequence(first, F.least(first + (ROLLED_AT_ONCE - 1), last_start))
-        return F.aggregate(F.slice(starts, 2, ROLLED_AT_ONCE), F.array(seed), roll)
+    def roll_through(changes: Column) -> Column:
+        def stretch(first: Column) -> Column:
+            seed = F.aggregate(F.slice(words, first, gram), F.lit(0).cast("long"), absorb)
+            return F.aggregate(F.slice(changes, first, ROLLED_AT_ONCE - 1), F.array(seed), roll)
 
-    last_start = F.greatest(F.size(words) - gram, F.lit(0))
-    return F.flatten(F.transform(F.sequence(F.lit(0), last_start, F.lit(ROLLED_AT_ONCE)), stretch))
+        firsts = F.sequence(F.lit(1), F.size(changes) + 1, F.lit(ROLLED_AT_ONCE))
+        return F.flatten(F.transform(firsts, stretch))
+
+    n_steps = F.greatest(F.size(words) - gram, F.lit(0))
+    leaving, entering = F.slice(words, 1, n_steps), F.slice(words, gram + 1, n_steps)
+    return _bind(F.zip_with(leaving, entering, exchange), roll_through)
 
 
 def _minima(hashes: Column, window: int) -> Column:
-    """The rightmost least hash of each window, once per position."""
+    """The rightmost least hash of each window, once per position.
+
+    A hash is ranked by its upper 33 bits and then by its inverted position, in one integer. Each
+    pass takes the lesser of two shorter windows, and so doubles their length.
+    """
+
+    def rank(value: Column, position: Column) -> Column:
+        return value.bitwiseOR(_POSITION_BITS).bitwiseXOR(position)
+
+    def widen(least: Column, step: int) -> Column:
+        def of_both_ends(ranks: Column) -> Column:
+            n_windows = F.greatest(F.size(ranks) - step, F.lit(1))
+            early, late = F.slice(ranks, 1, n_windows), F.slice(ranks, -n_windows, n_windows)
+            return F.zip_with(early, late, lambda one, other: F.least(one, other))
 
-    def positions(ranked: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(ranked) - (window - 1), F.lit(1)))
-        least = F.transform(starts, lambda at: F.array_min(F.slice(ranked, at, window))["back"])
-        return F.array_distinct(least)
+        return _bind(least, of_both_ends)
 
-    def chosen(back: Column) -> Column:
-        return F.struct(hashes[-back].alias("hash"), (-back).alias("position"))
+    def chosen(least: Column) -> Column:
+        position = F.bitwise_not(least).bitwiseAND(_POSITION_BITS).cast("int")
+        return F.struct(hashes[position].alias("hash"), position.alias("position"))
 
-    ranked = F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), (-at).alias("back")))
-    return F.transform(_bind(ranked, positions), chosen)
+    least, covered = F.transform(hashes, rank), 1
+    while step := min(covered, window - covered):
+        least, covered = widen(least, step), covered + step
+    return F.transform(F.array_distinct(least), chosen)
 
 
 def _rotate(value: Column, n_bits: int) -> Column:
