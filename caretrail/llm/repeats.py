@@ -15,7 +15,7 @@ among suffixes that can tie. So it is built in independent buckets:
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 import numpy as np
@@ -33,9 +33,16 @@ from caretrail.sources.staging import releases_staged, stage
 
 ITEMS_PER_BUCKET = 250_000
 CROWDED_FACTOR = 3
-BUFFER_BYTES = 1 << 24
+BUFFER_BYTES = 1 << 25
+SORTING_BYTES_PER_RECORD = 96
+
+# While the spans are found, each step's shuffle files go as soon as its result is stored, and
+# workers get their input in small batches.
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PLACE = [("doc_id", "<i8"), ("version", "<i4"), ("start", "<i4")]
 _ANCHOR = np.dtype([*_PLACE, ("is_shared", "?"), ("check", "<u4")])
 
@@ -98,7 +105,7 @@ def _with_spans(rows: DataFrame, length: int, payload: str = "text") -> DataFram
         raise ValueError("A repeat has at least one byte")
     spark = rows.sparkSession
     texts = rows.select(*IDENTITY, "text").where(F.isnotnull("doc_id"))
-    with _freeing_shuffle_files(spark):
+    with _session_settings(spark, _LEAN_SETTINGS):
         n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
         windows_per_anchor = (windows_per_run(length) + 1) / 2
         shared = _shared_runs(texts, length, _n_buckets(spark, n_bytes / windows_per_anchor))
@@ -310,14 +317,14 @@ def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _buffered(keyed: Iterable[Keyed]) -> Iterator[Keyed]:
-    """Gather records and their keys until they fill ``BUFFER_BYTES``."""
+    """Gather records and their keys until sorting them would take ``BUFFER_BYTES``."""
     held, n_bytes = [], 0
     for records, keys in keyed:
         held.append((records, keys))
-        n_bytes += records.nbytes
+        n_bytes += records.nbytes + SORTING_BYTES_PER_RECORD * len(records)
         if n_bytes >= BUFFER_BYTES:
-            yield tuple(map(np.concatenate, zip(*held)))
-            held, n_bytes = [], 0
+            full, held, n_bytes = tuple(map(np.concatenate, zip(*held))), [], 0
+            yield full
     if n_bytes:
         yield tuple(map(np.concatenate, zip(*held)))
 
@@ -351,14 +358,10 @@ def _n_buckets(spark: SparkSession, n_items: float) -> int:
 
 
 @contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each step's shuffle files as soon as the step's result is stored.
-
-    The setting is the session's, so it also holds for queries that other threads run meanwhile.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for a block. They also hold for queries that other threads run meanwhile."""
+    with ExitStack() as restoring:
+        for name, value in settings.items():
+            restoring.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)

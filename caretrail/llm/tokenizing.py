@@ -18,8 +18,8 @@ from caretrail.llm.arrays import binary_column, flat_bytes, offsets_of
 from caretrail.llm.documents import whole_text
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-BLOCK_BYTES = 1 << 22
-MAX_CACHED_WORDS = 600_000
+BLOCK_BYTES = 1 << 21
+MAX_CACHED_WORDS = 500_000
 MAX_CACHED_WORD_BYTES = 32
 WORDS_PER_CALL = 256
 
