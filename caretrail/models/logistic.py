@@ -155,10 +155,11 @@ def _derivatives(data: TrainingSet, fits: Sequence[_Descent]) -> list[np.ndarray
     names = [f"fit{number}" for number in range(len(fits))]
 
     def sum_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-        fold, label, copies = (column.to_numpy() for column in batch.columns[:3])
-        at, x = (batch[name].flatten().to_numpy().reshape(len(batch), -1).T for name in ("at", "x"))
+        fold, label, copies, *inputs = (column.to_numpy() for column in batch.columns)
+        x, hot = inputs[:n_numbers], inputs[n_numbers:]
+        at = np.array([*(np.full(len(batch), place) for place in range(n_numbers)), *hot])
         cell = np.zeros(len(batch), np.int64)
-        for positions in at[n_numbers:]:
+        for positions in hot:
             cell = np.unique(cell * width + positions, return_inverse=True)[1]
         places = np.zeros((1 + len(at), cell.max() + 1), np.int64)
         places[1:, cell] = 1 + at
@@ -187,9 +188,9 @@ def _derivatives(data: TrainingSet, fits: Sequence[_Descent]) -> list[np.ndarray
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(sum_batch, filter(len, batches))
 
-    vector = F.unwrap_udt("features")
-    terms = vector["indices"].alias("at"), vector["values"].alias("x")
-    design = data.rows.select(FOLD, data.encoding.label, COPIES, *terms)
+    terms = [f"double({name})" for name in data.encoding.means]
+    terms += [f"hot_positions[{block}]" for block in range(len(data.encoding.values))]
+    design = data.rows.selectExpr(FOLD, data.encoding.label, COPIES, *terms)
     columns = ", ".join(["entry long", *(f"{name} double" for name in names)])
     parts = design.mapInArrow(sum_batches, columns)
     return [column.to_numpy() for column in parts.groupBy("entry").sum(*names).toArrow().columns]

@@ -90,7 +90,7 @@ def fit_classifiers(
     """Fit a classifier without each fold. Classes are balanced if it takes row weights."""
 
     def fit(fold: int) -> PipelineClassifier:
-        rows, encoding = data.without(fold).drop("features"), data.encodings[fold]
+        rows, encoding = data.without(fold), data.encodings[fold]
         if not all(encoding.class_sizes):
             only_class = int(encoding.class_sizes[1] > 0)
             statement = f"SELECT *, {only_class}D AS prediction FROM __THIS__"

@@ -2,10 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from caretrail.models.encoding import COPIES, FOLD, Encoding, Inputs, with_positions
 from caretrail.sources.staging import stage
@@ -13,16 +11,13 @@ from caretrail.sources.staging import stage
 # Stands where a left-out fold would, for the fit that leaves nothing out.
 NO_FOLD = -1
 
-# How a stored MLlib vector says that it is sparse.
-SPARSE = 0
-
 
 @dataclass(frozen=True)
 class TrainingSet:
     """Staged ``rows`` of inputs, label, fold and copies, with equal ones merged.
 
-    ``features`` holds a row's unscaled terms as a sparse vector, in the positions of the encoding
-    of all rows. ``encodings`` has what is learned when a fold is left out, by that fold.
+    ``hot_positions`` holds a row's categories as positions in the encoding of all rows.
+    ``encodings`` has what is learned when a fold is left out, by that fold.
     """
 
     rows: DataFrame
@@ -54,25 +49,10 @@ class TrainingSet:
 
     def test_rows(self, fold: int) -> DataFrame:
         """What a fit is measured on: the fold that it left out, or else all rows."""
-        rows = self.rows.drop("features")
-        return rows if fold == NO_FOLD else rows.where(F.col(FOLD) == fold)
+        return self.rows if fold == NO_FOLD else self.rows.where(F.col(FOLD) == fold)
 
 
 def _coded(rows: DataFrame, encoding: Encoding) -> DataFrame:
-    """Writing a vector's fields and reading them back costs a fraction of MLlib's encoders."""
     numeric, categorical, label = encoding.inputs
     merged = rows.groupBy(FOLD, label, *numeric, *categorical).agg(F.sum(COPIES).alias(COPIES))
-    places = F.lit(list(range(len(numeric)))).cast("array<int>")
-    values = [*(F.col(x).cast("double") for x in numeric), *[F.lit(1.0)] * len(categorical)]
-    vector = F.struct(
-        F.lit(SPARSE).cast("byte").alias("type"),
-        F.lit(len(encoding.terms)).alias("size"),
-        F.concat(places, "hot_positions").alias("indices"),
-        F.array(values).alias("values"),
-    )
-    placed = with_positions(merged, categorical, encoding.numbering(rows.sparkSession))
-    # Declared binary, an indicator can be split on even if MLlib's sample of rows misses it.
-    indicators = [{"idx": index} for index in range(len(numeric), len(encoding.terms))]
-    attributes = {"ml_attr": {"num_attrs": len(encoding.terms), "attrs": {"binary": indicators}}}
-    schema = StructType(list(merged.schema)).add("features", VectorUDT(), metadata=attributes)
-    return stage(placed.select(*merged.columns, vector.alias("features")), read_as=schema)
+    return stage(with_positions(merged, categorical, encoding.numbering(rows.sparkSession)))

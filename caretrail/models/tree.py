@@ -1,23 +1,26 @@
-"""A shallow, class-balanced decision tree, grown by MLlib and kept as readable rules."""
+"""A shallow, class-balanced decision tree, kept as readable rules.
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
+A level is one aggregation: it counts both classes per leaf and input value, and running sums then
+rate every possible test. The trees of all folds grow in the same pass over the rows.
+"""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
-from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from caretrail.codes import DEFAULT_SEED
-from caretrail.models.encoding import COPIES, WEIGHT, Inputs, Term
+from caretrail.functions.columns import look_up
+from caretrail.models.encoding import COPIES, FOLD, Inputs
 from caretrail.models.training_set import NO_FOLD, TrainingSet
-from caretrail.session import run_concurrently
 from caretrail.sources.staging import releases_staged
 
 MAX_DEPTH = 4
 MIN_LEAF_ROWS = 20
-THRESHOLDS_PER_NUMBER = 256
+
+_LEAF = ("left_out", "leaf_id")
+_TEST = ("feature", "threshold", "category")
 
 
 @dataclass(frozen=True)
@@ -87,47 +90,95 @@ def fit_trees(
     max_depth: int = MAX_DEPTH,
     min_leaf_rows: int = MIN_LEAF_ROWS,
 ) -> dict[int, TreeModel]:
-    """Grow a tree without each fold by weighted Gini impurity; thresholds keep their units."""
-
-    def grow(fold: int) -> TreeModel:
-        encoding = data.encodings[fold]
-        if not all(encoding.class_sizes):
-            return TreeModel(float(encoding.class_sizes[1] > 0))
-
-        # MLlib counts a leaf's rows without their weights. A row that is split into as many parts
-        # as a leaf needs fills a leaf exactly when all of its copies would.
-        parts = F.least(COPIES, F.lit(min_leaf_rows))
-        weight = (encoding.class_weight() * F.col(COPIES) / parts).alias(WEIGHT)
-        instances = data.without(fold).select("*", weight, F.explode(F.sequence(F.lit(1), parts)))
-
-        # The variance of a 0/1 label is half its Gini impurity, so the regressor finds the same
-        # splits. The classifier would merge sibling leaves of one class and blur their risks.
-        estimator = DecisionTreeRegressor(
-            labelCol=encoding.label,
-            weightCol=WEIGHT,
-            maxDepth=max_depth,
-            minInstancesPerNode=min_leaf_rows,
-            maxBins=THRESHOLDS_PER_NUMBER,
-            seed=DEFAULT_SEED,
+    """Grow a tree without each fold by weighted Gini impurity, trying every threshold.
+
+    Thresholds are values of the training rows, in their own units. Only whole counts are summed,
+    so a tree does not depend on how the rows are partitioned.
+    """
+    sizes = {fold: data.encodings[fold].class_sizes for fold in folds}
+    growing = {fold: TreeModel(0.5) for fold in folds if all(sizes[fold])}
+    trees = {fold: TreeModel(float(sizes[fold][1] > 0)) for fold in folds} | growing
+    for depth in range(max_depth):
+        if not growing:
+            break
+        counts = _counts_per_value(data, growing).where(F.col("leaf_id") >= 2**depth)
+        splits = {}
+        for best in _best_tests(data, counts, min_leaf_rows):
+            operand = best.category if best.threshold is None else best.threshold
+            split = Split(best.feature, operand, best.met, best.unmet)
+            splits.setdefault(best.left_out, {})[best.leaf_id] = split
+        growing = {fold: TreeModel(_graft(trees[fold].root, 1, splits[fold])) for fold in splits}
+        trees |= growing
+    return trees
+
+
+def _counts_per_value(data: TrainingSet, trees: Mapping[int, TreeModel]) -> DataFrame:
+    """Each tree's training rows of either class, ``n0`` and ``n1``, by leaf and input value.
+
+    The trees mostly agree, so rows are first counted by their leaves in all of them at once.
+    """
+    numeric, categorical, label = data.encoding.inputs
+    tests = [f"'{name}', double({name}), string(NULL)" for name in numeric]
+    tests += [f"'{name}', double(NULL), {name}" for name in categorical]
+    leaves = [f"leaf{place}" for place in range(len(trees))]
+    each_tree = ", ".join(f"{fold}, {leaf}" for fold, leaf in zip(trees, leaves))
+    sums = [F.sum(name).alias(name) for name in ("n0", "n1")]
+    return (
+        data.rows.withColumns({leaf: tree.leaf_id() for leaf, tree in zip(leaves, trees.values())})
+        .selectExpr(
+            FOLD,
+            *leaves,
+            f"{COPIES} * (1 - {label}) AS n0",
+            f"{COPIES} * {label} AS n1",
+            f"stack({len(tests)}, {', '.join(tests)}) AS ({', '.join(_TEST)})",
         )
-        root = estimator.fit(instances)._java_obj.rootNode()
-        return TreeModel(_read_node(root, data.encoding.terms))
-
-    return run_concurrently(data.rows.sparkSession, {fold: partial(grow, fold) for fold in folds})
-
-
-def _read_node(node, terms: list[Term]) -> Split | float:
-    """Convert an MLlib node, which the Python API does not expose."""
-    if node.numDescendants() == 0:
-        return node.prediction()
-    split = node.split()
-    term = terms[split.featureIndex()]
-    left, right = _read_node(node.leftChild(), terms), _read_node(node.rightChild(), terms)
-    if term.value is None:
-        return Split(term.column, split.threshold(), met=left, unmet=right)
-    if split.leftCategories()[0] == 1:
-        return Split(term.column, term.value, met=left, unmet=right)
-    return Split(term.column, term.value, met=right, unmet=left)
+        .groupBy(FOLD, *leaves, *_TEST)
+        .agg(*sums)
+        .selectExpr("*", f"stack({len(trees)}, {each_tree}) AS ({', '.join(_LEAF)})")
+        .where(f"{FOLD} <> left_out")
+        .groupBy(*_LEAF, *_TEST)
+        .agg(*sums)
+    )
+
+
+def _best_tests(data: TrainingSet, counts: DataFrame, min_leaf_rows: int) -> list[Row]:
+    """For each leaf that a test improves, the best one and the probabilities on its two sides.
+
+    A window holds one row per distinct value of an input, such as each age or lead time.
+    """
+    whole = Window.partitionBy(*_LEAF, "feature")
+    so_far = whole.orderBy("threshold").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sides = {}
+    for n in ("n0", "n1"):
+        met = F.when(F.isnull("threshold"), F.col(n)).otherwise(F.sum(n).over(so_far))
+        sides |= {f"met_{n}": met, f"unmet_{n}": F.sum(n).over(whole) - met}
+
+    # Only the ratio of the class weights matters, so a negative row weighs 1.
+    weights = {fold: encoding.class_weights for fold, encoding in data.encodings.items()}
+    ratios = {fold: positive / negative for fold, (negative, positive) in weights.items()}
+    shares = {
+        side: F.expr(f"ratio * {side}_n1 / ({side}_n0 + ratio * {side}_n1)")
+        for side in ("met", "unmet")
+    }
+    half_impurity = F.expr("met_n0 * met + unmet_n0 * unmet")
+    return (
+        counts.withColumns(sides | {"ratio": look_up(ratios, "left_out")})
+        .where(f"least(met_n0 + met_n1, unmet_n0 + unmet_n1) >= {max(min_leaf_rows, 1)}")
+        .where("double(met_n0) * unmet_n1 <> double(met_n1) * unmet_n0")
+        .withColumns(shares)
+        .groupBy(*_LEAF)
+        .agg(F.min(F.struct(half_impurity, *_TEST, *shares)).alias("best"))
+        .select(*_LEAF, "best.*")
+        .collect()
+    )
+
+
+def _graft(node: Split | float, number: int, splits: Mapping[int, Split]) -> Split | float:
+    """Put the ``splits`` in place of the leaves that have their numbers."""
+    if not isinstance(node, Split):
+        return splits.get(number, node)
+    met, unmet = _graft(node.met, 2 * number, splits), _graft(node.unmet, 2 * number + 1, splits)
+    return replace(node, met=met, unmet=unmet)
 
 
 def _descend(node: Split | float, number: int, value_of: Callable[[int, float], float]) -> Column:

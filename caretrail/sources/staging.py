@@ -46,9 +46,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return _new_folder(spark).path
 
 
-def stage(
-    rows: DataFrame, read_as: StructType | None = None, compression: str | None = None
-) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, write them to the shared folder and read them back.
 
     This cuts the lineage as a checkpoint does. Being Parquet, the copy also gives later steps
@@ -61,7 +59,7 @@ def stage(
     path = filesystem.child(folder.path, "rows")
     writer = rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP)
     writer.parquet(path, compression=compression)
-    return spark.read.schema(read_as or rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def releases_staged(function: Callable[P, R]) -> Callable[P, R]:

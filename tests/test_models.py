@@ -18,7 +18,7 @@ from caretrail.models.logistic import fit_logistic
 from caretrail.models.monitoring import model_calibration
 from caretrail.models.saved import load_models
 from caretrail.models.training_set import NO_FOLD, TrainingSet
-from caretrail.models.tree import fit_tree
+from caretrail.models.tree import Split, fit_tree, fit_trees
 from tests import brute_force
 from tests.brute_force import DenseLogistic, roc_area
 from tests.support import query, tuples
@@ -171,7 +171,7 @@ def test_top_coefficients_are_ranked_and_labelled(spark, awkward, models, optimu
 
 
 @pytest.mark.parametrize("tables", ["awkward", "sample"])
-def test_tree_rules_partition_the_rows_and_rival_an_exhaustive_tree(spark, request, tables):
+def test_tree_rules_partition_the_rows_and_equal_an_exhaustive_tree(spark, request, tables):
     folder = request.getfixturevalue(tables)
     rows = query(folder, "FROM features").to_pandas()
     y = rows["no_show"].to_numpy()
@@ -190,8 +190,26 @@ def test_tree_rules_partition_the_rows_and_rival_an_exhaustive_tree(spark, reque
     assert (leaves_met == 1).all()
 
     x = np.c_[rows[brute_force.NUMERIC], brute_force.indicators(rows)]
-    root = brute_force.impurity(y, weights)
-    assert root - remaining >= 0.9 * (root - brute_force.greedy_tree_impurity(x, y, weights))
+    assert remaining == pytest.approx(brute_force.greedy_tree_impurity(x, y, weights))
+
+
+def test_a_leaf_needs_twenty_rows_and_a_split_must_help(spark):
+    def root(*rows):
+        return fit_tree(toy_rows(spark, *rows), TOY).root
+
+    assert root((1.0, "a", 0, 20), (2.0, "a", 1, 90)) == Split("x", 1.0, 0.0, 1.0)
+    assert root((1.0, "", 1, 20), (1.0, "b", 0, 20)) == Split("kind", "", 1.0, 0.0)
+    assert root((1.0, "a", 0, 19), (2.0, "a", 1, 90)) == 0.5
+    assert root(*[(x, "a", y, 30) for x in (1.0, 2.0) for y in (0, 1)]) == 0.5
+
+
+def test_trees_grown_together_equal_trees_grown_alone(spark, rows):
+    folded = rows[[*INPUT_COLUMNS, "no_show"]].assign(copies=1, fold=np.arange(len(rows)) % 2)
+    folded = spark.createDataFrame(folded)
+    data = TrainingSet.folded(folded, Encoding.fit(folded, NO_SHOW_INPUTS), n_folds=2)
+    together = fit_trees(data, [NO_FOLD, 0, 1])
+    assert together[0] == fit_tree(folded.where("fold = 1"), NO_SHOW_INPUTS)
+    assert len(set(together.values())) == 3
 
 
 def test_training_reports_exact_figures_and_saves_both_models(spark, awkward, models, scored):
