@@ -13,7 +13,7 @@ what a retention policy may remove. A table has one writer at a time.
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -156,6 +156,22 @@ class StoredTable:
             self.replace(self.read(), increments[-1].label)
 
 
+class OwnedTable(StoredTable):
+    """A table as its one writer sees it: listed once, and from then on known by its own writes."""
+
+    @cached_property
+    def _begun(self) -> list[Version]:
+        return super()._attempts()
+
+    def _attempts(self) -> list[Version]:
+        return self._begun
+
+    def _new_path(self, kind: str, label: str) -> str:
+        path = super()._new_path(kind, label)
+        self._begun.append(Version.at(path))
+        return path
+
+
 def _overlay(rows: DataFrame, upserts: DataFrame) -> DataFrame:
     """Lay upserted rows over a table. While they are small, the table itself is not shuffled."""
     key = F.struct(*upserts.schema["_key"].dataType.names)
@@ -181,6 +197,10 @@ class Store:
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, self.path(name))
 
+    def owned(self, name: str) -> OwnedTable:
+        """A table for a job that writes it again and again, while nothing else does."""
+        return OwnedTable(self.spark, self.path(name))
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 

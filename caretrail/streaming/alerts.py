@@ -57,7 +57,7 @@ def stream_follow_up_alerts(
         .withColumn("alert_state", F.expr("if(late_follow_up_date IS NULL, 'open', 'closed_late')"))
         .drop("days")
     )
-    alerts = Store(spark, target).table("follow_up_alerts")
+    alerts = Store(spark, target).owned("follow_up_alerts")
 
     def apply_batch(changed: DataFrame, label: str) -> None:
         was_in_time = F.col("late_follow_up_date") <= F.col("deadline")

@@ -24,6 +24,7 @@ from caretrail.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 VOLUMES = ("appointments", "completed", "no_shows")
 LATE_AFTER = "INTERVAL 24 HOURS"
+IS_LATER = "(new.updated_at, new.change_id) > (old.updated_at, old.change_id)"
 
 
 def stream_appointment_state(
@@ -31,7 +32,8 @@ def stream_appointment_state(
 ) -> DataFrame:
     """Keep a table of each appointment's current state, from its latest change.
 
-    A deleted appointment keeps a row, so that an older change cannot bring it back.
+    A deleted appointment keeps a row, so that an older change cannot bring it back. The table is
+    the stream's only state: a batch scans it for its own appointments and shuffles only those.
     """
     state = {
         "patient_id": F.col("patient_id"),
@@ -47,12 +49,19 @@ def stream_appointment_state(
         deleted.alias("is_deleted"),
         *[F.when(~deleted, value).alias(name) for name, value in state.items()],
     )
-    table = Store(spark, target).table("appointment_state")
+    table = Store(spark, target).owned("appointment_state")
 
-    def apply_batch(current: DataFrame, label: str) -> None:
-        table.upsert(current, ["appointment_id"], label)
+    def apply_batch(batch: DataFrame, label: str) -> None:
+        if table.holds(label):
+            return
+        new = latest_changes(batch).select(batch.columns)
+        if table.exists():
+            old = table.read(BatchKeys(batch, "appointment_id").narrow)
+            is_outdated = F.expr(f"new.appointment_id = old.appointment_id AND NOT ({IS_LATER})")
+            new = new.alias("new").join(old.alias("old"), is_outdated, "left_anti")
+        table.upsert(new.sortWithinPartitions("appointment_id"), ["appointment_id"], label)
 
-    return run_stream(latest_changes(changes).select(changes.columns), table, apply_batch, pace)
+    return run_stream(changes, table, apply_batch, pace)
 
 
 def stream_monthly_volume(
@@ -64,7 +73,7 @@ def stream_monthly_volume(
     and adds its own. A batch scans that table for its appointments and shuffles only those.
     """
     store = Store(spark, target)
-    months, versions = store.table("live_monthly_volume"), store.table("live_monthly_versions")
+    months, versions = store.owned("live_monthly_volume"), store.owned("live_monthly_versions")
 
     def count(contributions: DataFrame, label: str) -> None:
         net = contributions.groupBy("month").agg(*[F.sum(name).alias(name) for name in VOLUMES])
@@ -83,10 +92,7 @@ def stream_monthly_volume(
             return
         new = latest_changes(_contributions(APPOINTMENT_FEED.parse_dates(changes)))
         old = versions.read(BatchKeys(changes, "appointment_id").narrow)
-        is_newer = F.expr(
-            "old.appointments IS NULL"
-            " OR (new.updated_at, new.change_id) > (old.updated_at, old.change_id)"
-        )
+        is_newer = F.expr(f"old.appointments IS NULL OR {IS_LATER}")
         pairs = new.alias("new").join(old.alias("old"), "appointment_id", "left").where(is_newer)
         taken_back = F.struct("old.month", *[F.negative(f"old.{v}").alias(v) for v in VOLUMES])
         with cached(pairs.select("new.*", taken_back.alias("taken_back"))) as moves:
@@ -121,7 +127,7 @@ def stream_daily_location_activity(
     memory, so a repeat is recognised however long after the original it comes.
     """
     store = Store(spark, target)
-    days, counted = store.table("daily_location_activity"), store.table("daily_location_changes")
+    days, counted = store.owned("daily_location_activity"), store.owned("daily_location_changes")
     sites = open_dataset(spark, source).dimension("clinic_location", "facility_type")
     conditions = {
         "changes": F.lit(True),

@@ -27,8 +27,8 @@ def stream_quality_monitor(
     ``quarantined_changes`` with the names of the checks they fail. A change may omit its status.
     """
     store = Store(spark, target)
-    clean, quarantine = store.table("clean_changes"), store.table("quarantined_changes")
-    days = store.table("daily_change_quality")
+    clean, quarantine = store.owned("clean_changes"), store.owned("quarantined_changes")
+    days = store.owned("daily_change_quality")
     checks = {
         "bad_status": is_unlisted("status", STATUSES),
         "missing_date": F.isnull("scheduled_date"),

@@ -33,7 +33,7 @@ def stream_booking_risk(
     if models is not None and not store.table(MODELS_TABLE).exists():
         save_models(store, **load_models(Store(spark, models)))
     model = saved_logistic(store, open_dataset(spark, source))
-    scores = store.table("booking_risk")
+    scores = store.owned("booking_risk")
 
     def apply_batch(bookings: DataFrame, label: str) -> None:
         # Opened for each batch, so that a long-running stream sees new registrations.

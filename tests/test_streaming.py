@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import count
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from caretrail import Store
 from caretrail.operators import increments
+from caretrail.sources import filesystem
 from caretrail.sources.dataset import MissingTableError
 from caretrail.sources.store import StoredTable
 from caretrail.streaming import appointments
@@ -179,7 +181,13 @@ def test_a_feed_without_files_is_empty_but_a_missing_one_is_an_error(spark, tmp_
 
 
 @pytest.mark.parametrize(
-    "job", [appointments.stream_monthly_volume, stream_quality_monitor, stream_booking_risk]
+    "job",
+    [
+        appointments.stream_appointment_state,
+        appointments.stream_monthly_volume,
+        stream_quality_monitor,
+        stream_booking_risk,
+    ],
 )
 def test_a_small_batch_shuffles_no_large_table(spark, tmp_path, monkeypatch, no_broadcasts, job):
     def change(number, named):
@@ -208,6 +216,17 @@ def test_a_small_batch_shuffles_no_large_table(spark, tmp_path, monkeypatch, no_
     assert 0 < max(shuffled) < 50
 
 
+def test_the_state_is_kept_once_and_listed_once(spark, tmp_path, monkeypatch):
+    feed = Deliveries(tmp_path / "in", "appointment_feed")
+    feed.deliver_the_rest()
+    listing = Mock(wraps=filesystem.matching)
+    monkeypatch.setattr(filesystem, "matching", listing)
+    appointments.stream_appointment_state(spark, feed.folder, tmp_path / "out", FILE_BY_FILE)
+    assert sum("/appointment_state/" in call.args[1] for call in listing.call_args_list) == 1
+    checkpoint = tmp_path / "out/appointment_state/_checkpoint"
+    assert (checkpoint / f"commits/{N_FILES - 1}").exists() and not (checkpoint / "state").exists()
+
+
 @pytest.mark.parametrize("job", [appointments.stream_monthly_volume, stream_quality_monitor])
 def test_a_batch_too_large_to_broadcast_gives_the_same_result(
     spark, awkward, monkeypatch, tiny_tasks, job
