@@ -132,15 +132,16 @@ def _is_plain_byte_level(definition: dict) -> bool:
 def _word_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places where the byte-level pattern is certain to split, the texts' own ends included.
 
-    The last white space before a visible character leaves its run. A plain space then joins what
-    follows, and any other stands alone. Punctuation never continues a letter or digit.
+    The last white space before a visible character of the same text leaves its run. A plain space
+    then joins what follows, and any other stands alone. Punctuation never continues a letter or
+    digit.
     """
     kinds = _BYTE_KINDS[data]
     here, following = kinds[:-1], kinds[1:]
-    last_space = (here == _SPACE) & (following < _MAYBE_SPACE)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = last_space
+    is_cut[offsets] = True
+    last_space = (here == _SPACE) & (following < _MAYBE_SPACE) & ~is_cut[1:-1]
+    is_cut[:-2] |= last_space
     is_cut[1:-1] |= last_space & (data[:-1] != ord(" "))
     is_cut[1:-1] |= (here == _ALPHANUMERIC) & (following == _PUNCTUATION)
-    is_cut[offsets] = True
     return np.flatnonzero(is_cut)
