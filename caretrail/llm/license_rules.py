@@ -37,9 +37,14 @@ GNU = "gnu org licenses (?:old licenses )?"
 CC = "creative commons attribution"
 CC_SITE = "creativecommons org licenses"
 NC, SA, ND = "non ?commercial", "share ?alike", "no ?deriv(?:s|atives|ative works)"
-BSD_START = "redistribution and use in source and binary forms with or without modification are"
+BSD_FORMS = "redistribution and use in source and binary forms"
+BSD_START = f"{BSD_FORMS} with or without modifications? (?:are|is)"
 MIT_START = "permission is hereby granted free of charge to any person"
 ISC_START = "distribute this software for any purpose with or without fee is hereby granted"
+BSD_TWO_END = r"provided with the distribution th(?:is|e) (?:\S+ ){1,3}is provided"
+ANY_PURPOSE = "this software and its documentation for any purpose"
+NO_FEE = "(?:(?:and )?without fee is hereby granted|is hereby granted without fee)"
+LEGAL_CODE = "creative commons legal code attribution"
 
 BASE_PHRASES = {
     "under the mit license": "mit",
@@ -56,6 +61,10 @@ SIGNATURES = {
         (DENIAL, "domain", "(?:not|never|no longer) (?:yet )?in the public domain"),
         (DENIAL, "plate plates", f"mit {LICENSE} plates?"),
         (DENIAL, "domain", "public domain (?:names?|registry|suffix)"),
+        (DENIAL, "compatible incompatible", "[al]?gpl (?:in)?compatible"),
+        (DENIAL, "compatible incompatible", f"(?:in)?compatible with the (?:gnu )?(?:gpl|{GPL})"),
+        (DENIAL, "instead", f"the gnu (?:lesser|library) {GPL} instead"),
+        (DENIAL, "ordinary", f"(?:version 2 of the )?ordinary (?:gnu )?{GPL}(?: version 2)?"),
     ],
     "mit": [
         (TAG, "spdx", f"{SPDX} mit"),
@@ -93,11 +102,13 @@ SIGNATURES = {
     ],
     "bsd": [
         (WORDING, "redistribution", f"{BSD_START} permitted"),
+        (WORDING, "redistribution", f"{BSD_FORMS} are (?:freely )?permitted"),
         (SHORT, "bsd", "bsd (?:style |like )?licen[cs]ed?"),
         (SHORT, "berkeley", f"berkeley software distribution {LICENSE}"),
     ],
     "bsd-2-clause": [
         (TAG, "spdx", f"{SPDX} bsd 2 clause"),
+        (WORDING, "redistribution", rf"{BSD_START} (?:(?!endorse )\S+ ){{1,80}}?{BSD_TWO_END}"),
         (ADDRESS, "opensource", f"{OSI} bsd 2 clause"),
         (NAME, "bsd", f"(?:bsd (?:2|two) clause|(?:2|two) clause bsd)(?: {LICENSE})?"),
         (NAME, "simplified freebsd", f"(?:simplified bsd|freebsd) {LICENSE}"),
@@ -155,6 +166,7 @@ SIGNATURES = {
     "gpl-3": [
         (TAG, "spdx", f"{SPDX} gpl 3 0"),
         (WORDING, "copyleft", f"the gnu {GPL} is a free copyleft license"),
+        (WORDING, "affero", rf"use with the gnu affero {GPL} (?:\S+ ){{1,90}}?combination as such"),
         (ADDRESS, "gnu", f"{GNU}gpl 3 0"),
         (NAME, "general", f"(?:gnu )?{GPL} (?:gpl )?{FSF}{V}3"),
         (NAME, "general", f"version 3 of the gnu {GPL}"),
@@ -207,6 +219,7 @@ SIGNATURES = {
     "mpl-2": [
         (TAG, "spdx", f"{SPDX} mpl 2 0"),
         (WORDING, "mpl", "if a copy of the mpl was not distributed with this file"),
+        (WORDING, "secondary", r"secondary license means either (?:\S+ ){1,40}?of those licenses"),
         (ADDRESS, "mozilla", "mozilla org (?:en us )?mpl 2 0"),
         (NAME, "mozilla", f"mozilla {PUBLIC} {V}2"),
         (SHORT, "mpl mpl2 mplv2", f"mpl{JOINED_V}2"),
@@ -232,14 +245,16 @@ SIGNATURES = {
     ],
     "artistic": [
         (WORDING, "perl", "under the same terms as perl itself"),
-        (NAME, "artistic", f"(?:under the|perl|clarified) artistic {LICENSE}"),
+        (WORDING, "semblance", "copyright holder maintains some semblance of artistic control"),
+        (NAME, "artistic", f"(?:under the|terms of the|perl|clarified) artistic {LICENSE}"),
     ],
     "artistic-2": [
         (TAG, "spdx", f"{SPDX} artistic 2 0"),
-        (NAME, "artistic", f"(?:under the |perl )?artistic {LICENSE} {V}2"),
+        (NAME, "artistic", f"(?:under the |terms of the |perl )?artistic {LICENSE} {V}2"),
     ],
     "psf": [
         (TAG, "spdx", f"{SPDX} (?:psf|python) 2 0"),
+        (WORDING, "python", "under the same terms as python itself"),
         (NAME, "python psf", f"(?:python software foundation|psf) {LICENSE}"),
     ],
     "ofl": [
@@ -251,6 +266,7 @@ SIGNATURES = {
     "cc-by": [
         (ADDRESS, "creativecommons", f"{CC_SITE} by"),
         (NAME, "commons", CC),
+        (NAME, "commons", LEGAL_CODE),
         (NAME, "namensnennung", "creative commons namensnennung"),
         (NAME, "atribución reconocimiento", "creative commons (?:atribución|reconocimiento)"),
         (SHORT, "cc", "cc by"),
@@ -258,6 +274,7 @@ SIGNATURES = {
     "cc-by-sa": [
         (ADDRESS, "creativecommons", f"{CC_SITE} by sa"),
         (NAME, "commons", f"{CC} {SA}"),
+        (NAME, "commons", f"{LEGAL_CODE} {SA}"),
         (NAME, "weitergabe", "(?:creative commons )?namensnennung weitergabe unter gleichen"),
         (NAME, "partage", "(?:creative commons )?attribution partage dans les mêmes conditions"),
         (NAME, "atribución", "(?:creative commons )?atribución compartir ?igual"),
@@ -266,12 +283,14 @@ SIGNATURES = {
     "cc-by-nd": [
         (ADDRESS, "creativecommons", f"{CC_SITE} by nd"),
         (NAME, "commons", f"{CC} {ND}"),
+        (NAME, "commons", f"{LEGAL_CODE} {ND}"),
         (NAME, "namensnennung", "(?:creative commons )?namensnennung keine bearbeitung(?:en)?"),
         (SHORT, "cc", "cc by nd"),
     ],
     "cc-by-nc": [
         (ADDRESS, "creativecommons", f"{CC_SITE} by nc"),
         (NAME, "commons", f"{CC} {NC}"),
+        (NAME, "commons", f"{LEGAL_CODE} {NC}"),
         (NAME, "namensnennung", "(?:creative commons )?namensnennung nicht ?kommerziell"),
         (NAME, "commerciale", f"{CC} pas d(?: |’)utilisation commerciale"),
         (NAME, "atribución", "(?:creative commons )?atribución no ?comercial"),
@@ -280,11 +299,13 @@ SIGNATURES = {
     "cc-by-nc-sa": [
         (ADDRESS, "creativecommons", f"{CC_SITE} by nc sa"),
         (NAME, "commons", f"{CC} {NC} {SA}"),
+        (NAME, "commons", f"{LEGAL_CODE} {NC} {SA}"),
         (SHORT, "cc", "cc by nc sa"),
     ],
     "cc-by-nc-nd": [
         (ADDRESS, "creativecommons", f"{CC_SITE} by nc nd"),
         (NAME, "commons", f"{CC} {NC} {ND}"),
+        (NAME, "commons", f"{LEGAL_CODE} {NC} {ND}"),
         (SHORT, "cc", "cc by nc nd"),
     ],
     "cc0": [
@@ -343,9 +364,30 @@ SIGNATURES = {
         (SHORT, "commercial", "not for commercial use"),
         (HINT, "research academic", "for (?:research|academic) (?:use|purposes) only"),
     ],
+    "hpnd": [
+        (WORDING, "hereby", f"{ANY_PURPOSE} {NO_FEE}"),
+        (NAME, "historical", "historical permission notice and disclaimer"),
+    ],
+    "fsf-permissive": [
+        (WORDING, "unlimited", "gives unlimited permission to copy (?:and or )?distribute"),
+        (WORDING, "royalty", "are permitted in any medium without royalty"),
+    ],
+    "verbatim-copying": [
+        (WORDING, "verbatim", "permission is granted to make and distribute verbatim copies"),
+    ],
+    "postgresql": [
+        (WORDING, "hereby", f"{ANY_PURPOSE} without fee and without a written agreement is hereby"),
+        (NAME, "postgresql", f"postgresql {LICENSE}"),
+    ],
+    "unicode": [
+        (WORDING, "unicode", f"{MIT_START} obtaining a copy of the unicode data files"),
+        (ADDRESS, "unicode", "unicode org (?:copyright html|license txt|terms of use)"),
+        (NAME, "unicode", f"unicode (?:inc )?{LICENSE}"),
+    ],
     "afl": [(NAME, "academic", f"academic free {LICENSE}")],
     "apsl": [(NAME, "apple", f"apple public source {LICENSE}")],
     "beerware": [(NAME, "beer beerware", f"beer ?ware {LICENSE}")],
+    "bitstream-vera": [(WORDING, "fonts", "a copy of the fonts accompanying this license")],
     "blue-oak": [(NAME, "oak", f"blue oak model {LICENSE}")],
     "busl": [(NAME, "business busl", f"business source {LICENSE}|busl 1 1")],
     "cdla": [(NAME, "community cdla", f"community data {LICENSE}|cdla (?:permissive|sharing)")],
@@ -359,8 +401,10 @@ SIGNATURES = {
     "elastic": [(NAME, "elastic", f"elastic {LICENSE}")],
     "etalab": [(NAME, "ouverte etalab", "licence ouverte|etalab 2 0")],
     "free-art": [(NAME, LICENSES, f"free art {LICENSE}|licence art libre")],
+    "ftl": [(NAME, "freetype", f"freetype (?:project )?{LICENSE}")],
     "gutenberg": [(NAME, "gutenberg", f"project gutenberg(?: tm)? {LICENSE}")],
     "hippocratic": [(NAME, "hippocratic", f"hippocratic {LICENSE}")],
+    "ijg": [(WORDING, "jpeg", "based in part on the work of the independent jpeg group")],
     "json": [(WORDING, "evil", "the software shall be used for good not evil")],
     "lppl": [(NAME, "latex lppl", f"latex project {PUBLIC}|lppl")],
     "ms-pl": [(NAME, "microsoft", f"microsoft {PUBLIC}")],
@@ -375,11 +419,12 @@ SIGNATURES = {
     "pddl": [(NAME, "dedication", f"public domain dedication and {LICENSE}")],
     "php": [(NAME, "php", f"the php {LICENSE}")],
     "polyform": [(NAME, "polyform", f"polyform (?:{NC}|shield|strict|perimeter|small business)")],
-    "postgresql": [(NAME, "postgresql", f"postgresql {LICENSE}")],
+    "rsa-md": [(WORDING, "rsa", "provided that it is identified as the rsa data security")],
     "ruby": [(NAME, "ruby", f"ruby (?:s )?{LICENSE}|same terms as ruby")],
+    "sgi-b": [(NAME, "sgi", f"sgi free software {LICENSE} b")],
     "sleepycat": [(NAME, "sleepycat", f"sleepycat (?:public )?{LICENSE}")],
     "sspl": [(NAME, "server sspl", f"server side {PUBLIC}|sspl")],
-    "unicode": [(NAME, "unicode", f"unicode (?:inc )?{LICENSE}")],
+    "tcl": [(WORDING, "royalty", "no written agreement license or royalty fee is required")],
     "upl": [(NAME, "permissive", f"universal permissive {LICENSE}")],
     "vim": [(NAME, "vim", f"vim {LICENSE}")],
     "w3c": [(NAME, "w3c", f"w3c (?:software|document) (?:notice and |and document )?{LICENSE}")],

@@ -29,6 +29,17 @@ NOTICES = {
     "CC BY-NC-SA 4.0": "cc-by-nc-sa",
     "Redistribution and use in source and binary forms, with or without modification, are"
     " permitted. No names may be used to endorse or promote products.": "bsd-3-clause",
+    "Redistribution and use in source and binary forms, with or without modification, is permitted"
+    " if this notice is provided with the distribution. THIS SOFTWARE IS PROVIDED": "bsd-2-clause",
+    '"Secondary License" means either the GNU General Public License, Version 2.0, the GNU Affero'
+    " General Public License, Version 3.0, or any later versions of those licenses.": "mpl-2",
+    "You may copy this software and its documentation for any purpose and without fee.": "",
+    "Permission to copy this software and its documentation for any purpose and without fee is"
+    " hereby granted.": "hpnd",
+    "Creative Commons Legal Code. Attribution-NonCommercial-ShareAlike 3.0": "cc-by-nc-sa",
+    "Modify it under the terms of the Artistic License 2.0.": "artistic-2",
+    "The zlib license is GPL-compatible.": "zlib",
+    "For a library, use the GNU Lesser General Public License instead.": "",
     "This is free and unencumbered software released into the public domain.": "unlicense",
     "Tous droits réservés. Alle Rechte vorbehalten.": "all-rights-reserved all-rights-reserved",
     "It is not licensed under the GNU General Public License version 2.": "",
