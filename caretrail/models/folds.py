@@ -60,16 +60,18 @@ def fit_all(data: TrainingSet, fits: Mapping[str, Fit], folds: Sequence[int]) ->
 
 
 def cross_validate(data: TrainingSet, models: Mapping[str, Refits]) -> DataFrame:
-    """The ``quality_per_fold`` of each model on its test rows."""
+    """The ``quality_per_fold`` of each model on its test rows, which all kinds read together."""
     label = data.encoding.label
-    scored = stack(
-        model.score(data.test_rows(fold)).select(
-            F.lit(name).alias("model_name"), F.lit(fold).alias(FOLD), label, COPIES, "probability"
-        )
-        for name, refits in models.items()
-        for fold, model in refits.items()
-    )
-    return quality_per_fold(scored, label)
+
+    def scored(fold: int) -> DataFrame:
+        rows, scores = data.test_rows(fold).withColumn(FOLD, F.lit(fold)), []
+        for place, (name, refits) in enumerate(models.items()):
+            if fold in refits:
+                rows = refits[fold].score(rows).withColumnRenamed("probability", f"_score{place}")
+                scores.append(F.col(f"_score{place}").alias(name))
+        return rows.unpivot([FOLD, label, COPIES], scores, "model_name", "probability")
+
+    return quality_per_fold(stack(map(scored, sorted(set().union(*models.values())))), label)
 
 
 def quality_per_fold(scored: DataFrame, label: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from caretrail.functions.columns import look_up
-from caretrail.models.encoding import COPIES, FOLD, Inputs
+from caretrail.models.encoding import COPIES, FOLD, Encoding, Inputs
 from caretrail.models.training_set import NO_FOLD, TrainingSet
 from caretrail.sources.staging import releases_staged
 
@@ -20,7 +20,8 @@ MAX_DEPTH = 4
 MIN_LEAF_ROWS = 20
 
 _LEAF = ("left_out", "leaf_id")
-_TEST = ("feature", "threshold", "category")
+# An input's place among the inputs, and its number or the position of its category value.
+_TEST = ("input", "value")
 
 
 @dataclass(frozen=True)
@@ -104,9 +105,7 @@ def fit_trees(
         counts = _counts_per_value(data, growing).where(F.col("leaf_id") >= 2**depth)
         splits = {}
         for best in _best_tests(data, counts, min_leaf_rows):
-            operand = best.category if best.threshold is None else best.threshold
-            split = Split(best.feature, operand, best.met, best.unmet)
-            splits.setdefault(best.left_out, {})[best.leaf_id] = split
+            splits.setdefault(best.left_out, {})[best.leaf_id] = _as_split(best, data.encoding)
         growing = {fold: TreeModel(_graft(trees[fold].root, 1, splits[fold])) for fold in splits}
         trees |= growing
     return trees
@@ -118,8 +117,8 @@ def _counts_per_value(data: TrainingSet, trees: Mapping[int, TreeModel]) -> Data
     The trees mostly agree, so rows are first counted by their leaves in all of them at once.
     """
     numeric, categorical, label = data.encoding.inputs
-    tests = [f"'{name}', double({name}), string(NULL)" for name in numeric]
-    tests += [f"'{name}', double(NULL), {name}" for name in categorical]
+    values = [*numeric, *(f"hot_positions[{block}]" for block in range(len(categorical)))]
+    tests = [f"{place}, double({value})" for place, value in enumerate(values)]
     leaves = [f"leaf{place}" for place in range(len(trees))]
     each_tree = ", ".join(f"{fold}, {leaf}" for fold, leaf in zip(trees, leaves))
     sums = [F.sum(name).alias(name) for name in ("n0", "n1")]
@@ -146,11 +145,11 @@ def _best_tests(data: TrainingSet, counts: DataFrame, min_leaf_rows: int) -> lis
 
     A window holds one row per distinct value of an input, such as each age or lead time.
     """
-    whole = Window.partitionBy(*_LEAF, "feature")
-    so_far = whole.orderBy("threshold").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sides = {}
+    whole = Window.partitionBy(*_LEAF, "input")
+    so_far = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_number, sides = F.col("input") < len(data.encoding.means), {}
     for n in ("n0", "n1"):
-        met = F.when(F.isnull("threshold"), F.col(n)).otherwise(F.sum(n).over(so_far))
+        met = F.when(is_number, F.sum(n).over(so_far)).otherwise(F.col(n))
         sides |= {f"met_{n}": met, f"unmet_{n}": F.sum(n).over(whole) - met}
 
     # Only the ratio of the class weights matters, so a negative row weighs 1.
@@ -162,7 +161,8 @@ def _best_tests(data: TrainingSet, counts: DataFrame, min_leaf_rows: int) -> lis
     }
     half_impurity = F.expr("met_n0 * met + unmet_n0 * unmet")
     return (
-        counts.withColumns(sides | {"ratio": look_up(ratios, "left_out")})
+        counts.repartition(*_LEAF)
+        .withColumns(sides | {"ratio": look_up(ratios, "left_out")})
         .where(f"least(met_n0 + met_n1, unmet_n0 + unmet_n1) >= {max(min_leaf_rows, 1)}")
         .where("double(met_n0) * unmet_n1 <> double(met_n1) * unmet_n0")
         .withColumns(shares)
@@ -173,6 +173,12 @@ def _best_tests(data: TrainingSet, counts: DataFrame, min_leaf_rows: int) -> lis
     )
 
 
+def _as_split(test: Row, encoding: Encoding) -> Split:
+    if test.input < len(encoding.means):
+        return Split(encoding.inputs.numeric[test.input], test.value, test.met, test.unmet)
+    return Split(*encoding.terms[int(test.value)], test.met, test.unmet)
+
+
 def _graft(node: Split | float, number: int, splits: Mapping[int, Split]) -> Split | float:
     """Put the ``splits`` in place of the leaves that have their numbers."""
     if not isinstance(node, Split):
