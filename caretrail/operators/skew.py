@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # partition still even out, but never so few rows that splitting costs more than it saves.
 SHARES_PER_PARTITION = 4
 MAX_SHARES = 32_768
-MIN_TASK_ROWS = 20_000
+MIN_TASK_ROWS = 250_000
 SAMPLED_ROWS_PER_TASK = 32
 
 
