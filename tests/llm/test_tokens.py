@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
@@ -62,6 +62,7 @@ def assert_gapless(pieces, capacity: int) -> list[int]:
 
 @settings(max_examples=1000, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
+@example(["a\n\n", "b\n\n", "", "0"])
 def test_encoding_by_word_equals_encoding_whole_texts(texts):
     assert encode_all(tokenizing.encoder_for(definition()), texts) == list(map(ids_of, texts))
 
