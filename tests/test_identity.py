@@ -124,6 +124,36 @@ def test_rivals_go_to_review_and_a_mover_with_two_typos_is_found(spark, tmp_path
     assert (moved.decision, moved.patient_id) == ("link", 1)
 
 
+def test_movers_are_found_whatever_their_slips_do_to_the_sound_of_their_names(spark, tmp_path):
+    town = Townsfolk(4)
+    people = town.people(2000)
+    # Made up for the test: wrong, swapped, dropped and extra letters that change both ends' sound.
+    slips = [
+        ("Marta", "Malta", "Dorsey", "Dolsey"),
+        ("Erma", "Emra", "Kolby", "Kobly"),
+        ("Wilma", "Wima", "Harney", "Haney"),
+        ("Nora", "Norta", "Foley", "Folkey"),
+        ("Olga", "Orga", "Tansey", "Talsey"),
+    ]
+    movers = []
+    for person, (first, typed_first, last, typed_last) in zip(people, slips):
+        person |= {"first_name": first, "last_name": last}
+        movers.append(person | town.home() | {"first_name": typed_first, "last_name": typed_last})
+    people[4]["date_of_birth"] = "1970-03-12"
+    movers[4] |= {"date_of_birth": "1970-03-21", "zip_code": people[4]["zip_code"]}
+    people[5]["first_name"] = "Carla"
+    rival, between = people[5] | {"patient_id": 5000, "first_name": "Marly"}, dict(people[5])
+    between["first_name"] = "Carly"
+    lines = as_lines([*movers, between, *map(town.miscopied, people[6:1000])])
+    source = write_tables(tmp_path, patient=[*people, rival], faxed_roster_line=lines)
+    *moved, contested = faxed_roster_linkage(spark, source).orderBy("line_id").take(6)
+    assert [(line.decision, line.patient_id) for line in moved] == [("link", n) for n in range(5)]
+    for line in moved:
+        assert line.first_name_agreement == line.last_name_agreement == "one_edit"
+    assert (contested.decision, contested.equal_candidates) == ("review", 2)
+    assert contested.match_probability == pytest.approx(0.5, abs=0.001)
+
+
 def test_consolidation_keeps_the_newest_usable_values_and_replaces_all_tables_at_once(
     spark, tmp_path, monkeypatch
 ):
