@@ -37,8 +37,12 @@ def winnow(text: Column, gram: int = 5, window: int = 8) -> Column:
     Of every ``window`` consecutive hashes the least is chosen, and the rightmost on a tie. Texts
     that share ``gram + window - 1`` consecutive words are thus certain to share a chosen hash
     inside that passage, and a match of fewer than ``gram`` words never counts. Case, spacing and
-    punctuation are ignored. A text too short for a gram or a window is one gram or window, and a
-    null text or one without words has an empty fingerprint.
+    punctuation are ignored. A text too short for a gram is one gram, and a null text or one
+    without words has an empty fingerprint.
+
+    A short text would keep a hash or two, and its likeness be all or nothing. A window therefore
+    spans at most one ``window``-th of the grams, rounded up, so a text of up to ``window`` grams
+    keeps them all. Narrower windows only add to what the full ones choose.
     """
     if not (1 <= gram < 64 and window >= 1):
         raise ValueError("A gram has 1 to 63 words, and a window at least one gram")
@@ -96,13 +100,17 @@ def _minima(hashes: Column, window: int) -> Column:
     """The rightmost least hash of each window, once per position.
 
     A hash is ranked by its upper 33 bits and then by its inverted position, in one integer. Each
-    pass takes the lesser of two shorter windows, and so doubles their length.
+    pass takes the lesser of two shorter windows, and so doubles their length, up to the width that
+    suits the text. That grows gradually, so that texts of similar length stay comparable.
     """
+    width = F.least(F.ceil(F.size(hashes) / window).cast("int"), F.lit(window))
 
     def rank(value: Column, position: Column) -> Column:
         return value.bitwiseOR(_POSITION_BITS).bitwiseXOR(position)
 
-    def widen(least: Column, step: int) -> Column:
+    def widen(least: Column, covered: int) -> Column:
+        step = F.greatest(F.least(F.lit(covered), width - covered), F.lit(0))
+
         def of_both_ends(ranks: Column) -> Column:
             n_windows = F.greatest(F.size(ranks) - step, F.lit(1))
             early, late = F.slice(ranks, 1, n_windows), F.slice(ranks, -n_windows, n_windows)
@@ -115,8 +123,8 @@ def _minima(hashes: Column, window: int) -> Column:
         return F.struct(hashes[position].alias("hash"), position.alias("position"))
 
     least, covered = F.transform(hashes, rank), 1
-    while step := min(covered, window - covered):
-        least, covered = widen(least, step), covered + step
+    while covered < window:
+        least, covered = widen(least, covered), 2 * covered
     return F.transform(F.array_distinct(least), chosen)
 
 

@@ -1,5 +1,6 @@
 """Winnowing against the textbook loop, and its guarantee."""
 
+import math
 from collections import Counter
 
 import pytest
@@ -20,8 +21,9 @@ def brute_force(text: str, gram: int, window: int) -> list[tuple]:
             value = (value << 1 | value >> 63) % 2**64 ^ word
         hashes.append((value + 2**63) % 2**64 - 2**63)
     chosen = {
-        min(range(len(hashes))[start : start + window], key=lambda at: (hashes[at], -at))
-        for start in range(max(len(hashes) - window + 1, bool(hashes)))
+        min(range(len(hashes))[start : start + width], key=lambda at: (hashes[at], -at))
+        for width in (window, min(window, math.ceil(len(hashes) / window) or 1))
+        for start in range(max(len(hashes) - width + 1, bool(hashes)))
     }
     return [(hashes[at], at) for at in sorted(chosen)]
 
@@ -29,7 +31,8 @@ def brute_force(text: str, gram: int, window: int) -> list[tuple]:
 @pytest.mark.parametrize("gram, window", [(5, 8), (1, 1), (20, 3)])
 def test_fingerprints_are_the_rightmost_minima_of_the_gram_hashes(spark, gram, window):
     writer = Writer(gram)
-    texts = [*map(writer.text, [*range(45), 20_000]), "tie " * 40, "tie break " * 30]
+    texts = [*map(writer.text, [*range(90), 20_000]), "tie " * 40, "tie break " * 30]
+    texts += ["tie " * 80, "tie break " * 60]
     result = dict(tuples(fingerprint_documents(documents(spark, enumerate(texts)), gram, window)))
     assert result == {n: brute_force(text, gram, window) for n, text in enumerate(texts)}
 
@@ -59,6 +62,17 @@ def test_likeness_ignores_style_and_follows_the_shared_part(spark):
     assert [row[0] for row in alike.collect()] == [1, pytest.approx(0.6, abs=0.06), 0, 1, 0]
 
 
+def test_a_short_text_is_partly_like_its_edited_copy(spark):
+    writer, pairs = Writer(3), []
+    for size in [*range(6, 21)] * 5:
+        text = writer.text(size)
+        pairs += [(size, text, f"{text.rpartition(' ')[0]} edited"), (size, text, f"{text} added")]
+    table = spark.createDataFrame(pairs, "size int, one string, other string")
+    alike = tuples(table.select("size", likeness(winnow(F.col("one")), winnow(F.col("other")))))
+    assert all(share > 0.3 for _, share in alike)
+    assert all(share < 1 for size, share in alike if size <= 12)
+
+
 def test_awkward_rows_each_get_a_fingerprint_without_python_or_a_shuffle(spark, tmp_path):
     rows = awkward_rows()
     documents(spark, rows).write.parquet(str(tmp_path / "docs"))
