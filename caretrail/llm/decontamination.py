@@ -8,6 +8,7 @@ The benchmark is broadcast in blocks of bounded size and each block is one scan,
 never shuffled, and a passage that a third of it shares costs no task more than its own rows.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -36,14 +37,17 @@ _OVERLAPS = pa.schema(
         *[(name, pa.int64()) for name in ("n_words", "n_substituted")],
     ]
 )
+_ITEM_LENGTHS = pa.schema([("item_id", pa.int64()), ("n_words", pa.int64())])
 
 
 @dataclass(frozen=True)
 class OverlapRule:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
 
-    An item shorter than the window must appear whole and unchanged. One of fewer than
-    ``min_item_words`` words is an everyday phrase and no evidence of a leak.
+    An item shorter than the window must appear whole, with at most ``short_substitutions``, and is
+    seeded with ``short_masks``. One of fewer than ``min_item_words`` words is an everyday phrase
+    and no evidence of a leak. To find even those, verbatim, use
+    ``OverlapRule(min_item_words=1, short_substitutions=0, short_masks=("1",))``.
 
     The masks are checked to be lossless: wherever the substitutions fall, one mask avoids them.
     """
@@ -52,18 +56,25 @@ class OverlapRule:
     substitutions: int = 2
     min_item_words: int = 8
     masks: tuple[str, ...] = ("11101111", "1100110111", "11101001011")
+    short_substitutions: int = 1
+    short_masks: tuple[str, ...] = ("1011111", "1110111", "1111101")
 
     def __post_init__(self):
-        if not min(map(len, self.masks)) <= self.min_item_words <= self.window:
+        if not min(map(len, self.short_masks)) <= self.min_item_words <= self.window:
             raise ValueError("min_item_words must lie between the shortest mask and the window")
-        placements = [
-            int(mask, 2) << shift
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if all(placement & sum(1 << word for word in changed) for placement in placements):
-                raise ValueError(f"The masks miss an overlap whose words {changed} differ")
+        _require_lossless(self.masks, self.window, self.substitutions)
+        _require_lossless(self.short_masks, self.min_item_words, self.short_substitutions)
+
+
+class ShortItemsWarning(UserWarning):
+    """Some benchmark items were too short to be searched for."""
+
+
+def _require_lossless(masks: tuple[str, ...], width: int, substitutions: int) -> None:
+    placements = [int(mask, 2) << shift for mask in masks for shift in range(width - len(mask) + 1)]
+    for changed in combinations(range(width), substitutions):
+        if all(placement & sum(1 << word for word in changed) for placement in placements):
+            raise ValueError(f"The masks miss an overlap whose words {changed} differ")
 
 
 def find_overlaps(
@@ -78,7 +89,8 @@ def find_overlaps(
 
     Clean documents, null and empty texts and empty tables give no rows. Null ids are reported as
     null, a repeated document is reported each time and a repeated item once. Further columns are
-    ignored.
+    ignored. A ``ShortItemsWarning`` counts the items that are too short to search for, and
+    ``unsearched_items`` lists them.
     """
     return _overlaps(docs, benchmark, rule).drop("version")
 
@@ -90,6 +102,18 @@ def decontaminate(
     return without(docs, _overlaps(docs, benchmark, rule))
 
 
+def unsearched_items(benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of each distinct item that is too short for the rule."""
+
+    def measure(batches: Batches) -> Batches:
+        for items in text_blocks(batches):
+            n_words = np.diff(split_words(items["text"]).offsets)
+            yield batch_of(_ITEM_LENGTHS, item_id=items["item_id"], n_words=n_words)
+
+    lengths = map_batches(_distinct_items(benchmark), measure, _ITEM_LENGTHS)
+    return lengths.where(F.col("n_words") < rule.min_item_words)
+
+
 @releases_staged
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     def scan(shared: Broadcast) -> DataFrame:
@@ -99,12 +123,27 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
         return map_batches(encoded(docs), search, _OVERLAPS)
 
     broadcast = docs.sparkSession.sparkContext.broadcast
-    return stack(scan(broadcast(_SeedIndex(items, rule))) for items in _item_blocks(benchmark))
+    scans, n_unsearched = [], 0
+    for items in _item_blocks(benchmark):
+        index = _SeedIndex(items, rule)
+        scans.append(scan(broadcast(index)))
+        n_unsearched += index.n_unsearched
+    if n_unsearched:
+        warnings.warn(
+            f"{n_unsearched} benchmark item(s) have fewer than {rule.min_item_words} words and are "
+            "not searched for; unsearched_items lists them",
+            ShortItemsWarning,
+        )
+    return stack(scans)
+
+
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("text")).distinct()
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
     """The distinct items, in one or more blocks of ``BENCHMARK_BLOCK_BYTES`` plus one item."""
-    items = benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("text")).distinct()
+    items = _distinct_items(benchmark)
     ordered = in_order(items.withColumn("digest", F.sha2("text", 256)), [], ["item_id", "digest"])
     sized = ordered.running_sum(through=F.length("text")).rows
     blocks = stage(sized.withColumn("block", F.floor(F.col("through") / BENCHMARK_BLOCK_BYTES)))
@@ -122,11 +161,23 @@ class _SeedIndex:
         self._offsets, self._hashes = words.offsets, words.hashes()
         self._seeds = {mask: HashIndex(masked_hashes(self._hashes, mask)) for mask in rule.masks}
 
+        n_words = np.diff(words.offsets)
+        self.n_unsearched = np.count_nonzero(n_words < rule.min_item_words)
+        # The short masks hit more often by chance, so only the items that need them get them.
+        is_short = (rule.min_item_words <= n_words) & (n_words < rule.window)
+        self._short_words = np.flatnonzero(np.repeat(is_short, n_words))
+        self._short_seeds = {
+            mask: HashIndex(masked_hashes(self._hashes[self._short_words], mask))
+            for mask in (rule.short_masks if is_short.any() else ())
+        }
+
     def search(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         words = split_words(docs["text"])
         hashes = words.hashes()
         found = [np.empty((0, 5), np.int64)]
-        found += [self._verify(words, hashes, *hits) for hits in self._hits(hashes)]
+        found += [self._verify(words, hashes, *hits) for hits in self._hits(hashes, self._seeds)]
+        for here, there in self._hits(hashes, self._short_seeds):
+            found.append(self._verify(words, hashes, here, self._short_words[there]))
         doc, item, shift, first, end = _merge_windows(np.concatenate(found)).T
         covered, lengths = ranges(first, end - first), end - first
         differs = hashes[covered] != self._hashes[covered + np.repeat(shift, lengths)]
@@ -144,9 +195,11 @@ class _SeedIndex:
             n_substituted=np.diff(offsets_of(differs)[offsets_of(lengths)]),
         )
 
-    def _hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _hits(
+        self, hashes: np.ndarray, seeds: dict[str, HashIndex]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of a document word and an item word at which equal seeds start, some at a time."""
-        for mask, index in self._seeds.items():
+        for mask, index in seeds.items():
             places, slots, counts = index.probe(masked_hashes(hashes, mask))
             steps = group_starts(offsets_of(counts)[:-1] // HITS_PER_STEP).tolist()
             for some in map(slice, steps, [*steps[1:], None]):
@@ -169,7 +222,7 @@ class _SeedIndex:
         theirs = self._hashes.take(there[:, None] + around, mode="clip")
         differing = np.pad(np.cumsum(ours != theirs, axis=1), ((0, 0), (1, 0)))
         through_end = np.take_along_axis(differing, np.arange(rule.window) + width, axis=1)
-        allowed = np.where(width == rule.window, rule.substitutions, 0)
+        allowed = np.where(width == rule.window, rule.substitutions, rule.short_substitutions)
         first = here[:, None] + around[: rule.window]
         is_close = through_end - differing[:, : rule.window] <= allowed
         hit, place = np.nonzero(is_close & (first >= lowest) & (first + width <= highest))

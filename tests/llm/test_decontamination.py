@@ -25,7 +25,7 @@ def brute_force(docs, benchmark) -> Counter:
         ours = np.array(text.split())
         for item_id, item in benchmark:
             theirs = np.array(item.split())
-            width, allowed = (13, 2) if len(theirs) >= 13 else (max(len(theirs), 8), 0)
+            width, allowed = (13, 2) if len(theirs) >= 13 else (max(len(theirs), 8), 1)
             for shift in range(width - len(theirs), len(ours) - width + 1):
                 at = np.arange(max(shift, 0), min(len(ours), shift + len(theirs)))
                 differs, covered = ours[at] != theirs[at - shift], np.zeros(len(at), bool)
@@ -64,6 +64,28 @@ def test_two_substitutions_are_tolerated_anywhere_and_three_nowhere(spark):
     assert sorted(tuples(result, "doc_id", "n_substituted")) == [(n, 2) for n in range(78)]
 
 
+def test_a_short_item_tolerates_one_substitution_anywhere_and_two_nowhere(spark):
+    benchmark, texts, expected = [], [], []
+    for size in range(8, 13):
+        words = [f"item{size}word{n}" for n in range(size)]
+        benchmark += [(size, " ".join(words)), (-size, Writer(size).text(20))]
+        for at in [*combinations(range(size), 1), *combinations(range(size), 2)]:
+            expected += [(len(texts), size, size, 1)] * (len(at) == 1)
+            texts.append(" ".join("other" if n in at else w for n, w in enumerate(words)))
+    result = find_overlaps(documents(spark, enumerate(texts)), items(spark, benchmark))
+    assert sorted(tuples(result, "doc_id", "item_id", "n_words", "n_substituted")) == expected
+
+
+def test_items_too_short_to_search_for_are_reported_and_can_be_asked_for(spark):
+    docs = documents(spark, [(1, "so what is blue then")])
+    benchmark = items(spark, [(1, "What is blue?"), (1, "What is blue?"), (2, None), (3, "y " * 8)])
+    with pytest.warns(UserWarning, match="2 benchmark item.* fewer than 8 words"):
+        assert decontaminate(docs, benchmark).count() == 1
+    assert sorted(tuples(decontamination.unsearched_items(benchmark))) == [(1, 3), (2, 0)]
+    verbatim = OverlapRule(min_item_words=1, short_substitutions=0, short_masks=("1",))
+    assert tuples(find_overlaps(docs, benchmark, verbatim), *PLACE) == [(1, 1, 1, 0, 3, 0)]
+
+
 def test_a_restyled_leak_at_the_end_of_a_long_text_is_located_and_dropped(spark):
     writer, clean = Writer(4), awkward_rows()
     item = writer.text(30)
@@ -90,6 +112,8 @@ def test_text_without_spaces_is_matched_by_character(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         OverlapRule(masks=("1111111",))
+    with pytest.raises(ValueError, match="miss an overlap"):
+        OverlapRule(short_masks=("11111",))
 
 
 def test_empty_tables_give_no_overlaps(spark):
