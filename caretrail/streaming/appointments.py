@@ -70,15 +70,20 @@ def stream_monthly_volume(
     """Keep monthly appointment counts current, starting from the source's appointment table.
 
     A side table remembers what each appointment last contributed. A newer change takes that back
-    and adds its own. A batch scans that table for its appointments and shuffles only those.
+    and adds its own. A batch scans that table for its appointments and shuffles only those. The
+    counts are one row per month, so each batch writes them whole.
     """
     store = Store(spark, target)
     months, versions = store.owned("live_monthly_volume"), store.owned("live_monthly_versions")
 
     def count(contributions: DataFrame, label: str) -> None:
-        net = contributions.groupBy("month").agg(*[F.sum(name).alias(name) for name in VOLUMES])
-        net = net.select(month_label("month").alias("year_month"), *VOLUMES)
-        add_to_totals(months, net, ["year_month"], label, remove=F.col("appointments") == 0)
+        if months.holds(label):
+            return
+        parts = contributions.select(month_label("month").alias("year_month"), *VOLUMES)
+        if months.exists():
+            parts = parts.unionByName(months.read())
+        totals = parts.groupBy("year_month").agg(*[F.sum(name).alias(name) for name in VOLUMES])
+        months.replace(totals.where("appointments != 0"), label)
 
     if not months.exists():
         # A stored row has no change id, and so loses to a change made at the same moment.

@@ -233,3 +233,10 @@ def test_a_batch_too_large_to_broadcast_gives_the_same_result(
 ):
     monkeypatch.setattr(increments, "MAX_BROADCAST_KEYS", 0)
     assert_matches_sql(job(spark, awkward), job.__name__, awkward)
+
+
+def test_the_newest_monthly_counts_are_a_whole_table_in_plain_parquet(spark, awkward, tmp_path):
+    appointments.stream_monthly_volume(spark, awkward, tmp_path)
+    versions = Store(spark, tmp_path).table("live_monthly_volume").versions()
+    assert [version.kind for version in versions] == ["full", "full"]
+    assert_matches_sql(spark.read.parquet(versions[-1].path), "stream_monthly_volume", awkward)
