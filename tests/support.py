@@ -47,6 +47,17 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
 
 def shuffles(result: DataFrame) -> Iterator:
     """The shuffle steps of a result's physical plan, as they ran if it was collected."""
+    return _steps(result, "Exchange")
+
+
+def broadcast_rows(result: DataFrame) -> list[int]:
+    """Compute a result, and give the row count of each table that was broadcast for it."""
+    result._jdf.queryExecution().toRdd().count()
+    steps = _steps(result, "BroadcastExchange")
+    return [step.metrics().apply("numOutputRows").value() for step in steps]
+
+
+def _steps(result: DataFrame, name: str) -> Iterator:
     pending = [result._jdf.queryExecution().executedPlan()]
     while pending:
         step = pending.pop()
@@ -56,7 +67,7 @@ def shuffles(result: DataFrame) -> Iterator:
             pending.append(step.plan())
         elif step.getClass().getSimpleName() == "InMemoryTableScanExec":
             pending.append(step.relation().cachedPlan())
-        elif step.nodeName() == "Exchange":
+        elif step.nodeName() == name:
             yield step
         pending += [step.children().apply(n) for n in range(step.children().size())]
 

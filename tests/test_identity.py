@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from caretrail import Store, open_dataset
 from caretrail.loading.rosters import ROSTER_FIELDS
@@ -15,7 +16,7 @@ from caretrail.patients.identity import (
     register_consolidation,
 )
 from caretrail.patients.linkage import faxed_roster_linkage, probabilistic_patient_linkage
-from tests.support import Interrupted, query, records, tuples, write_tables
+from tests.support import Interrupted, broadcast_rows, query, records, tuples, write_tables
 
 
 class Townsfolk(random.Random):
@@ -56,6 +57,19 @@ def as_lines(people):
     ]
 
 
+@pytest.fixture
+def broadcasts(monkeypatch):
+    """The row count of every table that Spark broadcasts for a write during the test."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        sizes.extend(broadcast_rows(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return sizes
+
+
 def test_a_long_chain_of_changes_is_one_person(spark, tmp_path):
     chain = [
         {
@@ -154,6 +168,15 @@ def test_movers_are_found_whatever_their_slips_do_to_the_sound_of_their_names(sp
     assert contested.match_probability == pytest.approx(0.5, abs=0.001)
 
 
+def test_the_keys_of_faxed_lines_are_never_broadcast(spark, tmp_path, broadcasts):
+    town = Townsfolk(5)
+    people = town.people(400)
+    lines = as_lines(map(town.miscopied, people[:200]))
+    source = write_tables(tmp_path, patient=people, faxed_roster_line=lines)
+    assert faxed_roster_linkage(spark, source).count() == len(lines)
+    assert max(broadcasts, default=0) < len(lines)
+
+
 def test_consolidation_keeps_the_newest_usable_values_and_replaces_all_tables_at_once(
     spark, tmp_path, monkeypatch
 ):
