@@ -10,13 +10,22 @@ from pyspark.sql import DataFrameWriter
 
 from caretrail import Store, open_dataset
 from caretrail.loading.rosters import ROSTER_FIELDS
+from caretrail.patients import holders
 from caretrail.patients.identity import (
     CONSOLIDATED,
     patient_identity_clusters,
     register_consolidation,
 )
 from caretrail.patients.linkage import faxed_roster_linkage, probabilistic_patient_linkage
-from tests.support import Interrupted, broadcast_rows, query, records, tuples, write_tables
+from tests.support import (
+    Interrupted,
+    assert_same_rows,
+    broadcast_rows,
+    query,
+    records,
+    tuples,
+    write_tables,
+)
 
 
 class Townsfolk(random.Random):
@@ -177,6 +186,23 @@ def test_the_keys_of_faxed_lines_are_never_broadcast(spark, tmp_path, broadcasts
     assert max(broadcasts, default=0) < len(lines)
 
 
+def test_a_shelter_full_of_filler_birth_dates_is_linked_alike_in_small_blocks(
+    spark, tmp_path, monkeypatch, request
+):
+    town = Townsfolk(6)
+    people, shelter = town.people(600), town.home() | {"date_of_birth": "1900-01-01"}
+    for person in people[::2]:
+        person |= shelter
+    lines = as_lines(map(town.miscopied, people[:200]))
+    source = write_tables(tmp_path, patient=people, roster_line=lines)
+    in_large_blocks = tuples(probabilistic_patient_linkage(spark, source))
+
+    monkeypatch.setattr(holders, "PEOPLE_PER_BLOCK", 100)
+    broadcasts = request.getfixturevalue("broadcasts")
+    assert_same_rows(tuples(probabilistic_patient_linkage(spark, source)), in_large_blocks)
+    assert 0 < max(broadcasts) < len(lines)
+
+
 def test_consolidation_keeps_the_newest_usable_values_and_replaces_all_tables_at_once(
     spark, tmp_path, monkeypatch
 ):
