@@ -4,10 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Pipeline, PipelineModel, classification
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.codes import DEFAULT_SEED, UNKNOWN
@@ -24,6 +27,10 @@ from caretrail.sources.store import Store
 
 SAVED_AS = "custom_classifier"
 
+# MLlib caches each fit's rows as objects of a few hundred bytes, which are slow to read back once
+# they spill. Fits therefore run side by side only while they have at most this many between them.
+CACHED_ROWS_PER_CORE = 1_500_000
+
 
 @dataclass(frozen=True)
 class PipelineClassifier:
@@ -100,9 +107,21 @@ def fit_classifiers(
             rows = rows.withColumn(WEIGHT, F.col(COPIES) * encoding.class_weight())
         else:
             rows = repeat_rows(rows, COPIES, *encoding.means, *encoding.values)
-        return PipelineClassifier(build_pipeline(encoding, classifier).fit(rows))
-
-    return run_concurrently(data.rows.sparkSession, {fold: partial(fit, fold) for fold in folds})
+        *steps, estimator = build_pipeline(encoding, classifier).getStages()
+        encoder = Pipeline(stages=steps).fit(rows)
+        # The metadata tells trees which terms are indicators.
+        metadata = encoder.transform(rows).schema["features"].metadata
+        features = _training_features(encoding, data.encoding).alias("features", metadata=metadata)
+        encoded = rows.select("*", features)
+        return PipelineClassifier(PipelineModel([*encoder.stages, estimator.fit(encoded)]))
+
+    spark, refits = data.rows.sparkSession, {}
+    room = CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    at_once = max(room // max(data.rows.count(), 1), 1)
+    for start in range(0, len(folds), at_once):
+        fits = {fold: partial(fit, fold) for fold in folds[start : start + at_once]}
+        refits |= run_concurrently(spark, fits)
+    return refits
 
 
 def build_pipeline(encoding: Encoding, estimator: Estimator) -> Pipeline:
@@ -123,6 +142,30 @@ def build_pipeline(encoding: Encoding, estimator: Estimator) -> Pipeline:
     )
 
 
+def _training_features(encoding: Encoding, whole: Encoding) -> Column:
+    """The pipeline's ``features`` for training rows, from their positions in the ``whole``.
+
+    An estimator reads its rows several times, and MLlib's encoders would build a vector per
+    category and row each time. Here the finished vectors are made a batch at a time.
+    """
+    own = {term: position for position, term in enumerate(encoding.terms)}
+    renumbered = np.array([own.get(term, -1) for term in whole.terms], np.int32)
+    n_terms, n_numbers, n_categories = len(own), len(encoding.means), len(encoding.values)
+
+    def sparse_vectors(hot_positions: pa.Array, *numbers: pa.Array) -> pa.Array:
+        n, width = len(hot_positions), n_numbers + n_categories
+        hot = renumbered[hot_positions.flatten().to_numpy()].reshape(n, n_categories)
+        indices = np.column_stack([np.tile(np.arange(n_numbers, dtype=np.int32), (n, 1)), hot])
+        values = np.column_stack([*map(np.asarray, numbers), np.ones(hot.shape)])
+        offsets = pa.array(np.arange(n + 1) * width, pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, part.ravel()) for part in (indices, values)]
+        parts = [np.zeros(n, np.int8), np.full(n, n_terms, np.int32), *lists]
+        return pa.StructArray.from_arrays(parts, VectorUDT.sqlType().names)
+
+    build = F.arrow_udf(sparse_vectors, VectorUDT())
+    return build("hot_positions", *map(encoding.standardised, encoding.means))
+
+
 def _preparation(encoding: Encoding) -> SQLTransformer:
     numbers = [f"coalesce({encoding.standardised_sql(x)}, 0) AS _{x}" for x in encoding.means]
     # MLlib names each indicator after its value and rejects an empty name, hence the full names.

@@ -1,10 +1,12 @@
 """The models against brute-force fits of the same rows."""
 
 import operator
+import time
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import FMClassifier, LinearSVC, NaiveBayes, RandomForestClassifier
 
 from caretrail import Store
@@ -112,6 +114,46 @@ def test_classifiers_need_neither_weights_nor_probabilities(spark, kind):
     assert low < 0.5 < high and unknown is None
 
 
+class Onlooker(Estimator):
+    """Learns nothing, and notes what it was given and how many of its fits ran at once."""
+
+    def __init__(self):
+        super().__init__()
+        self.given, self.running, self.overlaps = [], [], []
+
+    def _fit(self, rows):
+        self.given.append(rows)
+        self.running.append(rows)
+        time.sleep(1)
+        self.overlaps.append(len(self.running))
+        self.running.pop()
+        return PipelineModel([])
+
+
+@pytest.fixture
+def toy_folds(spark) -> TrainingSet:
+    """Three folds. The first category value occurs in fold 0 only."""
+    rows = toy_rows(spark, *[(float(x), "bc"[x % 2] if x else "a", x // 6, 1) for x in range(12)])
+    return TrainingSet.folded(rows.selectExpr("*", "int(x % 3) fold"), Encoding.fit(rows, TOY), 3)
+
+
+def test_fits_take_turns_when_their_rows_would_not_fit_in_memory_together(toy_folds, monkeypatch):
+    monkeypatch.setattr(mllib, "CACHED_ROWS_PER_CORE", 0)
+    onlooker = Onlooker()
+    assert list(mllib.fit_classifiers(toy_folds, [0, 1, 2], onlooker)) == [0, 1, 2]
+    assert onlooker.overlaps == [1, 1, 1]
+
+
+@pytest.mark.parametrize("fold", [NO_FOLD, 0])
+def test_a_fit_gets_the_features_of_its_pipeline_without_running_its_encoders(toy_folds, fold):
+    onlooker = Onlooker()
+    model = mllib.fit_classifiers(toy_folds, [fold], onlooker)[fold]
+    (given,), expected = onlooker.given, model.pipeline.transform(toy_folds.without(fold))
+    assert tuples(given, "x", "features") == tuples(expected, "x", "features")
+    assert given.schema["features"].metadata == expected.schema["features"].metadata
+    assert "_kind_block" not in given.columns
+
+
 def test_a_callers_classifier_is_cross_validated_and_kept(spark, awkward, rows, tmp_path):
     result = mllib.custom_classifier_training(
         spark, awkward, tmp_path, NaiveBayes(modelType="gaussian")
