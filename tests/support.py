@@ -57,6 +57,12 @@ def broadcast_rows(result: DataFrame) -> list[int]:
     return [step.metrics().apply("numOutputRows").value() for step in steps]
 
 
+def projected_columns(result: DataFrame) -> list[str]:
+    """The text of each column of each projection that is planned for a result."""
+    lists = (step.projectList() for step in _steps(result, "Project"))
+    return [columns.apply(n).toString() for columns in lists for n in range(columns.size())]
+
+
 def _steps(result: DataFrame, name: str) -> Iterator:
     pending = [result._jdf.queryExecution().executedPlan()]
     while pending:

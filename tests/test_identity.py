@@ -21,6 +21,7 @@ from tests.support import (
     Interrupted,
     assert_same_rows,
     broadcast_rows,
+    projected_columns,
     query,
     records,
     tuples,
@@ -203,6 +204,23 @@ def test_a_shelter_full_of_filler_birth_dates_is_linked_alike_in_small_blocks(
     assert 0 < max(broadcasts) < len(lines)
 
 
+def test_linkage_leaves_the_application_only_small_plans_to_compile(spark, tmp_path, monkeypatch):
+    town = Townsfolk(7)
+    people = town.people(100)
+    lines = as_lines(map(town.miscopied, people[:50]))
+    source = write_tables(tmp_path, patient=people, roster_line=lines)
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        plans.append(projected_columns(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    assert probabilistic_patient_linkage(spark, source).count() == len(lines)
+    assert 0 < max(map(len, plans)) < 150
+    assert max(len("".join(columns)) for columns in plans) < 10_000
+
+
 def test_consolidation_keeps_the_newest_usable_values_and_replaces_all_tables_at_once(
     spark, tmp_path, monkeypatch
 ):
