@@ -7,6 +7,7 @@ whose columns were asked for.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,24 @@ FLAGS = {"no_show": "no_show_flag", "completed": "completed_flag", "abnormal": "
 MEASURES = ("appointments", "completed", "no_shows", "abnormal", "completed_abnormal")
 
 
+@dataclass(frozen=True)
+class Summarised(Dataset):
+    """A data set with a stored master table, and results that several of its readers need.
+
+    ``totals`` come from ``breakdowns``, and ``headline`` is the stored row of headline figures.
+    """
+
+    totals: Sequence[DataFrame] = ()
+    headline: DataFrame | None = None
+
+    def facts(self, *columns: str) -> DataFrame:
+        """``appointment_facts``, from totals that have these columns or else the master table."""
+        for totals in self.totals:
+            if set(columns) <= set(totals.columns):
+                return totals.select(*columns, *MEASURES)
+        return appointment_facts(self, *columns)
+
+
 def with_attributes(data: Dataset, appointments: DataFrame, *columns: str) -> DataFrame:
     """Add the named attributes to rows that have an appointment's ids and date.
 
@@ -126,7 +145,12 @@ def add_up(facts: DataFrame, *by: str) -> DataFrame:
 
 
 def breakdowns(data: Dataset, groupings: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
-    """Add up the facts by several different groupings in one pass over the appointments."""
+    """Add up the facts by several different groupings in one pass over the appointments.
+
+    ``Summarised`` data has had that pass. It may give several rows per group, which add up alike.
+    """
+    if isinstance(data, Summarised):
+        return {name: data.facts(*by) for name, by in groupings.items()}
     columns = list(dict.fromkeys(column for by in groupings.values() for column in by))
     totals = stage(
         appointment_facts(data, *columns)

@@ -1,23 +1,33 @@
 """Audits of the constraints that the schemas declare, which files cannot enforce."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.functions.columns import any_of, or_zero
+from caretrail.functions.columns import any_of, named, or_zero
 from caretrail.functions.numbers import percent
 from caretrail.operators.reshape import stack
 from caretrail.sources.dataset import Dataset, Source, open_dataset
 from caretrail.sources.schema import CORE_TABLES, FUNNEL_TABLES, Table
 
 
+class Link(NamedTuple):
+    """Columns of the ``child`` table that must match, under the same names, a row of ``parent``."""
+
+    child: str
+    parent: str
+    columns: Sequence[str]
+
+
 def missingness_report(spark: SparkSession, source: Source) -> DataFrame:
     """Every column of the nine tables that holds a null, with how many; highest share first."""
     data = open_dataset(spark, source)
     return (
         stack(_nulls_per_column(table.name, data.raw(table.name)) for table in CORE_TABLES)
-        .selectExpr("table_name", "column_name", "n_rows - n_present AS n_missing", "n_rows")
+        .select("table_name", F.explode("nulls").alias("column_name", "n_missing"), "n_rows")
         .where("n_missing > 0")
         .withColumn("pct_missing", percent("n_missing", "n_rows", half_even=True))
         .drop("n_rows")
@@ -27,15 +37,20 @@ def missingness_report(spark: SparkSession, source: Source) -> DataFrame:
 
 def referential_integrity(spark: SparkSession, source: Source) -> DataFrame:
     """Count the distinct unknown keys at each link of the chain from patient to follow-up."""
-    data = open_dataset(spark, source)
-    return stack(
-        _resolve_keys(data, child.name, parent.name, [parent.key]).agg(
-            *_link(child.name, parent.name),
-            F.lit(parent.key).alias("key_column"),
-            F.count_if("is_orphan").alias("orphan_keys"),
-        )
+    links = [
+        Link(child.name, parent.name, [parent.key])
         for parent, child in zip(FUNNEL_TABLES, FUNNEL_TABLES[1:])
-    )
+    ]
+    keys = _resolve_keys(open_dataset(spark, source), links)
+    findings = [
+        F.struct(
+            *_link(child, parent),
+            F.lit(column).alias("key_column"),
+            F.count_if(keys.is_orphan & (keys.link == number)).alias("orphan_keys"),
+        )
+        for number, (child, parent, [column]) in enumerate(links)
+    ]
+    return keys.agg(F.array(findings).alias("findings")).select(F.inline("findings"))
 
 
 def key_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -77,7 +92,7 @@ def key_violations(table: Table, rows: DataFrame) -> DataFrame:
 def orphan_rows(data: Dataset, child: str, parent: str, columns: Sequence[str]) -> DataFrame:
     """One row that counts a child table's rows: all, with a null key, and without a parent."""
     n = F.col("count")
-    return _resolve_keys(data, child, parent, columns).agg(
+    return _resolve_keys(data, [Link(child, parent, columns)]).agg(
         *_link(child, parent),
         or_zero(F.sum(n)).alias("n_rows"),
         or_zero(F.sum(F.when(F.col("has_null"), n))).alias("null_key_rows"),
@@ -85,27 +100,50 @@ def orphan_rows(data: Dataset, child: str, parent: str, columns: Sequence[str])
     )
 
 
-def _resolve_keys(data: Dataset, child: str, parent: str, columns: Sequence[str]) -> DataFrame:
-    """Each distinct key of the child with its row count. Both sides are reduced before the join."""
-    known = data.raw(parent).select(*columns).distinct().withColumn("is_known", F.lit(True))
+def _resolve_keys(data: Dataset, links: Sequence[Link]) -> DataFrame:
+    """Each distinct key of each numbered ``link``, with its ``count`` of child rows.
+
+    A table is scanned once for all its links. Children and parents meet in one grouping, which
+    reduces a frequent key before the shuffle.
+    """
+    keys = [_key_parts(data, link) for link in links]
+    parts = {part: F.lit(None) for key in keys for part in key}
+    entries = defaultdict(list)
+    for number, (link, key) in enumerate(zip(links, keys)):
+        for table, is_parent in ((link.child, False), (link.parent, True)):
+            entry = {"link": F.lit(number), "is_parent": F.lit(is_parent), **parts, **key}
+            entries[table].append(F.struct(named(entry)))
+    has_null = any_of(
+        (F.col("link") == number) & F.isnull(part)
+        for number, key in enumerate(keys)
+        for part in key
+    )
     return (
-        data.raw(child)
-        .groupBy(*columns)
-        .count()
-        .join(known, list(columns), "left")
-        .withColumn("has_null", any_of(map(F.isnull, columns)))
-        .withColumn("is_orphan", F.expr("is_known IS NULL AND NOT has_null"))
+        stack(data.raw(table).select(F.inline(F.array(own))) for table, own in entries.items())
+        .groupBy(*parts, "link")
+        .agg(F.expr("count_if(NOT is_parent) AS count"), F.bool_or("is_parent").alias("is_known"))
+        .withColumn("has_null", has_null)
+        .withColumn("is_orphan", F.expr("NOT is_known AND NOT has_null"))
     )
 
 
+def _key_parts(data: Dataset, link: Link) -> dict[str, Column]:
+    """A link's columns by place and type, so that links share a column only where none is cast."""
+    child, parent = (dict(data.raw(table).dtypes) for table in (link.child, link.parent))
+    return {
+        f"key{place}_{child.get(name)}_{parent.get(name)}": F.col(name)
+        for place, name in enumerate(link.columns)
+    }
+
+
 def _link(child: str, parent: str) -> list[Column]:
     return [F.lit(child).alias("child_table"), F.lit(parent).alias("parent_table")]
 
 
 def _nulls_per_column(name: str, rows: DataFrame) -> DataFrame:
-    counts = rows.agg(
+    nulls = F.array([F.count("*") - F.count(column) for column in rows.columns])
+    return rows.agg(
         F.lit(name).alias("table_name"),
         F.count("*").alias("n_rows"),
-        *[F.count(column).alias(column) for column in rows.columns],
+        F.map_from_arrays(F.lit(rows.columns), nulls).alias("nulls"),
     )
-    return counts.unpivot(["table_name", "n_rows"], rows.columns, "column_name", "n_present")

@@ -1,16 +1,25 @@
 """The whole chain from delivered tables to dashboards and risk scores, in one resumable job."""
 
 import hashlib
+from dataclasses import replace
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.codes import DEFAULT_AS_OF
 from caretrail.loading.warehouse import appointment_master, load_warehouse
 from caretrail.models.scoring import score_appointments
+from caretrail.plans.appointments import Summarised
 from caretrail.quality.rules import quality_report
 from caretrail.reports.kpis import summary_kpis
-from caretrail.reports.pages import demographics_page, geography_page, overview_page, providers_page
+from caretrail.reports.pages import (
+    demographics_page,
+    geography_page,
+    overview_page,
+    providers_page,
+    with_shared_totals,
+)
 from caretrail.sources.dataset import Dataset, Source, open_dataset
 from caretrail.sources.filesystem import Folder
 from caretrail.sources.staging import literal_rows
@@ -32,18 +41,26 @@ def full_refresh(
     out = store.folder
     loaded = open_dataset(spark, out)
 
+    @cache
     def wide() -> Dataset:
         return loaded.with_master(store.read("appointment_master"))
 
+    @cache
+    def summarised() -> Summarised:
+        return with_shared_totals(wide())
+
+    def with_headline() -> Summarised:
+        return replace(summarised(), headline=store.read("summary_kpis"))
+
     stages = {
         "load_warehouse": lambda: load_warehouse(spark, source, out),
         "quality_report": lambda: quality_report(spark, source, out, as_of),
         "appointment_master": lambda: appointment_master(spark, loaded, out),
-        "summary_kpis": lambda: summary_kpis(spark, wide(), out),
-        "overview_page": lambda: overview_page(spark, wide(), out),
-        "demographics_page": lambda: demographics_page(spark, wide(), out),
-        "providers_page": lambda: providers_page(spark, wide(), out),
-        "geography_page": lambda: geography_page(spark, wide(), out),
+        "summary_kpis": lambda: summary_kpis(spark, summarised(), out),
+        "overview_page": lambda: overview_page(spark, with_headline(), out),
+        "demographics_page": lambda: demographics_page(spark, summarised(), out),
+        "providers_page": lambda: providers_page(spark, summarised(), out),
+        "geography_page": lambda: geography_page(spark, summarised(), out),
         "score_appointments": lambda: score_appointments(spark, wide(), out),
     }
     progress, run = store.table("refresh_progress"), (_fingerprint(source), as_of)

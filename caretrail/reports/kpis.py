@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from caretrail.functions.numbers import percent_text
 from caretrail.functions.outcomes import is_abnormal, is_completed, is_no_show
 from caretrail.operators.reshape import repeat_rows, stack
-from caretrail.plans.appointments import FLAGS, MEASURES, add_up, appointment_facts, breakdowns
+from caretrail.plans.appointments import (
+    FLAGS,
+    MEASURES,
+    Summarised,
+    add_up,
+    appointment_facts,
+    breakdowns,
+)
 from caretrail.plans.screenings import follow_up_delays, follow_up_pairs
 from caretrail.reports import measures
 from caretrail.sources.dataset import Dataset, Source, open_dataset
@@ -31,6 +38,8 @@ def headline_figures(data: Dataset) -> DataFrame:
     ``follow_up_completion`` divides all follow-up rows by abnormal screening rows, so it can
     exceed 1.
     """
+    if isinstance(data, Summarised) and data.headline is not None:
+        return data.headline
     counts = stack(
         [
             data.raw("patient").agg(F.count_distinct("patient_id").alias("patients")),

@@ -2,6 +2,7 @@
 
 A page makes one pass over the appointments for all of its panels. It stores each panel in its
 own shape, and all panels together as one long table under the page's name, which it returns.
+Pages that are refreshed together share that pass through ``with_shared_totals``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +11,30 @@ from pyspark.sql import functions as F
 from caretrail.functions.columns import ColumnOrName, as_column
 from caretrail.functions.numbers import percent_text
 from caretrail.operators.reshape import stack
-from caretrail.plans.appointments import breakdowns
+from caretrail.plans.appointments import Summarised, breakdowns
 from caretrail.plans.screenings import follow_up_delays
 from caretrail.reports import kpis, measures
-from caretrail.sources.dataset import Source, open_dataset
+from caretrail.sources.dataset import Dataset, Source, open_dataset
 from caretrail.sources.filesystem import Folder
 from caretrail.sources.staging import stage
 from caretrail.sources.store import Store
 
 _NO_SHOW_RATE = {"total": "total", "hits": "no_shows", "rate": "no_show_rate"}
 
+# The totals that the pages and the headline report add up further. Patients per state are not
+# among them: that table is nearly as long as the master table, and only one panel reads it.
+SHARED_GROUPINGS = {
+    "provider": measures.PROVIDER,
+    "calendar": ["year_month", "status"],
+    "background": ["coverage_type", "ethnicity", "education_level", "facility_type"],
+    "age": ["gender", "age", "age_group"],
+}
+
+
+def with_shared_totals(data: Dataset) -> Summarised:
+    """Add up a data set's stored master table once, for the headline report and all pages."""
+    return Summarised(data.raw, data.master, list(breakdowns(data, SHARED_GROUPINGS).values()))
+
 
 def overview_page(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
     """Refresh the headline figures, monthly volume and counts by status, result and outcome."""

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from caretrail import Store, open_dataset, refresh
 from caretrail.loading import incremental
@@ -10,6 +11,7 @@ from caretrail.loading.changes import appointment_upsert, appointment_version_hi
 from caretrail.loading.rosters import roster_intake, roster_patient_merge
 from caretrail.loading.validated import ConstraintError, confirm_constraints, validated_fact_load
 from caretrail.loading.warehouse import load_warehouse
+from caretrail.reports import kpis, pages
 from caretrail.sources.schema import APPOINTMENT, CORE_TABLES, FUNNEL_TABLES, PATIENT
 from tests.support import (
     Interrupted,
@@ -196,3 +198,48 @@ def test_a_stopped_refresh_resumes_at_the_unfinished_stage(spark, awkward, tmp_p
     # After a complete run, the next one begins with the first stage again.
     with pytest.raises(Interrupted):
         refresh.full_refresh(spark, awkward, tmp_path)
+
+
+def test_the_dashboards_of_a_refresh_share_their_scans(spark, awkward, tmp_path, monkeypatch):
+    write, inputs = DataFrameWriter.parquet, []
+
+    def record_and_write(writer, *arguments, **options):
+        inputs.append(" ".join(writer._df.inputFiles()))
+        write(writer, *arguments, **options)
+
+    def readers(table):
+        return sum(f"{tmp_path}/{table}/" in files for files in inputs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    monkeypatch.setattr(refresh, "score_appointments", interrupt)
+    with pytest.raises(Interrupted):
+        refresh.full_refresh(spark, awkward, tmp_path)
+    # The shared totals, and the patients per state.
+    assert readers("appointment_master") == 2
+    # The load report, the master table, the headline figures and the patients per ethnicity.
+    assert readers("appointment") == 4
+
+
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_a_refresh_stores_what_each_dashboard_stores_alone(
+    spark, tables, tmp_path, monkeypatch, request
+):
+    source = request.getfixturevalue(tables)
+    monkeypatch.setattr(refresh, "score_appointments", interrupt)
+    with pytest.raises(Interrupted):
+        refresh.full_refresh(spark, source, tmp_path / "together")
+    for job in (
+        kpis.summary_kpis,
+        pages.overview_page,
+        pages.demographics_page,
+        pages.providers_page,
+        pages.geography_page,
+    ):
+        job(spark, source, tmp_path / "alone")
+
+    for table in (tmp_path / "alone").iterdir():
+        together, alone = (
+            Store(spark, tmp_path / run).read(table.name) for run in ("together", "alone")
+        )
+        assert together.schema == alone.schema
+        assert_same_rows(tuples(together), tuples(alone))
