@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caretrail.functions.columns import any_of, first_match
 from caretrail.operators.reshape import stack
-from caretrail.quality.constraints import key_violations, orphan_rows
+from caretrail.quality.constraints import Link, key_violations, orphan_rows
 from caretrail.sources.dataset import Dataset, Source, open_dataset
 from caretrail.sources.filesystem import Folder
 from caretrail.sources.schema import FUNNEL_TABLES, TABLES, Table
@@ -77,13 +77,14 @@ def confirm_constraints(data: Dataset) -> None:
         for table in FUNNEL_TABLES
     ]
     links = [
-        orphan_rows(data, child, parent, [TABLES[parent].key]).selectExpr(
-            "concat(child_table, ' without ', parent_table) AS rule", "orphan_rows AS n"
-        )
+        Link(child, parent, [TABLES[parent].key])
         for child, parents in PARENTS.items()
         for parent in parents
     ]
-    if broken := stack(keys + links).where("n > 0").collect():
+    orphans = orphan_rows(data, links).selectExpr(
+        "concat(child_table, ' without ', parent_table) AS rule", "orphan_rows AS n"
+    )
+    if broken := stack([*keys, orphans]).where("n > 0").collect():
         raise ConstraintError("; ".join(f"{rule}: {n} rows" for rule, n in broken))
 
 

@@ -63,7 +63,7 @@ def foreign_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Count the rows with a null key, and the orphans, on each declared foreign key."""
     data = open_dataset(spark, source)
     return stack(
-        orphan_rows(data, table.name, key.parent, key.columns)
+        orphan_rows(data, [Link(table.name, key.parent, key.columns)])
         for table in CORE_TABLES
         for key in table.foreign_keys
     )
@@ -89,15 +89,18 @@ def key_violations(table: Table, rows: DataFrame) -> DataFrame:
     return audited.select(F.lit(table.name).alias("table_name"), F.inline("findings"))
 
 
-def orphan_rows(data: Dataset, child: str, parent: str, columns: Sequence[str]) -> DataFrame:
-    """One row that counts a child table's rows: all, with a null key, and without a parent."""
-    n = F.col("count")
-    return _resolve_keys(data, [Link(child, parent, columns)]).agg(
-        *_link(child, parent),
-        or_zero(F.sum(n)).alias("n_rows"),
-        or_zero(F.sum(F.when(F.col("has_null"), n))).alias("null_key_rows"),
-        or_zero(F.sum(F.when(F.col("is_orphan"), n))).alias("orphan_rows"),
-    )
+def orphan_rows(data: Dataset, links: Sequence[Link]) -> DataFrame:
+    """A row per link that counts the child's rows: all, with a null key, and without a parent."""
+    keys = _resolve_keys(data, links)
+    kinds = {"n_rows": F.lit(True), "null_key_rows": keys.has_null, "orphan_rows": keys.is_orphan}
+    findings = []
+    for number, (child, parent, _) in enumerate(links):
+        counts = {
+            name: or_zero(F.sum(F.when((keys.link == number) & is_of_kind, F.col("count"))))
+            for name, is_of_kind in kinds.items()
+        }
+        findings.append(F.struct(*_link(child, parent), *named(counts)))
+    return keys.agg(F.array(findings).alias("findings")).select(F.inline("findings"))
 
 
 def _resolve_keys(data: Dataset, links: Sequence[Link]) -> DataFrame:

@@ -1,5 +1,9 @@
 """Key checks on null, repeated and absent keys, and on ids that several tables use."""
 
+import pytest
+
+from caretrail import open_dataset
+from caretrail.loading.validated import ConstraintError, confirm_constraints
 from caretrail.quality.constraints import referential_integrity
 from caretrail.sources.staging import literal_rows
 from tests.support import records, tuples, write_tables
@@ -30,3 +34,53 @@ def test_each_link_compares_its_keys_in_their_own_type(spark):
     }
     source = {name: literal_rows(spark, *table) for name, table in tables.items()}
     assert tuples(referential_integrity(spark, source), "orphan_keys") == [(0,), (1,), (2,)]
+
+
+def test_confirming_a_load_counts_every_broken_row_on_every_link(spark, tmp_path):
+    visits = records(
+        "appointment_id patient_id provider_id insurance_plan_id location_id screening_type_id",
+        (1, 1, 2, 3, 4, 5),
+        *[(2, 2, 3, 4, 5, 1)] * 2,
+        (3, None, 1, 3, 4, 5),
+    )
+    source = write_tables(
+        tmp_path,
+        patient=records("patient_id insurance_plan_id", (1, 3), (None, 1)),
+        provider=records("provider_id", (2,), (2,)),
+        insurance_type=records("insurance_plan_id", (3,)),
+        clinic_location=records("location_id", (4,)),
+        appointment=[{**visit, "status": "Completed"} for visit in visits],
+        screening=records("screening_id appointment_id", (7, 2), (8, 7)),
+        follow_up=records("follow_up_id screening_id", (1, 2)),
+    )
+    with pytest.raises(ConstraintError) as failure:
+        confirm_constraints(open_dataset(spark, source))
+    assert str(failure.value).split("; ") == [
+        "patient primary_key patient_id: 1 rows",
+        "appointment primary_key appointment_id: 1 rows",
+        "appointment required patient_id: 1 rows",
+        "patient without insurance_type: 1 rows",
+        "appointment without patient: 2 rows",
+        "appointment without provider: 3 rows",
+        "appointment without insurance_type: 2 rows",
+        "appointment without clinic_location: 2 rows",
+        "appointment without screening_type: 4 rows",
+        "screening without appointment: 1 rows",
+        "follow_up without screening: 1 rows",
+    ]
+
+
+def test_confirming_a_load_scans_a_table_once_for_keys_and_once_for_links(
+    spark, empty, monkeypatch
+):
+    frame, plans = type(spark.range(0)), []
+    collect = frame.collect
+
+    def record_and_collect(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", record_and_collect)
+    confirm_constraints(open_dataset(spark, empty))
+    funnel_tables, other_parents = 4, 4
+    assert " ".join(plans).count("FileScan") == 2 * funnel_tables + other_parents
