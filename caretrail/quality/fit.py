source_schema_audit: test each value once, and integers by their range

Symptom: The audit spent needless CPU on every value, and far more per row once ids outgrew 32 bits.
Evidence: A value's test was written into each figure that used it, and the cast to int raised and caught an exception for every value out of range. With ids in range, 3.5 million rows took 9.2 and 7.7 CPU s in two runs, and a tenth of them 1.4 s.
Fix: Lengths and misfit flags are computed once per value, before aggregating. Integer columns are compared with the 32-bit range; other delivered types keep the cast.
Effect: at 1 GB of input CPU 1482 -> 211 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 80 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7066 -> 496 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 134 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1128 -> 159 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 49 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,7 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
 
+from caretrail.functions.columns import named
 from caretrail.functions.dates import parse_day
 from caretrail.operators.reshape import stack
 from caretrail.sources.dataset import Source, read_as_delivered
@@ -30,6 +32,7 @@ MAX_CHARACTERS = {
 }
 MAX_OTHER_CHARACTERS = 50
 MAX_NOTES_BYTES = 65_535
+INTEGER_RANGE = (-(2**31), 2**31 - 1)
 
 
 def source_schema_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,28 +50,34 @@ def source_schema_audit(spark: SparkSession, source: Source) -> DataFrame:
 def _audit(table: Table, rows: DataFrame) -> DataFrame:
     checked = [name for name, kind in table.columns.items() if kind != TIME]
     table.require(checked, rows.columns)
-    row_id, findings = F.col(table.key).try_cast("long"), []
+    row_id, measured, findings = F.col(table.key).try_cast("long"), {}, []
     for name in checked:
-        length, fits = _length_and_fit(table, name)
-        is_misfit = F.isnotnull(name) & ~fits
+        length, fits = _length_and_fit(table, name, rows.schema[name].dataType)
+        measured |= {f"{name}_length": length, f"{name}_is_misfit": F.isnotnull(name) & ~fits}
+        is_misfit = F.col(f"{name}_is_misfit")
         findings.append(
             F.struct(
                 F.lit(PRODUCTION_NAMES.get(table.name, table.name)).alias("table_name"),
                 F.lit(PRODUCTION_NAMES.get(name, name)).alias("column_name"),
                 F.count(name).alias("n_values"),
                 F.count_if(is_misfit).alias("n_misfits"),
-                F.max(length).alias("max_length"),
+                F.max(f"{name}_length").alias("max_length"),
                 F.min(F.when(is_misfit, row_id)).alias("first_misfit_id"),
             )
         )
-    return rows.agg(F.array(findings).alias("findings")).select(F.inline("findings"))
+    # As a column of its own, a test runs once per value and not once per figure that uses it.
+    tested = rows.select(*checked, *named(measured))
+    return tested.agg(F.array(findings).alias("findings")).select(F.inline("findings"))
 
 
-def _length_and_fit(table: Table, name: str) -> tuple[Column, Column]:
+def _length_and_fit(table: Table, name: str, delivered_as: DataType) -> tuple[Column, Column]:
     text, no_length = F.col(name).cast("string"), F.lit(None).cast("int")
     if name == table.date_column:
         return no_length, parse_day(text).isNotNull()
     if table.columns[name] != TEXT:
+        # A cast raises and catches an exception for each value that has outgrown the range.
+        if isinstance(delivered_as, IntegralType):
+            return no_length, F.col(name).between(*INTEGER_RANGE)
         return no_length, F.col(name).try_cast("int").isNotNull()
     if name == "notes":
         return F.octet_length(text), F.octet_length(text) <= MAX_NOTES_BYTES

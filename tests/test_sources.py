@@ -175,6 +175,30 @@ def test_the_schema_audit_finds_misfits_under_either_name(spark, tmp_path):
     assert data["hospital"].first().hospital_type and data["clinic_location"].count() == 1
 
 
+@pytest.mark.parametrize(
+    "kind, fitting, misfits",
+    [
+        ("long", [-(2**31), 2**31 - 1], [-(2**31) - 1, 2**31, 2**63 - 1]),
+        ("short", [-(2**15), 2**15 - 1], []),
+        ("double", [7.0, 2**31 - 0.5], [2.0**31, float("nan")]),
+        ("string", ["7", " 7 "], ["", "seven", "2147483648"]),
+    ],
+)
+def test_the_schema_audit_takes_integers_of_any_delivered_type(
+    spark, empty, kind, fitting, misfits
+):
+    rows = [(1, None), *[(2, value) for value in fitting]]
+    rows += [(row_id, value) for value in misfits for row_id in (None, 3, 3)]
+    providers = spark.createDataFrame(rows, f"provider_id long, hospital_id {kind}")
+    data = open_dataset(spark, empty)
+    blank = data.raw("provider").drop("hospital_id")
+    source = data.with_tables(provider=providers.unionByName(blank, allowMissingColumns=True))
+    findings = {row[:2]: row[2:] for row in tuples(source_schema_audit(spark, source))}
+    first = 3 if misfits else None
+    assert findings["provider", "hospital_id"] == (len(rows) - 1, 3 * len(misfits), None, first)
+    assert findings["provider", "email"] == findings["patient", "patient_id"] == (0, 0, None, None)
+
+
 def test_staged_copies_go_once_no_result_reads_them(spark):
     copies = []
 
